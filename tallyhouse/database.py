@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import clock
 from tallyhouse.operators import validation
-from tallyhouse.operators.changes import highest, with_defaults
+from tallyhouse.operators.changes import highest, update_where, with_defaults
+from tallyhouse.operators.joins import flag_known
 from tallyhouse.operators.references import (
     clear_references,
     with_cascade_depth,
@@ -248,22 +249,27 @@ class Loader:
         """Load a list, such as the departments, without refusing entries that are in use.
 
         A flaw in a department's name is no reason to turn away all of its staff. Such an entry is
-        kept and listed in ``flagged_<name>``, unless it breaks the rules of a ``firm`` column.
+        kept and listed in ``flagged_<name>``, unless it breaks the rules of a ``firm`` column. If
+        its flaw is a parent that does not exist, it is kept without one.
         """
         table, entries = self._database.schema[name], self._sent(name)
         links = [link for link in self._database.schema.links if link.parent == name]
         checked = validation.check_values(entries, table.fields)
         if table.unique:
             checked = validation.check_unique(checked, table.key, table.unique)
-        for link in links:
-            if link.child == name:
-                checked = validation.check_reference(checked, link.column, entries)
+        own_links = [link for link in links if link.child == name]
+        for link in own_links:
+            checked = validation.check_reference(checked, link.column, entries)
         uses = [self._sent(link.child).select(link.column) for link in links]
         checked = validation.excuse_in_use(checked, table.key, uses)
         if firm:
             checked = validation.check_values(checked, [table.field(column) for column in firm])
         checked = materialize(checked)
-        self._held[name] = accepted(checked).drop("warning")
+        kept = accepted(checked)
+        for link in own_links:
+            kept = flag_known(kept, link.column, entries, "found", key=table.key)
+            kept = update_where(kept, ~F.col("found"), {link.column: F.lit(None)})
+        self._held[name] = kept.select(table.columns)
         self._tx.replace(name, self._held[name])
         self._tx.replace(f"refused_{name}", refused(checked).drop("warning"))
         self._tx.replace(f"flagged_{name}", accepted(checked).where("warning IS NOT NULL"))

@@ -9,7 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The Unicode blocks of combining diacritical marks. Vowel signs of other scripts are not accents.
-_ACCENTS = r"[̀-ͯ᪰-᫿᷀-᷿⃐-⃿︠-︯]"
+_ACCENT_BLOCKS = (
+    (0x0300, 0x036F),
+    (0x1AB0, 0x1AFF),
+    (0x1DC0, 0x1DFF),
+    (0x20D0, 0x20FF),
+    (0xFE20, 0xFE2F),
+)
+_ACCENTS = "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in _ACCENT_BLOCKS) + "]"
 
 
 @cache

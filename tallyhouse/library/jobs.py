@@ -51,8 +51,13 @@ def issue_books(spark: SparkSession, data_dir: str, store_dir: str | None = None
     with scratch_scope(), library.transaction() as tx:
         issued = lend(tx, ISSUES.pending(library), books, library.last_id("issued_books"))
         tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
-    columns = ["request_id", "outcome", "issue_id", "due_date"]
-    return library[ISSUES.name].select(*columns, F.col("copies_after").cast("int"))
+    return library[ISSUES.name].selectExpr(
+        "request_id",
+        "outcome",
+        "issue_id",
+        "IF(outcome = 'issued', due_date, NULL) AS due_date",
+        "CAST(copies_after AS int)",
+    )
 
 
 def restock(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.joins import matching
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.school import enrollments
@@ -31,7 +32,9 @@ class EnrollmentChanges(Consumer):
         students, courses = self.feeds.rows_for(STUDENTS), self.feeds.rows_for(COURSES)
         judged = enrollments.judge_changes(history, opening, students, courses)
         effective = materialize(judged.where(F.col("outcome").isin(*EFFECTIVE)))
-        tx.merge("enrollments", enrollments.changed_pairs(opening, effective), PAIR, remove=new)
+        changed = enrollments.changed_pairs(opening, effective)
+        current = replace_keys(opening, changed, PAIR, remove=effective)
+        tx.merge("enrollments", current, PAIR, remove=new)
 
 
 def _opening_rows(submitted: DataFrame) -> DataFrame:
