@@ -1,16 +1,10 @@
 """The audit log, which notes that and when a doctor was added, but not who."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.windows import with_ids
 
-# The clock of a run that names none: the close of the period that the feeds cover. A fixed time
-# lets a rerun give the same log.
-DEFAULT_RUN_TIME = datetime(2026, 2, 1)
-
 
 def audit_rows(doctors: DataFrame, now: Column, last_log_id: Column | int = 0) -> DataFrame:
     """One entry per inserted doctor, in id order, timed by their registration or else ``now``."""

@@ -5,16 +5,21 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.clinic import billing, reports
-from tallyhouse.clinic.audit import DEFAULT_RUN_TIME, audit_rows
+from tallyhouse.clinic.audit import audit_rows
 from tallyhouse.clinic.tables import AUDIT_LOG, SCHEMA
 from tallyhouse.database import Database, Loader
+from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import clock
+from tallyhouse.ledger import Ledger
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_amount_by_id, offer_rows_by_id, offer_view
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import Tables
 from tallyhouse.sources.store import Transaction, empty_table
 
+STATUS_UPDATES = Ledger("appointment_requests", ("update_appointment",), successes=("updated",))
+TREATMENT_REQUESTS = Ledger("treatment_requests", ("add_treatment",), successes=("recorded",))
+
 _BILLED_FROM = ("appointments", "patient_treatments", "treatments")
 
 
@@ -53,7 +58,7 @@ class Clinic(Database):
         loader.load("doctors")
         loader.load_list("treatments", firm=["cost"])
         loader.load("appointments")
-        tx.replace("audit_log", audit_rows(tx["doctors"], clock(DEFAULT_RUN_TIME)))
+        tx.replace("audit_log", audit_rows(tx["doctors"], clock(RUN_TIME)))
         loader.load("patient_treatments")
         charged = billing.with_charges(*(tx[name] for name in _BILLED_FROM))
         tx.replace("billing", billing.pending_bills(charged))

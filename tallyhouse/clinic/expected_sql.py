@@ -136,3 +136,5 @@ PATIENTS_WITHOUT_APPOINTMENTS = f"""
 SELECT person_id AS patient_id, full_name FROM {people("patient")}
 WHERE person_id NOT IN (SELECT a.patient_id FROM appointments a)
 """
+
+CANCELLED_APPOINTMENTS = "SELECT * FROM appointments WHERE lower(status) = 'cancelled'"

@@ -11,19 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.clinic import billing, reports, tables
-from tallyhouse.clinic.audit import DEFAULT_RUN_TIME, audit_rows
-from tallyhouse.clinic.database import Clinic
+from tallyhouse.clinic.audit import audit_rows
+from tallyhouse.clinic.database import STATUS_UPDATES, TREATMENT_REQUESTS, Clinic
+from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import clock
-from tallyhouse.ledger import Ledger
+from tallyhouse.functions.text import is_one_of
 from tallyhouse.operators.changes import apply_latest, highest
 from tallyhouse.operators.validation import accepted, follow_unit, with_declared_spellings
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import job_store
 
-STATUS_UPDATES = Ledger("appointment_requests", ("update_appointment",), successes=("updated",))
-TREATMENT_REQUESTS = Ledger("treatment_requests", ("add_treatment",), successes=("recorded",))
-
 
 def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the clinic from its valid rows, with bills and audit log; return the appointments."""
@@ -104,10 +102,7 @@ def refresh_bill_totals(
 
 
 def audit_inserts(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    now: datetime = DEFAULT_RUN_TIME,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = RUN_TIME
 ) -> DataFrame:
     """Insert the new doctors who have a name and no salary of 0 or less, and log each insert."""
     store = job_store(spark, store_dir, "clinic_audit")
@@ -122,6 +117,12 @@ def audit_inserts(
     return store["audit_log"]
 
 
+def purge_cancelled(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Delete the Cancelled appointments with their treatments and bills, and return them."""
+    clinic = Clinic(spark, data_dir, store_dir)
+    return accepted(clinic.delete("appointments", is_one_of("status", "Cancelled")))
+
+
 def appointment_summary(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

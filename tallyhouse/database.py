@@ -80,13 +80,16 @@ class Database(Store, ABC):
             self.load_tables(Loader(self, tx), tx)
             for name, report in self.reports(tx):
                 tx.replace(f"report_{name}", report)
-        self.offer_sql()
+        self.offer_tables()
+        self.offer_views()
+
+    def sql_name(self, name: str) -> str:
+        return f"{self.schema.name}_db_{name}"
 
-    def offer_sql(self) -> None:
-        """Define ``<schema>_db_<table>`` for each table, and the views and functions on them."""
+    def offer_tables(self) -> None:
+        """Let SQL in this session read the tables, as they are now, under their ``sql_name``."""
         for table in self.schema.tables:
-            offer_view(self[table.name], f"{self.schema.name}_db_{table.name}")
-        self.offer_views()
+            offer_view(self[table.name], self.sql_name(table.name))
 
     def reindex(self) -> None:
         """Rewrite the tables that declare a layout in that layout, folding in their patches."""

@@ -23,9 +23,11 @@ class Ledger:
     successes: tuple[str, ...]
     messages: Mapping[str, str] = field(default_factory=dict)
 
-    def pending(self, database: Database) -> DataFrame:
-        """The requests in the feed that no earlier run has dealt with."""
+    def pending(self, database: Database, *types: str) -> DataFrame:
+        """The requests in the feed, of all or the given types, that no run has dealt with."""
         requests = database.feeds.requests(*self.request_types)
+        if types:
+            requests = requests.where(F.col("request_type").isin(*types))
         if self.name not in database:
             return requests
         return requests.join(database[self.name], "request_id", "left_anti")

@@ -93,3 +93,8 @@ SELECT book_id,
        any_value(b.available_copies) + copies_returned AS available_copies
 FROM books b LEFT JOIN changes USING (book_id) GROUP BY book_id
 """
+
+LOANS_MARKED_LATE = f"""
+SELECT * REPLACE ('Late' AS status) FROM {LOANS} l
+WHERE lower(l.status) = 'issued' AND due_date < DATE '2026-01-01'
+"""

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ledger import Ledger
+from tallyhouse.defaults import HISTORY_END, REPORT_DAY
+from tallyhouse.functions.text import is_one_of
 from tallyhouse.library import circulation, imports, late_risk, recommendations, reports
-from tallyhouse.library.database import ISSUES, Library, lend
+from tallyhouse.library.database import BOOK_IMPORTS, ISSUES, LOAN_UPDATES, Library, lend
 from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.effects import EffectsModel
 from tallyhouse.operators.windows import with_ids
@@ -15,14 +16,6 @@ from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.landing import land_payloads
 from tallyhouse.sources.store import job_store
 
-LOAN_UPDATES = Ledger("loan_requests", ("update_loan",), successes=("updated",))
-BOOK_IMPORTS = Ledger("book_imports", ("add_book",), successes=("inserted",))
-
-# Unless told otherwise, reminders are for the day after the loans end, and the models learn from
-# all but their last half year.
-REMINDER_DAY = date(2026, 1, 1)
-HISTORY_END = date(2025, 7, 1)
-
 
 def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the library from its valid rows and serve the requests; return each book's stock."""
@@ -75,6 +68,15 @@ def restock(spark: SparkSession, data_dir: str, store_dir: str | None = None) ->
     return stock.selectExpr("book_id", "nvl(back, 0) AS copies_returned", "available_copies")
 
 
+def mark_overdue(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORT_DAY
+) -> DataFrame:
+    """Set the Issued loans that are past their due date to Late, and return them."""
+    overdue = is_one_of("status", "Issued") & (F.col("due_date") < today)
+    library = Library(spark, data_dir, store_dir)
+    return library.update("issued_books", overdue, {"status": F.lit("Late")}).drop("old", "reason")
+
+
 def take_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's copies once every submitted loan, even a returned one, has taken one."""
     library = Library(spark, data_dir)
@@ -169,7 +171,7 @@ def out_of_stock(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 
 def overdue_members(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REMINDER_DAY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORT_DAY
 ) -> DataFrame:
     """The reminder list: members who still hold overdue books, with the longest overdue title."""
     library = Library(spark, data_dir, store_dir)

@@ -148,14 +148,16 @@ def with_key_holder(
 
 
 def check_unique(
-    checked: DataFrame,
+    rows: DataFrame,
     row_id: str,
     key: Sequence[str],
     existing: DataFrame | None = None,
     eligible: str = "true",
 ) -> DataFrame:
     """Refuse rows whose key is taken. A refused row takes no key, so it displaces no valid one."""
-    rows = with_key_holder(checked, row_id, key, f"reason IS NULL AND {eligible}", existing)
+    if "reason" in rows.columns:
+        eligible = f"reason IS NULL AND {eligible}"
+    rows = with_key_holder(rows, row_id, key, eligible, existing)
     return refuse(rows, f"holder_id != {row_id}", f"{', '.join(key)}: duplicate").drop("holder_id")
 
 

@@ -19,6 +19,7 @@ from tallyhouse.school.tables import ENROLLMENTS, SCHEMA
 from tallyhouse.sources.store import Transaction
 
 CHANGES = Ledger("enrollment_requests", CHANGE_TYPES, EFFECTIVE)
+STUDENT_IMPORTS = Ledger("student_imports", ("add_student",), successes=("inserted",))
 
 
 class School(Database):
@@ -46,7 +47,7 @@ class School(Database):
 
         With ``strict``, any refusal raises ``BatchRefused`` and nothing is written.
         """
-        requests = CHANGES.pending(self).where(F.col("request_type").isin(*types))
+        requests = CHANGES.pending(self, *types)
         with scratch_scope(), self.transaction() as tx:
             outcomes = _judge(requests, self)
             if strict:

@@ -5,24 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ledger import Ledger
+from tallyhouse.defaults import HISTORY_END
 from tallyhouse.operators.changes import highest, row_changes
 from tallyhouse.operators.effects import EffectsModel
 from tallyhouse.operators.joins import join_per_key
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.school import enrollments, forecast, imports, reports
-from tallyhouse.school.database import CHANGES, School
+from tallyhouse.school.database import CHANGES, STUDENT_IMPORTS, School
 from tallyhouse.school.enrollments import CHANGE_TYPES, PAIR
 from tallyhouse.sources.feeds import ENROLLMENTS, PEOPLE, Feeds
 from tallyhouse.sources.landing import land_payloads
 from tallyhouse.sources.store import job_store
 
-STUDENT_IMPORTS = Ledger("student_imports", ("add_student",), successes=("inserted",))
-
-# Unless told otherwise, the forecast learns from all but the last half year of the enrollments.
-HISTORY_END = date(2025, 7, 1)
-
 
 def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the school from its valid rows and apply all change requests; return the results."""

@@ -5,16 +5,19 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.database import Database, Loader
+from tallyhouse.ledger import Ledger
 from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.joins import matching
 from tallyhouse.plans.catalog import offer_amount_by_id, offer_view
 from tallyhouse.schema import Tables
 from tallyhouse.shop import reports, stock
-from tallyhouse.shop.orders import numbered_payments, with_totals
+from tallyhouse.shop.orders import numbered_payments, unnested_payments, with_totals
 from tallyhouse.shop.tables import ORDERS, SCHEMA
 from tallyhouse.sources.feeds import SHOP_ORDERS
 from tallyhouse.sources.store import Transaction
 
+ORDER_REQUESTS = Ledger("order_requests", ("place_order",), successes=("placed",))
+
 
 class Shop(Database):
     schema = SCHEMA
@@ -27,6 +30,12 @@ class Shop(Database):
             return with_totals(rows, self.submitted("order_items")).select(ORDERS.columns)
         return rows
 
+    def payments_made(self) -> DataFrame:
+        """The payments without their ids, which spares the raw feed the work of numbering them."""
+        if "payments" in self or self.feeds is None:
+            return self["payments"].drop("payment_id")
+        return unnested_payments(self.feeds.read(SHOP_ORDERS))
+
     def check(
         self, name: str, rows: DataFrame, tables: Tables, existing: DataFrame | None = None
     ) -> DataFrame:

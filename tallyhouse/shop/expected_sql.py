@@ -138,3 +138,12 @@ SELECT request_id, coalesce(fault, if(place IS NULL, 'out_of_stock', 'placed'))
        if(place IS NULL, NULL, {LINE_AMOUNT}) AS total_amount, remaining AS stock_after
 FROM checked LEFT JOIN granted USING (request_id)
 """
+
+REFUNDS = f"""
+SELECT row_number() OVER (ORDER BY order_id)
+           + (SELECT count(p) FROM (SELECT unnest(payments) AS p FROM shop_orders)) AS payment_id,
+       order_id, TIMESTAMP '2026-02-01' AS payment_date,
+       TRY_CAST(balance AS DECIMAL(12, 2)) AS amount, CAST(NULL AS VARCHAR) AS payment_method,
+       if(amount IS NULL, 'amount: type', NULL) AS reason
+FROM ({PAYMENT_RECONCILIATION}) WHERE balance < 0
+"""

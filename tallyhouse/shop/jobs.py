@@ -4,20 +4,20 @@ Reports and request jobs work on the database in ``store_dir``, and on the raw f
 that it lacks. The other jobs read only the feeds and publish their tables in a folder of their own.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ledger import Ledger
+from tallyhouse.defaults import RUN_TIME
 from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.validation import follow_unit, refused, with_declared_spellings
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.shop import estimates, orders, reports, stock, tables
-from tallyhouse.shop.database import Shop
+from tallyhouse.shop.database import ORDER_REQUESTS, Shop
 from tallyhouse.sources.feeds import ORDER_ITEMS, SHOP_ORDERS, Feeds
 from tallyhouse.sources.store import job_store
 
-ORDER_REQUESTS = Ledger("order_requests", ("place_order",), successes=("placed",))
-
 
 def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the shop from its valid rows, with stock and totals right; return the order summary."""
@@ -41,6 +41,16 @@ def place_orders(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     return shop[ORDER_REQUESTS.name].select(columns)
 
 
+def refund_overpayments(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Insert a negative payment that settles each overpaid order, and return those payments."""
+    shop = Shop(spark, data_dir, store_dir)
+    unsettled = reports.payment_reconciliation(shop["orders"], shop.payments_made())
+    refunds = unsettled.where("finding = 'overpaid'").selectExpr("order_id", "balance AS amount")
+    return shop.insert("payments", materialize(refunds), order="order_id", now=now)
+
+
 def checkout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Record each order with its lines and payments if all of it is valid, else quarantine it."""
     feeds, store = Feeds(spark, data_dir), job_store(spark, store_dir, "shop_checkouts")
@@ -157,11 +167,7 @@ def payment_reconciliation(
 ) -> DataFrame:
     """The orders that are unpaid, underpaid, overpaid or without a price."""
     shop = Shop(spark, data_dir, store_dir)
-    if "payments" in shop:
-        payments = shop["payments"]
-    else:
-        payments = orders.unnested_payments(shop.feeds.read(SHOP_ORDERS))
-    return reports.payment_reconciliation(shop["orders"], payments)
+    return reports.payment_reconciliation(shop["orders"], shop.payments_made())
 
 
 def category_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

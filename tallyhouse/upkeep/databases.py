@@ -1,6 +1,6 @@
 """The five databases together."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tallyhouse.hr.database import Staff
 from tallyhouse.library.database import Library
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.parallel import SparkThreads
+from tallyhouse.schema import Table
 from tallyhouse.school.database import School
 from tallyhouse.shop.database import Shop
 from tallyhouse.sources.feeds import REQUESTS
@@ -34,20 +35,74 @@ def build_all(
     A database that was already built from these very files is left alone unless ``force`` is set, so
     running this again after a stop builds only what is missing.
     """
+
+    def build(database: Database) -> DataFrame:
+        inputs = _fingerprint(database)
+        if force or database.label != inputs:
+            database.build(label=inputs)
+        return _row_counts(database)
+
+    return _for_each(spark, data_dir, store_dir, names, build)
+
+
+def reindex_all(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    names: Sequence[str] = tuple(DATABASES),
+) -> DataFrame:
+    """Rewrite the databases' tables in their declared layouts; return each table's row counts."""
+
+    def reindex(database: Database) -> DataFrame:
+        database.reindex()
+        return _row_counts(database)
+
+    return _for_each(spark, data_dir, store_dir, names, reindex)
+
+
+def describe_all(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    names: Sequence[str] = tuple(DATABASES),
+) -> DataFrame:
+    """Declare the typed tables to SQL; return each column with its type, rows and nulls."""
+
+    def describe(database: Database) -> DataFrame:
+        database.offer_tables()
+        return union_all(_column_profile(database, table) for table in database.schema.tables)
+
+    return _for_each(spark, data_dir, store_dir, names, describe)
+
+
+def _for_each(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    names: Sequence[str],
+    work: Callable[[Database], DataFrame],
+) -> DataFrame:
     store_dir = store_dir or run_folder(spark)
     databases = [DATABASES[name](spark, data_dir, store_dir) for name in names]
     with SparkThreads(spark) as threads:
-        counts = list(threads.map(lambda database: _build_and_count(database, force), databases))
-    return union_all(counts)
+        return union_all(threads.map(work, databases))
 
 
-def _build_and_count(database: Database, force: bool) -> DataFrame:
+def _fingerprint(database: Database) -> str:
     feeds = dict.fromkeys([*(it.feed for it in database.schema.tables if it.feed), REQUESTS])
     paths = [database.feeds.path(feed) for feed in feeds]
-    inputs = " ".join(f"{path}@{SharedPath(database.spark, path).fingerprint()}" for path in paths)
-    if force or database.label != inputs:
-        database.build(label=inputs)
-    return _row_counts(database)
+    return " ".join(f"{path}@{SharedPath(database.spark, path).fingerprint()}" for path in paths)
+
+
+def _column_profile(database: Database, table: Table) -> DataFrame:
+    columns = (
+        f"struct('{it.name}' column_name, '{it.type}' data_type, count_if({it.name} IS NULL) nulls)"
+        for it in table.fields
+    )
+    rows = database.spark.table(database.sql_name(table.name))
+    counted = rows.selectExpr("count(*) AS row_count", f"array({', '.join(columns)}) AS columns")
+    origin = (f"'{database.schema.name}' AS database", f"'{table.name}' AS table_name")
+    return counted.selectExpr(*origin, "inline(columns)", "row_count")
 
 
 def _row_counts(database: Database) -> DataFrame:

@@ -1,11 +1,14 @@
 """What each job with a fixed result should return: its SQL, or the work done one row at a time."""
 
+from tallyhouse.cli import JOBS
 from tallyhouse.clinic import expected_sql as clinic_sql
 from tallyhouse.clinic import jobs as clinic
 from tallyhouse.hr import expected_sql as hr_sql
 from tallyhouse.hr import jobs as hr
 from tallyhouse.library import expected_sql as library_sql
 from tallyhouse.library import jobs as library
+from tallyhouse.questions import expected_sql as question_sql
+from tallyhouse.questions import screening
 from tallyhouse.school import expected_sql as school_sql
 from tallyhouse.school import jobs as school
 from tallyhouse.shop import expected_sql as shop_sql
@@ -20,6 +23,7 @@ from tests.support import assert_rows
 EXPECTED = {
     shop.build_database: row_by_row.shop_database,
     shop.place_orders: shop_sql.PLACED_ORDERS,
+    shop.refund_overpayments: shop_sql.REFUNDS,
     shop.checkout: shop_sql.CHECKOUTS,
     shop.reduce_stock: row_by_row.reduce_stock,
     shop.allocate_stock: row_by_row.allocate_stock,
@@ -55,6 +59,7 @@ EXPECTED = {
     clinic.open_bills: clinic_sql.OPENED_BILLS,
     clinic.refresh_bill_totals: clinic_sql.REPRICED_BILLS,
     clinic.audit_inserts: clinic_sql.AUDIT_LOG,
+    clinic.purge_cancelled: clinic_sql.CANCELLED_APPOINTMENTS,
     clinic.appointment_summary: clinic_sql.APPOINTMENT_SUMMARY,
     clinic.patient_history: clinic_sql.PATIENT_HISTORY,
     clinic.department_report: clinic_sql.DEPARTMENT_REPORT,
@@ -69,6 +74,7 @@ EXPECTED = {
     library.import_books: row_by_row.import_books,
     library.issue_books: library_sql.ISSUED_BOOKS,
     library.restock: library_sql.RESTOCKED_BOOKS,
+    library.mark_overdue: library_sql.LOANS_MARKED_LATE,
     library.take_stock: library_sql.COPIES_AFTER_LOANS,
     library.active_loans: library_sql.ACTIVE_LOANS,
     library.late_returns: library_sql.LATE_RETURNS,
@@ -109,11 +115,19 @@ EXPECTED = {
     deletes.set_null: upkeep_sql.CLEARED_REFERENCES,
     deletes.restrict: upkeep_sql.RESTRICTED_DELETES,
     indexes.write_indexed_tables: upkeep_sql.INDEXED_CONTENTS,
+    screening.malformed_book_requests: row_by_row.malformed_book_requests,
+}
+
+# The SQL of a question goes by the question's name.
+EXPECTED |= {
+    job: getattr(question_sql, job.__name__.upper())
+    for name, job in JOBS.items()
+    if name.startswith("questions.") and job not in EXPECTED
 }
 
 
 def job_name(job) -> str:
-    return f"{job.__module__.removeprefix('tallyhouse.').removesuffix('.jobs')}.{job.__name__}"
+    return next(name for name, known in JOBS.items() if known is job)
 
 
 def assert_expected(job, result, dataset) -> None:

@@ -198,6 +198,11 @@ def product_json(data: Dataset) -> Iterator[tuple]:
         yield product, text is None or json_kind(text) is not None, json_kind(text)
 
 
+def malformed_book_requests(data: Dataset) -> Iterator[tuple]:
+    for request, text in _column(_requests(data, "add_book"), "payload").items():
+        yield request, None if text is None or json_kind(text) else "payload: malformed"
+
+
 def import_books(data: Dataset) -> Iterator[tuple]:
     last_id = max(_by_id(data.rows("books")), default=0)
     for request in _requests(data, "add_book"):
