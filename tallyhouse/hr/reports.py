@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, exact_mean, money_sum, or_zero
 from tallyhouse.operators.hierarchy import find_tops, subtree_totals
-from tallyhouse.operators.joins import join_per_key
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.windows import with_rank, with_sum_from_top
 
 
@@ -74,7 +74,7 @@ def project_staffing(projects: DataFrame, assignments: DataFrame, employees: Dat
         "shared_staff": F.count_if(F.col("projects") > 1),
         "payroll": money_sum("salary"),
     }
-    teams = join_per_key(pairs, staff, "employee_id").groupBy("project_id")
+    teams = skew_join(pairs, staff, "employee_id").groupBy("project_id")
     teams = teams.agg(*(figure.alias(name) for name, figure in figures.items()))
     return ongoing.join(teams, "project_id", "left").withColumns({it: or_zero(it) for it in figures})
 

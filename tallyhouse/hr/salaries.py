@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import from_hundredths, raised_by, to_hundredths
 from tallyhouse.hr.tables import EMPLOYEES, SALARY_LIMIT
 from tallyhouse.operators.balances import compound
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.validation import refuse
 from tallyhouse.operators.windows import max_before, with_running
 from tallyhouse.plans.lineage import materialize
@@ -55,7 +56,7 @@ def with_final_salaries(employees: DataFrame, applied: DataFrame) -> DataFrame:
 
 def _with_opening_salary(requests: DataFrame, employees: DataFrame) -> DataFrame:
     staff = employees.selectExpr("employee_id", "salary AS opening", "true AS employed")
-    return requests.join(staff, "employee_id", "left")
+    return skew_join(requests, staff, "employee_id", "left")
 
 
 def _with_salary_before(rows: DataFrame, reached: Column) -> DataFrame:

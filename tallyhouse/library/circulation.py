@@ -11,7 +11,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import is_one_of
 from tallyhouse.library.tables import ISSUED_BOOKS, LOAN_STATUSES
 from tallyhouse.operators.changes import apply_deltas, apply_latest
-from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.joins import flag_known, skew_join
 from tallyhouse.operators.validation import with_declared_spellings
 from tallyhouse.operators.windows import (
     max_before,
@@ -95,7 +95,8 @@ def judge_updates(requests: DataFrame, loans: DataFrame) -> DataFrame:
         .when(~is_one_of("status", *LOAN_STATUSES), "bad_status")
         .otherwise("updated")
     )
-    rows = materialize(requests.join(stored, "issue_id", "left").withColumn("outcome", outcome))
+    rows = skew_join(requests, stored, "issue_id", "left")
+    rows = materialize(rows.withColumn("outcome", outcome))
     valid = F.col("outcome") == "updated"
     rows = with_previous(
         rows, ["issue_id"], "request_id", "old", F.col("status"), valid, F.col("stored_status")
@@ -114,7 +115,7 @@ def _with_standing(requests: DataFrame, books: DataFrame, members: DataFrame) ->
     """Add the book's opening count, and ``asks``: 1 unless the request names someone unknown."""
     rows = flag_known(requests, "member_id", members, "enrolled")
     rows = rows.withColumn("asks", F.expr("IF(enrolled OR member_id IS NULL, 1, 0)"))
-    return rows.join(books.select("book_id", "available_copies"), "book_id", "left")
+    return skew_join(rows, books.select("book_id", "available_copies"), "book_id", "left")
 
 
 def _issue_outcome(on_shelf: Column) -> Column:

@@ -10,7 +10,7 @@ picks that scoring every book for every member would.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_per_key
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.windows import sum_before, sum_so_far, with_rank, with_running
 from tallyhouse.plans.lineage import materialize
 
@@ -42,7 +42,7 @@ def _shelf_order(read: DataFrame) -> DataFrame:
     ranked = materialize(with_rank(books, ["shelf"], "readers", "rank"))
     placed = with_running(ranked, ["shelf", "rank"], "book_id", tied_before=sum_before(F.lit(1)))
     totals = books.groupBy("shelf").agg(F.sum("readers").alias("all_readers"))
-    return join_per_key(placed, totals, "shelf").selectExpr(
+    return skew_join(placed, totals, "shelf").selectExpr(
         "shelf", "rank + nvl(tied_before, 0) AS place", "book_id", "readers / all_readers AS share"
     )
 
@@ -54,5 +54,5 @@ def _slots(read: DataFrame, k: int) -> DataFrame:
     tastes = read.groupBy(group).agg(pull.alias("pull"))
     first = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(k))))
     numbered = with_running(read, group, "book_id", number=sum_so_far(F.lit(1)))
-    further = join_per_key(numbered, tastes, group).withColumn("place", F.col("number") + k)
+    further = skew_join(numbered, tastes, group).withColumn("place", F.col("number") + k)
     return first.unionByName(further.select(first.columns))

@@ -50,7 +50,7 @@ def most_borrowed(loans: DataFrame, books: DataFrame) -> DataFrame:
     """All borrowed titles by their number of loans, highest first. Namesakes merge."""
     lent = books.join(loan_counts(loans, "book_id", "loans"), "book_id")
     titles = lent.groupBy("title").agg(F.sum("loans").alias("times_issued"))
-    return titles.orderBy(F.desc("times_issued"))
+    return titles.orderBy(F.desc("times_issued"), "title")
 
 
 def repeat_borrowers(loans: DataFrame, members: DataFrame, above: int = 1) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.blocks import hot_group_rows
-from tallyhouse.operators.joins import join_per_key, not_matching, union_all
+from tallyhouse.operators.joins import not_matching, skew_join, union_all
 from tallyhouse.operators.windows import sum_before, sum_so_far, with_running
 from tallyhouse.plans.lineage import materialize
 
@@ -36,7 +36,7 @@ def refused_orders(needs: DataFrame, stock: DataFrame) -> DataFrame:
     demand = needs.groupBy("item").agg(F.sum("need").alias("demand"))
     scarce = demand.join(stock, "item").withColumn("stock", or_zero("stock").cast("bigint"))
     scarce = scarce.where("demand > stock").select("item", "stock")
-    contested = materialize(join_per_key(needs, scarce, "item"))
+    contested = materialize(skew_join(needs, scarce, "item"))
 
     portion = _PORTION_FACTOR * hot_group_rows(needs.sparkSession)
     pending, size = contested, contested.count()
@@ -75,7 +75,7 @@ def _remainder(needs: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.expr("sum(need) FILTER (WHERE filled IS NULL) AS demand"),
     )
     undecided = judged.where("filled IS NULL").select("turn", "item", "need")
-    return join_per_key(undecided, items.where("demand > stock").drop("demand"), "item")
+    return skew_join(undecided, items.where("demand > stock").drop("demand"), "item")
 
 
 def _earliest(needs: DataFrame, portion: int) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.store import Store
 
@@ -77,16 +78,13 @@ class EffectsModel:
         """Add the prediction as ``name``, and each factor's share in it as ``<factor>_effect``."""
         score = F.lit(self.baseline)
         for factor, effects in self.effects.items():
-            rows = rows.join(effects, factor, "left")
+            rows = skew_join(rows, effects, factor, "left")
             score += or_zero(f"{factor}_effect")
         return rows.withColumn(name, 1 / (1 + F.exp(-score)) if self.logistic else score)
 
     def _improve(self, cells: DataFrame, factor: str, penalty: float) -> DataFrame:
         name = f"{factor}_effect"
-        # With its own join first, the grouping below shuffles partial sums and no hot level's rows.
-        own_first = dict(sorted(self.effects.items(), key=lambda item: item[0] != factor))
-        model = EffectsModel(self.logistic, self.baseline, own_first)
-        cells = model.predict(cells.where(F.col(factor).isNotNull()), "predicted")
+        cells = self.predict(cells.where(F.col(factor).isNotNull()), "predicted")
         count, predicted = F.col("examples"), F.col("predicted")
         slope = F.col("observed") - count * predicted
         curvature = count * predicted * (1 - predicted) if self.logistic else count

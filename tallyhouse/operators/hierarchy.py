@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_known, join_per_key, union_all
+from tallyhouse.operators.joins import flag_known, skew_join, union_all
 from tallyhouse.plans.lineage import materialize
 
 
@@ -100,8 +100,8 @@ def _ring_totals(own: DataFrame, totals: DataFrame, measures: Sequence[str]) ->
     members = members.selectExpr("node", "lowest AS ring")
     landing = own.select("node", *measures).join(totals.select("node", "jump"), "node")
     per_ring = (
-        join_per_key(landing, members.withColumnRenamed("node", "jump"), "jump")
+        skew_join(landing, members.withColumnRenamed("node", "jump"), "jump")
         .groupBy("ring")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    return join_per_key(members, per_ring, "ring").drop("ring")
+    return skew_join(members, per_ring, "ring").drop("ring")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,28 +12,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def join_per_key(
-    rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
+def skew_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows, among which a key may be hot, to an aggregate that has one row per key.
+    """Join rows, among which a key may be hot, to a table that has one row per key.
 
-    Adaptive execution splits a hot join key over many tasks, but only when both sides come straight
-    from a shuffle. An aggregate on the join key is already in place and gets none, which would send
-    the whole hot key to one task. Rebalancing the aggregate, the smaller side, restores the split.
+    Adaptive execution splits a hot join key over many tasks, but not if the join shares its
+    partitioning with a neighbour, as when either side or the result is grouped by the same key. Then
+    the whole key goes to one task. Also matching on a hash of the key changes no result, and gives
+    the join a partitioning of its own.
     """
-    return rows.join(per_key.hint("rebalance"), on, how)
+    theirs = {name: f"_their_{name}" for name in ([on] if isinstance(on, str) else on)}
+    equal = [f"{ours} = {other}" for ours, other in theirs.items()]
+    equal.append(f"hash({', '.join(theirs)}) = hash({', '.join(theirs.values())})")
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*theirs.values())
 
 
 def matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Null matches nothing."""
-    keys = others.select(*key).distinct()
-    return join_per_key(rows, keys, list(key), "left_semi").select(rows.columns)
+    return skew_join(rows, others.select(*key).distinct(), key, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``. Null matches nothing."""
-    keys = others.select(*key).distinct()
-    return join_per_key(rows, keys, list(key), "left_anti").select(rows.columns)
+    return skew_join(rows, others.select(*key).distinct(), key, "left_anti")
 
 
 def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -55,6 +58,5 @@ def flag_known(
 
     ``key`` is the parents' unique id, by default called like ``column``.
     """
-    ids = parents.selectExpr(f"{key or column} AS _parent")
-    joined = rows.join(ids, F.expr(f"{column} = _parent"), "left")
-    return joined.withColumn(flag, F.expr("_parent IS NOT NULL")).drop("_parent")
+    ids = parents.selectExpr(f"{key or column} AS {column}", f"true AS {flag}")
+    return skew_join(rows, ids, column, "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import update_where
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import skew_join, union_all
 from tallyhouse.schema import Link, Tables
 
 
@@ -53,20 +53,16 @@ def _match(rows: DataFrame, links: Sequence[Link], parents: Tables, carried: str
     for column in dict.fromkeys(link.column for link in links):
         shared = [link for link in links if link.column == column]
         targets = union_all(_targets(link, parents[link.parent], carried) for link in shared)
-        same_kind = "kind = _for_kind" if shared[0].child_kind else "true"
-        rows = rows.join(targets, F.expr(f"{column} = _target AND {same_kind}"), "left")
-        rows = rows.drop("_target", "_for_kind")
+        rows = skew_join(rows, targets, targets.columns[:-1], "left")
     return rows
 
 
 def _targets(link: Link, parents: DataFrame, carried: str) -> DataFrame:
     if link.parent_kind:
         parents = parents.where(F.col("kind") == link.parent_kind)
-    return parents.select(
-        F.col(link.parent_key).alias("_target"),
-        F.lit(link.child_kind).alias("_for_kind"),
-        F.expr(carried).alias(f"_found_{link.column}"),
-    )
+    for_kind = [f"'{link.child_kind}' AS kind"] if link.child_kind else []
+    target = f"{link.parent_key} AS {link.column}"
+    return parents.selectExpr(target, *for_kind, f"{carried} AS _found_{link.column}")
 
 
 def _found(link: Link) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.formats import json_kind
 from tallyhouse.functions.text import declared_spelling, fold_text, is_one_of
 from tallyhouse.operators.hierarchy import find_tops
-from tallyhouse.operators.joins import flag_known, join_per_key, union_all
+from tallyhouse.operators.joins import flag_known, skew_join, union_all
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import Field, Table, Tables
 
@@ -107,7 +107,7 @@ def check_primary_key(rows: DataFrame, key: str, existing: DataFrame) -> DataFra
     ids = rows.select(key).unionByName(existing.select(key))
     shared = ids.groupBy(key).count().where("count > 1").selectExpr(key, "true AS _shared")
     rows = refuse(rows, f"{key} IS NULL", f"{key}: required")
-    flagged = refuse(join_per_key(rows, shared, key, "left"), "_shared", f"{key}: duplicate")
+    flagged = refuse(skew_join(rows, shared, key, "left"), "_shared", f"{key}: duplicate")
     return flagged.select(rows.columns)
 
 
@@ -144,7 +144,7 @@ def with_key_holder(
         .where("_last > _claim OR (_last IS NOT NULL AND _stored IS NOT NULL)")
     )
     holder = F.expr(f"coalesce(_stored, IF(_claim < {row_id}, _claim, NULL)) AS holder_id")
-    return join_per_key(keyed, contested, list(parts), "left").select(*rows.columns, holder)
+    return skew_join(keyed, contested, list(parts), "left").select(*rows.columns, holder)
 
 
 def check_unique(
@@ -229,7 +229,7 @@ def follow_unit(parts: DataFrame, units: DataFrame, key: str, no_unit: str) -> D
 
     A part that belongs to none of the units is refused with the reason ``no_unit``.
     """
-    rows = parts.join(units.selectExpr(key, "reason", "true AS _has_unit"), key, "left")
+    rows = skew_join(parts, units.selectExpr(key, "reason", "true AS _has_unit"), key, "left")
     return refuse(rows, "_has_unit IS NULL", no_unit).select(*parts.columns, "reason")
 
 

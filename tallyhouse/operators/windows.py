@@ -118,6 +118,8 @@ def _accumulate(
         return rows.withColumns({name: running.over(whole) for name, running in columns.items()})
     carried = {f"_carried_{name}": (it.aggregate, it.value) for name, it in columns.items()}
     rows = blocks.carry(blocks.assign(rows), carried, descending)
+    # Rows that are already partitioned by the group alone would otherwise be left that way.
+    rows = rows.repartition(*by, BLOCK)
     block = Window.partitionBy(*by, BLOCK).orderBy(direction)
     combined = {
         name: running.combine(F.col(f"_carried_{name}"), running.over(block))

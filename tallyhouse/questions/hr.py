@@ -73,5 +73,5 @@ def assignment_counts(
     staff = Staff(spark, data_dir, store_dir)
     employees, assignments = staff["employees"].alias("e"), staff["employee_projects"].alias("a")
     own = assignments.where(F.col("a.employee_id") == F.col("e.employee_id").outer())
-    count = own.agg(F.count("*")).scalar()
+    count = own.select(F.count("*")).scalar()
     return employees.select("employee_id", "name", count.alias("assignments"))

@@ -9,7 +9,6 @@ from tallyhouse.operators.changes import flag_new_keys
 from tallyhouse.operators.joins import flag_known, union_all
 from tallyhouse.operators.validation import follow_unit
 from tallyhouse.operators.windows import with_rank
-from tallyhouse.plans.lineage import materialize
 from tallyhouse.school.database import CHANGES, School
 from tallyhouse.school.enrollments import GRADE_FLOORS, PAIR
 from tallyhouse.school.reports import PASS_MARK
@@ -70,4 +69,4 @@ def timetable_check(spark: SparkSession, data_dir: str, store_dir: str | None =
     asked = CHANGES.pending(school, "enroll").select("request_id", *PAIR)
     timetables = flag_known(asked, "course_id", school["courses"], "offered").groupBy("student_id")
     verdicts = timetables.agg(F.when(~F.bool_and("offered"), "unknown_course").alias("reason"))
-    return follow_unit(asked, materialize(verdicts), "student_id", no_unit="no_student")
+    return follow_unit(asked, verdicts, "student_id", no_unit="no_student")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import replace_keys
-from tallyhouse.operators.joins import flag_known, join_per_key
+from tallyhouse.operators.joins import flag_known, skew_join
 from tallyhouse.operators.validation import broken_bound
 from tallyhouse.operators.windows import with_previous
 from tallyhouse.plans.lineage import materialize
@@ -53,7 +53,7 @@ def judge_changes(
     rows = flag_known(requests, "student_id", students, "admitted")
     rows = flag_known(rows, "course_id", courses, "offered").withColumn("fault", fault)
     stored = enrollments.select(PAIR).distinct().withColumn("stored", F.lit(True))
-    rows = materialize(join_per_key(rows, stored, PAIR, "left"))
+    rows = materialize(skew_join(rows, stored, PAIR, "left"))
 
     decisive, at_first = F.col("fault").isNull() & ~corrects, F.col("stored").isNotNull()
     rows = with_previous(rows, PAIR, "request_id", "present", enrolls, decisive, at_first)
@@ -87,7 +87,7 @@ def changed_pairs(enrollments: DataFrame, effective: DataFrame) -> DataFrame:
         *(F.max_by(name, enrolled_by).alias(name) for name in fixed),
     )
     only_corrected = net.where("enrolled_by IS NULL AND withdrawn_by IS NULL")
-    corrected = join_per_key(enrollments.drop(*results), only_corrected.drop(*fixed), PAIR)
+    corrected = skew_join(enrollments.drop(*results), only_corrected.drop(*fixed), PAIR)
     added = net.where("enrolled_by >= coalesce(withdrawn_by, enrolled_by)")
     return corrected.select(enrollments.columns).unionByName(added.select(enrollments.columns))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import HISTORY_END
 from tallyhouse.operators.changes import highest, row_changes
 from tallyhouse.operators.effects import EffectsModel
-from tallyhouse.operators.joins import join_per_key
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.school import enrollments, forecast, imports, reports
@@ -44,7 +44,7 @@ def correct_marks(spark: SparkSession, data_dir: str, store_dir: str | None = No
     school = School(spark, data_dir, store_dir)
     school.apply_requests("correct_marks")
     counts = school[CHANGES.name].where("outcome = 'corrected'").groupBy(PAIR).count()
-    rows = join_per_key(school["enrollments"], counts, PAIR, "left")
+    rows = skew_join(school["enrollments"], counts, PAIR, "left")
     return rows.selectExpr("enrollment_id", "marks", "grade", "nvl(count, 0) AS corrections")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label
-from tallyhouse.operators.joins import join_per_key
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.lineage import materialize
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -36,7 +36,7 @@ def order_value_percentiles(orders: DataFrame, accuracy: int = 5000) -> DataFram
         F.percentile_approx(rough, list(_PERCENTILES.values()), accuracy).alias("picks"),
     )
     # The sketch holds doubles, which lose the cents of very large totals: look the totals up again.
-    picked = join_per_key(totals, sketched, "month").where(F.array_contains("picks", rough))
+    picked = skew_join(totals, sketched, "month").where(F.array_contains("picks", rough))
     return picked.groupBy("month", "order_count").agg(
         *(
             F.min(F.when(rough == F.col("picks")[place], F.col("total_amount"))).alias(name)

@@ -7,7 +7,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.allocation import refused_orders
 from tallyhouse.operators.balances import draw_down
 from tallyhouse.operators.changes import apply_deltas
-from tallyhouse.operators.joins import flag_known, join_per_key
+from tallyhouse.operators.joins import flag_known, skew_join
 from tallyhouse.operators.validation import accepted, check_rows, check_unique, refuse
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import Tables
@@ -30,7 +30,7 @@ def flag_unserved(lines: DataFrame, products: DataFrame, once_per: str | None =
     valid = accepted(lines).select("order_item_id", "order_id", "product_id", "quantity")
     demand = valid.groupBy("product_id").agg(F.sum("quantity").alias("demand"))
     scarce = products.join(demand, "product_id").where(F.col("demand") > or_zero("stock"))
-    queued = materialize(join_per_key(valid, scarce.select("product_id", "stock"), "product_id"))
+    queued = materialize(skew_join(valid, scarce.select("product_id", "stock"), "product_id"))
     served = draw_down(queued, "product_id", "order_item_id", "quantity", "stock", once_per)
     unserved = queued.select("order_item_id").join(served, "order_item_id", "left_anti")
     return flag_known(lines, "order_item_id", materialize(unserved), "unserved")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import conform, replace_keys
-from tallyhouse.operators.joins import join_per_key, union_all
+from tallyhouse.operators.joins import skew_join, union_all
 from tallyhouse.plans.lineage import shared_folder
 from tallyhouse.plans.parallel import SparkThreads
 from tallyhouse.schema import Layout
@@ -138,7 +138,7 @@ class Store:
         merges = union_all(patches[patch] for patch in table.merged)
         newest = merges.groupBy(table.key).agg(F.min("_age").alias("_newest"))
         rows = union_all([base.withColumn("_age", F.lit(len(patches))), *patches.values()])
-        rows = join_per_key(rows, newest, table.key, "left")
+        rows = skew_join(rows, newest, table.key, "left")
         return rows.where("_gone IS NULL AND _age <= coalesce(_newest, _age)").select(base.columns)
 
     def _manifest(self, version: int) -> SharedPath:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.clinic.billing import is_completed, with_charges
 from tallyhouse.clinic.tables import APPOINTMENTS, PATIENT_TREATMENTS, TREATMENTS
 from tallyhouse.functions.money import MONEY
-from tallyhouse.operators.joins import matching, not_matching, union_all
+from tallyhouse.operators.joins import matching, not_matching, skew_join, union_all
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.sources.store import Transaction, empty_table
 from tallyhouse.streaming.consumer import Consumer
@@ -35,12 +35,12 @@ class Billing(Consumer):
         }
 
     def apply(self, tx: Transaction, new: DataFrame) -> None:
-        booked = new.join(self.feeds.rows_for(APPOINTMENTS), _VISIT, "left_semi")
+        booked = skew_join(new, self.feeds.rows_for(APPOINTMENTS), _VISIT, "left_semi")
         treatments = self.feeds.rows_for(TREATMENTS)
         on_file = matching(self.feeds.rows_for(PATIENT_TREATMENTS), new, _VISIT)
 
         asked = booked.where("request_type = 'add_treatment'")
-        asked = not_matching(asked.join(treatments, "treatment_id", "left_semi"), on_file, _PAIR)
+        asked = not_matching(matching(asked, treatments, ["treatment_id"]), on_file, _PAIR)
         recorded = union_all([matching(self.store["recorded_treatments"], new, _VISIT), asked])
         recorded = materialize(
             recorded.groupBy(_PAIR).agg(

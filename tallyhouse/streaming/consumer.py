@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import join_per_key
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.schema import Feed
 from tallyhouse.sources.feeds import REQUESTS, Feeds, select_requests
@@ -85,5 +85,5 @@ def reopened(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     There are none while requests arrive in order.
     """
     firsts = new.groupBy(key).agg(F.min("request_id").alias("_first_new"))
-    later = join_per_key(from_lowest(stored, new, "request_id"), firsts, key)
+    later = skew_join(from_lowest(stored, new, "request_id"), firsts, key)
     return later.where("request_id >= _first_new").select(stored.columns)
