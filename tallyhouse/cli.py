@@ -63,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--output", help="a new folder for the result, as Parquet")
-        command.add_argument("--show", type=int, default=20, help="otherwise, how many rows to print")
+        command.add_argument("--show", type=int, default=20, help="or else, how many rows to print")
     return parser
 
 

@@ -122,7 +122,7 @@ def judge_visits(
 ) -> DataFrame:
     """Judge each appointment together with its treatments.
 
-    Adds its charges and the ``reason`` that refuses the whole visit, if any. Null passes every test.
+    Adds its charges and the ``reason`` that refuses the whole visit, if any. Null always passes.
     """
     visits = with_charges(
         appointments,

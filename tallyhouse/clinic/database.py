@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from tallyhouse.clinic import billing, reports
 from tallyhouse.clinic.audit import audit_rows
 from tallyhouse.clinic.tables import AUDIT_LOG, SCHEMA
-from tallyhouse.database import Database, Loader
+from tallyhouse.database import Database
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import clock
 from tallyhouse.ledger import Ledger
+from tallyhouse.loader import Loader
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_amount_by_id, offer_rows_by_id, offer_view
 from tallyhouse.plans.lineage import materialize
@@ -58,9 +59,9 @@ class Clinic(Database):
         loader.load("doctors")
         loader.load_list("treatments", firm=["cost"])
         loader.load("appointments")
-        tx.replace("audit_log", audit_rows(tx["doctors"], clock(RUN_TIME)))
         loader.load("patient_treatments")
-        charged = billing.with_charges(*(tx[name] for name in _BILLED_FROM))
+        tx.replace("audit_log", audit_rows(loader["doctors"], clock(RUN_TIME)))
+        charged = billing.with_charges(*(loader[name] for name in _BILLED_FROM))
         tx.replace("billing", billing.pending_bills(charged))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:

@@ -121,7 +121,8 @@ FROM {people("doctor")} LEFT JOIN {VISITS} v ON v.doctor_id = person_id GROUP BY
 """
 
 RUNNING_REVENUE = f"""
-SELECT appointment_id, total_amount, sum(total_amount) OVER (ORDER BY appointment_id) running_revenue
+SELECT appointment_id, total_amount,
+       sum(total_amount) OVER (ORDER BY appointment_id) AS running_revenue
 FROM {VISITS} WHERE billed
 """
 

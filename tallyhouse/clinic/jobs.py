@@ -17,7 +17,12 @@ from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import clock
 from tallyhouse.functions.text import is_one_of
 from tallyhouse.operators.changes import apply_latest, highest
-from tallyhouse.operators.validation import accepted, follow_unit, with_declared_spellings
+from tallyhouse.operators.validation import (
+    accepted,
+    follow_unit,
+    is_refused,
+    with_declared_spellings,
+)
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import job_store
@@ -36,18 +41,17 @@ def record_visits(spark: SparkSession, data_dir: str, store_dir: str | None = No
     given = feeds.rows_for(tables.PATIENT_TREATMENTS)
     known = map(feeds.rows_for, (tables.PATIENTS, tables.DOCTORS, tables.TREATMENTS))
     visits = billing.judge_visits(feeds.rows_for(tables.APPOINTMENTS), given, *known)
-    is_refused = F.col("reason").isNotNull()
-    billed = ~is_refused & billing.is_completed().eqNullSafe(True)
+    billed = ~is_refused() & billing.is_completed().eqNullSafe(True)
     with scratch_scope(), store.transaction(reset=True) as tx:
         visits = materialize(with_declared_spellings(visits, tables.APPOINTMENTS.fields))
         given = follow_unit(given, visits, "appointment_id", no_unit="unknown_appointment")
         for table, rows in ((tables.APPOINTMENTS, visits), (tables.PATIENT_TREATMENTS, given)):
-            tx.split(table.name, rows, table.columns, f"refused_{table.name}", is_refused)
+            tx.split(table.name, rows, table.columns, f"refused_{table.name}", is_refused())
         tx.replace("billing", billing.pending_bills(accepted(visits)))
         outcomes = visits.select(
             "appointment_id",
             F.coalesce("reason", F.lit("recorded")).alias("outcome"),
-            F.when(~is_refused, F.col("treatment_count")).alias("treatment_count"),
+            F.when(~is_refused(), F.col("treatment_count")).alias("treatment_count"),
             billed.alias("billed"),
             F.when(billed, F.col("total_amount")).alias("total_amount"),
         )

@@ -1,9 +1,7 @@
 """A database: declared tables in a store, loaded from the feeds and changed in batches."""
 
-from __future__ import annotations
-
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from datetime import datetime
 from typing import ClassVar
@@ -12,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import clock
+from tallyhouse.loader import Loader
 from tallyhouse.operators import validation
-from tallyhouse.operators.changes import highest, update_where, with_defaults
-from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.changes import highest, with_defaults
 from tallyhouse.operators.references import (
     clear_references,
     with_cascade_depth,
@@ -24,6 +22,7 @@ from tallyhouse.operators.validation import accepted, refuse, refused
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
+from tallyhouse.plans.parallel import SparkThreads
 from tallyhouse.schema import CASCADE, RESTRICT, SET_NULL, Link, OnDelete, Schema, Tables
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import Store, Transaction, empty_table, run_folder
@@ -51,9 +50,9 @@ class Database(Store, ABC):
     def initial(self, name: str) -> DataFrame | None:
         if name not in self.schema:
             return None
-        if self.feeds is None:
-            return empty_table(self.spark, self.schema[name].ddl)
-        return self.submitted(name)
+        if self.feeds:
+            return self.submitted(name)
+        return empty_table(self.spark, self.schema[name].ddl)
 
     def submitted(self, name: str) -> DataFrame:
         """A table as the feeds give it, with its derived columns worked out."""
@@ -77,7 +76,10 @@ class Database(Store, ABC):
         at once, so a build that stops can simply be run again.
         """
         with scratch_scope(), self.transaction(reset=True, label=label) as tx:
-            self.load_tables(Loader(self, tx), tx)
+            with SparkThreads(self.spark) as threads:
+                loader = Loader(self, tx, threads)
+                self.load_tables(loader, tx)
+                loader.wait()
             for name, report in self.reports(tx):
                 tx.replace(f"report_{name}", report)
         self.offer_tables()
@@ -222,60 +224,3 @@ class Database(Store, ABC):
             changed = changed.join(deleted[name], key, "left_anti")
             tx.append(f"deleted_{name}", deleted[name].select(key))
         tx.merge(name, changed, key, remove=deleted.get(name))
-
-
-class Loader:
-    """Validates the submitted rows of a build. ``loader[name]`` gives the rows that were kept."""
-
-    def __init__(self, database: Database, tx: Transaction):
-        self._database = database
-        self._tx = tx
-        self._held: dict[str, DataFrame] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._held[name] if name in self._held else self._tx[name]
-
-    def load(self, name: str) -> None:
-        """Write a table's kept and refused rows, in one pass."""
-        checked = self._database.check(name, self._database.submitted(name), self)
-        columns = self._database.schema[name].columns
-        self._tx.split(name, checked, columns, f"refused_{name}", F.col("reason").isNotNull())
-
-    def hold(self, name: str) -> DataFrame:
-        """Write a table's refused rows and return the kept ones, for the build to finish."""
-        checked = materialize(self._database.check(name, self._sent(name), self))
-        self._tx.replace(f"refused_{name}", refused(checked))
-        self._held[name] = accepted(checked)
-        return self._held[name]
-
-    def load_list(self, name: str, firm: Sequence[str] = ()) -> None:
-        """Load a list, such as the departments, without refusing entries that are in use.
-
-        A flaw in a department's name is no reason to turn away all of its staff. Such an entry is
-        kept and listed in ``flagged_<name>``, unless it breaks the rules of a ``firm`` column. If
-        its flaw is a parent that does not exist, it is kept without one.
-        """
-        table, entries = self._database.schema[name], self._sent(name)
-        links = [link for link in self._database.schema.links if link.parent == name]
-        checked = validation.check_values(entries, table.fields)
-        if table.unique:
-            checked = validation.check_unique(checked, table.key, table.unique)
-        own_links = [link for link in links if link.child == name]
-        for link in own_links:
-            checked = validation.check_reference(checked, link.column, entries)
-        uses = [self._sent(link.child).select(link.column) for link in links]
-        checked = validation.excuse_in_use(checked, table.key, uses)
-        if firm:
-            checked = validation.check_values(checked, [table.field(column) for column in firm])
-        checked = materialize(checked)
-        kept = accepted(checked)
-        for link in own_links:
-            kept = flag_known(kept, link.column, entries, "found", key=table.key)
-            kept = update_where(kept, ~F.col("found"), {link.column: F.lit(None)})
-        self._held[name] = kept.select(table.columns)
-        self._tx.replace(name, self._held[name])
-        self._tx.replace(f"refused_{name}", refused(checked).drop("warning"))
-        self._tx.replace(f"flagged_{name}", accepted(checked).where("warning IS NOT NULL"))
-
-    def _sent(self, name: str) -> DataFrame:
-        return self._database.feeds.rows_for(self._database.schema[name])

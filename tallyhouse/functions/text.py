@@ -51,5 +51,5 @@ def is_one_of(text: Column | str, *choices: str) -> Column:
 
 def declared_spelling(text: Column | str, choices: Sequence[str]) -> Column:
     """The choice that equals the text in any case, spelled as declared; null if there is none."""
-    lowered = F.lower(text)
-    return F.coalesce(*(F.when(lowered == choice.lower(), choice) for choice in choices))
+    pairs = (F.lit(spelling) for choice in choices for spelling in (choice.lower(), choice))
+    return F.try_element_at(F.create_map(*pairs), F.lower(text))

@@ -4,10 +4,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.database import Database, Loader
+from tallyhouse.database import Database
 from tallyhouse.hr import reports, salaries
 from tallyhouse.hr.tables import SCHEMA
 from tallyhouse.ledger import Ledger
+from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.validation import refuse
 from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
@@ -37,8 +38,9 @@ class Staff(Database):
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("projects")
         loader.load_list("departments")
-        employees = loader.hold("employees")
+        loader.hold("employees")
         loader.load("employee_projects")
+        employees = loader["employees"]
         outcomes = salaries.judge_raises(self.feeds.requests("raise_salary"), employees)
         raised = salaries.with_final_salaries(employees, RAISES.record(tx, outcomes))
         tx.replace("employees", replace_keys(employees, raised, ["employee_id"]))

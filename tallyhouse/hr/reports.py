@@ -12,7 +12,8 @@ from tallyhouse.operators.windows import with_rank, with_sum_from_top
 def employee_details(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Every employee, with the names of their department and manager where they have one."""
     managers = employees.selectExpr("employee_id AS manager_id", "name AS manager_name")
-    named = employees.join(departments, "department_id", "left").join(managers, "manager_id", "left")
+    named = employees.join(departments, "department_id", "left")
+    named = named.join(managers, "manager_id", "left")
     return named.select("employee_id", "name", "salary", "department_name", "manager_name")
 
 
@@ -63,7 +64,9 @@ def employee_projects(assignments: DataFrame, projects: DataFrame) -> DataFrame:
     return named.select("emp_proj_id", "employee_id", "project_name", "role", "assigned_date")
 
 
-def project_staffing(projects: DataFrame, assignments: DataFrame, employees: DataFrame) -> DataFrame:
+def project_staffing(
+    projects: DataFrame, assignments: DataFrame, employees: DataFrame
+) -> DataFrame:
     """Headcount and payroll of each ongoing project, and how many of its people are on another."""
     ongoing = ongoing_projects(projects)
     pairs = assignments.join(ongoing, "project_id").select("project_id", "employee_id").distinct()
@@ -76,7 +79,8 @@ def project_staffing(projects: DataFrame, assignments: DataFrame, employees: Dat
     }
     teams = skew_join(pairs, staff, "employee_id").groupBy("project_id")
     teams = teams.agg(*(figure.alias(name) for name, figure in figures.items()))
-    return ongoing.join(teams, "project_id", "left").withColumns({it: or_zero(it) for it in figures})
+    staffed = ongoing.join(teams, "project_id", "left")
+    return staffed.withColumns({name: or_zero(name) for name in figures})
 
 
 def team_payroll(employees: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def is_return(old_status: Column | str, new_status: Column | str) -> Column:
 
 
 def judge_issues(requests: DataFrame, books: DataFrame, members: DataFrame) -> DataFrame:
-    """Add the ``outcome`` to borrowing requests, taken in id order, and ``copies_after`` if issued."""
+    """Add the ``outcome`` to borrowing requests, in id order, and ``copies_after`` if issued."""
     rows = _with_standing(requests, books, members)
     rows = with_running(rows, ["book_id"], "request_id", asked_before=sum_before("asks"))
     left = or_zero("available_copies") - or_zero("asked_before")
@@ -87,7 +87,7 @@ def new_loans(issued: DataFrame) -> DataFrame:
 def judge_updates(requests: DataFrame, loans: DataFrame) -> DataFrame:
     """Add to status updates of loans their ``outcome``, ``book_id`` and whether each ``restocks``.
 
-    An update meets the status that the loan's last valid update left, so one loan can restock twice.
+    An update meets the status that the last valid one left, so a loan can restock twice.
     """
     stored = loans.selectExpr("issue_id", "book_id", "status AS stored_status", "true AS on_file")
     outcome = (

@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.database import Database, Loader
+from tallyhouse.database import Database
 from tallyhouse.ledger import Ledger
 from tallyhouse.library import circulation, reports
 from tallyhouse.library.tables import SCHEMA
+from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import highest, replace_keys
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
@@ -37,10 +38,10 @@ class Library(Database):
 
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("members")
-        books = loader.hold("books")
+        loader.hold("books")
         loader.load("issued_books")
-        lent = circulation.take_copies(books, tx["issued_books"])
-        books = materialize(replace_keys(books, lent, ["book_id"]))
+        lent = circulation.take_copies(loader["books"], loader["issued_books"])
+        books = materialize(replace_keys(loader["books"], lent, ["book_id"]))
         last_id = highest("issue_id", self.submitted("issued_books"))
         issued = lend(tx, self.feeds.requests("issue_book"), books, last_id)
         lent = circulation.take_copies(books, issued)

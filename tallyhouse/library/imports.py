@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import any_of
 from tallyhouse.functions.formats import json_kind
 from tallyhouse.library.tables import BOOKS
-from tallyhouse.operators.validation import any_of, broken_bound
+from tallyhouse.operators.validation import broken_bound
 
 TEXTS = ("title", "author", "genre")
 COUNTS = ("available_copies", "total_copies")

@@ -1,4 +1,4 @@
-"""The library's entry points. They work on the database in ``store_dir``, or else on the raw feeds."""
+"""The library's entry points. They work on the database in ``store_dir``, or on the raw feeds."""
 
 from datetime import date
 
@@ -91,7 +91,7 @@ def import_books(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         lines = land_payloads(BOOK_IMPORTS.pending(library), f"{library.root}/landed_books")
         decoded, fit = materialize(imports.decode_books(lines)), F.col("outcome") == "inserted"
         outcomes = with_ids(decoded, "request_id", "book_id", library.last_id("books"), fit)
-        tx.append("books", BOOK_IMPORTS.record(tx, outcomes))
+        tx.merge("books", BOOK_IMPORTS.record(tx, outcomes), ["book_id"])
     book = ["book_id", *imports.TEXTS, *imports.COUNTS, "created_at"]
     return library[BOOK_IMPORTS.name].select("request_id", "outcome", *book)
 

@@ -37,7 +37,7 @@ def recommend(history: DataFrame, books: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _shelf_order(read: DataFrame) -> DataFrame:
-    """Each book's ``place`` on each of its shelves, ties by id, and its ``share`` of the readers."""
+    """Each book's ``place`` on each of its shelves, ties by id, and its ``share`` of readers."""
     books = materialize(read.groupBy("shelf", "book_id").agg(F.count("*").alias("readers")))
     ranked = materialize(with_rank(books, ["shelf"], "readers", "rank"))
     placed = with_running(ranked, ["shelf", "rank"], "book_id", tied_before=sum_before(F.lit(1)))

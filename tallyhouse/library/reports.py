@@ -64,7 +64,9 @@ def out_of_stock(books: DataFrame) -> DataFrame:
     return empty.select("book_id", "title", F.col("available_copies").cast("int"))
 
 
-def overdue_members(loans: DataFrame, members: DataFrame, books: DataFrame, today: date) -> DataFrame:
+def overdue_members(
+    loans: DataFrame, members: DataFrame, books: DataFrame, today: date
+) -> DataFrame:
     """The members who still hold books that were due before today, and the one overdue longest."""
     held = loans.where(is_one_of("status", "Issued", "Late") & F.col("return_date").isNull())
     overdue = held.where(F.col("due_date") < today).join(books, "book_id")

@@ -3,7 +3,7 @@
 Orders with several items tie the items' queues together, so no partitioning by item can decide
 them. Instead the problem is shrunk in passes. Only items in short supply matter at all. An order is
 sure to be refused if it needs more than is left, and sure to be filled if it fits even when every
-undecided order before it is filled. Removing those orders leaves a smaller problem of the same form.
+undecided order before it is filled. Without those orders, a smaller problem of this form remains.
 
 Orders that wait on one another in a long chain would take a pass each. When a pass settles few, or
 few are left, the earliest are settled in a single task, in a portion of bounded size.

@@ -4,10 +4,10 @@ Stock is one: with 5 left, claims for 4, 3 and 1 are granted, refused and grante
 sum can tell. A salary that is rounded after every raise is another. Each key's events are therefore
 replayed in order, by a short loop over sorted Arrow batches.
 
-A hot key is replayed in parallel as well. Its events are cut into blocks, and each block starts from
-a forecast of what the earlier ones leave. All blocks up to the first that departs from the forecast
-started from the true balance and are final; the later ones go through another pass, without the
-events that can no longer have an effect. The result is always that of a plain loop.
+A hot key is replayed in parallel as well. Its events are cut into blocks, and each block starts
+from a forecast of what the earlier ones leave. All blocks up to the first that departs from the
+forecast started from the true balance and are final; the later ones go through another pass,
+without the events that can no longer have an effect. The result is always that of a plain loop.
 """
 
 from collections.abc import Callable, Iterator
@@ -111,7 +111,7 @@ def _moves(
         pending = replayed.where(~final).withColumn("opening", F.col("closing"))
         pending = pending.select(*columns).where(rule.can_move)
         if once_per:
-            served = moves[-1].select("key", "claimant")
+            served = moves[-1].select("key", "claimant").dropna()
             pending = materialize(pending.join(served, ["key", "claimant"], "left_anti"))
     whole = pending.selectExpr("*", f"0 AS {BLOCK}", "false AS served", "0L AS expected")
     moves.append(materialize(_replay(whole, rule).where("change != 0").select("turn", "balance")))

@@ -1,4 +1,4 @@
-"""Inserts and updates as transformations: each takes a snapshot and a batch, and changes neither."""
+"""Inserts and updates as transformations: each takes a snapshot and a batch and changes neither."""
 
 from collections.abc import Mapping, Sequence
 
@@ -16,7 +16,7 @@ def conform(rows: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def with_defaults(rows: DataFrame, table: Table, now: Column) -> DataFrame:
-    """Add the table's columns that the rows lack, with their defaults. A null that was sent stays."""
+    """Add the table's columns that the rows lack, with their defaults. An explicit null stays."""
     omitted = [field for field in table.fields if field.name not in rows.columns]
     return rows.withColumns(
         {
@@ -49,7 +49,7 @@ def flag_new_keys(
 def replace_keys(
     table: DataFrame, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
 ) -> DataFrame:
-    """Upsert: the table with ``rows`` in place of all rows with their keys or a key in ``remove``."""
+    """Upsert: ``rows`` take the place of all rows with their keys or with a key in ``remove``."""
     replaced = union_all(frame.select(*key) for frame in (rows, remove) if frame is not None)
     return not_matching(table, replaced, key).unionByName(conform(rows, table))
 
@@ -86,8 +86,8 @@ def apply_latest(
 def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys whose row differs between two snapshots that have one row per key.
 
-    ``change_type`` is 'insert', 'update' or 'delete'. The structs ``old`` and ``new`` hold the other
-    columns, and are null on a side that lacks the key. Null equals null.
+    ``change_type`` is 'insert', 'update' or 'delete'. The structs ``old`` and ``new`` hold the
+    other columns, and are null on a side that lacks the key. Null equals null.
     """
     image = F.struct(*(name for name in before.columns if name not in key))
     old, new = F.col("old"), F.col("new")

@@ -18,13 +18,15 @@ def skew_join(
     """Join rows, among which a key may be hot, to a table that has one row per key.
 
     Adaptive execution splits a hot join key over many tasks, but not if the join shares its
-    partitioning with a neighbour, as when either side or the result is grouped by the same key. Then
-    the whole key goes to one task. Also matching on a hash of the key changes no result, and gives
-    the join a partitioning of its own.
+    partitioning with a neighbour, as when either side or the result is grouped by the same key.
+    Then the whole key goes to one task. Also matching on a hash of the key changes no result, and
+    gives the join a partitioning of its own.
     """
     theirs = {name: f"_their_{name}" for name in ([on] if isinstance(on, str) else on)}
     equal = [f"{ours} = {other}" for ours, other in theirs.items()]
-    equal.append(f"hash({', '.join(theirs)}) = hash({', '.join(theirs.values())})")
+    # Equal values hash alike only if they are of the same type.
+    alike = [f"try_cast({theirs[name]} AS {kind})" for name, kind in rows.select(*theirs).dtypes]
+    equal.append(f"hash({', '.join(theirs)}) = hash({', '.join(alike)})")
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(equal)), how)
     return joined.drop(*theirs.values())
 

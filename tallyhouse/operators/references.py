@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import list_where
 from tallyhouse.operators.changes import update_where
 from tallyhouse.operators.joins import skew_join, union_all
 from tallyhouse.schema import Link, Tables
@@ -29,7 +30,7 @@ def with_cascade_depth(rows: DataFrame, links: Sequence[Link], deleted: Tables)
 
 
 def clear_references(rows: DataFrame, links: Sequence[Link], deleted: Tables) -> DataFrame:
-    """Null the references to deleted rows, and list their ``column_name`` and ``value`` in ``cleared``."""
+    """Null the references to deleted rows; ``cleared`` lists each ``column_name`` and ``value``."""
     hits = [_applies(link) & _found(link).isNotNull() for link in links]
     matched = _match(rows, links, deleted).withColumn("cleared", _listed(links, hits))
     for link, hit in zip(links, hits):
@@ -48,7 +49,9 @@ def with_referrer_count(rows: DataFrame, links: Sequence[Link], children: Tables
     return rows.join(counts, key, "left").fillna({"referring_rows": 0})
 
 
-def _match(rows: DataFrame, links: Sequence[Link], parents: Tables, carried: str = "0") -> DataFrame:
+def _match(
+    rows: DataFrame, links: Sequence[Link], parents: Tables, carried: str = "0"
+) -> DataFrame:
     """Join once per referring column, even where its parent depends on the kind of the row."""
     for column in dict.fromkeys(link.column for link in links):
         shared = [link for link in links if link.column == column]
@@ -75,8 +78,7 @@ def _applies(link: Link) -> Column:
 
 
 def _listed(links: Sequence[Link], conditions: Sequence[Column]) -> Column:
-    entries = (
-        F.when(condition, F.expr(f"struct('{link.column}' AS column_name, {link.column} AS value)"))
-        for link, condition in zip(links, conditions)
+    return list_where(
+        (met, F.expr(f"struct('{link.column}' AS column_name, {link.column} AS value)"))
+        for link, met in zip(links, conditions)
     )
-    return F.array_compact(F.array(*entries))

@@ -4,9 +4,7 @@ A check never drops a row. It fills the column ``reason`` of the rows that it re
 earlier reason in place, so checks chain and the accepted and refused rows together are the input.
 """
 
-import operator
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +21,22 @@ class BatchRefused(ValueError):
     """A batch that had to be flawless held a row that breaks a rule."""
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def refuse(rows: DataFrame, condition: Column | str, reason: Column | str) -> DataFrame:
     """Refuse the rows for which the condition, a column or SQL text, is true; null passes."""
     condition = F.expr(condition) if isinstance(condition, str) else condition
     return _with_reason(rows, F.when(condition, reason))
 
 
+def is_refused() -> Column:
+    return F.col("reason").isNotNull()
+
+
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NULL").drop("reason")
+    return checked.where(~is_refused()).drop("reason")
 
 
 def refused(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL")
+    return checked.where(is_refused())
 
 
 def require_none(offenders: DataFrame, problem: str) -> None:
@@ -181,7 +179,7 @@ def check_chain(
 
 
 def check_rows(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """Apply the rules that don't depend on the batch's other rows: values and outside references."""
+    """Apply the rules that need no other row of the batch: values and outside references."""
     rows = check_values(rows, [field for field in table.fields if field.name in rows.columns])
     for field in table.fields:
         if field.references and field.references != table.name:
@@ -217,7 +215,7 @@ def validate_update(
 
 
 def excuse_in_use(checked: DataFrame, row_id: str, uses: Iterable[DataFrame]) -> DataFrame:
-    """Accept the refused rows whose id is among the ``uses``, keeping the reason as a ``warning``."""
+    """Accept refused rows whose id is among the ``uses``, keeping the reason as a ``warning``."""
     in_use = union_all(ids.toDF(row_id) for ids in uses).distinct()
     rows = flag_known(checked, row_id, in_use, "_in_use")
     moved = {"warning": "IF(_in_use, reason, NULL)", "reason": "IF(_in_use, NULL, reason)"}

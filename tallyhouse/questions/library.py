@@ -71,7 +71,8 @@ def due_date_check(
     """The open borrowing requests, with a reason to turn back those that ask for too long."""
     asked = ISSUES.pending(Library(spark, data_dir, store_dir))
     too_long = F.datediff("due_date", day_of("requested_at")) > max_days
-    return refuse(asked, too_long, "Loan period too long").select("request_id", "due_date", "reason")
+    checked = refuse(asked, too_long, "Loan period too long")
+    return checked.select("request_id", "due_date", "reason")
 
 
 def status_change_preview(

@@ -68,7 +68,7 @@ def stock_after_demand(
 
 
 def quotes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each open order request with its product's current price, null if there is no such product."""
+    """Each open order request with its product's current price, null for an unknown product."""
     shop = Shop(spark, data_dir, store_dir)
     quoted = ORDER_REQUESTS.pending(shop).join(shop["products"], "product_id", "left")
     return quoted.select("request_id", "product_id", "quantity", "price")

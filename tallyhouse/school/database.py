@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.database import Database, Loader
+from tallyhouse.database import Database
 from tallyhouse.ledger import Ledger
+from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import highest, replace_keys
 from tallyhouse.operators.validation import require_none
 from tallyhouse.operators.windows import with_ids
@@ -60,7 +61,8 @@ class School(Database):
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("students")
         loader.load("courses")
-        loaded = loader.hold("enrollments").select(ENROLLMENTS.columns)
+        loader.hold("enrollments")
+        loaded = loader["enrollments"].select(ENROLLMENTS.columns)
         last_id = highest("enrollment_id", self.submitted("enrollments"))
         effective = _record(tx, _judge(self.feeds.requests(*CHANGE_TYPES), loader), last_id)
         changed = enrollments.changed_pairs(loaded, effective)

@@ -29,7 +29,7 @@ def graded(enrollments: DataFrame) -> DataFrame:
 
 
 def first_per_pair(enrollments: DataFrame) -> DataFrame:
-    """The ``marks`` of the lowest enrollment id of each student and course, neither of them null."""
+    """The ``marks`` of the lowest enrollment id of each pair that holds no null."""
     pairs = enrollments.dropna(subset=PAIR).groupBy(PAIR)
     return pairs.agg(F.min_by("marks", "enrollment_id").alias("marks"))
 
@@ -72,7 +72,7 @@ def judge_changes(
 
 
 def changed_pairs(enrollments: DataFrame, effective: DataFrame) -> DataFrame:
-    """All that is left of the pairs named by effective changes, with the columns of ``enrollments``.
+    """What is left of the pairs named by effective changes, with the columns of ``enrollments``.
 
     The changes must have those columns too. A correction sets marks and grade exactly as sent; the
     other columns stay as stored or as the last enrollment of the pair brought them.

@@ -1,4 +1,4 @@
-"""The marks to expect in an enrollment, learned from the student's ability and the course's ease."""
+"""The marks to expect in an enrollment, from the student's ability and the course's ease."""
 
 from datetime import date
 
@@ -24,4 +24,5 @@ def train(enrollments: DataFrame, before: date) -> EffectsModel:
 def score(model: EffectsModel, enrollments: DataFrame) -> DataFrame:
     """Each enrollment's ``expected_marks``, from 0 to 100."""
     predicted = model.predict(enrollments, "predicted")
-    return predicted.selectExpr("enrollment_id", "least(100, greatest(0, predicted)) expected_marks")
+    expected = F.expr("least(100, greatest(0, predicted))")
+    return predicted.select("enrollment_id", expected.alias("expected_marks"))

@@ -1,4 +1,4 @@
-"""The school's entry points. They work on the database in ``store_dir``, or else on the raw feeds."""
+"""The school's entry points. They work on the database in ``store_dir``, or on the raw feeds."""
 
 from datetime import date
 
@@ -76,9 +76,11 @@ def import_students(spark: SparkSession, data_dir: str, store_dir: str | None =
         lines = land_payloads(STUDENT_IMPORTS.pending(school), f"{school.root}/landed_students")
         decoded = materialize(imports.decode_students(lines, school["students"]))
         fit = F.col("outcome") == "inserted"
-        added = STUDENT_IMPORTS.record(tx, with_ids(decoded, "request_id", "student_id", last_id, fit))
-        tx.append("students", added.withColumnRenamed("requested_at", "created_at"))
-    return school[STUDENT_IMPORTS.name].select("request_id", "outcome", "student_id", *imports.FIELDS)
+        outcomes = with_ids(decoded, "request_id", "student_id", last_id, fit)
+        added = STUDENT_IMPORTS.record(tx, outcomes).withColumnRenamed("requested_at", "created_at")
+        tx.merge("students", added, ["student_id"])
+    student = ["student_id", *imports.FIELDS]
+    return school[STUDENT_IMPORTS.name].select("request_id", "outcome", *student)
 
 
 def marks_forecast(

@@ -4,8 +4,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.database import Database, Loader
+from tallyhouse.database import Database
 from tallyhouse.ledger import Ledger
+from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.joins import matching
 from tallyhouse.plans.catalog import offer_amount_by_id, offer_view
@@ -52,11 +53,11 @@ class Shop(Database):
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("customers")
         loader.load_list("categories")
-        products = loader.hold("products")
-        orders = loader.hold("orders")
-        loader.load("payments")
+        loader.hold("products")
+        loader.hold("orders")
         loader.load("order_items")
-        lines = tx["order_items"]
+        loader.load("payments")
+        products, orders, lines = loader["products"], loader["orders"], loader["order_items"]
         sold = stock.take_stock(products, lines)
         tx.replace("products", replace_keys(products, sold, ["product_id"]))
         tx.replace("orders", with_totals(orders, lines).select(ORDERS.columns))

@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.lineage import materialize
 
 _PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_MERGE_GROUPS = 64
 
 
 def monthly_buyers(
@@ -23,7 +24,8 @@ def monthly_buyers(
     dated = dated.select("order_id", "customer_id", month_label("order_date").alias("month"))
     bought = lines.join(products.select("product_id", "category_id"), "product_id")
     buyers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision))
-    return bought.join(dated, "order_id").groupBy("month", "category_id").agg(buyers.alias("buyers"))
+    cells = bought.join(dated, "order_id").groupBy("month", "category_id")
+    return cells.agg(buyers.alias("buyers"))
 
 
 def order_value_percentiles(orders: DataFrame, accuracy: int = 5000) -> DataFrame:
@@ -48,13 +50,20 @@ def order_value_percentiles(orders: DataFrame, accuracy: int = 5000) -> DataFram
 def frequent_products(lines: DataFrame, share: float = 0.0002) -> DataFrame:
     """The products on at least ``share`` of the lines, from a frequent-items sketch.
 
-    None below half that share is listed, and no count is off by more than a quarter of that share of
-    the lines: a sketch that tracks m items errs by less than 3.5/m of its input.
+    None below half that share is listed, and no count is off by more than a quarter of that share
+    of the lines: a sketch that tracks m items errs by less than 3.5/m of its input.
     """
     tracked, reported = math.ceil(4 * 3.5 / share), math.ceil(2 / share)
-    sketch = lines.where("product_id IS NOT NULL").agg(
-        F.count("*").alias("all_lines"),
-        F.expr(f"approx_top_k(product_id, {reported}, {tracked}) AS top"),
+    # Merging in two steps keeps the last task's input small, however many tasks read the lines.
+    parts = lines.where("product_id IS NOT NULL").groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+    parts = parts.agg(
+        F.count("*").alias("lines"),
+        F.expr(f"approx_top_k_accumulate(product_id, {tracked}) AS part"),
+    )
+    # Grouping by a constant gives no row for no lines, where combining no sketches would fail.
+    sketch = parts.groupBy(F.lit(True)).agg(
+        F.sum("lines").alias("all_lines"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(part, {tracked}), {reported}) AS top"),
     )
     return (
         sketch.selectExpr("all_lines", "inline(top) AS (product_id, estimated_lines)")

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.operators.changes import replace_keys
-from tallyhouse.operators.validation import follow_unit, refused, with_declared_spellings
+from tallyhouse.operators.validation import (
+    follow_unit,
+    is_refused,
+    refused,
+    with_declared_spellings,
+)
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.shop import estimates, orders, reports, stock, tables
 from tallyhouse.shop.database import ORDER_REQUESTS, Shop
@@ -55,22 +60,21 @@ def checkout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -
     """Record each order with its lines and payments if all of it is valid, else quarantine it."""
     feeds, store = Feeds(spark, data_dir), job_store(spark, store_dir, "shop_checkouts")
     lines = feeds.read(ORDER_ITEMS)
-    is_refused = F.col("reason").isNotNull()
     with scratch_scope(), store.transaction(reset=True) as tx:
         customers, products = feeds.rows_for(tables.CUSTOMERS), feeds.rows_for(tables.PRODUCTS)
         units = orders.judge_checkouts(feeds.read(SHOP_ORDERS), lines, customers, products)
         units = materialize(with_declared_spellings(units, tables.ORDERS.fields))
-        tx.split("orders", units, tables.ORDERS.columns, "refused_orders", is_refused)
+        tx.split("orders", units, tables.ORDERS.columns, "refused_orders", is_refused())
         judged_lines = follow_unit(lines, units, "order_id", no_unit="unknown_order")
-        tx.split("order_items", judged_lines, lines.columns, "refused_order_items", is_refused)
+        tx.split("order_items", judged_lines, lines.columns, "refused_order_items", is_refused())
         figures = ("line_count", "payment_count", "total_amount")
         outcomes = units.select(
             "order_id",
             F.coalesce("reason", F.lit("recorded")).alias("outcome"),
-            *(F.when(~is_refused, F.col(name)).alias(name) for name in figures),
+            *(F.when(~is_refused(), F.col(name)).alias(name) for name in figures),
         )
         tx.replace("checkouts", outcomes)
-        payments = orders.numbered_payments(units.where(~is_refused))
+        payments = orders.numbered_payments(units.where(~is_refused()))
         tx.replace("payments", with_declared_spellings(payments, tables.PAYMENTS.fields))
     return store["checkouts"]
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, money_sum, or_zero
-from tallyhouse.functions.text import is_one_of
+from tallyhouse.functions.text import declared_spelling, is_one_of
 from tallyhouse.operators.balances import draw_down
 from tallyhouse.operators.joins import flag_known
 from tallyhouse.operators.windows import sum_before, with_ids, with_running
@@ -33,6 +33,22 @@ def with_totals(orders: DataFrame, lines: DataFrame, *more: Column) -> DataFrame
     return priced.withColumns({"line_count": or_zero("line_count"), "total_amount": total})
 
 
+def has_unlisted_payment() -> Column:
+    """Whether one of a submitted order's nested payments has a method that is not allowed."""
+    return F.exists("payments.payment_method", lambda method: ~is_one_of(method, *PAYMENT_METHODS))
+
+
+def respelled_payments() -> Column:
+    """A submitted order's nested payments, with the allowed methods spelled as declared."""
+
+    def respell(payment: Column) -> Column:
+        sent = payment["payment_method"]
+        method = F.coalesce(declared_spelling(sent, PAYMENT_METHODS), sent)
+        return payment.withField("payment_method", method)
+
+    return F.transform("payments", respell)
+
+
 def unnested_payments(orders: DataFrame) -> DataFrame:
     """One row per payment nested in the submitted orders."""
     return orders.selectExpr("order_id", "inline(array_compact(payments))")
@@ -60,7 +76,8 @@ def judge_requests(requests: DataFrame, customers: DataFrame, products: DataFram
         .when(or_zero("quantity") < 1, "bad_quantity")
     )
     rows = materialize(rows.join(offers, "product_id", "left").withColumn("fault", fault))
-    granted = draw_down(rows.where("fault IS NULL"), "product_id", "request_id", "quantity", "stock")
+    valid = rows.where("fault IS NULL")
+    granted = draw_down(valid, "product_id", "request_id", "quantity", "stock")
     placed = F.col("balance").isNotNull()
     return rows.join(granted, "request_id", "left").select(
         *requests.columns,
@@ -94,11 +111,10 @@ def judge_checkouts(
            AS bad_line"""
     )
     units = flag_known(with_totals(orders, lines, bad_line), "customer_id", customers, "registered")
-    bad_payment = F.exists("payments", lambda it: ~is_one_of(it.payment_method, *PAYMENT_METHODS))
     reason = (
         F.when(~F.col("registered") | ~is_one_of("status", *ORDER_STATUSES), "bad_order")
         .when(F.col("bad_line"), "bad_line")
-        .when(bad_payment, "bad_payment")
+        .when(has_unlisted_payment(), "bad_payment")
     )
     return units.select(
         *orders.columns,

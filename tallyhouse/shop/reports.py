@@ -57,7 +57,7 @@ def daily_sales(orders: DataFrame) -> DataFrame:
 
 
 def with_running_total(days: DataFrame) -> DataFrame:
-    """Add the sum of ``daily_sales`` up to each day. The calendar bounds the size of this window."""
+    """Add the sum of ``daily_sales`` up to each day. The calendar bounds this window's size."""
     return days.withColumn("running_total", F.sum("daily_sales").over(Window.orderBy("order_day")))
 
 

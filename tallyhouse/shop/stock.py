@@ -84,8 +84,8 @@ def order_needs(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
 def allocate(orders: DataFrame, needs: DataFrame, products: DataFrame) -> DataFrame:
     """Fill whole orders in id order: each takes all of its needs or, if one is short, none.
 
-    One row per order: whether it was ``filled``, its ``units_taken`` and the lowest product that was
-    short at its turn. ``needs`` is read more than once.
+    One row per order: whether it was ``filled``, its ``units_taken`` and the lowest product that
+    was short at its turn. ``needs`` is read more than once.
     """
     short = refused_orders(
         needs.selectExpr("order_id AS turn", "product_id AS item", "quantity AS need"),

@@ -2,7 +2,7 @@
 
 Only a feed's first column is sure to be filled, and ``kind``, ``request_type`` and
 ``requested_at``. The rules stated here cover values that no database table takes, such as the phone
-of a library member; a table's own declaration overrides them for the rows and columns that it takes.
+of a library member; a table's own rules override them for the rows and columns that it takes.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -25,6 +25,9 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when files are added to, removed from or replaced at this path."""
         summary = self._files.getContentSummary(self._path)

@@ -21,7 +21,7 @@ def _folder_name(text: Column) -> Column:
 def write_laid_out(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write the rows to a new folder in the given layout.
 
-    The ranges end in the table's key, so a value that holds most rows still spreads over many tasks.
+    The ranges end in the table's key, so even a value that most rows share spreads over many tasks.
     """
     split = [layout.split_by] if layout.split_by else []
     if split and layout.free_text:

@@ -25,24 +25,32 @@ from tallyhouse.schema import Layout
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.layout import read_split, write_laid_out
 
-# A table with this many patches is written whole at its next change, which keeps reads simple.
-MAX_PATCHES = 16
+# A table with this many patches is written whole at its next change, to be rid of small files.
+MAX_PATCHES = 500
+
+# A patch's rows carry its number, whether they replace their key, and whether they only remove it.
+_PATCH_COLUMNS = "_patch int, _replaces boolean, _gone boolean"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows are: one full copy, then the patches written since, oldest first.
+    """Where a table's rows are: a full copy in ``base``, then the patches since, oldest first.
 
-    Patches listed in ``merged`` replace earlier rows with the same ``key``; the others only add.
+    A table that has only been appended to has no copy, and starts from its initial rows. ``key`` is
+    set once a patch replaces earlier rows, and names the columns that it went by.
     """
 
+    name: str
     ddl: str
-    base: str
+    base: str | None
     layout: dict | None = None
     patches: list[str] = field(default_factory=list)
-    merged: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    @property
+    def folders(self) -> list[str]:
+        return [self.base, *self.patches] if self.base else self.patches
+
 
 def run_folder(spark: SparkSession) -> str:
     """A new folder on shared storage, for the tables of a run that was given none."""
@@ -83,7 +91,7 @@ class Store:
         self.version = self._latest_version() if version is None else version
         manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.label: str | None = manifest.get("label")
-        self.tables = {name: StoredTable(**at) for name, at in manifest.get("tables", {}).items()}
+        self.tables = {table["name"]: StoredTable(**table) for table in manifest.get("tables", [])}
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -116,30 +124,31 @@ class Store:
             yield transaction
             tables = transaction.finish()
         label = label or (None if reset else self.label)
-        manifest = {"label": label, "tables": {name: asdict(at) for name, at in tables.items()}}
+        manifest = {"label": label, "tables": [asdict(table) for table in tables.values()]}
         self._manifest(self.version + 1).create_text(json.dumps(manifest, indent=1))
         self.version, self.label, self.tables = self.version + 1, label, tables
 
-    def scan(self, folder: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(f"{self.root}/{folder}")
+    def scan(self, ddl: str, *folders: str) -> DataFrame:
+        return self.spark.read.schema(ddl).parquet(*(f"{self.root}/{it}" for it in folders))
 
     def rows_of(self, table: StoredTable, base: DataFrame | None = None) -> DataFrame:
         """A table's full copy, or the given part of it, with the patches applied."""
         if base is None:
-            base = self.scan(table.base, table.ddl)
+            base = self.scan(table.ddl, table.base) if table.base else self.initial(table.name)
+        if base is None:
+            raise KeyError(f"Table {table.name!r} in {self.root} needs its initial rows")
         if table.layout:
             base = base.select(empty_table(self.spark, table.ddl).columns)
-        if not table.merged:
-            return union_all([base, *(self.scan(patch, table.ddl) for patch in table.patches)])
-        patches = {
-            patch: self.scan(patch, f"{table.ddl}, _gone boolean").withColumn("_age", F.lit(age))
-            for age, patch in enumerate(reversed(table.patches))
-        }
-        merges = union_all(patches[patch] for patch in table.merged)
-        newest = merges.groupBy(table.key).agg(F.min("_age").alias("_newest"))
-        rows = union_all([base.withColumn("_age", F.lit(len(patches))), *patches.values()])
-        rows = skew_join(rows, newest, table.key, "left")
-        return rows.where("_gone IS NULL AND _age <= coalesce(_newest, _age)").select(base.columns)
+        if not table.patches:
+            return base
+        patches = self.scan(f"{table.ddl}, {_PATCH_COLUMNS}", *table.patches)
+        rows = union_all([base.withColumn("_patch", F.lit(0)), patches])
+        if table.key:
+            replaced = patches.where("_replaces").groupBy(table.key)
+            newest = replaced.agg(F.max("_patch").alias("_newest"))
+            rows = skew_join(rows, newest, table.key, "left")
+            rows = rows.where("_gone IS NULL AND _patch >= coalesce(_newest, 0)")
+        return rows.select(base.columns)
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:08d}.json")
@@ -175,7 +184,7 @@ class Transaction:
             folder = self._start(name, lambda path: write_laid_out(rows, path, layout))
         else:
             folder = self._start(name, rows.write.parquet)
-        self._tables[name] = StoredTable(_ddl(rows), folder, layout and asdict(layout))
+        self._tables[name] = StoredTable(name, _ddl(rows), folder, layout and asdict(layout))
 
     def split(
         self, name: str, rows: DataFrame, columns: Sequence[str], aside: str, where: Column
@@ -184,54 +193,53 @@ class Transaction:
 
         The table ``name`` gets only the given columns.
         """
-        sided = rows.withColumn("side", F.when(where, aside).otherwise(name))
+        sided = rows.withColumn("aside", where.eqNullSafe(True))
 
         def write(path: str) -> None:
-            sided.write.partitionBy("side").parquet(path)
-            for side in (name, aside):
-                SharedPath(self._store.spark, f"{path}/side={side}").make_folder()
+            sided.write.partitionBy("aside").parquet(path)
+            for side in ("aside=false", "aside=true"):
+                SharedPath(self._store.spark, f"{path}/{side}").make_folder()
 
         folder = self._start(name, write)
-        self._tables[name] = StoredTable(_ddl(rows.select(*columns)), f"{folder}/side={name}")
-        self._tables[aside] = StoredTable(_ddl(rows), f"{folder}/side={aside}")
+        self._tables[name] = StoredTable(name, _ddl(rows.select(*columns)), f"{folder}/aside=false")
+        self._tables[aside] = StoredTable(aside, _ddl(rows), f"{folder}/aside=true")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add the rows. Only they are written, once the table itself is stored."""
-        table = self._patchable(name)
-        if table is None:
-            self.replace(name, rows)
-            return
-        folder = self._start(name, self._conformed(rows, table).write.parquet)
-        self._tables[name] = replace(table, patches=[*table.patches, folder])
+        """Add the rows, writing only them."""
+        if name not in self._tables:
+            initial = self._current(name)
+            if initial is None:
+                self.replace(name, rows)
+                return
+            self._tables[name] = StoredTable(name, _ddl(initial), base=None)
+        elif self._is_overgrown(self._tables[name]):
+            self._rewrite(name, self[name])
+        self._patch(name, self._conformed(name, rows))
 
     def appended(self, name: str) -> DataFrame:
         """The rows of the last ``append`` to a table, read back."""
         table = self._tables[name]
-        folder = [table.base, *table.patches][-1]
-        self._wait_for([folder])
-        return self._store.scan(folder, table.ddl)
+        self._wait_for(table.folders[-1:])
+        return self._store.scan(table.ddl, table.folders[-1])
 
     def merge(
         self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
     ) -> None:
         """Put the rows in the place of all rows with their keys or with a key in ``remove``.
 
-        Only the change is written, once the table itself is stored.
+        The first change to a table writes all of it, and later ones only what they change.
         """
-        key = list(key)
-        table = self._tables.get(name)
-        if table is None or len(table.patches) >= MAX_PATCHES or table.key not in ([], key):
+        key, table = list(key), self._tables.get(name)
+        if table is None or table.key not in ([], key) or self._is_overgrown(table):
             current = self._current(name)
-            merged = rows if current is None else replace_keys(current, rows, key, remove)
-            self._rewrite(name, merged)
+            whole = rows if current is None else replace_keys(current, rows, key, remove)
+            self._rewrite(name, whole)
             return
-        patch = self._conformed(rows, table)
+        patch = self._conformed(name, rows)
         if remove is not None:
             patch = union_all([patch, remove.select(*key, F.lit(True).alias("_gone"))])
-        folder = self._start(name, patch.write.parquet)
-        self._tables[name] = replace(
-            table, patches=[*table.patches, folder], merged=[*table.merged, folder], key=key
-        )
+        self._tables[name] = replace(table, key=key)
+        self._patch(name, patch.withColumn("_replaces", F.lit(True)))
 
     def finish(self) -> dict[str, StoredTable]:
         for _, write in self._writes:
@@ -242,23 +250,32 @@ class Transaction:
         table = self._tables.get(name)
         if table is None:
             return None if self._reset else self._store.initial(name)
-        self._wait_for([table.base, *table.patches])
+        self._wait_for(table.folders)
         return self._store.rows_of(table)
 
-    def _patchable(self, name: str) -> StoredTable | None:
-        """The table, first written whole if it is not stored yet or has too many patches."""
-        table = self._tables.get(name)
-        if table is None or len(table.patches) >= MAX_PATCHES:
-            if (current := self._current(name)) is not None:
-                self._rewrite(name, current)
-        return self._tables.get(name)
-
     def _rewrite(self, name: str, rows: DataFrame) -> None:
         table = self._tables.get(name)
         self.replace(name, rows, Layout(**table.layout) if table and table.layout else None)
 
-    def _conformed(self, rows: DataFrame, table: StoredTable) -> DataFrame:
-        return conform(rows, empty_table(self._store.spark, table.ddl))
+    def _is_overgrown(self, table: StoredTable) -> bool:
+        """Whether to write the table whole: rarely enough that the cost per change stays level."""
+        if len(table.patches) >= MAX_PATCHES:
+            return True
+        if not (table.key and table.base):
+            return False
+        self._wait_for(table.folders)
+        spark, root = self._store.spark, self._store.root
+        base, *patches = (SharedPath(spark, f"{root}/{it}").size() for it in table.folders)
+        return sum(patches) > base
+
+    def _patch(self, name: str, rows: DataFrame) -> None:
+        table = self._tables[name]
+        numbered = rows.withColumn("_patch", F.lit(len(table.patches) + 1))
+        folder = self._start(name, numbered.write.parquet)
+        self._tables[name] = replace(table, patches=[*table.patches, folder])
+
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        return conform(rows, empty_table(self._store.spark, self._tables[name].ddl))
 
     def _start(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{name}/v{self._store.version + 1}-{uuid4().hex[:12]}"

@@ -12,6 +12,7 @@ from tallyhouse.sources.store import Transaction
 from tallyhouse.streaming.consumer import RECEIVED, Consumer, reopened
 
 _REQUEST = ["request_id"]
+_LOAN = ["issue_id"]
 _ISSUE_COLUMNS = ["request_id", "requested_at", "member_id", "book_id", "due_date"]
 _UPDATE_COLUMNS = ["request_id", "requested_at", "issue_id", "status", "return_date"]
 _MOVEMENTS = ("returns", "new_loans", "refused_issues")
@@ -60,14 +61,15 @@ class Circulation(Consumer):
     def _update_loans(self, tx: Transaction, new: DataFrame) -> DataFrame:
         """Judge all updates, old and new, of the loans that new ones name, and return them."""
         is_update = F.col("request_type") == "update_loan"
-        history = matching(tx[RECEIVED].where(is_update), new.where(is_update), ["issue_id"])
-        history = history.union(new.where(is_update & F.col("issue_id").isNull()))
-        stored = self.feeds.rows_for(ISSUED_BOOKS)
+        new = new.where(is_update)
+        history = matching(tx[RECEIVED].where(is_update), new, _LOAN)
+        history = history.union(new.where("issue_id IS NULL"))
+        stored = materialize(matching(self.feeds.as_sent(ISSUED_BOOKS.feed), new, _LOAN).distinct())
         judged = materialize(circulation.judge_updates(history.select(_UPDATE_COLUMNS), stored))
         returns = judged.where("restocks").selectExpr("request_id", "book_id", "'returned' outcome")
         tx.merge("returns", returns, _REQUEST, remove=judged.where("NOT restocks"))
         valid = F.col("outcome") == "updated"
-        tx.merge("loans", circulation.updated_loans(stored, judged.where(valid)), ["issue_id"])
+        tx.merge("loans", circulation.updated_loans(stored, judged.where(valid)), _LOAN)
         tx.append("refused_updates", judged.where(~valid).join(new, _REQUEST, "left_semi"))
         return judged
 

@@ -81,7 +81,7 @@ class OrderTotals(Consumer):
 
 
 class DailySales(Consumer):
-    """Adds arriving lines to ``daily_sales`` on the day of their order, however long ago that is."""
+    """Adds arriving lines to ``daily_sales`` on the day of their order, however long ago."""
 
     name = "stream_daily_sales"
     feed = ORDER_ITEMS

@@ -10,13 +10,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import list_where
 from tallyhouse.functions.formats import json_kind
-from tallyhouse.functions.text import declared_spelling
+from tallyhouse.functions.text import declared_spelling, is_one_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.references import with_dangling
-from tallyhouse.operators.validation import broken_bound, require_none, with_key_holder
+from tallyhouse.operators.validation import (
+    broken_bound,
+    is_refused,
+    refuse,
+    require_none,
+    with_key_holder,
+)
 from tallyhouse.schema import Feed, Field, Table
-from tallyhouse.shop.tables import PAYMENT_METHODS
+from tallyhouse.shop.orders import has_unlisted_payment, respelled_payments
+from tallyhouse.shop.tables import PAYMENTS
 from tallyhouse.sources.feeds import FEEDS, PEOPLE, PRODUCTS, SHOP_ORDERS, Feeds
 from tallyhouse.sources.store import Store, job_store
 from tallyhouse.upkeep.databases import FEED_LINKS, TABLES
@@ -31,13 +39,12 @@ def row_rules(
     """
     feeds, judged = Feeds(spark, data_dir), {}
     for feed in FEEDS.values():
-        rules = _bounds_of(feed)
         found = [
-            F.when(rule.isNotNull(), F.struct(F.lit(name).alias("column_name"), rule.alias("rule")))
-            for name, rule in rules.items()
+            (rule.isNotNull(), F.struct(F.lit(name).alias("column_name"), rule.alias("rule")))
+            for name, rule in _broken_bounds(feed).items()
         ]
         if found:
-            judged[feed] = feeds.read(feed).withColumn("findings", _listed(*found))
+            judged[feed] = feeds.read(feed).withColumn("findings", list_where(found))
     if strict:
         findings = union_all(_findings(feed, rows) for feed, rows in judged.items())
         require_none(findings, "A value breaks a rule")
@@ -95,16 +102,23 @@ def enums(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> D
 
     The rows that pass are published with the declared spellings.
     """
-    feeds, judged, spellings = Feeds(spark, data_dir), {}, []
+    feeds, judged, counts = Feeds(spark, data_dir), {}, []
     for table, field in _fed_fields():
-        if field.choices:
-            rows = _with_spellings(feeds.read(table.feed), table, field)
-            spellings.append(rows.select(_origin(table.feed)[0], F.inline("spellings")))
-            unlisted = F.filter("spellings", lambda spelling: spelling.declared_value.isNull())
-            judged[table.feed] = rows.withColumn("findings", unlisted).drop("spellings")
+        if not field.choices:
+            continue
+        rows, value = feeds.read(table.feed), F.when(_is_for(table), F.col(field.name))
+        counts.append(_count_spellings(table.feed, field, rows.select(value)))
+        unlisted = {field.name: ~is_one_of(value, *field.choices)}
+        respelled = {field.name: F.coalesce(declared_spelling(value, field.choices), field.name)}
+        if table.feed is SHOP_ORDERS:
+            methods = rows.select(F.explode("payments.payment_method"))
+            counts.append(_count_spellings(SHOP_ORDERS, PAYMENTS.field("payment_method"), methods))
+            unlisted["payment_method"] = has_unlisted_payment()
+            respelled["payments"] = respelled_payments()
+        findings = list_where((met, _unlisted_finding(name)) for name, met in unlisted.items())
+        judged[table.feed] = rows.withColumns({"findings": findings, **respelled})
     _screen(job_store(spark, store_dir, "check_enums"), judged)
-    seen = union_all(spellings)
-    return seen.groupBy(seen.columns).agg(F.count("*").alias("occurrences"))
+    return union_all(counts)
 
 
 def product_json(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -112,9 +126,9 @@ def product_json(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     store = job_store(spark, store_dir, "check_product_json")
     products = Feeds(spark, data_dir).read(PRODUCTS)
     products = products.withColumn("json_kind", json_kind(F.col("attributes")))
+    checked = refuse(products, "attributes IS NOT NULL AND json_kind IS NULL", "malformed")
     with store.transaction(reset=True) as tx:
-        malformed = F.expr("attributes IS NOT NULL AND json_kind IS NULL")
-        tx.split("products", products, products.columns, "refused_products", malformed)
+        tx.split("products", checked, products.columns, "refused_products", is_refused())
     return union_all(
         store[name].select("product_id", F.lit(name == "products").alias("accepted"), "json_kind")
         for name in ("products", "refused_products")
@@ -137,22 +151,22 @@ def _origin(feed: Feed) -> tuple[Column, Column]:
     return F.lit(feed.name).alias("table_name"), F.col(feed.key).alias("row_id")
 
 
-def _listed(*entries: Column) -> Column:
-    return F.array_compact(F.array(*entries))
-
-
 def _holder_finding(name: str) -> Column:
     holder = F.col("holder_id")
-    return _listed(F.when(holder.isNotNull(), F.struct(holder.alias(name)))).alias("findings")
+    return list_where([(holder.isNotNull(), F.struct(holder.alias(name)))]).alias("findings")
+
+
+def _unlisted_finding(column: str) -> Column:
+    return F.expr(f"struct('{column}' AS column_name, 'unlisted' AS rule)")
 
 
 def _fed_fields() -> list[tuple[Table, Field]]:
     return [(it, field) for it in TABLES if it.feed for field in it.fields if not field.derived]
 
 
-def _bounds_of(feed: Feed) -> dict[str, Column]:
+def _broken_bounds(feed: Feed) -> dict[str, Column]:
     """For each bounded column, the rule that a value breaks by the table that its row is for."""
-    rules = {field.name: broken_bound(field, field.name) for field in feed.fields if field.is_bounded}
+    rules = {it.name: broken_bound(it, it.name) for it in feed.fields if it.is_bounded}
     for table, field in _fed_fields():
         if table.feed is feed and field.is_bounded:
             name = field.feed_column
@@ -165,31 +179,12 @@ def _is_for(table: Table) -> Column:
     return F.col("kind") == table.kind if table.kind else F.lit(True)
 
 
-def _with_spellings(rows: DataFrame, table: Table, field: Field) -> DataFrame:
-    """List the row's non-null listed values in ``spellings``, and respell those that match."""
-    value = F.when(_is_for(table), F.col(field.name))
-    spellings = F.array(_spelling(field.name, value, field.choices))
-    respelled = {field.name: F.coalesce(declared_spelling(value, field.choices), field.name)}
-    if table.feed is SHOP_ORDERS:
-        methods = F.transform(
-            F.coalesce("payments.payment_method", F.array()),
-            lambda method: _spelling("payment_method", method, PAYMENT_METHODS),
-        )
-        spellings = F.concat(spellings, methods)
-        respelled["payments"] = F.transform("payments", _with_declared_method)
-    return rows.withColumns({"spellings": F.array_compact(spellings), **respelled})
-
-
-def _spelling(column: str, value: Column, choices: tuple[str, ...]) -> Column:
-    spelling = F.struct(
-        F.lit(column).alias("column_name"),
-        value.alias("raw_value"),
-        declared_spelling(value, choices).alias("declared_value"),
+def _count_spellings(feed: Feed, field: Field, values: DataFrame) -> DataFrame:
+    counts = values.toDF("raw_value").dropna().groupBy("raw_value").count()
+    return counts.select(
+        F.lit(feed.name).alias("table_name"),
+        F.lit(field.name).alias("column_name"),
+        "raw_value",
+        declared_spelling("raw_value", field.choices).alias("declared_value"),
+        F.col("count").alias("occurrences"),
     )
-    return F.when(value.isNotNull(), spelling)
-
-
-def _with_declared_method(payment: Column) -> Column:
-    sent = payment.payment_method
-    method = F.coalesce(declared_spelling(sent, PAYMENT_METHODS), sent)
-    return payment.withField("payment_method", method)

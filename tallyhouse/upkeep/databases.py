@@ -32,8 +32,8 @@ def build_all(
 ) -> DataFrame:
     """Build the named databases side by side; return each table's kept and refused rows.
 
-    A database that was already built from these very files is left alone unless ``force`` is set, so
-    running this again after a stop builds only what is missing.
+    A database that was already built from these very files is left alone unless ``force`` is set,
+    so running this again after a stop builds only what is missing.
     """
 
     def build(database: Database) -> DataFrame:

@@ -1,6 +1,6 @@
 """Delete requests applied to the raw feeds, one job for each thing that a foreign key can declare.
 
-Each job publishes new snapshots of the feeds that it affects. Stock and copies are left as they are.
+Each job publishes new snapshots of the feeds that it affects. Stock and copies stay as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession

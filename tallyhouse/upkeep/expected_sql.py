@@ -179,7 +179,12 @@ def _named(table: str, kind: str = "") -> str:
 
 _NAMED_ROWS = _union(
     f"SELECT '{table}' AS table_name, {_KEYS[table]} AS row_id FROM ({_named(table, kind)})"
-    for table, kind in (("people", ""), ("books", ""), ("lookups", "project"), ("lookups", "course"))
+    for table, kind in (
+        ("people", ""),
+        ("books", ""),
+        ("lookups", "project"),
+        ("lookups", "course"),
+    )
 )
 _CHILD_ROWS = _union(
     f"""SELECT '{child}' AS table_name, {_KEYS[child]} AS row_id FROM {child}
@@ -194,7 +199,8 @@ UNION SELECT *, 1 FROM children
 UNION SELECT 'order_items', order_item_id, 2
       FROM order_items JOIN children ON table_name = 'shop_orders' AND row_id = order_id
 UNION SELECT 'patient_treatments', pt_id, 2
-      FROM patient_treatments JOIN children ON table_name = 'appointments' AND row_id = appointment_id
+      FROM patient_treatments
+      JOIN children ON table_name = 'appointments' AND row_id = appointment_id
 """
 
 CLEARED_REFERENCES = _union(

@@ -85,7 +85,8 @@ class _Maker(random.Random):
 
     def table(self, key: str, make, counts: dict[str, int]) -> list[dict]:
         total = sum(counts.values()) * self.scale
-        ids = [n + self.choice((0, 0, 2**33, 2**60)) for n in self.sample(range(-9, 3 * total), total)]
+        small_ids = self.sample(range(-9, 3 * total), total)
+        ids = [n + self.choice((0, 0, 2**33, 2**60)) for n in small_ids]
         for kind, count in counts.items():
             self.ids[kind] = [ids.pop() for _ in range(count * self.scale)]
         rows = [{key: row_id, **make(kind)} for kind in counts for row_id in self.ids[kind]]
@@ -127,7 +128,8 @@ class _Maker(random.Random):
         return self.mostly(self.randint(low, high), 0, -2, high + 1, INT_MAX, INT_MIN, share=0.1)
 
     def day(self) -> date | None:
-        return self.mostly(date(2025, 3, 1) + timedelta(days=9 * self.randrange(40)), date(1500, 1, 1))
+        usual = date(2025, 3, 1) + timedelta(days=9 * self.randrange(40))
+        return self.mostly(usual, date(1500, 1, 1))
 
     def time(self) -> datetime | None:
         usual = datetime(2025, 3, 1) + timedelta(microseconds=self.randrange(2 * 10**13))

@@ -55,6 +55,11 @@ def awkward(spark, tmp_path_factory) -> Dataset:
     return Dataset.write(tmp_path_factory.mktemp("awkward"), awkward_feeds(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Dataset:
+    return Dataset.write(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(params=["supplied", "awkward"])
 def dataset(request, configure) -> Dataset:
     """Ordinary feeds, then awkward ones in which the hot keys are cut into blocks."""

@@ -86,7 +86,8 @@ def raise_salaries(data: Dataset, salaries: dict | None = None) -> list[tuple]:
             outcome = "null_salary"
         else:
             proposal = (before * (1 + percent / 100)).quantize(Decimal("0.01"), ROUND_HALF_UP)
-            outcome = "decrease" if proposal < before else "overflow" if proposal > LIMIT else "applied"
+            outcome = "overflow" if proposal > LIMIT else "applied"
+            outcome = "decrease" if proposal < before else outcome
             if outcome == "applied":
                 salaries[employee] = proposal
         outcomes.append((request["request_id"], employee, outcome, before, salaries.get(employee)))
@@ -94,7 +95,8 @@ def raise_salaries(data: Dataset, salaries: dict | None = None) -> list[tuple]:
 
 
 def hr_database(data: Dataset) -> Iterator[tuple]:
-    departments = {None: None, **_column(data.rows("lookups", "kind = 'hr_department'"), "entry_name")}
+    listed = data.rows("lookups", "kind = 'hr_department'")
+    departments = {None: None, **_column(listed, "entry_name")}
     fit = f"""kind = 'employee' AND length(full_name) <= 100 AND length(email) <= 100
               AND {_fits("phone", 15)} AND salary BETWEEN 0 AND {LIMIT}"""
     placed = (row for row in data.rows("people", fit) if row["department_id"] in departments)
@@ -123,7 +125,8 @@ def clinic_database(data: Dataset) -> Iterator[tuple]:
             amounts[visit].append(_times(row["quantity"], costs[treatment]))
     for visit, row in _by_id(data.rows("appointments")).items():
         patient, doctor = patients.get(row["patient_id"]), doctors.get(row["doctor_id"])
-        if patient and doctor and _lower(row["status"]) in (None, "scheduled", "completed", "cancelled"):
+        listed = _lower(row["status"]) in (None, "scheduled", "completed", "cancelled")
+        if patient and doctor and listed:
             status = _titled(row["status"])
             total = _total(amounts[visit]) if status == "Completed" else None
             yield visit, patient["full_name"], doctor["full_name"], status, total
@@ -137,7 +140,8 @@ def library_database(data: Dataset) -> Iterator[tuple]:
         for row in data.rows("issued_books")
         if row["member_id"] in members and _lower(row["status"]) in LOAN_STATUSES
     )
-    asked = Counter(it["book_id"] for it in _requests(data, "issue_book") if it["person_id"] in members)
+    requests = _requests(data, "issue_book")
+    asked = Counter(it["book_id"] for it in requests if it["person_id"] in members)
     fit = f"length(title) <= 150 AND {_fits('author', 100)} AND {_fits('genre', 50)}"
     for book, row in _by_id(data.rows("books", fit)).items():
         copies, issued = row["available_copies"], 0
@@ -150,7 +154,8 @@ def library_database(data: Dataset) -> Iterator[tuple]:
 
 def library_circulation(data: Dataset) -> Iterator[tuple]:
     members = {None, *_by_id(data.rows("people", "kind = 'member'"))}
-    copies, loans = _column(data.rows("books"), "available_copies"), _by_id(data.rows("issued_books"))
+    copies = _column(data.rows("books"), "available_copies")
+    loans = _by_id(data.rows("issued_books"))
     granted, refused, returned = Counter(), Counter(), Counter()
     for request in _requests(data, "issue_book", "update_loan"):
         book, status = request["book_id"], _lower(request["status"])
@@ -187,7 +192,8 @@ def school_database(data: Dataset) -> Iterator[tuple]:
 def enrollment_changes(data: Dataset) -> Iterator[tuple]:
     table = {}
     for row in data.rows("enrollments", "student_id IS NOT NULL AND course_id IS NOT NULL"):
-        table.setdefault((row["student_id"], row["course_id"]), [row["marks"], _grade(row["marks"])])
+        entry = [row["marks"], _grade(row["marks"])]
+        table.setdefault((row["student_id"], row["course_id"]), entry)
     students = _by_id(data.rows("people", "kind = 'student'"))
     _change_enrollments(data, table, students, _by_id(data.rows("lookups", "kind = 'course'")))
     return ((*pair, *entry[:2]) for pair, entry in table.items())
@@ -237,7 +243,7 @@ def json_kind(text: str | None) -> str | None:
 
 
 def csv_fields(text: str | None) -> list[str] | None:
-    """The fields of one record, if writing them out again, quoted where they were, gives it back."""
+    """The fields of one record, if writing them out again with the same quotes gives it back."""
     try:
         (fields,) = csv.reader(io.StringIO(text, newline=""), strict=True)
     except (csv.Error, ValueError):

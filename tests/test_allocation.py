@@ -1,4 +1,4 @@
-"""All-or-nothing allocation, with portions so small that the parallel passes have to do the work."""
+"""All-or-nothing allocation, with portions so small that the parallel passes must do the work."""
 
 import random
 from itertools import groupby
@@ -28,7 +28,8 @@ def orders_larger_than_a_portion():
 
 
 @pytest.mark.parametrize(
-    "case", [random_orders, a_chain_in_which_each_order_waits_on_the_last, orders_larger_than_a_portion]
+    "case",
+    [random_orders, a_chain_in_which_each_order_waits_on_the_last, orders_larger_than_a_portion],
 )
 def test_matches_taking_the_orders_one_by_one(spark, configure, case):
     configure(HOT_GROUP_ROWS, 4)

@@ -38,7 +38,8 @@ def granted_one_by_one(claims, once_per_buyer=False):
 
 
 def draw_down(spark, claims, once_per=None):
-    return balances.draw_down(frame(spark, CLAIMS, claims), "item", "id", "wanted", "stock", once_per)
+    rows = frame(spark, CLAIMS, claims)
+    return balances.draw_down(rows, "item", "id", "wanted", "stock", once_per)
 
 
 def test_a_refused_claim_leaves_stock_for_a_smaller_one(spark):
@@ -49,7 +50,8 @@ def test_a_refused_claim_leaves_stock_for_a_smaller_one(spark):
 @pytest.mark.parametrize("once_per", [None, "buyer"])
 def test_hot_and_cold_keys_with_odd_claims(spark, passes, once_per):
     chance = random.Random(3)
-    stocks = {1: 700, 2: 90, 3: None, 4: -5, 5: 2**31 - 1, None: 9, **dict.fromkeys(range(6, 60), 9)}
+    stocks = {1: 700, 2: 90, 3: None, 4: -5, 5: 2**31 - 1, None: 9}
+    stocks |= dict.fromkeys(range(6, 60), 9)
     items = chance.choices([*[1, 2, 5] * 20, *stocks], k=1500)
     amounts = (None, 0, -1, 2, 3, 3, 8, 21, 55, 400, 2**30)
     claims = [

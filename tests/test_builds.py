@@ -82,7 +82,7 @@ def test_a_flawed_list_entry_in_use_is_kept_and_flagged(open_database):
     assert flagged.join(staff["departments"], "department_id", "left_anti").isEmpty()
 
 
-def test_requests_that_a_build_applied_are_not_applied_again(spark, awkward, store_dir, open_database):
+def test_requests_that_a_build_applied_are_not_repeated(spark, awkward, store_dir, open_database):
     before = rows_of(open_database("hr")["employees"])
     hr.raise_salaries(spark, awkward.path, store_dir)
     assert_rows(open_database("hr")["employees"], before)

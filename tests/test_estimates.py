@@ -54,12 +54,13 @@ def test_percentiles_are_totals_of_nearly_the_right_rank(spark, dataset):
 
 
 def test_frequent_products(spark, dataset):
-    counts = Counter(row["product_id"] for row in dataset.rows("order_items", "product_id NOT NULL"))
-    assert_frequent(dict(rows_of(shop.frequent_products_approx(spark, dataset.path))), counts, 0.0002)
+    lines = dataset.rows("order_items", "product_id IS NOT NULL")
+    found = dict(rows_of(shop.frequent_products_approx(spark, dataset.path)))
+    assert_frequent(found, Counter(line["product_id"] for line in lines), 0.0002)
 
 
 def test_frequent_products_among_more_than_the_sketch_can_track(spark):
-    lines = spark.range(300_000).selectExpr("CAST(pow(rand(1), 6) * 200000 AS bigint) AS product_id")
+    lines = spark.range(300_000).selectExpr("bigint(pow(rand(1), 6) * 200000) AS product_id")
     counts = Counter(dict(rows_of(lines.groupBy("product_id").count())))
     assert len(counts) > 10 * 14 / 0.002
     assert_frequent(dict(rows_of(estimates.frequent_products(lines, 0.002))), counts, 0.002)

@@ -23,17 +23,20 @@ def corrupted(texts: list[str], alphabet: str, count: int) -> list[str]:
     chance, damaged = random.Random(1), []
     for text in chance.choices(texts, k=count):
         at = chance.randint(0, len(text))
-        damaged.append(text[:at] + chance.choice(("", *alphabet)) + text[at + chance.randrange(2) :])
+        added, removed = chance.choice(("", *alphabet)), chance.randrange(2)
+        damaged.append(text[:at] + added + text[at + removed :])
     return damaged
 
 
 def test_json_check_agrees_with_a_strict_parser(spark):
-    texts = [None, *JSON_TEXTS, *corrupted(JSON_TEXTS + BOOK_PAYLOADS, '{}[]",:\\ \t0-.eu\x02', 6000)]
+    damaged = corrupted(JSON_TEXTS + BOOK_PAYLOADS, '{}[]",:\\ \t0-.eu\x02', 6000)
+    texts = [None, *JSON_TEXTS, *damaged]
     assert evaluate(spark, json_kind, texts) == [row_by_row.json_kind(text) for text in texts]
 
 
 def test_json_check_takes_long_and_deep_texts(spark):
-    long_text, wide, deep = '"' + "a\\n" * 200_000 + '"', str([[1]] * 20_000), "[" * 2000 + "]" * 2000
+    long_text = '"' + "a\\n" * 200_000 + '"'
+    wide, deep = str([[1]] * 20_000), "[" * 2000 + "]" * 2000
     texts = [long_text, wide, deep, long_text[:-1], wide[:-1], deep[:-1]]
     assert evaluate(spark, json_kind, texts) == ["scalar", "array", "array", None, None, None]
 
@@ -74,7 +77,8 @@ def test_months_ignore_the_session_zone(spark):
 
 def test_means_round_halves_away_from_zero(spark):
     amounts = [(1, "1.00"), (1, "1.01"), (2, "-1.00"), (2, "-1.01"), (2, None), (3, None)]
-    rows = frame(spark, "key int, amount decimal(12,2)", [(k, v and Decimal(v)) for k, v in amounts])
+    typed = [(key, amount and Decimal(amount)) for key, amount in amounts]
+    rows = frame(spark, "key int, amount decimal(12,2)", typed)
     means = rows.groupBy("key").agg(exact_mean("amount"))
     assert_rows(means, [(1, Decimal("1.01")), (2, Decimal("-1.01")), (3, None)])
 

@@ -44,8 +44,8 @@ def test_tops_and_depths(spark, case):
     parents = case()
     paths = (path_up(parents, node) for node in parents)
     expected = [
-        (path[0], None, None) if parents[path[-1]] in parents else (path[0], path[-1], len(path) - 1)
-        for path in paths
+        (up[0], None, None) if parents[up[-1]] in parents else (up[0], up[-1], len(up) - 1)
+        for up in paths
     ]
     assert_rows(find_tops(frame(spark, "node bigint, parent bigint", parents.items())), expected)
 

@@ -1,10 +1,59 @@
 """Every job with a fixed result, on ordinary, awkward and empty feeds."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
+from datetime import datetime
+
 import pytest
 
+from tallyhouse.clinic import jobs as clinic
+from tallyhouse.library import jobs as library
+from tallyhouse.operators.blocks import HOT_GROUP_ROWS
+from tallyhouse.plans.parallel import SparkThreads
+from tallyhouse.shop import jobs as shop
 from tests.expected import EXPECTED, assert_expected, job_name
+from tests.support import Dataset, rows_of
+
+
+@pytest.fixture(scope="module", params=["supplied", "awkward", "empty"])
+def runs(request, spark) -> Iterator[dict[Callable, Future]]:
+    """The selected jobs, each run and checked in a session of its own, several at a time.
+
+    On feeds this small a job mostly waits for Spark to plan, so running them in turn wastes cores.
+    """
+    data = request.getfixturevalue(request.param)
+    folder = data("sf0.01").folder if request.param == "supplied" else data.folder
+
+    def run_and_check(job: Callable) -> None:
+        session = spark.newSession()
+        if request.param == "awkward":
+            session.conf.set(HOT_GROUP_ROWS, "12")
+        assert_expected(job, job(session, str(folder)), Dataset(folder))
+
+    chosen = [it.callspec.params for it in request.session.items if it.function is test_result]
+    jobs = [params["job"] for params in chosen if params["runs"] == request.param]
+    threads = SparkThreads(spark, threads=4)
+    yield {job: threads.submit(run_and_check, job) for job in jobs}
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=job_name)
-def test_result(spark, dataset, job):
-    assert_expected(job, job(spark, dataset.path), dataset)
+def test_result(runs, job):
+    runs[job].result()
+
+
+@pytest.mark.parametrize("report", [shop.monthly_revenue, clinic.monthly_revenue], ids=job_name)
+def test_months_come_in_order_after_the_undated(spark, tmp_path, report):
+    times = list(enumerate([datetime(2025, 3, 1), None, datetime(2024, 12, 31)]))
+    visits = [{"appointment_id": n, "appointment_date": at} for n, at in times]
+    feeds = {
+        "shop_orders": [{"order_id": n, "order_date": at} for n, at in times],
+        "appointments": [{**visit, "status": "Completed"} for visit in visits],
+    }
+    months = [month for month, _ in rows_of(report(spark, Dataset.write(tmp_path, feeds).path))]
+    assert months == [None, "2024-12", "2025-03"]
+
+
+def test_the_most_borrowed_titles_come_first(spark, awkward):
+    counts = [count for _, count in rows_of(library.most_borrowed(spark, awkward.path))]
+    assert counts == sorted(counts, reverse=True)

@@ -33,7 +33,7 @@ def test_late_risk_ranks_and_is_calibrated(spark, supplied, scale):
     risk = dict(rows_of(library.late_return_risk(spark, data.path)))
     labelled = f"lower(status) = 'returned' AND issue_date >= '{CUTOFF}' AND return_date"
     late, punctual = (
-        np.array([risk[loan["issue_id"]] for loan in data.rows("issued_books", f"{labelled} {test}")])
+        np.array([risk[it["issue_id"]] for it in data.rows("issued_books", f"{labelled} {test}")])
         for test in ("> due_date", "<= due_date")
     )
     area_under_curve = (np.sign(late[:, None] - punctual).mean() + 1) / 2
@@ -77,7 +77,9 @@ def test_recommendations_equal_scoring_every_book(spark, dataset):
     for member, read in history.items():
         taste = Counter(author[book] for book in read if author[book] is not None)
         scores = {
-            book: max(4 * (count / everyone), taste[author[book]] ** 2 * (count / by_author[author[book]]))
+            book: max(
+                4 * (count / everyone), taste[author[book]] ** 2 * (count / by_author[author[book]])
+            )
             for book, count in readers.items()
             if book not in read
         }

@@ -30,7 +30,8 @@ def insert(database: Database, table: str, ddl: str, *rows: tuple, **options) ->
 
 
 def update(database: Database, table: str, where: str, **values) -> list[str | None]:
-    checked = database.update(table, F.expr(where), {name: F.lit(it) for name, it in values.items()})
+    assigned = {name: F.lit(value) for name, value in values.items()}
+    checked = database.update(table, F.expr(where), assigned)
     return [reason for (reason,) in rows_of(checked.orderBy(checked.columns[0]).select("reason"))]
 
 
@@ -40,7 +41,8 @@ def people(*names: str) -> list[tuple[str, str]]:
 
 def test_shop(spark, tmp_path):
     shop = Shop(spark, store_dir=str(tmp_path))
-    reasons = insert(shop, "customers", "full_name string, email string", *people("Ida", "Oz", "ÍDA"))
+    customers = people("Ida", "Oz", "ÍDA")
+    reasons = insert(shop, "customers", "full_name string, email string", *customers)
     assert reasons == [None, None, "email: duplicate"]
     category = "category_name string, parent_category_id int"
     insert(shop, "categories", category, ("Tools", None), ("Saws", 1))
@@ -70,7 +72,8 @@ def test_shop(spark, tmp_path):
     assert_rows(reports["daily_sales"], [(NOW.date(), 2123, 2123)])
     assert_rows(reports["customers_without_orders"], [(2, "Oz")])
 
-    assert_rows(shop.delete("products", F.expr("product_id = 1")).select("reason"), [("still in use",)])
+    blocked = shop.delete("products", F.expr("product_id = 1"))
+    assert_rows(blocked.select("reason"), [("still in use",)])
     shop.delete("categories", F.expr("category_id = 1"))
     assert_rows(shop["categories"], [(2, "Saws", None)])
     shop.delete("customers", F.expr("customer_id = 1"))
@@ -85,7 +88,8 @@ def test_staff(spark, tmp_path):
     insert(staff, "departments", "department_name string", ("Design",), ("Empty",))
     employee = "name string, email string, salary int, department_id int, manager_id int"
     details = [(90000, 1, None), (80000, 1, 1), (-1, 1, None), (100, 1, 3), (100, 9, None)]
-    rows = [(*person, *rest) for person, rest in zip(people("Al", "Bea", "Cy", "Di", "Ed"), details)]
+    names = people("Al", "Bea", "Cy", "Di", "Ed")
+    rows = [(*person, *rest) for person, rest in zip(names, details)]
     with pytest.raises(BatchRefused):
         insert(staff, "employees", employee, *rows, strict=True)
     assert "employees" not in staff
@@ -95,7 +99,8 @@ def test_staff(spark, tmp_path):
 
     update(staff, "employees", "employee_id = 2", salary=raised_by(F.col("salary"), F.lit(10)))
     assert update(staff, "employees", "name = 'Al'", salary=1) == ["Salary decrease not allowed"]
-    assert update(staff, "employees", "name < 'C'", email="AL@example.org") == [None, "email: duplicate"]
+    reasons = update(staff, "employees", "name < 'C'", email="AL@example.org")
+    assert reasons == [None, "email: duplicate"]
     assert_rows(staff.department_summary(), [("Design", 2, 89000, 90000), ("Empty", 0, None, None)])
     staff.delete("employees", F.expr("name = 'Al'"))
     expected = [(2, "Bea", 88000, "Design", None), (3, "Flo", 0, None, "Bea")]
@@ -104,7 +109,8 @@ def test_staff(spark, tmp_path):
 
 def test_clinic(spark, tmp_path):
     clinic = Clinic(spark, store_dir=str(tmp_path))
-    insert(clinic, "doctors", "full_name string, salary int", ("Gus", 150), ("Hal", None), ("Io", 0))
+    doctors = [("Gus", 150), ("Hal", None), ("Io", 0)]
+    insert(clinic, "doctors", "full_name string, salary int", *doctors)
     assert_rows(clinic["audit_log"], [(n, "INSERT", "doctors", NOW) for n in (1, 2)])
     insert(clinic, "patients", "full_name string", ("Jo",), ("Kit",))
     insert(clinic, "treatments", "treatment_name string, cost int", ("Scan", 200), ("Cast", 150))
@@ -137,7 +143,8 @@ def test_library(spark, tmp_path):
     assert_rows(library["books"].select("available_copies", "total_copies"), [(-3, 1)])
     assert_rows(library.active_loans().select("issue_id"), [(1,)])
 
-    update(library, "issued_books", "issue_id < 4", status="Returned", return_date=date(2024, 1, 28))
+    returned = {"status": "Returned", "return_date": date(2024, 1, 28)}
+    update(library, "issued_books", "issue_id < 4", **returned)
     assert_rows(library["books"].select("available_copies"), [(-2,)])
     assert_rows(library.late_returns().select("issue_id", "days_late"), [(1, 6), (2, 6), (3, 6)])
 

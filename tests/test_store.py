@@ -76,7 +76,7 @@ def test_a_change_to_a_stored_table_writes_only_the_change(spark, tmp_path):
     for key in (1, 2):
         with store.transaction() as tx:
             tx.merge("rows", frame(spark, PAIRS, [(key, "changed")]), ["id"])
-    assert_rows(store.scan(store.tables["rows"].patches[-1], PAIRS), [(2, "changed")])
+    assert_rows(store.scan(PAIRS, store.tables["rows"].patches[-1]), [(2, "changed")])
     assert_rows(store["rows"].groupBy("value").count(), [("start", 998), ("changed", 2)])
 
 

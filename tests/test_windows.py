@@ -29,7 +29,10 @@ def test_running_aggregates(rows, by):
     ordered = Window.partitionBy(*by).orderBy("id")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
-        "*", F.sum("value").over(ordered), F.sum("value").over(earlier), F.max("value").over(earlier)
+        "*",
+        F.sum("value").over(ordered),
+        F.sum("value").over(earlier),
+        F.max("value").over(earlier),
     )
     result = windows.with_running(
         rows,

@@ -14,6 +14,7 @@ from tallyhouse.shop import jobs as shop
 from tallyhouse.sources.feeds import FEEDS
 from tallyhouse.sources.store import Store
 from tallyhouse.upkeep import checks, deletes
+from tallyhouse.upkeep.databases import DATABASES
 from tests.awkward import awkward_feeds
 from tests.expected import assert_expected, job_name
 from tests.support import Dataset, assert_rows, rows_of
@@ -34,15 +35,21 @@ REQUEST_JOBS = [
 ]
 
 
-def only_store(spark, folder: Path) -> Store:
+def only_store(spark, data: Dataset, folder: Path) -> Store:
     (root,) = folder.iterdir()
+    if root.name in DATABASES:
+        return DATABASES[root.name](spark, data.path, str(folder))
     return Store(spark, str(root))
 
 
 @pytest.fixture
 def run(spark, awkward, tmp_path):
     """Run a job on the awkward feeds, and give its result and its store."""
-    return lambda job: (job(spark, awkward.path, str(tmp_path)), only_store(spark, tmp_path))
+
+    def run_job(job):
+        return job(spark, awkward.path, str(tmp_path)), only_store(spark, awkward, tmp_path)
+
+    return run_job
 
 
 def assert_same(left, right) -> None:
@@ -67,7 +74,9 @@ def test_a_rerun_logs_no_doctor_twice(run, awkward):
     assert store["doctors"].count() == log.count()
 
 
-@pytest.mark.parametrize("job", [checks.row_rules, hr.reject_salary_drop, school.enroll], ids=job_name)
+@pytest.mark.parametrize(
+    "job", [checks.row_rules, hr.reject_salary_drop, school.enroll], ids=job_name
+)
 def test_strict_mode_fails_and_writes_nothing(spark, awkward, tmp_path, job):
     with pytest.raises(BatchRefused):
         job(spark, awkward.path, str(tmp_path), strict=True)
@@ -78,7 +87,8 @@ def test_each_placed_request_has_its_order_its_line_and_its_stock(run, awkward):
     result, store = run(shop.place_orders)
     placed = result.where("outcome = 'placed'").select("order_id", "total_amount")
     new = F.col("order_id") > awkward.rows("shop_orders")[-1]["order_id"]
-    assert_same(store["orders"].where(new).where("status = 'Pending'").select(placed.columns), placed)
+    pending = store["orders"].where(new).where("status = 'Pending'")
+    assert_same(pending.select(placed.columns), placed)
     last_line = awkward.rows("order_items")[-1]["order_item_id"]
     lines = store["order_items"].where(F.col("order_item_id") > last_line)
     assert_same(lines.selectExpr("order_id", "quantity * price"), placed)
@@ -126,7 +136,8 @@ def test_refused_lines_and_remaining_stock_are_written(spark, awkward, tmp_path)
 
 def test_salaries_end_as_the_last_request_left_them(run, awkward):
     result, store = run(hr.reject_salary_drop)
-    salaries = {row["person_id"]: row["salary"] for row in awkward.rows("people", "kind = 'employee'")}
+    employees = awkward.rows("people", "kind = 'employee'")
+    salaries = {row["person_id"]: row["salary"] for row in employees}
     applied = result.where("outcome = 'applied'").orderBy("request_id")
     salaries.update(rows_of(applied.select("employee_id", "salary_after")))
     assert_rows(store["employees"].select("employee_id", "salary"), salaries.items())
@@ -136,7 +147,8 @@ def test_salaries_end_as_the_last_request_left_them(run, awkward):
 
 def test_issued_books_become_loans_without_date_or_status(run, awkward):
     result, store = run(library.issue_books)
-    new = store["issued_books"].where(F.col("issue_id") > awkward.rows("issued_books")[-1]["issue_id"])
+    last_id = awkward.rows("issued_books")[-1]["issue_id"]
+    new = store["issued_books"].where(F.col("issue_id") > last_id)
     blank = new.where("issue_date IS NULL AND status IS NULL").select("issue_id", "due_date")
     assert_same(blank, result.where("outcome = 'issued'").select("issue_id", "due_date"))
     unavailable = store["refused_issue_requests"].where("outcome = 'not_available'")
@@ -184,4 +196,4 @@ def test_blocked_rows_stay(spark, supplied, tmp_path):
     gone = set(rows_of(verdicts.where("outcome = 'deleted'").select("target_id")))
     assert 0 < len(gone) < verdicts.count()
     remaining = {(row["product_id"],) for row in data.rows("products")} - gone
-    assert_rows(only_store(spark, tmp_path)["products"].select("product_id"), remaining)
+    assert_rows(only_store(spark, data, tmp_path)["products"].select("product_id"), remaining)
