@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.clinic.tables import APPOINTMENT_STATUSES, PATIENT_TREATMENTS
+from tallyhouse.clinic.tables import APPOINTMENT_STATUSES, APPOINTMENTS, PATIENT_TREATMENTS
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.functions.text import is_one_of
 from tallyhouse.operators.changes import flag_new_keys
 from tallyhouse.operators.joins import flag_known, matching
+from tallyhouse.operators.validation import is_refused, with_declared_spellings
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.lineage import materialize
 
@@ -141,4 +142,17 @@ def judge_visits(
         .when(F.col("repeated_treatment"), "repeated_treatment")
     )
     figures = ["treatment_count", "total_amount"]
-    return visits.select(*appointments.columns, *figures, reason.alias("reason"))
+    judged = visits.select(*appointments.columns, *figures, reason.alias("reason"))
+    return with_declared_spellings(judged, APPOINTMENTS.fields)
+
+
+def visit_outcomes(visits: DataFrame) -> DataFrame:
+    """What became of each judged visit, and what it was billed."""
+    billed = ~is_refused() & is_completed().eqNullSafe(True)
+    return visits.select(
+        "appointment_id",
+        F.coalesce("reason", F.lit("recorded")).alias("outcome"),
+        F.when(~is_refused(), F.col("treatment_count")).alias("treatment_count"),
+        billed.alias("billed"),
+        F.when(billed, F.col("total_amount")).alias("total_amount"),
+    )

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 
 from tallyhouse.clinic import billing, reports
 from tallyhouse.clinic.audit import audit_rows
-from tallyhouse.clinic.tables import AUDIT_LOG, SCHEMA
+from tallyhouse.clinic.tables import APPOINTMENTS, AUDIT_LOG, PATIENT_TREATMENTS, SCHEMA
 from tallyhouse.database import Database
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import clock
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
+from tallyhouse.operators.changes import apply_latest, highest, with_defaults
+from tallyhouse.operators.validation import accepted, check_primary_key, with_declared_spellings
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_amount_by_id, offer_rows_by_id, offer_view
-from tallyhouse.plans.lineage import materialize
+from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
-from tallyhouse.sources.store import Transaction, empty_table
+from tallyhouse.sources.parquet import empty_table
+from tallyhouse.sources.store import Transaction
 
 STATUS_UPDATES = Ledger("appointment_requests", ("update_appointment",), successes=("updated",))
 TREATMENT_REQUESTS = Ledger("treatment_requests", ("add_treatment",), successes=("recorded",))
@@ -27,6 +30,59 @@ _BILLED_FROM = ("appointments", "patient_treatments", "treatments")
 class Clinic(Database):
     schema = SCHEMA
 
+    def update_appointments(self, requests: DataFrame | None = None) -> DataFrame:
+        """Set the ``status`` of each ``appointment_id``; completing it opens its one bill."""
+        appointments, ledger = self["appointments"], STATUS_UPDATES.name
+        with scratch_scope(), self.transaction() as tx:
+            outcomes = billing.judge_updates(
+                self.pending(STATUS_UPDATES, requests),
+                appointments,
+                self["billing"],
+                self.last_id("billing"),
+                highest("bill_number", self[ledger]) if ledger in self else 0,
+            )
+            updates = STATUS_UPDATES.record(tx, outcomes)
+            tx.append("billing", billing.empty_bills(updates))
+            latest = apply_latest(appointments, updates, "appointment_id", "request_id", ["status"])
+            latest = with_declared_spellings(latest, APPOINTMENTS.fields)
+            tx.merge("appointments", latest, ["appointment_id"])
+            return tx.appended(ledger)
+
+    def add_treatments(self, requests: DataFrame | None = None) -> DataFrame:
+        """Add to each ``appointment_id`` a ``quantity`` of a ``treatment_id``; reprice its bill."""
+        with scratch_scope(), self.transaction() as tx:
+            outcomes = billing.judge_treatments(
+                self.pending(TREATMENT_REQUESTS, requests),
+                *(self[name] for name in _BILLED_FROM),
+                self.last_id("patient_treatments"),
+            )
+            added = TREATMENT_REQUESTS.record(tx, outcomes)
+            tx.append("patient_treatments", added)
+            self.reprice_bills(tx, added)
+            return tx.appended(TREATMENT_REQUESTS.name)
+
+    def record_visits(self, appointments: DataFrame, given: DataFrame) -> DataFrame:
+        """Insert appointments with their treatments and bills, each whole or not at all.
+
+        Appointments bring their own id and are refused if it is in use, so a repeated call adds
+        nothing. Treatments and bills get new ids. Returns each appointment's outcome.
+        """
+        appointments = with_defaults(appointments, APPOINTMENTS, clock())
+        given = given.withColumnRenamed("pt_id", "sent_as")
+        given = with_defaults(given, PATIENT_TREATMENTS, clock())
+        known = (self[name] for name in ("patients", "doctors", "treatments"))
+        visits = billing.judge_visits(appointments, given, *known)
+        with scratch_scope(), self.transaction() as tx:
+            visits = materialize(check_primary_key(visits, "appointment_id", self["appointments"]))
+            tx.append("visits", billing.visit_outcomes(visits))
+            tx.append("appointments", accepted(visits))
+            given = materialize(given.join(accepted(visits), "appointment_id", "left_semi"))
+            given = with_ids(given, "sent_as", "pt_id", self.last_id("patient_treatments"))
+            tx.append("patient_treatments", given)
+            bills, last_bill_id = billing.pending_bills(accepted(visits)), self.last_id("billing")
+            tx.append("billing", with_ids(bills, "appointment_id", "bill_id", last_bill_id))
+            return tx.appended("visits")
+
     def submitted(self, name: str) -> DataFrame:
         if name == "billing":
             return billing.pending_bills(billing.with_charges(*map(self.submitted, _BILLED_FROM)))

@@ -16,13 +16,8 @@ from tallyhouse.clinic.database import STATUS_UPDATES, TREATMENT_REQUESTS, Clini
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import clock
 from tallyhouse.functions.text import is_one_of
-from tallyhouse.operators.changes import apply_latest, highest
-from tallyhouse.operators.validation import (
-    accepted,
-    follow_unit,
-    is_refused,
-    with_declared_spellings,
-)
+from tallyhouse.operators.changes import highest
+from tallyhouse.operators.validation import accepted, follow_unit, is_refused
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import job_store
@@ -41,21 +36,13 @@ def record_visits(spark: SparkSession, data_dir: str, store_dir: str | None = No
     given = feeds.rows_for(tables.PATIENT_TREATMENTS)
     known = map(feeds.rows_for, (tables.PATIENTS, tables.DOCTORS, tables.TREATMENTS))
     visits = billing.judge_visits(feeds.rows_for(tables.APPOINTMENTS), given, *known)
-    billed = ~is_refused() & billing.is_completed().eqNullSafe(True)
     with scratch_scope(), store.transaction(reset=True) as tx:
-        visits = materialize(with_declared_spellings(visits, tables.APPOINTMENTS.fields))
+        visits = materialize(visits)
         given = follow_unit(given, visits, "appointment_id", no_unit="unknown_appointment")
         for table, rows in ((tables.APPOINTMENTS, visits), (tables.PATIENT_TREATMENTS, given)):
             tx.split(table.name, rows, table.columns, f"refused_{table.name}", is_refused())
         tx.replace("billing", billing.pending_bills(accepted(visits)))
-        outcomes = visits.select(
-            "appointment_id",
-            F.coalesce("reason", F.lit("recorded")).alias("outcome"),
-            F.when(~is_refused(), F.col("treatment_count")).alias("treatment_count"),
-            billed.alias("billed"),
-            F.when(billed, F.col("total_amount")).alias("total_amount"),
-        )
-        tx.replace("visits", outcomes)
+        tx.replace("visits", billing.visit_outcomes(visits))
     return store["visits"]
 
 
@@ -65,21 +52,8 @@ def open_bills(spark: SparkSession, data_dir: str, store_dir: str | None = None)
     Returns the bills opened this way, each with the request that opened it.
     """
     clinic = Clinic(spark, data_dir, store_dir)
-    appointments, ledger = clinic["appointments"], STATUS_UPDATES.name
-    with scratch_scope(), clinic.transaction() as tx:
-        outcomes = billing.judge_updates(
-            STATUS_UPDATES.pending(clinic),
-            appointments,
-            clinic["billing"],
-            clinic.last_id("billing"),
-            highest("bill_number", clinic[ledger]) if ledger in clinic else 0,
-        )
-        updates = STATUS_UPDATES.record(tx, outcomes)
-        tx.append("billing", billing.empty_bills(updates))
-        updated = apply_latest(appointments, updates, "appointment_id", "request_id", ["status"])
-        updated = with_declared_spellings(updated, tables.APPOINTMENTS.fields)
-        tx.merge("appointments", updated, ["appointment_id"])
-    opened = clinic[ledger].where("bill_id IS NOT NULL")
+    clinic.update_appointments()
+    opened = clinic[STATUS_UPDATES.name].where("bill_id IS NOT NULL")
     as_opened = ["CAST(0 AS decimal(12,2)) AS total_amount", "'Pending' AS payment_status"]
     return opened.selectExpr("appointment_id", "request_id", "bill_number", *as_opened)
 
@@ -89,17 +63,7 @@ def refresh_bill_totals(
 ) -> DataFrame:
     """Record newly requested treatments and reprice the bills that they touch at current costs."""
     clinic = Clinic(spark, data_dir, store_dir)
-    with scratch_scope(), clinic.transaction() as tx:
-        outcomes = billing.judge_treatments(
-            TREATMENT_REQUESTS.pending(clinic),
-            clinic["appointments"],
-            clinic["patient_treatments"],
-            clinic["treatments"],
-            clinic.last_id("patient_treatments"),
-        )
-        added = TREATMENT_REQUESTS.record(tx, outcomes)
-        tx.append("patient_treatments", added)
-        clinic.reprice_bills(tx, added)
+    clinic.add_treatments()
     recorded = clinic[TREATMENT_REQUESTS.name].where("outcome = 'recorded'")
     counts = recorded.groupBy("appointment_id").agg(F.count("*").alias("treatments_added"))
     return counts.join(clinic["billing"].select("appointment_id", "total_amount"), "appointment_id")

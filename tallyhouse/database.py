@@ -9,23 +9,24 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import deletion
 from tallyhouse.functions.dates import clock
+from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators import validation
 from tallyhouse.operators.changes import highest, with_defaults
-from tallyhouse.operators.references import (
-    clear_references,
-    with_cascade_depth,
-    with_referrer_count,
-)
+from tallyhouse.operators.joins import flag_known
 from tallyhouse.operators.validation import accepted, refuse, refused
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.plans.parallel import SparkThreads
-from tallyhouse.schema import CASCADE, RESTRICT, SET_NULL, Link, OnDelete, Schema, Tables
-from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.store import Store, Transaction, empty_table, run_folder
+from tallyhouse.schema import Schema, Tables
+from tallyhouse.sources.feeds import DELETE_REQUESTS, Feeds, as_requests, with_arguments
+from tallyhouse.sources.parquet import empty_table
+from tallyhouse.sources.store import Store, Transaction, run_folder
+
+DELETES = Ledger("delete_requests", tuple(DELETE_REQUESTS.values()), successes=("deleted",))
 
 
 class Database(Store, ABC):
@@ -36,7 +37,9 @@ class Database(Store, ABC):
     the raw feeds as well as on a database that has been built.
 
     Subclasses add the business rules: ``check`` and ``check_update`` refuse rows, while
-    ``after_insert`` and ``after_update`` keep derived values such as stock and totals right.
+    ``after_insert`` and ``after_update`` keep derived values such as stock and totals right. They
+    also add a method for each kind of request, which takes a batch as ``pending`` describes it and
+    returns what became of its new requests.
     """
 
     schema: ClassVar[Schema]
@@ -58,16 +61,32 @@ class Database(Store, ABC):
         """A table as the feeds give it, with its derived columns worked out."""
         return self.feeds.rows_for(self.schema[name])
 
-    def last_id(self, name: str, *also_in: str) -> Column:
-        """The highest id that a table has given out, so that a deleted row's is never used again.
+    def pending(
+        self, ledger: Ledger, requests: DataFrame | None = None, request_type: str | None = None
+    ) -> DataFrame:
+        """The requests that no run has dealt with: of those given, or else of the feed's.
 
-        ``also_in`` names further tables that record ids of this one.
+        Given requests need a ``request_id``, which is their order, and the arguments of their type.
+        That is ``request_type``, or the ledger's only type, or else a column of that name.
         """
+        types = [request_type] if request_type else ledger.request_types
+        batch = self.feeds.requests(*types) if requests is None else as_requests(requests, *types)
+        batch = with_arguments(batch, *ledger.request_types)
+        if ledger.name not in self:
+            return batch
+        return batch.join(self[ledger.name], "request_id", "left_anti")
+
+    def last_id(self, name: str) -> Column:
+        """The highest id that a table has ever given out; a deleted row's is not used again."""
+        return highest(self.schema[name].key, *self.used_ids(name))
+
+    def used_ids(self, name: str) -> list[DataFrame]:
+        """The frames that hold ids of a table: its stored, deleted and submitted rows."""
         table = self.schema[name]
-        holders = [self[other] for other in (f"deleted_{name}", *also_in) if other in self]
-        if name in self and self.feeds and table.feed:
-            holders.append(self.feeds.rows_for(table))
-        return highest(table.key, self[name], *holders)
+        used = [self[other] for other in (name, f"deleted_{name}") if other in self]
+        if self.feeds and table.feed:
+            return [*used, self.feeds.rows_for(table, copies=True)]
+        return used or [self[name]]
 
     def build(self, label: str | None = None) -> None:
         """Replace the database by the valid rows of the feeds, and publish its reports and views.
@@ -93,6 +112,13 @@ class Database(Store, ABC):
         for table in self.schema.tables:
             offer_view(self[table.name], self.sql_name(table.name))
 
+    def sql(self, query: str) -> DataFrame:
+        """Run a query on the tables, under their plain names, and on the views and functions."""
+        self.offer_tables()
+        self.offer_views()
+        names = (f"{it.name} AS (TABLE {self.sql_name(it.name)})" for it in self.schema.tables)
+        return self.spark.sql(f"WITH {', '.join(names)} (\n{query.rstrip().removesuffix(';')}\n)")
+
     def reindex(self) -> None:
         """Rewrite the tables that declare a layout in that layout, folding in their patches."""
         with self.transaction() as tx:
@@ -157,16 +183,33 @@ class Database(Store, ABC):
         declares. The ids of all deleted rows are added to ``deleted_<table>``. Stock and totals are
         left as they are.
         """
-        rows = self[name].where(where).withColumn("reason", F.lit(None).cast("string"))
-        if blockers := [link for link in self._links(RESTRICT) if link.parent == name]:
-            rows = with_referrer_count(rows, blockers, self)
-            rows = refuse(rows, "referring_rows > 0", "still in use").drop("referring_rows")
-        checked = self._settled(name, rows, strict)
+        rows, key = self[name].where(where), self.schema[name].key
+        doomed = deletion.doomed_rows(self.schema, self, {name: rows.selectExpr(key, "0L AS turn")})
+        rows = refuse(flag_known(rows, key, doomed[name], "_goes"), "NOT _goes", "still in use")
+        checked = self._settled(name, rows.drop("_goes"), strict)
+        with self.transaction() as tx:
+            deletion.write_deletes(tx, self.schema, self, doomed)
+        return checked
+
+    def delete_requested(self, requests: DataFrame | None = None) -> DataFrame:
+        """Carry out requests to delete people, books, products and list entries, in id order.
+
+        The ``outcome`` is 'deleted', 'blocked' while other rows still need the row, or 'not_found'
+        if this database has no such row by then. ``rows_deleted`` includes all that went with it.
+        """
         with scratch_scope(), self.transaction() as tx:
-            deleted = {name: accepted(checked).withColumn("depth", F.lit(0))}
+            requests, named = materialize(self.pending(DELETES, requests)), {}
             for table in self.schema.tables:
-                self._spread_delete(tx, table.name, deleted)
-        return checked
+                if request_type := DELETE_REQUESTS.get(table.feed):
+                    asked = requests.where(F.col("request_type") == request_type)
+                    asked = asked.selectExpr(f"{table.feed.key} AS {table.key}", "request_id turn")
+                    named[table.name] = asked.join(self[table.name], table.key, "left_semi")
+            doomed = deletion.doomed_rows(self.schema, self, named)
+            deletion.write_deletes(tx, self.schema, self, doomed)
+            judged = deletion.judge_deletes(named, doomed).withColumnRenamed("turn", "request_id")
+            outcomes = requests.join(judged, "request_id", "left")
+            DELETES.record(tx, outcomes.fillna({"outcome": "not_found", "rows_deleted": 0}))
+            return tx.appended(DELETES.name)
 
     @abstractmethod
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
@@ -201,26 +244,3 @@ class Database(Store, ABC):
         if strict:
             validation.require_none(refused(checked), f"A row of {name} was refused")
         return checked
-
-    def _links(self, action: OnDelete) -> list[Link]:
-        return [link for link in self.schema.links if link.on_delete is action]
-
-    def _spread_delete(self, tx: Transaction, name: str, deleted: dict[str, DataFrame]) -> None:
-        """Write what the deletes so far do to one table, and add its own to ``deleted``."""
-        key = [self.schema[name].key]
-        cascading, clearing = (
-            [link for link in self._links(action) if link.child == name and link.parent in deleted]
-            for action in (CASCADE, SET_NULL)
-        )
-        if cascading:
-            reached = with_cascade_depth(self[name], cascading, deleted)
-            deleted[name] = materialize(reached.select(*key, "depth").dropna())
-        if not clearing and name not in deleted:
-            return
-        changed = self[name].limit(0)
-        if clearing:
-            changed = clear_references(self[name], clearing, deleted).where("size(cleared) > 0")
-        if name in deleted:
-            changed = changed.join(deleted[name], key, "left_anti")
-            tx.append(f"deleted_{name}", deleted[name].select(key))
-        tx.merge(name, changed, key, remove=deleted.get(name))

@@ -1,0 +1,99 @@
+"""What a series of deletes does to the tables of a database, as their foreign keys declare.
+
+Every delete has a ``turn``. A row goes at the earliest turn that names it or deletes a parent from
+which deletes cascade. A row under a restricting key can go only once all that refers to it has
+gone. So turns are handed down the tables once, and no delete has to be carried out on its own.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import skew_join, union_all
+from tallyhouse.operators.references import clear_references
+from tallyhouse.plans.lineage import materialize
+from tallyhouse.schema import CASCADE, RESTRICT, SET_NULL, Link, Schema, Tables
+from tallyhouse.sources.store import Transaction
+
+
+def doomed_rows(
+    schema: Schema, tables: Tables, named: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """For each table that the deletes can reach, the key and ``turn`` of the rows that go.
+
+    ``named`` gives, by table, the key and ``turn`` of each delete that names one of its rows.
+    """
+    restricting = schema.links_with(RESTRICT)
+    guarded = {link.parent for link in restricting}
+    doomed: dict[str, DataFrame] = {}
+    # Nothing cascades from a guarded table, so it can wait until its children are settled.
+    for table in sorted(schema.tables, key=lambda table: table.name in guarded):
+        reached = [
+            _children_of(doomed[link.parent], link, schema, tables)
+            for link in schema.links_with(CASCADE)
+            if link.child == table.name and link.parent in doomed
+        ]
+        if (deletes := named.get(table.name)) is not None:
+            for link in restricting:
+                if link.parent == table.name:
+                    deletes = _unblocked(deletes, link, schema, tables, doomed)
+            reached.append(deletes)
+        if reached:
+            turns = union_all(reached).groupBy(table.key).agg(F.min("turn").alias("turn"))
+            doomed[table.name] = materialize(turns)
+    return doomed
+
+
+def judge_deletes(named: Mapping[str, DataFrame], doomed: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``outcome`` of each turn that names a row, and its ``rows_deleted`` in all tables."""
+    outcome = """CASE WHEN turn = gone_at THEN 'deleted' WHEN turn > gone_at THEN 'not_found'
+                      ELSE 'blocked' END AS outcome"""
+    outcomes = []
+    for name, deletes in named.items():
+        key, gone = doomed[name].columns[0], doomed[name].withColumnRenamed("turn", "gone_at")
+        outcomes.append(deletes.join(gone, key, "left").selectExpr("turn", outcome))
+    turns = union_all(rows.select("turn") for rows in doomed.values())
+    counts = turns.groupBy("turn").agg(F.count("*").alias("rows_deleted"))
+    return union_all(outcomes).join(counts, "turn", "left")
+
+
+def write_deletes(
+    tx: Transaction, schema: Schema, tables: Tables, doomed: Mapping[str, DataFrame]
+) -> None:
+    """Remove the rows, add their ids to ``deleted_<table>`` and clear the references to them."""
+    for table in schema.tables:
+        name, key = table.name, [table.key]
+        links = schema.links_with(SET_NULL)
+        clearing = [link for link in links if link.child == name and link.parent in doomed]
+        if not clearing and name not in doomed:
+            continue
+        changed = tables[name].limit(0)
+        if clearing:
+            changed = clear_references(tables[name], clearing, doomed).where("size(cleared) > 0")
+        if name in doomed:
+            changed = changed.join(doomed[name], key, "left_anti")
+            tx.append(f"deleted_{name}", doomed[name].select(key))
+        tx.merge(name, changed, key, remove=doomed.get(name))
+
+
+def _children_of(parents: DataFrame, link: Link, schema: Schema, tables: Tables) -> DataFrame:
+    turns = parents.selectExpr(f"{link.parent_key} AS {link.column}", "turn")
+    return tables[link.child].join(turns, link.column).select(schema[link.child].key, "turn")
+
+
+def _unblocked(
+    deletes: DataFrame, link: Link, schema: Schema, tables: Tables, doomed: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The deletes at whose turn no row refers to their target through the link any more."""
+    child_key = schema[link.child].key
+    referrers = tables[link.child].selectExpr(child_key, f"{link.column} AS {link.parent_key}")
+    if link.child in doomed:
+        referrers = referrers.join(doomed[link.child], child_key, "left")
+    else:
+        referrers = referrers.withColumn("turn", F.lit(None).cast("bigint"))
+    holds = referrers.groupBy(link.parent_key).agg(
+        F.expr("bool_or(turn IS NULL) AS held_for_good"), F.max("turn").alias("held_until")
+    )
+    held = skew_join(deletes, holds, link.parent_key, "left")
+    return held.where("(held_for_good OR held_until >= turn) IS NOT TRUE").select(deletes.columns)

@@ -1,6 +1,6 @@
 """The staff database: no salary is negative, and none is ever lowered."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
@@ -10,19 +10,41 @@ from tallyhouse.hr.tables import SCHEMA
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import replace_keys
-from tallyhouse.operators.validation import refuse
+from tallyhouse.operators.validation import refuse, require_none
 from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
+from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.schema import Tables
+from tallyhouse.sources.feeds import with_arguments
 from tallyhouse.sources.store import Transaction
 
-_MESSAGES = {"decrease": salaries.SALARY_DECREASE}
-RAISES = Ledger("raise_requests", ("raise_salary",), ("applied",), _MESSAGES)
-SALARY_UPDATES = Ledger("salary_requests", ("set_salary",), ("applied",), _MESSAGES)
+SALARY_REQUESTS = Ledger(
+    "salary_requests",
+    ("raise_salary", "set_salary"),
+    successes=("applied",),
+    messages={"decrease": salaries.SALARY_DECREASE},
+)
 
 
 class Staff(Database):
     schema = SCHEMA
 
+    def raise_salaries(self, requests: DataFrame | None = None) -> DataFrame:
+        """Raise the salary of each ``employee_id`` by ``raise_pct``, rounded to cents."""
+        raises = self.pending(SALARY_REQUESTS, requests, "raise_salary")
+        return self._apply(salaries.judge_raises, raises)
+
+    def set_salaries(self, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:
+        """Give each ``employee_id`` the ``new_salary``, unless it is lower than the current one.
+
+        With ``strict``, any decrease raises ``BatchRefused`` and nothing is written.
+        """
+        updates = self.pending(SALARY_REQUESTS, requests, "set_salary")
+        return self._apply(salaries.judge_new_salaries, updates, strict)
+
+    def change_salaries(self, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:
+        """Apply a mix of raises and new salaries, in one order."""
+        return self._apply(salaries.judge_changes, self.pending(SALARY_REQUESTS, requests), strict)
+
     def check(
         self, name: str, rows: DataFrame, tables: Tables, existing: DataFrame | None = None
     ) -> DataFrame:
@@ -41,8 +63,9 @@ class Staff(Database):
         loader.hold("employees")
         loader.load("employee_projects")
         employees = loader["employees"]
-        outcomes = salaries.judge_raises(self.feeds.requests("raise_salary"), employees)
-        raised = salaries.with_final_salaries(employees, RAISES.record(tx, outcomes))
+        raises = with_arguments(self.feeds.requests("raise_salary"), *SALARY_REQUESTS.request_types)
+        applied = SALARY_REQUESTS.record(tx, salaries.judge_raises(raises, employees))
+        raised = salaries.with_final_salaries(employees, applied)
         tx.replace("employees", replace_keys(employees, raised, ["employee_id"]))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:
@@ -72,3 +95,13 @@ class Staff(Database):
         """All rows behind the SQL table function ``hr_employee_projects(employee_id)``."""
         rows = reports.employee_projects(self["employee_projects"], self["projects"])
         return offer_rows_by_id(rows, "hr_employee_projects", "employee_id")
+
+    def _apply(self, judge: Callable, requests: DataFrame, strict: bool = False) -> DataFrame:
+        employees = self["employees"]
+        with scratch_scope(), self.transaction() as tx:
+            outcomes = judge(requests, employees)
+            if strict:
+                require_none(outcomes.where("outcome = 'decrease'"), salaries.SALARY_DECREASE)
+            changed = salaries.with_final_salaries(employees, SALARY_REQUESTS.record(tx, outcomes))
+            tx.merge("employees", changed, ["employee_id"])
+            return tx.appended(SALARY_REQUESTS.name)

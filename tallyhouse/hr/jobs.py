@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.hr import reports, salaries
-from tallyhouse.hr.database import RAISES, SALARY_UPDATES, Staff
+from tallyhouse.hr.database import SALARY_REQUESTS, Staff
 from tallyhouse.hr.tables import EMPLOYEES
-from tallyhouse.ledger import Ledger
-from tallyhouse.operators.validation import require_none
-from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.sources.feeds import PEOPLE, Feeds
 
 
@@ -22,9 +19,8 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def raise_salaries(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply new percentage raises in order, rounding each to cents and refusing any decrease."""
     staff = Staff(spark, data_dir, store_dir)
-    with scratch_scope():
-        outcomes = salaries.judge_raises(RAISES.pending(staff), staff["employees"])
-        return _apply_salaries(staff, RAISES, outcomes)
+    staff.raise_salaries()
+    return _salary_requests(staff, "raise_salary")
 
 
 def reject_salary_drop(
@@ -35,10 +31,20 @@ def reject_salary_drop(
     With ``strict``, any decrease raises ``BatchRefused`` and nothing is written.
     """
     staff = Staff(spark, data_dir, store_dir)
-    outcomes = salaries.judge_new_salaries(SALARY_UPDATES.pending(staff), staff["employees"])
-    if strict:
-        require_none(outcomes.where("outcome = 'decrease'"), salaries.SALARY_DECREASE)
-    return _apply_salaries(staff, SALARY_UPDATES, outcomes)
+    staff.set_salaries(strict=strict)
+    return _salary_requests(staff, "set_salary")
+
+
+def change_salaries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Apply new raises and new salaries in one order, so that each builds on all before it.
+
+    With ``strict``, any decrease raises ``BatchRefused`` and nothing is written.
+    """
+    staff = Staff(spark, data_dir, store_dir)
+    staff.change_salaries(strict=strict)
+    return _salary_requests(staff, *SALARY_REQUESTS.request_types)
 
 
 def reject_negative_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +121,6 @@ def reporting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reporting_chains(people.where(F.col("kind").isin("employee", "doctor")))
 
 
-def _apply_salaries(staff: Staff, ledger: Ledger, outcomes: DataFrame) -> DataFrame:
-    with staff.transaction() as tx:
-        changed = salaries.with_final_salaries(staff["employees"], ledger.record(tx, outcomes))
-        tx.merge("employees", changed, ["employee_id"])
-    columns = ["request_id", "employee_id", "outcome", "salary_before", "salary_after"]
-    return staff[ledger.name].select(columns)
+def _salary_requests(staff: Staff, *types: str) -> DataFrame:
+    requests = staff[SALARY_REQUESTS.name].where(F.col("request_type").isin(*types))
+    return requests.select(salaries.VERDICT_COLUMNS)

@@ -15,6 +15,10 @@ from tallyhouse.plans.lineage import materialize
 NEGATIVE_SALARY = "Salary cannot be negative"
 SALARY_DECREASE = "Salary decrease not allowed"
 
+VERDICT_COLUMNS = ["request_id", "employee_id", "outcome", "salary_before", "salary_after"]
+
+_SALARY = EMPLOYEES.field("salary").type
+
 
 def refuse_negative_salaries(employees: DataFrame) -> DataFrame:
     return refuse(employees, "salary < 0", NEGATIVE_SALARY)
@@ -26,53 +30,67 @@ def judge_raises(requests: DataFrame, employees: DataFrame) -> DataFrame:
     Each raise builds on the rounded result of the one before: 100.05 raised twice by 10 gives
     110.06 and then 121.07.
     """
-    rows = materialize(_with_opening_salary(requests, employees))
-    percent, opening = F.col("raise_pct"), F.col("opening")
-    points, cents, limit = to_hundredths(percent), to_hundredths(opening), int(SALARY_LIMIT * 100)
-    raised = compound(rows, "employee_id", "request_id", points, cents, limit)
-    rows = _with_salary_before(
-        rows.join(raised, "request_id", "left"), from_hundredths(F.col("balance"))
-    )
-    proposal = raised_by(F.col("salary_before"), percent)
-    return rows.select(*requests.columns, *_verdict(proposal, proposal > SALARY_LIMIT))
+    return _verdicts(_after_raises(_with_opening_salary(requests, employees)), requests.columns)
 
 
 def judge_new_salaries(requests: DataFrame, employees: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``salary_before`` and ``salary_after`` to requests with a ``new_salary``.
+    """Add ``outcome``, ``salary_before`` and ``salary_after`` to requests with a ``new_salary``."""
+    rows = _after_new_salaries(_with_opening_salary(requests, employees))
+    return _verdicts(rows, requests.columns)
 
-    Since decreases are refused, the current salary is the highest storable one asked for so far.
-    """
-    asked = F.col("new_salary")
-    overflows = F.abs(asked) > SALARY_LIMIT
-    rows = _with_salary_before(_with_opening_salary(requests, employees), F.when(~overflows, asked))
-    return rows.select(*requests.columns, *_verdict(asked, overflows))
+
+def judge_changes(requests: DataFrame, employees: DataFrame) -> DataFrame:
+    """The same for a mix of raises and new salaries, each meeting what the earlier ones left."""
+    rows = _after_raises(_after_new_salaries(_with_opening_salary(requests, employees)))
+    return _verdicts(rows, requests.columns)
 
 
-def with_final_salaries(employees: DataFrame, applied: DataFrame) -> DataFrame:
-    """The employees named by applied requests, with the salary that those leave them."""
-    final = applied.groupBy("employee_id").agg(F.max("salary_after").alias("salary"))
+def with_final_salaries(employees: DataFrame, judged: DataFrame) -> DataFrame:
+    """The employees named by judged requests, with the salary that those leave them."""
+    final = judged.groupBy("employee_id").agg(F.max("salary_after").alias("salary"))
     return employees.drop("salary").join(final, "employee_id").select(employees.columns)
 
 
 def _with_opening_salary(requests: DataFrame, employees: DataFrame) -> DataFrame:
-    staff = employees.selectExpr("employee_id", "salary AS opening", "true AS employed")
+    staff = employees.selectExpr("employee_id", "salary AS salary_before", "true AS employed")
     return skew_join(requests, staff, "employee_id", "left")
 
 
-def _with_salary_before(rows: DataFrame, reached: Column) -> DataFrame:
+def _after_new_salaries(rows: DataFrame) -> DataFrame:
+    """Since decreases are refused, a salary is at least the highest storable one asked for."""
+    asked = F.col("new_salary")
+    return _lifted(rows, F.when(~_is_raise() & (F.abs(asked) <= SALARY_LIMIT), asked))
+
+
+def _after_raises(rows: DataFrame) -> DataFrame:
+    points = F.when(_is_raise(), to_hundredths(F.col("raise_pct")))
+    cents, limit = to_hundredths(F.col("salary_before")), int(SALARY_LIMIT * 100)
+    raised = compound(materialize(rows), "employee_id", "request_id", points, cents, limit)
+    return _lifted(raised, from_hundredths(F.col("balance")))
+
+
+def _lifted(rows: DataFrame, reached: Column) -> DataFrame:
+    """Lift each ``salary_before`` to the most that the employee's earlier requests reached."""
     rows = with_running(rows, ["employee_id"], "request_id", peak=max_before(reached))
-    before = F.when(F.col("employed"), F.greatest("opening", "peak"))
-    return rows.withColumn("salary_before", before.cast(EMPLOYEES.field("salary").type))
+    before = F.when(F.col("employed"), F.greatest("salary_before", "peak"))
+    return rows.withColumn("salary_before", before.cast(_SALARY)).drop("peak")
+
+
+def _is_raise() -> Column:
+    return F.col("request_type") == "raise_salary"
 
 
-def _verdict(proposal: Column, overflows: Column) -> list[Column]:
-    before = F.col("salary_before")
+def _verdicts(rows: DataFrame, request_columns: list[str]) -> DataFrame:
+    before, asked = F.col("salary_before"), F.col("new_salary")
+    proposal = F.when(_is_raise(), raised_by(before, F.col("raise_pct"))).otherwise(asked)
+    size = F.when(_is_raise(), proposal).otherwise(F.abs(asked))
     outcome = (
         F.when(F.col("employed").isNull(), "unknown_employee")
         .when(proposal.isNull(), "null_salary")
         .when(proposal < before, "decrease")
-        .when(overflows, "overflow")
+        .when(size > SALARY_LIMIT, "overflow")
         .otherwise("applied")
     )
-    after = F.when(outcome == "applied", proposal.try_cast(EMPLOYEES.field("salary").type))
-    return [outcome.alias("outcome"), before, after.otherwise(before).alias("salary_after")]
+    after = F.when(outcome == "applied", proposal.try_cast(_SALARY)).otherwise(before)
+    verdict = [outcome.alias("outcome"), before, after.alias("salary_after")]
+    return rows.select(*request_columns, *verdict)

@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.database import Database
 from tallyhouse.sources.store import Transaction
 
 
@@ -23,22 +22,16 @@ class Ledger:
     successes: tuple[str, ...]
     messages: Mapping[str, str] = field(default_factory=dict)
 
-    def pending(self, database: Database, *types: str) -> DataFrame:
-        """The requests in the feed, of all or the given types, that no run has dealt with."""
-        requests = database.feeds.requests(*self.request_types)
-        if types:
-            requests = requests.where(F.col("request_type").isin(*types))
-        if self.name not in database:
-            return requests
-        return requests.join(database[self.name], "request_id", "left_anti")
-
     def record(self, tx: Transaction, outcomes: DataFrame) -> DataFrame:
         """Add the outcomes, copy refusals to ``refused_<name>``, and return the successes."""
         tx.append(self.name, outcomes)
         outcomes = tx.appended(self.name)
+        tx.append(f"refused_{self.name}", self.refusals(outcomes))
+        return outcomes.where(F.col("outcome").isin(*self.successes))
+
+    def refusals(self, outcomes: DataFrame) -> DataFrame:
+        """The requests that had no effect, each with its ``reason``."""
         outcome = F.col("outcome")
         worded = [F.when(outcome == name, message) for name, message in self.messages.items()]
-        refusals = outcomes.where(~outcome.isin(*self.successes))
-        refusals = refusals.withColumn("reason", F.coalesce(*worded, outcome))
-        tx.append(f"refused_{self.name}", refusals)
-        return outcomes.where(outcome.isin(*self.successes))
+        refused = outcomes.where(~outcome.isin(*self.successes))
+        return refused.withColumn("reason", F.coalesce(*worded, outcome))

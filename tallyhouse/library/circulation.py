@@ -26,9 +26,9 @@ from tallyhouse.plans.lineage import materialize
 NOT_AVAILABLE = "Book not available"
 
 
-def take_copies(books: DataFrame, new_loans: DataFrame) -> DataFrame:
-    """The books named by the loans, with one copy fewer for each; the count may go negative."""
-    return apply_deltas(books, new_loans, "book_id", available_copies=F.lit(-1))
+def take_copies(books: DataFrame, new_loans: DataFrame, whole: bool = False) -> DataFrame:
+    """The books named by the loans, or the ``whole`` table, less a copy per loan, even below 0."""
+    return apply_deltas(books, new_loans, "book_id", whole, available_copies=F.lit(-1))
 
 
 def give_back_copies(books: DataFrame, returns: DataFrame) -> DataFrame:

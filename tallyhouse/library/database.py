@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.database import Database
 from tallyhouse.ledger import Ledger
-from tallyhouse.library import circulation, reports
-from tallyhouse.library.tables import SCHEMA
+from tallyhouse.library import circulation, imports, reports
+from tallyhouse.library.tables import ISSUED_BOOKS, SCHEMA
 from tallyhouse.loader import Loader
-from tallyhouse.operators.changes import highest, replace_keys
+from tallyhouse.operators.changes import highest
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
-from tallyhouse.plans.lineage import materialize
+from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
+from tallyhouse.sources.landing import land_payloads
 from tallyhouse.sources.store import Transaction
 
 ISSUES = Ledger(
@@ -27,6 +29,34 @@ BOOK_IMPORTS = Ledger("book_imports", ("add_book",), successes=("inserted",))
 class Library(Database):
     schema = SCHEMA
 
+    def issue_books(self, requests: DataFrame | None = None) -> DataFrame:
+        """Lend each ``member_id`` a ``book_id`` until a ``due_date``, while copies remain."""
+        books, last_id = self["books"], self.last_id("issued_books")
+        with scratch_scope(), self.transaction() as tx:
+            issued = _lend(tx, self.pending(ISSUES, requests), books, last_id)
+            tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
+            return tx.appended(ISSUES.name)
+
+    def update_loans(self, requests: DataFrame | None = None) -> DataFrame:
+        """Set the ``status`` and ``return_date`` of each ``issue_id``, and restock the returns."""
+        with scratch_scope(), self.transaction() as tx:
+            requests = self.pending(LOAN_UPDATES, requests)
+            loans = materialize(matching(self["issued_books"], requests, ["issue_id"]))
+            updates = LOAN_UPDATES.record(tx, circulation.judge_updates(requests, loans))
+            tx.merge("issued_books", circulation.updated_loans(loans, updates), ["issue_id"])
+            restocked = circulation.give_back_copies(self["books"], updates.where("restocks"))
+            tx.merge("books", restocked, ["book_id"])
+            return tx.appended(LOAN_UPDATES.name)
+
+    def import_books(self, requests: DataFrame | None = None) -> DataFrame:
+        """Add a book, with defaults and a new id, for each fit JSON object in a ``payload``."""
+        with scratch_scope(), self.transaction() as tx:
+            lines = land_payloads(self.pending(BOOK_IMPORTS, requests), f"{self.root}/landed_books")
+            decoded, fit = materialize(imports.decode_books(lines)), F.col("outcome") == "inserted"
+            outcomes = with_ids(decoded, "request_id", "book_id", self.last_id("books"), fit)
+            tx.merge("books", BOOK_IMPORTS.record(tx, outcomes), ["book_id"])
+            return tx.appended(BOOK_IMPORTS.name)
+
     def after_insert(self, tx: Transaction, name: str, rows: DataFrame, now: Column) -> None:
         if name == "issued_books":
             tx.merge("books", circulation.take_copies(self["books"], rows), ["book_id"])
@@ -40,12 +70,11 @@ class Library(Database):
         loader.load("members")
         loader.hold("books")
         loader.load("issued_books")
-        lent = circulation.take_copies(loader["books"], loader["issued_books"])
-        books = materialize(replace_keys(loader["books"], lent, ["book_id"]))
-        last_id = highest("issue_id", self.submitted("issued_books"))
-        issued = lend(tx, self.feeds.requests("issue_book"), books, last_id)
-        lent = circulation.take_copies(books, issued)
-        tx.replace("books", replace_keys(books, lent, ["book_id"]))
+        books = circulation.take_copies(loader["books"], loader["issued_books"], whole=True)
+        books = materialize(books)
+        last_id = highest("issue_id", self.feeds.rows_for(ISSUED_BOOKS, copies=True))
+        issued = _lend(tx, self.feeds.requests("issue_book"), books, last_id)
+        tx.replace("books", circulation.take_copies(books, issued, whole=True))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:
         loans = tables["issued_books"]
@@ -76,7 +105,7 @@ class Library(Database):
         return offer_rows_by_id(history, "library_member_history", "member_id")
 
 
-def lend(tx: Transaction, requests: DataFrame, books: DataFrame, last_id: Column) -> DataFrame:
+def _lend(tx: Transaction, requests: DataFrame, books: DataFrame, last_id: Column) -> DataFrame:
     """Record what becomes of borrowing requests, append their loans and return the issued ones."""
     outcomes = materialize(circulation.judge_issues(requests, books, tx["members"]))
     outcomes = with_ids(outcomes, "request_id", "issue_id", last_id, F.col("outcome") == "issued")

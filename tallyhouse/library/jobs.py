@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import HISTORY_END, REPORT_DAY
 from tallyhouse.functions.text import is_one_of
 from tallyhouse.library import circulation, imports, late_risk, recommendations, reports
-from tallyhouse.library.database import BOOK_IMPORTS, ISSUES, LOAN_UPDATES, Library, lend
-from tallyhouse.operators.changes import replace_keys
+from tallyhouse.library.database import BOOK_IMPORTS, ISSUES, LOAN_UPDATES, Library
 from tallyhouse.operators.effects import EffectsModel
-from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.lineage import materialize, scratch_scope
-from tallyhouse.sources.landing import land_payloads
+from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.sources.store import job_store
 
 
@@ -40,10 +37,7 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def issue_books(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Serve new borrowing requests in order, lending each book only while copies remain."""
     library = Library(spark, data_dir, store_dir)
-    books = library["books"]
-    with scratch_scope(), library.transaction() as tx:
-        issued = lend(tx, ISSUES.pending(library), books, library.last_id("issued_books"))
-        tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
+    library.issue_books()
     return library[ISSUES.name].selectExpr(
         "request_id",
         "outcome",
@@ -56,13 +50,7 @@ def issue_books(spark: SparkSession, data_dir: str, store_dir: str | None = None
 def restock(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply new loan updates, giving a copy back for each change from Issued to Returned."""
     library = Library(spark, data_dir, store_dir)
-    loans, books = library["issued_books"], library["books"]
-    with scratch_scope(), library.transaction() as tx:
-        outcomes = circulation.judge_updates(LOAN_UPDATES.pending(library), loans)
-        updates = LOAN_UPDATES.record(tx, outcomes)
-        tx.merge("issued_books", circulation.updated_loans(loans, updates), ["issue_id"])
-        restocked = circulation.give_back_copies(books, updates.where("restocks"))
-        tx.merge("books", restocked, ["book_id"])
+    library.update_loans()
     returns = reports.loan_counts(library[LOAN_UPDATES.name].where("restocks"), "book_id", "back")
     stock = library["books"].join(returns, "book_id", "left")
     return stock.selectExpr("book_id", "nvl(back, 0) AS copies_returned", "available_copies")
@@ -81,17 +69,13 @@ def take_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's copies once every submitted loan, even a returned one, has taken one."""
     library = Library(spark, data_dir)
     books = library["books"].select("book_id", "available_copies")
-    return replace_keys(books, circulation.take_copies(books, library["issued_books"]), ["book_id"])
+    return circulation.take_copies(books, library["issued_books"], whole=True)
 
 
 def import_books(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the books sent as JSON, with defaults and new ids, and set the unfit lines aside."""
     library = Library(spark, data_dir, store_dir)
-    with scratch_scope(), library.transaction() as tx:
-        lines = land_payloads(BOOK_IMPORTS.pending(library), f"{library.root}/landed_books")
-        decoded, fit = materialize(imports.decode_books(lines)), F.col("outcome") == "inserted"
-        outcomes = with_ids(decoded, "request_id", "book_id", library.last_id("books"), fit)
-        tx.merge("books", BOOK_IMPORTS.record(tx, outcomes), ["book_id"])
+    library.import_books()
     book = ["book_id", *imports.TEXTS, *imports.COUNTS, "created_at"]
     return library[BOOK_IMPORTS.name].select("request_id", "outcome", *book)
 

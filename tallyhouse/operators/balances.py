@@ -8,33 +8,38 @@ A hot key is replayed in parallel as well. Its events are cut into blocks, and e
 from a forecast of what the earlier ones leave. All blocks up to the first that departs from the
 forecast started from the true balance and are final; the later ones go through another pass,
 without the events that can no longer have an effect. The result is always that of a plain loop.
+
+The input is read more than once, so pass rows that are stored.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.blocks import BLOCK, Blocks, plan_blocks
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.lineage import materialize
 
-_REPLAYED = f"""key bigint, {BLOCK} int, opening bigint, amount bigint, claimant bigint,
-    served boolean, turn bigint, expected bigint, change bigint, balance bigint"""
+# What the loop reads of an event. A key grants one event per ``_claimant``, and ``_served`` says
+# that an earlier block has done so.
+_LOOP_INPUTS = ["_key", BLOCK, "_opening", "_amount", "_floor", "_claimant", "_served"]
 
 
 @dataclass(frozen=True)
 class _Rule:
-    """How an event's ``amount`` acts on a balance that was ``opening`` at some earlier point.
+    """How an event's ``_amount`` acts on a balance that was ``_opening`` at some earlier point.
 
-    ``step`` gives the new balance. ``can_move`` may be false only for events that will never change
-    it. ``expected`` forecasts the change; a poor forecast costs passes, never correctness.
+    ``step(balance, amount, floor)`` gives the new balance. ``can_move`` may be false only for
+    events that will never change it. ``expected`` forecasts the change; a poor forecast costs
+    passes, never correctness.
     """
 
-    step: Callable[[int, int], int]
+    step: Callable[[int, int, int], int]
     can_move: Column
     expected: Column
 
@@ -46,108 +51,109 @@ def draw_down(
 
     Every claim carries its key's opening ``stock``, and ``order`` identifies it. Claims below 1 or
     with a null are refused. With ``once_per``, a key grants at most one claim for each non-null
-    value of that column. Returns ``order`` and the ``balance`` left, for the granted claims only.
+    value of that column. Adds the ``balance`` that a granted claim leaves, null for the others.
 
     Claims of up to half the stock are expected to be granted and larger ones refused. Either
     surprise leaves less than half of the stock, so there are at most as many passes as it has bits.
     """
-    claim, left = F.col("amount"), F.col("opening")
     rule = _Rule(
-        step=lambda balance, wanted: balance - wanted if wanted <= balance else balance,
-        can_move=claim.between(1, left),
-        expected=F.when(claim * 2 <= left, -claim).otherwise(0),
+        step=lambda left, wanted, floor: left - wanted if left - wanted >= floor else left,
+        can_move=F.expr("_amount BETWEEN 1 AND _opening"),
+        expected=F.expr("IF(_amount * 2 <= _opening, -_amount, 0)"),
     )
-    return _moves(claims, rule, key, order, F.col(amount), F.col(stock), once_per)
+    terms = {"_amount": F.col(amount), "_opening": F.col(stock), "_floor": F.lit(0)}
+    return _with_balances(claims, key, order, rule, terms, once_per)
 
 
 def compound(
-    raises: DataFrame, key: str, order: str, basis_points: Column, opening: Column, limit: int
+    raises: DataFrame, key: str, order: str, basis_points: Column, at_least: Column, limit: int
 ) -> DataFrame:
     """Grow each key's whole-number balance by relative raises in order, rounding after each.
 
-    Halves round away from zero. A raise that would lower the balance or take it above ``limit`` has
-    no effect. Returns ``order`` and the new ``balance``, for the raises that changed it only.
+    A raise builds on the result of the last one or on its own ``at_least``, whichever is higher.
+    That is the opening balance or what else has lifted it since, and never falls within a key.
+    Halves round away from zero, and a raise that would lower the balance or take it above ``limit``
+    has no effect. Adds the new ``balance`` to the raises that changed it, null to the others.
     """
 
-    def step(balance: int, points: int) -> int:
-        scaled = balance * (10_000 + points)
+    def step(balance: int, points: int, floor: int) -> int:
+        current = max(balance, floor)
+        scaled = current * (10_000 + points)
         rounded = (abs(scaled) + 5_000) // 10_000
         proposal = rounded if scaled >= 0 else -rounded
-        return proposal if balance <= proposal <= limit else balance
+        return proposal if current < proposal <= limit else balance
 
-    points, start = F.col("amount"), F.col("opening")
+    points, start = F.col("_amount"), F.greatest("_opening", "_floor")
     # A positive balance only grows, so a raise that passes the limit now always will.
     fits = start * (points + 10_000) < limit * 10_000 + 5_000
-    can_move = F.when(start < 0, points != 0).otherwise((start > 0) & (points > 0) & fits)
-    return _moves(raises, _Rule(step, can_move, F.lit(0)), key, order, basis_points, opening)
+    may_grow = F.when(start > 0, (points > 0) & fits).otherwise(points != 0)
+    rule = _Rule(step, can_move=F.col("_floor").isNotNull() & may_grow, expected=F.lit(0))
+    terms = {"_amount": basis_points, "_opening": at_least, "_floor": at_least}
+    return _with_balances(raises, key, order, rule, terms)
 
 
-def _moves(
+def _with_balances(
     events: DataFrame,
-    rule: _Rule,
     key: str,
     order: str,
-    amount: Column,
-    opening: Column,
+    rule: _Rule,
+    terms: Mapping[str, Column],
     once_per: str | None = None,
 ) -> DataFrame:
-    columns = {
-        "key": F.col(key),
-        "turn": F.col(order),
-        "amount": amount,
-        "opening": opening,
-        "claimant": F.col(once_per) if once_per else F.lit(None),
-    }
-    pending = events.select(*(value.cast("bigint").alias(name) for name, value in columns.items()))
-    pending = pending.where(rule.can_move & F.col("key").isNotNull())
-    moves = []
-    while blocks := plan_blocks(pending, ["key"], "turn"):
+    claimant = F.col(once_per) if once_per else F.lit(None)
+    terms = {"_key": F.col(key), "_turn": F.col(order), "_claimant": claimant, **terms}
+    pending = events.withColumns({name: value.cast("bigint") for name, value in terms.items()})
+    live = (rule.can_move & F.col("_key").isNotNull()).eqNullSafe(True)
+    result = [*events.columns, F.expr("IF(_change != 0, _balance, NULL) AS balance")]
+
+    settled = []
+    while True:
+        settled.append(pending.where(~live).select(events.columns))
+        pending = pending.where(live)
+        blocks = plan_blocks(pending, ["_key"], "_turn")
+        if blocks is None:
+            break
         replayed = materialize(_replay(_forecast(pending, blocks, rule, bool(once_per)), rule))
-        # One row per hot key, of which there are at most as many as blocks.
-        surprises = F.broadcast(materialize(_first_surprises(replayed)))
-        replayed = replayed.join(surprises, "key", "left")
-        final = F.coalesce(F.col(BLOCK) <= F.col("last_final_block"), F.lit(True))
-        moves.append(replayed.where(final).where("change != 0"))
-        pending = replayed.where(~final).withColumn("opening", F.col("closing"))
-        pending = pending.select(*columns).where(rule.can_move)
+        final, again = _split_at_first_surprise(replayed)
+        settled.append(final.select(result))
+        pending = again.select(pending.columns)
         if once_per:
-            served = moves[-1].select("key", "claimant").dropna()
-            pending = materialize(pending.join(served, ["key", "claimant"], "left_anti"))
-    whole = pending.selectExpr("*", f"0 AS {BLOCK}", "false AS served", "0L AS expected")
-    moves.append(materialize(_replay(whole, rule).where("change != 0").select("turn", "balance")))
-    return union_all(moved.selectExpr(f"turn AS {order}", "balance") for moved in moves)
+            pending = materialize(_void_served_claims(pending, final))
+
+    whole = pending.selectExpr("*", f"0 AS {BLOCK}", "false AS _served")
+    return union_all([materialize(_replay(whole, rule).select(result)), *settled])
 
 
 def _forecast(events: DataFrame, blocks: Blocks, rule: _Rule, has_claimants: bool) -> DataFrame:
     """Give each block the state that it meets if all earlier events go as expected."""
     events = blocks.assign(events).withColumns(
-        {"expected": rule.expected.cast("bigint"), "served": F.lit(False)}
+        {"_expected": rule.expected.cast("bigint"), "_served": F.lit(False)}
     )
+    columns = events.columns
     if has_claimants:
         firsts = (
-            events.where(f"{BLOCK} IS NOT NULL AND claimant IS NOT NULL")
-            .groupBy("key", "claimant")
+            events.where(f"{BLOCK} IS NOT NULL AND _claimant IS NOT NULL")
+            .groupBy("_key", "_claimant")
             .agg(
-                F.expr("min(turn) FILTER (WHERE expected != 0) AS first_turn"),
-                F.expr(f"min({BLOCK}) FILTER (WHERE expected != 0) AS first_block"),
-                F.max("turn").alias("last_turn"),
+                F.expr("min(_turn) FILTER (WHERE _expected != 0) AS _first_turn"),
+                F.expr(f"min({BLOCK}) FILTER (WHERE _expected != 0) AS _first_block"),
+                F.max("_turn").alias("_last_turn"),
             )
-            .where("last_turn > first_turn")
+            .where("_last_turn > _first_turn")
         )
-        events = events.join(materialize(firsts), ["key", "claimant"], "left").withColumns(
+        events = events.join(materialize(firsts), ["_key", "_claimant"], "left").withColumns(
             {
-                "expected": F.expr("IF(turn > first_turn, 0, expected)"),
-                "served": F.expr(f"({BLOCK} > first_block) IS TRUE"),
+                "_expected": F.expr("IF(_turn > _first_turn, 0, _expected)"),
+                "_served": F.expr(f"({BLOCK} > _first_block) IS TRUE"),
             }
         )
-    events = blocks.carry(events, {"earlier": (F.sum, "expected")})
-    return events.withColumn("opening", F.col("opening") + or_zero("earlier"))
+    events = blocks.carry(events, {"_earlier": (F.sum, "_expected")})
+    return events.withColumn("_opening", F.col("_opening") + or_zero("_earlier")).select(columns)
 
 
 def _replay(events: DataFrame, rule: _Rule) -> DataFrame:
-    """Run every block from its opening balance, adding each event's ``change`` and ``balance``."""
+    """Run every block from its opening, adding each event's ``_change`` and ``_balance``."""
     step = rule.step
-    inputs = ["key", BLOCK, "opening", "amount", "claimant", "served"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, balance, claimants = None, 0, set()
@@ -155,34 +161,48 @@ def _replay(events: DataFrame, rule: _Rule) -> DataFrame:
             changes, balances = [], []
             values = (
                 column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
-                for column in batch.select(inputs).columns
+                for column in batch.select(_LOOP_INPUTS).columns
             )
-            for key, block, opening, amount, claimant, served in zip(*values):
+            for key, block, opening, amount, floor, claimant, served in zip(*values):
                 if (key, block) != current:
                     current, balance, claimants = (key, block), opening, set()
-                change = 0 if served or claimant in claimants else step(balance, amount) - balance
+                repeated = served or claimant in claimants
+                change = 0 if repeated else step(balance, amount, floor) - balance
                 if change and claimant is not None:
                     claimants.add(claimant)
                 balance += change
                 changes.append(change)
                 balances.append(balance)
-            batch = batch.append_column("change", pa.array(changes, pa.int64()))
-            yield batch.append_column("balance", pa.array(balances, pa.int64()))
+            batch = batch.append_column("_change", pa.array(changes, pa.int64()))
+            yield batch.append_column("_balance", pa.array(balances, pa.int64()))
 
-    events = events.select(*inputs, "turn", "expected").repartition("key", BLOCK)
-    return events.sortWithinPartitions("key", BLOCK, "turn").mapInArrow(run, _REPLAYED)
+    added = [StructField(name, LongType()) for name in ("_change", "_balance")]
+    in_order = events.repartition("_key", BLOCK).sortWithinPartitions("_key", BLOCK, "_turn")
+    return in_order.mapInArrow(run, StructType([*events.schema, *added]))
 
 
-def _first_surprises(replayed: DataFrame) -> DataFrame:
-    """For each hot key, the first block that departed from the forecast and what it left."""
-    return (
+def _split_at_first_surprise(replayed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events that met their true balance, and the others with the ``_opening`` left to them."""
+    surprises = (
         replayed.where(F.col(BLOCK).isNotNull())
-        .groupBy("key", BLOCK)
+        .groupBy("_key", BLOCK)
         .agg(
-            F.expr("bool_or(change != expected) AS surprised"),
-            F.max_by("balance", "turn").alias("closing"),
+            F.expr("bool_or(_change != _expected) AS surprised"),
+            F.max_by("_balance", "_turn").alias("_closing"),
         )
         .where("surprised")
-        .groupBy("key")
-        .agg(F.min(BLOCK).alias("last_final_block"), F.min_by("closing", BLOCK).alias("closing"))
+        .groupBy("_key")
+        .agg(F.min(BLOCK).alias("_last_final"), F.min_by("_closing", BLOCK).alias("_closing"))
     )
+    # One row per hot key, of which there are at most as many as blocks.
+    events = replayed.join(F.broadcast(materialize(surprises)), "_key", "left")
+    is_final = F.expr(f"({BLOCK} > _last_final) IS NOT TRUE")
+    return events.where(is_final), events.where(~is_final).withColumn("_opening", F.col("_closing"))
+
+
+def _void_served_claims(pending: DataFrame, final: DataFrame) -> DataFrame:
+    """Take the amount off the claims whose claimant has had one granted for good."""
+    pair = ["_key", "_claimant"]
+    granted = final.where(f"{BLOCK} IS NOT NULL AND _change != 0")
+    flagged = pending.join(granted.selectExpr(*pair, "true AS _served"), pair, "left")
+    return flagged.withColumn("_amount", F.expr("IF(_served, 0, _amount)")).select(pending.columns)

@@ -65,14 +65,16 @@ def update_where(table: DataFrame, condition: Column, values: Mapping[str, Colum
     )
 
 
-def apply_deltas(table: DataFrame, events: DataFrame, key: str, /, **deltas: Column) -> DataFrame:
-    """The table's rows that the events name, with each event's deltas added to those counters.
+def apply_deltas(
+    table: DataFrame, events: DataFrame, key: str, whole: bool = False, /, **deltas: Column
+) -> DataFrame:
+    """The rows that the events name, or the ``whole`` table, with the deltas added to counters.
 
     A null delta adds nothing, and a null counter stays null.
     """
     sums = events.groupBy(key).agg(*(F.sum(it).alias(f"_{name}") for name, it in deltas.items()))
     moved = {name: F.col(name) + or_zero(f"_{name}") for name in deltas}
-    return conform(table.join(sums, key).withColumns(moved), table)
+    return conform(table.join(sums, key, "left" if whole else "inner").withColumns(moved), table)
 
 
 def apply_latest(

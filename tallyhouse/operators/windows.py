@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.blocks import BLOCK, Aggregate, Blocks, plan_blocks
+from tallyhouse.operators.joins import union_all
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,11 @@ def with_ids(
 
     Other rows get null. The numbers depend on the rows only, never on how they are partitioned.
     """
-    counted = F.lit(True) if where is None else where
-    rows = with_running(rows, [], order, _position=sum_so_far(F.when(counted, 1)))
-    return rows.withColumn(name, F.when(counted, F.col("_position") + after)).drop("_position")
+    if where is not None:
+        others = rows.where(~where.eqNullSafe(True))
+        return union_all([with_ids(rows.where(where), order, name, after), others])
+    rows = with_running(rows, [], order, **{name: sum_so_far(F.lit(1))})
+    return rows.withColumn(name, F.col(name) + after)
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

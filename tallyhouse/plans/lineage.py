@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import ScratchFolder
+from tallyhouse.sources.parquet import parquet_writer
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    rows.write.parquet(folder.location)
+    parquet_writer(rows).save(folder.location)
     folder.remove_at_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)

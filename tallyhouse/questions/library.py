@@ -61,7 +61,7 @@ def histories_of_requesters(
     library.member_history()
     return spark.sql(
         "SELECT h.* FROM {requesters} r, LATERAL library_member_history(r.member_id) h",
-        requesters=ISSUES.pending(library).select("member_id").distinct().hint("rebalance"),
+        requesters=library.pending(ISSUES).select("member_id").distinct().hint("rebalance"),
     )
 
 
@@ -69,7 +69,7 @@ def due_date_check(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, max_days: int = 21
 ) -> DataFrame:
     """The open borrowing requests, with a reason to turn back those that ask for too long."""
-    asked = ISSUES.pending(Library(spark, data_dir, store_dir))
+    asked = Library(spark, data_dir, store_dir).pending(ISSUES)
     too_long = F.datediff("due_date", day_of("requested_at")) > max_days
     checked = refuse(asked, too_long, "Loan period too long")
     return checked.select("request_id", "due_date", "reason")
@@ -81,7 +81,7 @@ def status_change_preview(
     """The loans whose status the open, valid updates would change, with the old and the new one."""
     library = Library(spark, data_dir, store_dir)
     before = library["issued_books"].select("issue_id", "status")
-    updates = LOAN_UPDATES.pending(library)
+    updates = library.pending(LOAN_UPDATES)
     updates = accepted(check_values(updates, [ISSUED_BOOKS.field("status")]))
     after = apply_latest(before, updates, "issue_id", "request_id", ["status"])
     changes = row_changes(before, after, ["issue_id"]).where("change_type = 'update'")

@@ -58,7 +58,7 @@ def expected_rosters(spark: SparkSession, data_dir: str, store_dir: str | None =
     """The enrolled pairs, plus the first open request for each pair that is not among them."""
     school = School(spark, data_dir, store_dir)
     enrolled = school["enrollments"].select(PAIR)
-    asked = CHANGES.pending(school, "enroll").dropna(subset=PAIR)
+    asked = school.pending(CHANGES, request_type="enroll").dropna(subset=PAIR)
     asked = flag_new_keys(asked, enrolled, PAIR, "request_id", "new", where=F.lit(True))
     return union_all([enrolled, asked.where("new").select(*PAIR, "request_id")])
 
@@ -66,7 +66,7 @@ def expected_rosters(spark: SparkSession, data_dir: str, store_dir: str | None =
 def timetable_check(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The open requests to enroll, where one unknown course refuses all of a student's requests."""
     school = School(spark, data_dir, store_dir)
-    asked = CHANGES.pending(school, "enroll").select("request_id", *PAIR)
+    asked = school.pending(CHANGES, request_type="enroll").select("request_id", *PAIR)
     timetables = flag_known(asked, "course_id", school["courses"], "offered").groupBy("student_id")
     verdicts = timetables.agg(F.when(~F.bool_and("offered"), "unknown_course").alias("reason"))
     return follow_unit(asked, verdicts, "student_id", no_unit="no_student")

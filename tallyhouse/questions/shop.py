@@ -62,7 +62,7 @@ def stock_after_demand(
 ) -> DataFrame:
     """The stock of requested products if every open request were served; below 0, buy more."""
     shop = Shop(spark, data_dir, store_dir)
-    asked = ORDER_REQUESTS.pending(shop).where("quantity > 0")
+    asked = shop.pending(ORDER_REQUESTS).where("quantity > 0")
     stock = shop["products"].selectExpr("product_id", "CAST(stock AS bigint)")
     return apply_deltas(stock, asked, "product_id", stock=-F.col("quantity"))
 
@@ -70,7 +70,7 @@ def stock_after_demand(
 def quotes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each open order request with its product's current price, null for an unknown product."""
     shop = Shop(spark, data_dir, store_dir)
-    quoted = ORDER_REQUESTS.pending(shop).join(shop["products"], "product_id", "left")
+    quoted = shop.pending(ORDER_REQUESTS).join(shop["products"], "product_id", "left")
     return quoted.select("request_id", "product_id", "quantity", "price")
 
 
@@ -188,5 +188,5 @@ def spend_of_requesters(
     shop.customer_spend()
     return spark.sql(
         "SELECT customer_id, shop_customer_spend(customer_id) AS total_spend FROM {requesters}",
-        requesters=ORDER_REQUESTS.pending(shop).select("customer_id").distinct(),
+        requesters=shop.pending(ORDER_REQUESTS).select("customer_id").distinct(),
     )

@@ -165,6 +165,9 @@ class Schema:
             for child, field, parent in self._references()
         ]
 
+    def links_with(self, action: OnDelete) -> list[Link]:
+        return [link for link in self.links if link.on_delete is action]
+
     @property
     def feed_links(self) -> list[Link]:
         """The same foreign keys, in terms of the feeds that fill the tables."""

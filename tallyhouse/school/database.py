@@ -9,14 +9,17 @@ from tallyhouse.database import Database
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import highest, replace_keys
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.validation import require_none
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
-from tallyhouse.school import enrollments, reports
+from tallyhouse.school import enrollments, imports, reports
 from tallyhouse.school.enrollments import CHANGE_TYPES, EFFECTIVE, PAIR
 from tallyhouse.school.tables import ENROLLMENTS, SCHEMA
+from tallyhouse.sources.feeds import PEOPLE
+from tallyhouse.sources.landing import land_payloads
 from tallyhouse.sources.store import Transaction
 
 CHANGES = Ledger("enrollment_requests", CHANGE_TYPES, EFFECTIVE)
@@ -26,15 +29,53 @@ STUDENT_IMPORTS = Ledger("student_imports", ("add_student",), successes=("insert
 class School(Database):
     schema = SCHEMA
 
+    def enroll(self, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:
+        """Enroll each ``student_id`` in a ``course_id``, with the grade that the ``marks`` earn.
+
+        With ``strict``, any refusal raises ``BatchRefused`` and nothing is written.
+        """
+        return self._apply(self.pending(CHANGES, requests, "enroll"), strict)
+
+    def correct_marks(self, requests: DataFrame | None = None) -> DataFrame:
+        """Set the ``marks`` and ``grade`` of each ``student_id`` in a ``course_id``, as sent."""
+        return self._apply(self.pending(CHANGES, requests, "correct_marks"))
+
+    def withdraw(self, requests: DataFrame | None = None) -> DataFrame:
+        """Take each ``student_id`` out of a ``course_id``."""
+        return self._apply(self.pending(CHANGES, requests, "withdraw"))
+
+    def change_enrollments(self, requests: DataFrame | None = None) -> DataFrame:
+        """Apply a mix of enrollments, corrections and withdrawals, in one order."""
+        return self._apply(self.pending(CHANGES, requests))
+
+    def import_students(self, requests: DataFrame | None = None) -> DataFrame:
+        """Add a student, with a new id, for each fit CSV record in a ``payload``."""
+        last_id, folder = self.last_id("students"), f"{self.root}/landed_students"
+        with scratch_scope(), self.transaction() as tx:
+            lines = land_payloads(self.pending(STUDENT_IMPORTS, requests), folder)
+            decoded = materialize(imports.decode_students(lines, self["students"]))
+            fit = F.col("outcome") == "inserted"
+            outcomes = with_ids(decoded, "request_id", "student_id", last_id, fit)
+            added = STUDENT_IMPORTS.record(tx, outcomes)
+            added = added.withColumnRenamed("requested_at", "created_at")
+            tx.merge("students", added, ["student_id"])
+            return tx.appended(STUDENT_IMPORTS.name)
+
     def submitted(self, name: str) -> DataFrame:
         rows = super().submitted(name)
         if name == "enrollments":
             return enrollments.graded(rows).select(ENROLLMENTS.columns)
         return rows
 
-    def last_id(self, name: str, *also_in: str) -> Column:
+    def used_ids(self, name: str) -> list[DataFrame]:
+        used = super().used_ids(name)
         # An enrollment that was made and withdrawn has left its id only in the ledger.
-        return super().last_id(name, *also_in, *([CHANGES.name] if name == "enrollments" else []))
+        if name == "enrollments" and CHANGES.name in self:
+            used.append(self[CHANGES.name])
+        # Students share their range of ids with every other kind of person.
+        if name == "students" and self.feeds:
+            used.append(self.feeds.read(PEOPLE).selectExpr("person_id AS student_id"))
+        return used
 
     def check(
         self, name: str, rows: DataFrame, tables: Tables, existing: DataFrame | None = None
@@ -43,28 +84,13 @@ class School(Database):
             rows = enrollments.graded(rows)
         return super().check(name, rows, tables, existing)
 
-    def apply_requests(self, *types: str, strict: bool = False) -> None:
-        """Apply the new change requests of the given types, in id order.
-
-        With ``strict``, any refusal raises ``BatchRefused`` and nothing is written.
-        """
-        requests = CHANGES.pending(self, *types)
-        with scratch_scope(), self.transaction() as tx:
-            outcomes = _judge(requests, self)
-            if strict:
-                refusals = outcomes.where(~F.col("outcome").isin(*EFFECTIVE))
-                require_none(refusals, "A request was refused")
-            effective = _record(tx, outcomes, self.last_id("enrollments"))
-            changed = enrollments.changed_pairs(self["enrollments"], effective)
-            tx.merge("enrollments", changed, PAIR, remove=effective)
-
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("students")
         loader.load("courses")
         loader.hold("enrollments")
         loaded = loader["enrollments"].select(ENROLLMENTS.columns)
         last_id = highest("enrollment_id", self.submitted("enrollments"))
-        effective = _record(tx, _judge(self.feeds.requests(*CHANGE_TYPES), loader), last_id)
+        effective = _record(tx, _judge(self.feeds.requests(*CHANGE_TYPES), loaded, loader), last_id)
         changed = enrollments.changed_pairs(loaded, effective)
         tx.replace("enrollments", replace_keys(loaded, changed, PAIR, remove=effective))
 
@@ -88,10 +114,21 @@ class School(Database):
         means = reports.student_average(self["enrollments"], self["students"])
         return offer_rows_by_id(means, "school_student_average", "student_id")
 
+    def _apply(self, requests: DataFrame, strict: bool = False) -> DataFrame:
+        with scratch_scope(), self.transaction() as tx:
+            named = materialize(matching(self["enrollments"], requests, PAIR))
+            outcomes = _judge(requests, named, self)
+            if strict:
+                require_none(CHANGES.refusals(outcomes), "A request was refused")
+            effective = _record(tx, outcomes, self.last_id("enrollments"))
+            changed = enrollments.changed_pairs(named, effective)
+            tx.merge("enrollments", changed, PAIR, remove=effective)
+            return tx.appended(CHANGES.name)
+
 
-def _judge(requests: DataFrame, tables: Tables) -> DataFrame:
-    known = (tables[name] for name in ("enrollments", "students", "courses"))
-    return materialize(enrollments.judge_changes(requests, *known))
+def _judge(requests: DataFrame, enrolled: DataFrame, tables: Tables) -> DataFrame:
+    known = tables["students"], tables["courses"]
+    return materialize(enrollments.judge_changes(requests, enrolled, *known))
 
 
 def _record(tx: Transaction, outcomes: DataFrame, last_id: Column) -> DataFrame:

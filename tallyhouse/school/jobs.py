@@ -3,19 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.defaults import HISTORY_END
-from tallyhouse.operators.changes import highest, row_changes
+from tallyhouse.operators.changes import row_changes
 from tallyhouse.operators.effects import EffectsModel
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.lineage import materialize, scratch_scope
+from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.school import enrollments, forecast, imports, reports
 from tallyhouse.school.database import CHANGES, STUDENT_IMPORTS, School
 from tallyhouse.school.enrollments import CHANGE_TYPES, PAIR
-from tallyhouse.sources.feeds import ENROLLMENTS, PEOPLE, Feeds
-from tallyhouse.sources.landing import land_payloads
+from tallyhouse.sources.feeds import ENROLLMENTS, Feeds
 from tallyhouse.sources.store import job_store
 
 
@@ -34,7 +31,7 @@ def enroll(
     With ``strict``, any refusal raises ``BatchRefused`` and nothing is written.
     """
     school = School(spark, data_dir, store_dir)
-    school.apply_requests("enroll", strict=strict)
+    school.enroll(strict=strict)
     outcomes = school[CHANGES.name].where("request_type = 'enroll'")
     return outcomes.select("request_id", "outcome", "enrollment_id", "grade")
 
@@ -42,7 +39,7 @@ def enroll(
 def correct_marks(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply new corrections of marks and grade; return every enrollment and how many it has had."""
     school = School(spark, data_dir, store_dir)
-    school.apply_requests("correct_marks")
+    school.correct_marks()
     counts = school[CHANGES.name].where("outcome = 'corrected'").groupBy(PAIR).count()
     rows = skew_join(school["enrollments"], counts, PAIR, "left")
     return rows.selectExpr("enrollment_id", "marks", "grade", "nvl(count, 0) AS corrections")
@@ -51,7 +48,7 @@ def correct_marks(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def withdraw(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete the enrollments named by new withdrawals; return those that remain."""
     school = School(spark, data_dir, store_dir)
-    school.apply_requests("withdraw")
+    school.withdraw()
     return school["enrollments"].select(ENROLLMENTS.columns)
 
 
@@ -68,17 +65,7 @@ def enrollment_diff(spark: SparkSession, data_dir: str, store_dir: str | None =
 def import_students(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the students sent as CSV records, with new ids, and set the unfit records aside."""
     school = School(spark, data_dir, store_dir)
-    # Students share their range of ids with every other kind of person.
-    last_id = highest("person_id", school.feeds.read(PEOPLE))
-    if "students" in school:
-        last_id = F.greatest(last_id, school.last_id("students"))
-    with scratch_scope(), school.transaction() as tx:
-        lines = land_payloads(STUDENT_IMPORTS.pending(school), f"{school.root}/landed_students")
-        decoded = materialize(imports.decode_students(lines, school["students"]))
-        fit = F.col("outcome") == "inserted"
-        outcomes = with_ids(decoded, "request_id", "student_id", last_id, fit)
-        added = STUDENT_IMPORTS.record(tx, outcomes).withColumnRenamed("requested_at", "created_at")
-        tx.merge("students", added, ["student_id"])
+    school.import_students()
     student = ["student_id", *imports.FIELDS]
     return school[STUDENT_IMPORTS.name].select("request_id", "outcome", *student)
 

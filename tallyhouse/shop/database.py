@@ -5,15 +5,25 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.database import Database
+from tallyhouse.functions.dates import clock
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
-from tallyhouse.operators.changes import replace_keys
+from tallyhouse.operators.changes import with_defaults
 from tallyhouse.operators.joins import matching
+from tallyhouse.operators.validation import accepted, check_primary_key, with_declared_spellings
+from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_amount_by_id, offer_view
+from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
-from tallyhouse.shop import reports, stock
-from tallyhouse.shop.orders import numbered_payments, unnested_payments, with_totals
-from tallyhouse.shop.tables import ORDERS, SCHEMA
+from tallyhouse.shop import checkouts, reports, stock
+from tallyhouse.shop.orders import (
+    judge_requests,
+    numbered_payments,
+    unnested_payments,
+    with_new_ids,
+    with_totals,
+)
+from tallyhouse.shop.tables import ORDERS, PAYMENTS, SCHEMA
 from tallyhouse.sources.feeds import SHOP_ORDERS
 from tallyhouse.sources.store import Transaction
 
@@ -23,6 +33,42 @@ ORDER_REQUESTS = Ledger("order_requests", ("place_order",), successes=("placed",
 class Shop(Database):
     schema = SCHEMA
 
+    def place_orders(self, requests: DataFrame | None = None) -> DataFrame:
+        """Order a ``quantity`` of a ``product_id`` for each ``customer_id``, while stock lasts."""
+        with scratch_scope(), self.transaction() as tx:
+            requests = self.pending(ORDER_REQUESTS, requests)
+            outcomes = judge_requests(requests, self["customers"], self["products"])
+            outcomes = with_new_ids(outcomes, self.last_id("orders"), self.last_id("order_items"))
+            placed = ORDER_REQUESTS.record(tx, outcomes)
+            headers = placed.selectExpr("*", "requested_at AS order_date", "'Pending' AS status")
+            tx.append("orders", headers)
+            tx.append("order_items", placed)
+            tx.merge("products", stock.take_stock(self["products"], placed), ["product_id"])
+            return tx.appended(ORDER_REQUESTS.name)
+
+    def check_out(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        """Insert orders with their lines and nested ``payments``, each whole or not at all.
+
+        Orders bring their own id, take stock in the order of it and are refused if it is in use, so
+        a repeated call adds nothing. Lines and payments get new ids. Returns each order's outcome.
+        """
+        products, columns = self["products"], SHOP_ORDERS.columns
+        orders = with_defaults(orders, ORDERS, clock()).select(columns)
+        judged = checkouts.judge(orders, lines, self["customers"], products)
+        judged = check_primary_key(judged, "order_id", self["orders"])
+        with scratch_scope(), self.transaction() as tx:
+            judged = materialize(checkouts.refuse_unstocked(judged, lines, products))
+            tx.append("checkouts", checkouts.outcomes(judged))
+            tx.append("orders", accepted(judged))
+            payments = numbered_payments(accepted(judged), after=self.last_id("payments"))
+            tx.append("payments", with_declared_spellings(payments, PAYMENTS.fields))
+            sold = lines.join(accepted(judged), "order_id", "left_semi").distinct()
+            sold = materialize(sold.withColumnRenamed("order_item_id", "sent_as"))
+            last_line_id = self.last_id("order_items")
+            tx.append("order_items", with_ids(sold, "sent_as", "order_item_id", last_line_id))
+            tx.merge("products", stock.take_stock(products, sold), ["product_id"])
+            return tx.appended("checkouts")
+
     def submitted(self, name: str) -> DataFrame:
         if name == "payments":
             return numbered_payments(self.feeds.read(SHOP_ORDERS))
@@ -58,8 +104,7 @@ class Shop(Database):
         loader.load("order_items")
         loader.load("payments")
         products, orders, lines = loader["products"], loader["orders"], loader["order_items"]
-        sold = stock.take_stock(products, lines)
-        tx.replace("products", replace_keys(products, sold, ["product_id"]))
+        tx.replace("products", stock.take_stock(products, lines, whole=True))
         tx.replace("orders", with_totals(orders, lines).select(ORDERS.columns))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:

@@ -7,21 +7,19 @@ that it lacks. The other jobs read only the feeds and publish their tables in a
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.defaults import RUN_TIME
-from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.validation import (
+    accepted,
     follow_unit,
     is_refused,
-    refused,
     with_declared_spellings,
 )
 from tallyhouse.plans.lineage import materialize, scratch_scope
-from tallyhouse.shop import estimates, orders, reports, stock, tables
+from tallyhouse.shop import checkouts, estimates, orders, reports, stock, tables
 from tallyhouse.shop.database import ORDER_REQUESTS, Shop
 from tallyhouse.sources.feeds import ORDER_ITEMS, SHOP_ORDERS, Feeds
-from tallyhouse.sources.store import job_store
+from tallyhouse.sources.store import Transaction, job_store
 
 
 def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -34,14 +32,7 @@ def build_database(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def place_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Turn new order requests into Pending one-line orders, in order and without overselling."""
     shop = Shop(spark, data_dir, store_dir)
-    with scratch_scope(), shop.transaction() as tx:
-        requests = ORDER_REQUESTS.pending(shop)
-        outcomes = orders.judge_requests(requests, shop["customers"], shop["products"])
-        outcomes = orders.with_new_ids(outcomes, *map(shop.last_id, ("orders", "order_items")))
-        placed = ORDER_REQUESTS.record(tx, outcomes)
-        tx.append("orders", placed.selectExpr("*", "requested_at order_date", "'Pending' status"))
-        tx.append("order_items", placed)
-        tx.merge("products", stock.take_stock(shop["products"], placed), ["product_id"])
+    shop.place_orders()
     columns = ["request_id", "outcome", "order_id", "total_amount", "stock_after"]
     return shop[ORDER_REQUESTS.name].select(columns)
 
@@ -59,23 +50,21 @@ def refund_overpayments(
 def checkout(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Record each order with its lines and payments if all of it is valid, else quarantine it."""
     feeds, store = Feeds(spark, data_dir), job_store(spark, store_dir, "shop_checkouts")
-    lines = feeds.read(ORDER_ITEMS)
     with scratch_scope(), store.transaction(reset=True) as tx:
-        customers, products = feeds.rows_for(tables.CUSTOMERS), feeds.rows_for(tables.PRODUCTS)
-        units = orders.judge_checkouts(feeds.read(SHOP_ORDERS), lines, customers, products)
-        units = materialize(with_declared_spellings(units, tables.ORDERS.fields))
-        tx.split("orders", units, tables.ORDERS.columns, "refused_orders", is_refused())
-        judged_lines = follow_unit(lines, units, "order_id", no_unit="unknown_order")
-        tx.split("order_items", judged_lines, lines.columns, "refused_order_items", is_refused())
-        figures = ("line_count", "payment_count", "total_amount")
-        outcomes = units.select(
-            "order_id",
-            F.coalesce("reason", F.lit("recorded")).alias("outcome"),
-            *(F.when(~is_refused(), F.col(name)).alias(name) for name in figures),
-        )
-        tx.replace("checkouts", outcomes)
-        payments = orders.numbered_payments(units.where(~is_refused()))
-        tx.replace("payments", with_declared_spellings(payments, tables.PAYMENTS.fields))
+        _record_checkouts(tx, _judge_checkouts(feeds), feeds.read(ORDER_ITEMS))
+    return store["checkouts"]
+
+
+def checkout_with_stock(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Record the valid checkouts in order while the stock lasts for all of their lines."""
+    feeds, store = Feeds(spark, data_dir), job_store(spark, store_dir, "shop_stocked_checkouts")
+    products, lines = feeds.rows_for(tables.PRODUCTS), feeds.as_sent(ORDER_ITEMS)
+    with scratch_scope(), store.transaction(reset=True) as tx:
+        judged = checkouts.refuse_unstocked(_judge_checkouts(feeds), lines, products)
+        _record_checkouts(tx, judged, feeds.read(ORDER_ITEMS))
+        tx.replace("products", stock.take_stock(products, tx["order_items"], whole=True))
     return store["checkouts"]
 
 
@@ -84,9 +73,9 @@ def reduce_stock(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     feeds, store = Feeds(spark, data_dir), job_store(spark, store_dir, "shop_stock")
     products = feeds.rows_for(tables.PRODUCTS)
     with scratch_scope(), store.transaction(reset=True) as tx:
-        lines = stock.check_stock(feeds.read(ORDER_ITEMS), products)
-        tx.replace("products", stock.stock_movements(products, lines))
-        tx.replace("refused_order_items", refused(lines))
+        lines = materialize(feeds.read(ORDER_ITEMS))
+        tx.replace("refused_order_items", stock.refused_lines(lines, products))
+        tx.replace("products", stock.stock_movements(products, lines, tx["refused_order_items"]))
     counts = ["lines_taken", "lines_refused", "units_taken"]
     return store["products"].selectExpr("product_id", *counts, "stock AS stock_after")
 
@@ -99,8 +88,7 @@ def allocate_stock(spark: SparkSession, data_dir: str, store_dir: str | None = N
         needs = materialize(stock.order_needs(all_orders, feeds.read(ORDER_ITEMS), products))
         tx.replace("allocations", stock.allocate(all_orders, needs, products))
         taken = needs.join(tx["allocations"].where("NOT filled"), "order_id", "left_anti")
-        reduced = stock.take_stock(products, taken)
-        tx.replace("products", replace_keys(products, reduced, ["product_id"]))
+        tx.replace("products", stock.take_stock(products, taken, whole=True))
     return store["allocations"]
 
 
@@ -202,3 +190,19 @@ def frequent_products_approx(
 ) -> DataFrame:
     """The products on at least 0.02% of the order lines, with approximate counts."""
     return estimates.frequent_products(Shop(spark, data_dir, store_dir)["order_items"])
+
+
+def _judge_checkouts(feeds: Feeds) -> DataFrame:
+    known = feeds.rows_for(tables.CUSTOMERS), feeds.rows_for(tables.PRODUCTS)
+    return checkouts.judge(feeds.read(SHOP_ORDERS), feeds.as_sent(ORDER_ITEMS), *known)
+
+
+def _record_checkouts(tx: Transaction, judged: DataFrame, lines: DataFrame) -> None:
+    """Write the accepted checkouts' orders, lines and payments, and quarantine the others whole."""
+    judged = materialize(judged)
+    payments = orders.numbered_payments(accepted(judged))
+    judged_lines = follow_unit(lines, judged, "order_id", no_unit="unknown_order")
+    tx.split("order_items", judged_lines, lines.columns, "refused_order_items", is_refused())
+    tx.split("orders", judged, tables.ORDERS.columns, "refused_orders", is_refused())
+    tx.replace("payments", with_declared_spellings(payments, tables.PAYMENTS.fields))
+    tx.replace("checkouts", checkouts.outcomes(judged))

@@ -1,4 +1,4 @@
-"""Order totals, payments, and the two ways in which orders are taken: requests and checkouts."""
+"""Order totals, payments, and the requests for one-line orders."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tallyhouse.operators.balances import draw_down
 from tallyhouse.operators.joins import flag_known
 from tallyhouse.operators.windows import sum_before, with_ids, with_running
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.shop.tables import ORDER_STATUSES, PAYMENT_METHODS
+from tallyhouse.shop.tables import PAYMENT_METHODS
 
 
 def line_amount() -> Column:
@@ -54,35 +54,37 @@ def unnested_payments(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("order_id", "inline(array_compact(payments))")
 
 
-def numbered_payments(orders: DataFrame) -> DataFrame:
-    """The nested payments with ids from 1, by order and then by place in the order's list."""
+def numbered_payments(orders: DataFrame, after: Column | int = 0) -> DataFrame:
+    """The nested payments with ids from ``after + 1``, by order and then by place in its list."""
     paid = orders.selectExpr("order_id", "array_compact(payments) AS payments")
     paid = with_running(paid, [], "order_id", earlier=sum_before(F.array_size("payments")))
     rows = paid.selectExpr("order_id", "earlier", "posexplode(payments) AS (place, payment)")
-    return rows.selectExpr("nvl(earlier, 0) + place + 1 AS payment_id", "order_id", "payment.*")
+    payment_id = or_zero("earlier") + F.col("place") + 1 + after
+    return rows.select(payment_id.alias("payment_id"), "order_id", "payment.*")
 
 
 def judge_requests(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Decide one-line order requests in id order, at current prices and without overselling.
 
     Adds the ``price`` and the ``outcome``. Placed requests also get their ``total_amount`` and the
-    product's ``stock_after``. A refused request takes nothing.
+    product's ``stock_after``. A refused request takes nothing. The result is cheap to read again.
     """
     offers = products.selectExpr("product_id", "price", "stock", "true AS listed")
     rows = flag_known(requests, "customer_id", customers, "registered")
-    fault = (
+    rows = rows.join(offers, "product_id", "left")
+    rows = materialize(rows.withColumn("claim", F.expr("IF(registered, quantity, NULL)")))
+    placed = F.col("balance").isNotNull()
+    outcome = (
         F.when(~F.col("registered"), "unknown_customer")
         .when(F.col("listed").isNull(), "unknown_product")
         .when(or_zero("quantity") < 1, "bad_quantity")
+        .when(~placed, "out_of_stock")
+        .otherwise("placed")
     )
-    rows = materialize(rows.join(offers, "product_id", "left").withColumn("fault", fault))
-    valid = rows.where("fault IS NULL")
-    granted = draw_down(valid, "product_id", "request_id", "quantity", "stock")
-    placed = F.col("balance").isNotNull()
-    return rows.join(granted, "request_id", "left").select(
+    return draw_down(rows, "product_id", "request_id", "claim", "stock").select(
         *requests.columns,
         "price",
-        F.coalesce("fault", F.when(placed, "placed").otherwise("out_of_stock")).alias("outcome"),
+        outcome.alias("outcome"),
         F.when(placed, line_amount()).cast(MONEY).alias("total_amount"),
         F.col("balance").cast("int").alias("stock_after"),
     )
@@ -90,36 +92,7 @@ def judge_requests(requests: DataFrame, customers: DataFrame, products: DataFram
 
 def with_new_ids(outcomes: DataFrame, last_order_id: Column, last_line_id: Column) -> DataFrame:
     """Give the placed requests the next ``order_id`` and ``order_item_id``, in request order."""
-    placed = F.col("outcome") == "placed"
-    rows = with_ids(materialize(outcomes), "request_id", "position", where=placed)
+    rows = with_ids(outcomes, "request_id", "position", where=F.col("outcome") == "placed")
     position = F.col("position")
     ids = {"order_id": position + last_order_id, "order_item_id": position + last_line_id}
     return rows.withColumns(ids).drop("position")
-
-
-def judge_checkouts(
-    orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Judge each submitted order together with its lines and nested payments.
-
-    Adds the totals, ``payment_count`` and the ``reason`` that refuses the whole checkout, if any.
-    Stock is not tested, and payments are not compared with the total.
-    """
-    lines = flag_known(lines, "product_id", products, "listed")
-    bad_line = F.expr(
-        """bool_or(NOT listed OR nvl(quantity, 0) < 1) OR count(DISTINCT product_id) < count(*)
-           AS bad_line"""
-    )
-    units = flag_known(with_totals(orders, lines, bad_line), "customer_id", customers, "registered")
-    reason = (
-        F.when(~F.col("registered") | ~is_one_of("status", *ORDER_STATUSES), "bad_order")
-        .when(F.col("bad_line"), "bad_line")
-        .when(has_unlisted_payment(), "bad_payment")
-    )
-    return units.select(
-        *orders.columns,
-        "line_count",
-        or_zero(F.array_size(F.array_compact("payments"))).cast("bigint").alias("payment_count"),
-        "total_amount",
-        reason.alias("reason"),
-    )

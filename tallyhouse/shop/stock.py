@@ -7,42 +7,46 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.allocation import refused_orders
 from tallyhouse.operators.balances import draw_down
 from tallyhouse.operators.changes import apply_deltas
-from tallyhouse.operators.joins import flag_known, skew_join
-from tallyhouse.operators.validation import accepted, check_rows, check_unique, refuse
+from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.validation import accepted, check_rows, check_unique, refuse, refused
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import Tables
 from tallyhouse.shop.tables import ORDER_ITEMS
 
+NO_PRODUCT = "product_id: unknown"
 OUT_OF_STOCK = "quantity: out of stock"
 
 
-def take_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """The products named by lines that are known to fit, with the lines' quantities taken."""
-    return apply_deltas(products, lines, "product_id", stock=-F.col("quantity"))
+def take_stock(products: DataFrame, lines: DataFrame, whole: bool = False) -> DataFrame:
+    """The products named by lines that are known to fit, or the ``whole`` table, less the lines."""
+    return apply_deltas(products, lines, "product_id", whole, stock=-F.col("quantity"))
 
 
-def flag_unserved(lines: DataFrame, products: DataFrame, once_per: str | None = None) -> DataFrame:
-    """Serve the lines without a ``reason`` in id order, and flag as ``unserved`` those that fail.
+def unserved_lines(lines: DataFrame, products: DataFrame, once_per: str | None = None) -> DataFrame:
+    """Serve valid lines in id order, and return those that fail. ``lines`` is read twice.
 
     A product with enough stock for all of its lines needs no ordering, so only the lines of the
-    others are queued. ``lines`` is read more than once.
+    others are queued.
     """
-    valid = accepted(lines).select("order_item_id", "order_id", "product_id", "quantity")
-    demand = valid.groupBy("product_id").agg(F.sum("quantity").alias("demand"))
+    demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("demand"))
     scarce = products.join(demand, "product_id").where(F.col("demand") > or_zero("stock"))
-    queued = materialize(skew_join(valid, scarce.select("product_id", "stock"), "product_id"))
+    # Once stored, the scarce products have a known size, and if that is small no line is shuffled.
+    scarce = materialize(scarce.select("product_id", "stock"))
+    queued = materialize(lines.join(scarce, "product_id"))
     served = draw_down(queued, "product_id", "order_item_id", "quantity", "stock", once_per)
-    unserved = queued.select("order_item_id").join(served, "order_item_id", "left_anti")
-    return flag_known(lines, "order_item_id", materialize(unserved), "unserved")
+    return served.where("balance IS NULL").select(lines.columns)
 
 
-def check_stock(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the ``reason`` for which lines cannot take their quantity from their product's stock."""
-    lines = flag_known(lines, "product_id", products, "listed")
-    lines = refuse(lines, "NOT listed", "product_id: unknown").drop("listed")
-    lines = refuse(lines, "quantity IS NULL", "quantity: required")
-    lines = materialize(refuse(lines, "quantity < 1", "quantity: range"))
-    return refuse(flag_unserved(lines, products), "unserved", OUT_OF_STOCK).drop("unserved")
+def refused_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The lines that cannot take their quantity from their product's stock, with the ``reason``.
+
+    ``lines`` is read more than once.
+    """
+    checked = refuse(flag_known(lines, "product_id", products, "listed"), "NOT listed", NO_PRODUCT)
+    checked = refuse(checked, "quantity IS NULL", "quantity: required")
+    checked = refuse(checked, "quantity < 1", "quantity: range").drop("listed")
+    unserved = unserved_lines(lines.where("quantity > 0"), products)
+    return refused(checked).unionByName(unserved.withColumn("reason", F.lit(OUT_OF_STOCK)))
 
 
 def check_new_lines(lines: DataFrame, tables: Tables, existing: DataFrame | None) -> DataFrame:
@@ -57,19 +61,25 @@ def check_new_lines(lines: DataFrame, tables: Tables, existing: DataFrame | None
         lines = refuse(lines, f"{column} IS NULL", f"{column}: required")
     if existing is not None:
         lines = check_unique(lines, key, pair, existing, eligible="false")
-    lines = flag_unserved(materialize(lines), tables["products"], once_per="order_id")
+    lines = materialize(lines)
+    valid = accepted(lines).select(key, *pair, "quantity")
+    unserved = unserved_lines(valid, tables["products"], once_per="order_id")
+    lines = flag_known(lines, key, materialize(unserved.select(key)), "unserved")
     lines = check_unique(lines, key, pair, eligible="NOT unserved")
     return refuse(lines, "unserved", OUT_OF_STOCK).drop("unserved")
 
 
-def stock_movements(products: DataFrame, checked_lines: DataFrame) -> DataFrame:
-    """Each product with its new stock, and how many lines and units were taken or refused."""
-    moved = checked_lines.groupBy("product_id").agg(
-        F.expr("count_if(reason IS NULL) AS lines_taken"),
-        F.expr("count(reason) AS lines_refused"),
-        F.expr("sum(quantity) FILTER (WHERE reason IS NULL) AS units_taken"),
-    )
+def stock_movements(products: DataFrame, lines: DataFrame, refusals: DataFrame) -> DataFrame:
+    """Each product with its new stock, and how many lines and units were taken or refused.
+
+    All lines count as taken and the ``refusals`` among them are counted back, which needs no join.
+    """
     counts = ["lines_taken", "lines_refused", "units_taken"]
+    entries = lines.selectExpr("product_id", "1", "0", "bigint(quantity)").union(
+        refusals.selectExpr("product_id", "-1", "1", "-bigint(quantity)")
+    )
+    moved = entries.toDF("product_id", *counts).groupBy("product_id")
+    moved = moved.agg(*(F.sum(name).alias(name) for name in counts))
     products = products.join(moved, "product_id", "left").fillna(0, counts)
     return products.withColumn("stock", F.expr("CAST(stock - units_taken AS int)"))
 
@@ -81,16 +91,22 @@ def order_needs(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Dat
     return needs.join(products, "product_id", "left_semi").join(orders, "order_id", "left_semi")
 
 
-def allocate(orders: DataFrame, needs: DataFrame, products: DataFrame) -> DataFrame:
+def short_orders(needs: DataFrame, products: DataFrame) -> DataFrame:
     """Fill whole orders in id order: each takes all of its needs or, if one is short, none.
 
-    One row per order: whether it was ``filled``, its ``units_taken`` and the lowest product that
-    was short at its turn. ``needs`` is read more than once.
+    Returns the others, each with the lowest product that was short at its turn. ``needs`` is read
+    more than once.
     """
     short = refused_orders(
-        needs.selectExpr("order_id AS turn", "product_id AS item", "quantity AS need"),
+        needs.selectExpr("order_id AS turn", "product_id AS item", "bigint(quantity) AS need"),
         products.selectExpr("product_id AS item", "stock"),
-    ).selectExpr("turn AS order_id", "short_item AS short_product_id")
+    )
+    return short.selectExpr("turn AS order_id", "short_item AS short_product_id")
+
+
+def allocate(orders: DataFrame, needs: DataFrame, products: DataFrame) -> DataFrame:
+    """For each order, whether it was ``filled``, its ``units_taken`` and any short product."""
+    short = short_orders(needs, products)
     units = needs.groupBy("order_id").agg(F.sum("quantity").alias("units"))
     return (
         orders.join(units, "order_id", "left")

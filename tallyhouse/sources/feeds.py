@@ -5,6 +5,8 @@ Only a feed's first column is sure to be filled, and ``kind``, ``request_type``
 of a library member; a table's own rules override them for the rows and columns that it takes.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,27 +220,72 @@ REQUEST_ARGUMENTS = {
     "delete_lookup": ("lookup_id",),
 }
 
+# The type of request that deletes a row of each feed.
+DELETE_REQUESTS = {
+    PEOPLE: "delete_person",
+    BOOKS: "delete_book",
+    PRODUCTS: "delete_product",
+    LOOKUPS: "delete_lookup",
+}
+
 
 def select_requests(requests: DataFrame, *types: str) -> DataFrame:
-    """The requests of the given types, with only the arguments that those types use."""
-    arguments = dict.fromkeys(argument for name in types for argument in REQUEST_ARGUMENTS[name])
+    """The feed's requests of the given types, with only the arguments that those types use."""
     chosen = requests.where(F.col("request_type").isin(*types))
-    return chosen.selectExpr("request_id", "requested_at", "request_type", *arguments)
+    return chosen.selectExpr(*(f"{it.name} AS {name}" for name, it in _columns_of(types).items()))
+
+
+def as_requests(rows: DataFrame, *types: str) -> DataFrame:
+    """Requests from outside the feed, each once and typed as ``select_requests`` would give them.
+
+    ``requested_at`` defaults to the present, and ``request_type`` is needed only for several types.
+    """
+    if "requested_at" not in rows.columns:
+        rows = rows.withColumn("requested_at", F.localtimestamp())
+    if len(types) == 1 and "request_type" not in rows.columns:
+        rows = rows.withColumn("request_type", F.lit(types[0]))
+    typed = (f"CAST({name} AS {it.type}) AS {name}" for name, it in _columns_of(types).items())
+    return rows.where(F.col("request_type").isin(*types)).selectExpr(*typed).distinct()
+
+
+def with_arguments(requests: DataFrame, *types: str) -> DataFrame:
+    """Requests with the columns of all the given types, null for the arguments that they lack."""
+    present = requests.columns
+    return requests.selectExpr(
+        *(
+            name if name in present else f"CAST(NULL AS {field.type}) AS {name}"
+            for name, field in _columns_of(types).items()
+        )
+    )
+
+
+def _columns_of(types: Sequence[str]) -> dict[str, Field]:
+    """The feed's fields that the types of request use, by the names that their jobs give them."""
+    used = ["request_id", "requested_at", "request_type"]
+    used += [argument for name in types for argument in REQUEST_ARGUMENTS[name]]
+    return {words[-1]: REQUESTS.field(words[0]) for words in map(str.split, used)}
 
 
 class Feeds:
-    """The feeds in one folder, each a file or folder called ``<name>.parquet``."""
+    """The feeds in one folder, each a file or folder called ``<name>.parquet``.
+
+    A feed's files are listed once, so all steps of a job see the same rows even while more arrive.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._listed: dict[str, DataFrame] = {}
 
     def path(self, feed: Feed) -> str:
         return f"{self.data_dir}/{feed.name}.parquet"
 
     def as_sent(self, feed: Feed) -> DataFrame:
         """Every row, copies included."""
-        return self.spark.read.schema(feed.ddl).parquet(self.path(feed))
+        if feed.name not in self._listed:
+            rows = self.spark.read.schema(feed.ddl).parquet(self.path(feed))
+            self._listed.setdefault(feed.name, rows)
+        return self._listed[feed.name]
 
     def read(self, feed: Feed) -> DataFrame:
         """Every row once, however often it was sent."""
@@ -249,9 +296,12 @@ class Feeds:
         has_text = any(field.type == "string" for field in feed.fields)
         return rows.distinct() if has_text else rows.dropDuplicates([feed.key])
 
-    def rows_for(self, table: Table) -> DataFrame:
-        """The rows submitted for a table, under its column names and without its derived ones."""
-        rows = self.read(table.feed)
+    def rows_for(self, table: Table, copies: bool = False) -> DataFrame:
+        """The rows submitted for a table, under its column names and without its derived ones.
+
+        Work that copies cannot affect saves a shuffle by leaving the ``copies`` in.
+        """
+        rows = self.as_sent(table.feed) if copies else self.read(table.feed)
         if table.kind:
             rows = rows.where(F.col("kind") == table.kind)
         sent = [field for field in table.fields if not field.derived]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import Layout
+from tallyhouse.sources.parquet import parquet_writer
 
 _FOLDER = "folder"
 
@@ -27,11 +28,12 @@ def write_laid_out(rows: DataFrame, path: str, layout: Layout) -> None:
     if split and layout.free_text:
         rows, split = rows.withColumn(_FOLDER, _folder_name(F.col(layout.split_by))), [_FOLDER]
     order = [*split, *layout.order_by, rows.columns[0]]
-    writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*split)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = parquet_writer(ordered).partitionBy(*split)
     if layout.bloom_filter:
         writer = writer.option(f"parquet.bloom.filter.enabled#{layout.bloom_filter}", True)
         writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
-    writer.parquet(path)
+    writer.save(path)
 
 
 def read_split(

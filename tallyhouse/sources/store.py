@@ -24,6 +24,7 @@ from tallyhouse.plans.parallel import SparkThreads
 from tallyhouse.schema import Layout
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.layout import read_split, write_laid_out
+from tallyhouse.sources.parquet import empty_table, parquet_writer
 
 # A table with this many patches is written whole at its next change, to be rid of small files.
 MAX_PATCHES = 500
@@ -67,11 +68,6 @@ def job_store(
     return Store(spark, f"{store_dir or run_folder(spark)}/{name}", initial)
 
 
-def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
-    """No rows of the given columns, in a form that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
-
-
 class Store:
     """The tables in a folder, as of its latest or the given version.
 
@@ -183,7 +179,7 @@ class Transaction:
         if layout:
             folder = self._start(name, lambda path: write_laid_out(rows, path, layout))
         else:
-            folder = self._start(name, rows.write.parquet)
+            folder = self._start(name, parquet_writer(rows).save)
         self._tables[name] = StoredTable(name, _ddl(rows), folder, layout and asdict(layout))
 
     def split(
@@ -196,7 +192,7 @@ class Transaction:
         sided = rows.withColumn("aside", where.eqNullSafe(True))
 
         def write(path: str) -> None:
-            sided.write.partitionBy("aside").parquet(path)
+            parquet_writer(sided).partitionBy("aside").save(path)
             for side in ("aside=false", "aside=true"):
                 SharedPath(self._store.spark, f"{path}/{side}").make_folder()
 
@@ -271,7 +267,7 @@ class Transaction:
     def _patch(self, name: str, rows: DataFrame) -> None:
         table = self._tables[name]
         numbered = rows.withColumn("_patch", F.lit(len(table.patches) + 1))
-        folder = self._start(name, numbered.write.parquet)
+        folder = self._start(name, parquet_writer(numbered).save)
         self._tables[name] = replace(table, patches=[*table.patches, folder])
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:

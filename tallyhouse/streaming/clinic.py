@@ -8,7 +8,8 @@ from tallyhouse.clinic.tables import APPOINTMENTS, PATIENT_TREATMENTS, TREATMENT
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.joins import matching, not_matching, skew_join, union_all
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.sources.store import Transaction, empty_table
+from tallyhouse.sources.parquet import empty_table
+from tallyhouse.sources.store import Transaction
 from tallyhouse.streaming.consumer import Consumer
 
 _VISIT = ["appointment_id"]

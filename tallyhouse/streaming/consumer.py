@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import matching, skew_join
 from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.schema import Feed
 from tallyhouse.sources.feeds import REQUESTS, Feeds, select_requests
@@ -62,12 +62,21 @@ class Consumer(ABC):
     def take_batch(self, batch: DataFrame, _batch_id: int) -> None:
         key, unseen = self.feed.key, batch.distinct()
         if RECEIVED in self.store:
-            unseen = unseen.join(from_lowest(self.store[RECEIVED], batch, key), key, "left_anti")
+            seen = self.narrowed(from_lowest(self.store[RECEIVED], batch, key), batch, key)
+            unseen = unseen.join(seen, key, "left_anti")
         with scratch_scope(), self.store.transaction() as tx:
             tx.append(RECEIVED, unseen)
             if not (new := tx.appended(RECEIVED)).isEmpty():
                 self.apply(tx, new)
 
+    def narrowed(self, table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+        """At least those rows of a large table that a batch names.
+
+        An outer join that keeps a small batch would shuffle all of the table, while this filter
+        only scans it. The first batch is the backlog, which names too much of it to gain anything.
+        """
+        return matching(table, batch, [key]) if RECEIVED in self.store else table
+
 
 def from_lowest(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
     """The stored rows from the lowest new id on.

@@ -7,6 +7,7 @@ its main table. The result does not depend on how the rows were batched, delayed
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.streaming.clinic import Billing
+from tallyhouse.streaming.hr import SalaryChanges
 from tallyhouse.streaming.library import Circulation
 from tallyhouse.streaming.school import EnrollmentChanges
 from tallyhouse.streaming.shop import DailySales, OrderPlacement, OrderTotals
@@ -36,6 +37,14 @@ def daily_sales(
     return DailySales(spark, data_dir, store_dir).catch_up("daily_sales", files_per_batch)
 
 
+def salary_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
+    """Keep salaries current as raises and new amounts are requested, never lowering one."""
+    employees = SalaryChanges(spark, data_dir, store_dir).catch_up("employees", files_per_batch)
+    return employees.select("employee_id", "salary")
+
+
 def clinic_billing(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:

@@ -51,7 +51,7 @@ class Circulation(Consumer):
             issues = issues.union(undone.where("outcome != 'returned'").select(_ISSUE_COLUMNS))
             returns = materialize(reopened(returns, arrivals, "book_id"))
 
-        members = self.feeds.rows_for(MEMBERS)
+        members = self.narrowed(self.feeds.rows_for(MEMBERS), issues, "member_id")
         decided = circulation.judge_issues_between_returns(issues, returns, books, members)
         decided, issued = materialize(decided), F.col("outcome") == "issued"
         tx.merge("books", _count(books, [decided, returns, arrivals], sign=+1), ["book_id"])

@@ -29,8 +29,8 @@ class EnrollmentChanges(Consumer):
     def apply(self, tx: Transaction, new: DataFrame) -> None:
         opening = materialize(_opening_rows(matching(self.feeds.rows_for(ENROLLMENTS), new, PAIR)))
         history = matching(tx[RECEIVED], new, PAIR)
-        students, courses = self.feeds.rows_for(STUDENTS), self.feeds.rows_for(COURSES)
-        judged = enrollments.judge_changes(history, opening, students, courses)
+        students = self.narrowed(self.feeds.rows_for(STUDENTS), new, "student_id")
+        judged = enrollments.judge_changes(history, opening, students, self.feeds.rows_for(COURSES))
         effective = materialize(judged.where(F.col("outcome").isin(*EFFECTIVE)))
         changed = enrollments.changed_pairs(opening, effective)
         current = replace_keys(opening, changed, PAIR, remove=effective)

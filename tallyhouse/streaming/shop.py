@@ -12,7 +12,8 @@ from tallyhouse.shop.orders import judge_requests, line_totals
 from tallyhouse.shop.reports import with_running_total
 from tallyhouse.shop.tables import CUSTOMERS, ORDERS, PRODUCTS
 from tallyhouse.sources.feeds import ORDER_ITEMS
-from tallyhouse.sources.store import Transaction, empty_table
+from tallyhouse.sources.parquet import empty_table
+from tallyhouse.sources.store import Transaction
 from tallyhouse.streaming.consumer import Consumer, reopened
 
 
@@ -38,7 +39,8 @@ class OrderPlacement(Consumer):
             undone = materialize(union_all([reopened(decided, new, "product_id"), new]))
             stock = materialize(apply_deltas(stock, undone, "product_id", **_stock_effects(-1)))
             requests = undone.select(new.columns)
-        decided = materialize(judge_requests(requests, self.feeds.rows_for(CUSTOMERS), stock))
+        customers = self.narrowed(self.feeds.rows_for(CUSTOMERS), requests, "customer_id")
+        decided = judge_requests(requests, customers, stock)
         stock = apply_deltas(stock, decided, "product_id", **_stock_effects(+1))
         tx.merge("stock", stock, ["product_id"])
         placed = F.col("outcome") == "placed"
@@ -68,7 +70,7 @@ class OrderTotals(Consumer):
         return {"order_totals": empty_table(self.spark, columns)}
 
     def apply(self, tx: Transaction, new: DataFrame) -> None:
-        orders = self.feeds.rows_for(ORDERS).select("order_id")
+        orders = self.narrowed(self.feeds.rows_for(ORDERS).select("order_id"), new, "order_id")
         strays = new.join(orders, "order_id", "left_anti").select(new.columns)
         tx.append("refused_order_items", strays.withColumn("reason", F.lit("unknown_order")))
         added = new.groupBy("order_id").agg(*line_totals()).join(orders, "order_id")

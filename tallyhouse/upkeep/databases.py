@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.clinic.database import Clinic
-from tallyhouse.database import Database
+from tallyhouse.database import DELETES, Database
 from tallyhouse.hr.database import Staff
 from tallyhouse.library.database import Library
 from tallyhouse.operators.joins import union_all
@@ -45,6 +45,27 @@ def build_all(
     return _for_each(spark, data_dir, store_dir, names, build)
 
 
+def delete_requested(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    names: Sequence[str] = tuple(DATABASES),
+) -> DataFrame:
+    """Carry out the new delete requests on the databases, in order and under all foreign keys.
+
+    Deleting a customer can free a product for a later request. Returns the requests that found
+    their row, each 'deleted' or 'blocked' and with the number of rows that went.
+    """
+
+    def delete(database: Database) -> DataFrame:
+        database.delete_requested()
+        found = database[DELETES.name].where("outcome != 'not_found'")
+        name = F.lit(database.schema.name).alias("database")
+        return found.select("request_id", name, "outcome", "rows_deleted")
+
+    return _for_each(spark, data_dir, store_dir, names, delete)
+
+
 def reindex_all(
     spark: SparkSession,
     data_dir: str,

@@ -13,17 +13,10 @@ from tallyhouse.operators.references import (
     with_referrer_count,
 )
 from tallyhouse.schema import CASCADE, RESTRICT, SET_NULL, Feed, Link, OnDelete
-from tallyhouse.sources.feeds import BOOKS, FEEDS, LOOKUPS, PEOPLE, PRODUCTS, Feeds
+from tallyhouse.sources.feeds import BOOKS, DELETE_REQUESTS, FEEDS, LOOKUPS, PEOPLE, PRODUCTS, Feeds
 from tallyhouse.sources.store import job_store
 from tallyhouse.upkeep.databases import FEED_LINKS
 
-_REQUEST_TYPES = {
-    PEOPLE: "delete_person",
-    BOOKS: "delete_book",
-    PRODUCTS: "delete_product",
-    LOOKUPS: "delete_lookup",
-}
-
 
 def cascade(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Delete people, books, projects and courses with all rows that depend on them.
@@ -86,7 +79,7 @@ def restrict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -
 
 def _flag_named(feeds: Feeds, feed: Feed, kinds: tuple[str, ...]) -> DataFrame:
     """The feed with ``named``: whether a request deletes the row. No kinds means any kind."""
-    ids = feeds.requests(_REQUEST_TYPES[feed]).select(feed.key).distinct()
+    ids = feeds.requests(DELETE_REQUESTS[feed]).select(feed.key).distinct()
     rows = flag_known(feeds.read(feed), feed.key, ids, "named")
     return rows.withColumn("named", F.col("named") & F.col("kind").isin(*kinds)) if kinds else rows
 

@@ -15,7 +15,7 @@ from tallyhouse.shop import expected_sql as shop_sql
 from tallyhouse.shop import jobs as shop
 from tallyhouse.streaming import expected_sql as stream_sql
 from tallyhouse.streaming import jobs as streams
-from tallyhouse.upkeep import checks, deletes, indexes
+from tallyhouse.upkeep import checks, databases, deletes, indexes
 from tallyhouse.upkeep import expected_sql as upkeep_sql
 from tests import row_by_row
 from tests.support import assert_rows
@@ -25,6 +25,7 @@ EXPECTED = {
     shop.place_orders: shop_sql.PLACED_ORDERS,
     shop.refund_overpayments: shop_sql.REFUNDS,
     shop.checkout: shop_sql.CHECKOUTS,
+    shop.checkout_with_stock: row_by_row.checkout_with_stock,
     shop.reduce_stock: row_by_row.reduce_stock,
     shop.allocate_stock: row_by_row.allocate_stock,
     shop.refresh_order_totals: shop_sql.ORDER_TOTALS,
@@ -42,6 +43,7 @@ EXPECTED = {
     hr.build_database: row_by_row.hr_database,
     hr.raise_salaries: row_by_row.raise_salaries,
     hr.reject_salary_drop: hr_sql.SALARY_UPDATES,
+    hr.change_salaries: row_by_row.change_salaries,
     hr.reject_negative_salary: hr_sql.NEGATIVE_SALARIES,
     hr.employee_details: hr_sql.EMPLOYEE_DETAILS,
     hr.department_summary: hr_sql.DEPARTMENT_SUMMARY,
@@ -101,6 +103,7 @@ EXPECTED = {
     streams.place_orders: stream_sql.STOCK,
     streams.order_totals: stream_sql.ORDER_TOTALS,
     streams.daily_sales: stream_sql.DAILY_SALES,
+    streams.salary_changes: row_by_row.changed_salaries,
     streams.clinic_billing: stream_sql.BILLS,
     streams.library_circulation: row_by_row.library_circulation,
     streams.enrollment_changes: row_by_row.enrollment_changes,
@@ -114,6 +117,7 @@ EXPECTED = {
     deletes.cascade: upkeep_sql.CASCADED_DELETES,
     deletes.set_null: upkeep_sql.CLEARED_REFERENCES,
     deletes.restrict: upkeep_sql.RESTRICTED_DELETES,
+    databases.delete_requested: row_by_row.delete_requested,
     indexes.write_indexed_tables: upkeep_sql.INDEXED_CONTENTS,
     screening.malformed_book_requests: row_by_row.malformed_book_requests,
 }

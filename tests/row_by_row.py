@@ -10,6 +10,10 @@ from collections.abc import Iterable, Iterator
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
+from tallyhouse.schema import CASCADE, RESTRICT, Schema, Table
+from tallyhouse.shop.expected_sql import CHECKOUTS
+from tallyhouse.sources.feeds import DELETE_REQUESTS
+from tallyhouse.upkeep.databases import DATABASES
 from tests.support import Dataset
 
 LIMIT = Decimal("99999999.99")
@@ -44,6 +48,19 @@ def allocate_stock(data: Dataset) -> Iterator[tuple]:
         yield order, True, needs[order].total(), None
 
 
+def checkout_with_stock(data: Dataset) -> Iterator[tuple]:
+    stock, needs = _column(data.rows("products"), "stock"), defaultdict(dict)
+    for line in data.rows("order_items"):
+        needs[line["order_id"]][line["product_id"]] = line["quantity"]
+    for order, row in _by_id(data.query(f"FROM ({CHECKOUTS}) ORDER BY order_id")).items():
+        if row["outcome"] == "recorded":
+            if any(need > (stock[product] or 0) for product, need in needs[order].items()):
+                yield order, "out_of_stock", None, None, None
+                continue
+            stock.update({product: stock[product] - need for product, need in needs[order].items()})
+        yield tuple(row.values())
+
+
 def shop_database(data: Dataset) -> Iterator[tuple]:
     fit = "kind = 'customer' AND length(full_name) <= 150 AND length(email) <= 150"
     customers = _first_per_email(data.rows("people", f"{fit} AND {_fits('phone', 15)}"))
@@ -73,25 +90,18 @@ def shop_database(data: Dataset) -> Iterator[tuple]:
         yield order, name, row["order_date"], status, _total(amounts[order])
 
 
-def raise_salaries(data: Dataset, salaries: dict | None = None) -> list[tuple]:
-    if salaries is None:
-        salaries = _column(data.rows("people", "kind = 'employee'"), "salary")
-    outcomes = []
-    for request in _requests(data, "raise_salary"):
-        employee, percent = request["person_id"], request["raise_pct"]
-        before = salaries.get(employee)
-        if employee not in salaries:
-            outcome = "unknown_employee"
-        elif before is None or percent is None:
-            outcome = "null_salary"
-        else:
-            proposal = (before * (1 + percent / 100)).quantize(Decimal("0.01"), ROUND_HALF_UP)
-            outcome = "overflow" if proposal > LIMIT else "applied"
-            outcome = "decrease" if proposal < before else outcome
-            if outcome == "applied":
-                salaries[employee] = proposal
-        outcomes.append((request["request_id"], employee, outcome, before, salaries.get(employee)))
-    return outcomes
+def raise_salaries(data: Dataset) -> list[tuple]:
+    return _change_salaries(data, _salaries(data), "raise_salary")
+
+
+def change_salaries(data: Dataset) -> list[tuple]:
+    return _change_salaries(data, _salaries(data), "raise_salary", "set_salary")
+
+
+def changed_salaries(data: Dataset) -> Iterable[tuple]:
+    salaries = _salaries(data)
+    _change_salaries(data, salaries, "raise_salary", "set_salary")
+    return salaries.items()
 
 
 def hr_database(data: Dataset) -> Iterator[tuple]:
@@ -102,7 +112,7 @@ def hr_database(data: Dataset) -> Iterator[tuple]:
     placed = (row for row in data.rows("people", fit) if row["department_id"] in departments)
     employees = _with_managers(_first_per_email(placed))
     names, salaries = (_column(employees.values(), name) for name in ("full_name", "salary"))
-    raise_salaries(data, salaries)
+    _change_salaries(data, salaries, "raise_salary")
     for person, row in employees.items():
         department, manager = departments[row["department_id"]], names.get(row["manager_id"])
         yield person, names[person], salaries[person], department, manager
@@ -199,6 +209,11 @@ def enrollment_changes(data: Dataset) -> Iterator[tuple]:
     return ((*pair, *entry[:2]) for pair, entry in table.items())
 
 
+def delete_requested(data: Dataset) -> Iterator[tuple]:
+    for database in DATABASES.values():
+        yield from _deletes_in(data, database.schema)
+
+
 def product_json(data: Dataset) -> Iterator[tuple]:
     for product, text in _column(data.rows("products"), "attributes").items():
         yield product, text is None or json_kind(text) is not None, json_kind(text)
@@ -255,6 +270,70 @@ def csv_fields(text: str | None) -> list[str] | None:
     return fields if written == f"{text}," else None
 
 
+def _salaries(data: Dataset) -> dict:
+    return _column(data.rows("people", "kind = 'employee'"), "salary")
+
+
+def _change_salaries(data: Dataset, salaries: dict, *types: str) -> list[tuple]:
+    outcomes = []
+    for request in _requests(data, *types):
+        employee, percent = request["person_id"], request["raise_pct"]
+        before, proposal = salaries.get(employee), None
+        if is_amount := request["request_type"] == "set_salary":
+            proposal = request["salary"]
+        elif before is not None and percent is not None:
+            proposal = (before * (1 + percent / 100)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        if employee not in salaries:
+            outcome = "unknown_employee"
+        elif proposal is None:
+            outcome = "null_salary"
+        elif before is not None and proposal < before:
+            outcome = "decrease"
+        elif proposal > LIMIT or (is_amount and proposal < -LIMIT):
+            outcome = "overflow"
+        else:
+            outcome, salaries[employee] = "applied", proposal
+        outcomes.append((request["request_id"], employee, outcome, before, salaries.get(employee)))
+    return outcomes
+
+
+def _deletes_in(data: Dataset, schema: Schema) -> Iterator[tuple]:
+    alive = {table.name: _by_id(_submitted(data, table)) for table in schema.tables}
+    referrers = defaultdict(list)
+    for link in schema.links:
+        for child_id, row in alive[link.child].items():
+            referrers[link.parent, row[link.column], link.on_delete].append((link.child, child_id))
+
+    def delete(name: str, row_id: int) -> int:
+        if alive[name].pop(row_id, None) is None:
+            return 0
+        return 1 + sum(delete(*child) for child in referrers[name, row_id, CASCADE])
+
+    for request in _requests(data, *DELETE_REQUESTS.values()):
+        for table in schema.tables:
+            if DELETE_REQUESTS.get(table.feed) != request["request_type"]:
+                continue
+            if (target := request[table.feed.key]) not in alive[table.name]:
+                continue
+            if any(it in alive[name] for name, it in referrers[table.name, target, RESTRICT]):
+                yield request["request_id"], schema.name, "blocked", 0
+            else:
+                yield request["request_id"], schema.name, "deleted", delete(table.name, target)
+
+
+def _submitted(data: Dataset, table: Table) -> list[dict]:
+    derived = {
+        "payments": """SELECT row_number() OVER (), order_id
+                       FROM (SELECT order_id, unnest(payments) AS it FROM shop_orders)
+                       WHERE it IS NOT NULL""",
+        "billing": "SELECT appointment_id FROM appointments WHERE lower(status) = 'completed'",
+    }
+    if not table.feed:
+        return data.query(derived[table.name]) if table.name in derived else []
+    rows = data.rows(table.feed.name, f"kind = '{table.kind}'" if table.kind else "true")
+    return [{field.name: row.get(field.feed_column) for field in table.fields} for row in rows]
+
+
 def _decode_book(payload: str | None) -> tuple[str, list]:
     if json_kind(payload) != "object":
         return "malformed", []

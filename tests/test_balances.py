@@ -37,9 +37,21 @@ def granted_one_by_one(claims, once_per_buyer=False):
             yield claim, left[item]
 
 
+def moves_of(result, events):
+    """The events that changed a balance, having checked that all events came back as they were."""
+    assert_rows(result.drop("balance"), events)
+    return result.select("id", "balance").dropna()
+
+
 def draw_down(spark, claims, once_per=None):
     rows = frame(spark, CLAIMS, claims)
-    return balances.draw_down(rows, "item", "id", "wanted", "stock", once_per)
+    return moves_of(balances.draw_down(rows, "item", "id", "wanted", "stock", once_per), claims)
+
+
+def compound(spark, raises, limit):
+    rows = frame(spark, "id bigint, key bigint, points int, at_least bigint", raises)
+    raised = balances.compound(rows, "key", "id", F.col("points"), F.col("at_least"), limit)
+    return moves_of(raised, raises)
 
 
 def test_a_refused_claim_leaves_stock_for_a_smaller_one(spark):
@@ -88,8 +100,17 @@ def test_raises_round_at_every_step_and_stop_at_the_limit(spark, passes):
             if current[key] < (proposal := int(exact.quantize(1, ROUND_HALF_UP))) <= limit:
                 current[key] = proposal
                 expected.append((turn, proposal))
-    columns = "id bigint, key bigint, points int, opening bigint"
-    rows = frame(spark, columns, [(*row, openings[row[1]]) for row in raises])
-    result = balances.compound(rows, "key", "id", F.col("points"), F.col("opening"), limit)
-    assert_rows(result, expected)
+    events = [(*row, openings[row[1]]) for row in raises]
+    assert_rows(compound(spark, events, limit), expected)
+    assert passes
+
+
+def test_a_raise_builds_on_whatever_else_lifted_the_balance(spark, passes):
+    floors = [None] * 10 + [-400] * 10 + [0] * 10 + [1000] * 30 + [1100] * 30 + [9000] * 30
+    events = [(n, 1, -15_000 if n == 12 else 100, floor) for n, floor in enumerate(floors)]
+    balance, expected = 200, [(12, 200)]
+    for turn, _, _, floor in events[13:]:
+        balance = (max(balance, floor) * 101 + 50) // 100
+        expected.append((turn, balance))
+    assert_rows(compound(spark, events, limit=10**7), expected)
     assert passes

@@ -16,6 +16,7 @@ FEED_OF = {
     jobs.place_orders: "requests",
     jobs.order_totals: "order_items",
     jobs.daily_sales: "order_items",
+    jobs.salary_changes: "requests",
     jobs.clinic_billing: "requests",
     jobs.library_circulation: "requests",
     jobs.enrollment_changes: "requests",

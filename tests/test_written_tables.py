@@ -23,6 +23,7 @@ REQUEST_JOBS = [
     shop.place_orders,
     hr.raise_salaries,
     hr.reject_salary_drop,
+    hr.change_salaries,
     clinic.open_bills,
     clinic.refresh_bill_totals,
     library.issue_books,
