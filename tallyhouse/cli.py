@@ -2,14 +2,16 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.validation import BatchRefused
 from tallyhouse.session import get_session
+from tallyhouse.upkeep.databases import DATABASES
 
 # Every public function of these modules is a job that takes a session and the folder of feeds.
 _JOB_MODULES = (
@@ -39,9 +41,18 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def query(
+    spark: SparkSession, data_dir: str, database: str, text: str, store_dir: str | None = None
+) -> DataFrame:
+    """Run a SQL query on one database, whose tables go by their plain names."""
+    return DATABASES[database](spark, data_dir, store_dir).sql(text)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, output, shown = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         result = job(get_session(), **options)
     except BatchRefused as refusal:
@@ -54,14 +65,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in {"sql": query, **JOBS}.items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
+        command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the feeds")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        if job is query:
+            command.add_argument("database", choices=DATABASES)
+            command.add_argument("text", help="the query")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.default is not parameter.empty:
+                command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--output", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="or else, how many rows to print")
     return parser

@@ -7,7 +7,7 @@ from tallyhouse.clinic.tables import APPOINTMENT_STATUSES, APPOINTMENTS, PATIENT
 from tallyhouse.functions.money import money_sum, or_zero
 from tallyhouse.functions.text import is_one_of
 from tallyhouse.operators.changes import flag_new_keys
-from tallyhouse.operators.joins import flag_known, matching
+from tallyhouse.operators.joins import flag_known, matching, skew_join
 from tallyhouse.operators.validation import is_refused, with_declared_spellings
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.lineage import materialize
@@ -26,7 +26,7 @@ def with_charges(
     aggregates see the treatments given, with ``listed`` true for the known ones.
     """
     costs = treatments.selectExpr("treatment_id", "cost", "true AS listed")
-    charges = given.join(costs, "treatment_id", "left").groupBy("appointment_id")
+    charges = skew_join(given, costs, "treatment_id", "left").groupBy("appointment_id")
     charges = charges.agg(
         F.count("*").alias("treatment_count"),
         money_sum(F.col("cost") * F.col("quantity")).alias("total_amount"),

@@ -61,6 +61,17 @@ class Database(Store, ABC):
         """A table as the feeds give it, with its derived columns worked out."""
         return self.feeds.rows_for(self.schema[name])
 
+    def with_copies(self, name: str) -> DataFrame:
+        """A table for work that copies of a row cannot affect; a raw feed is spared a shuffle."""
+        if self._has_copies(name):
+            return self.feeds.rows_for(self.schema[name], copies=True)
+        return self[name]
+
+    def narrow(self, name: str, *columns: str) -> DataFrame:
+        """A table's key and the given columns, so that dropping copies reads no other column."""
+        rows = self.with_copies(name).select(self.schema[name].key, *columns)
+        return rows.distinct() if self._has_copies(name) else rows
+
     def pending(
         self, ledger: Ledger, requests: DataFrame | None = None, request_type: str | None = None
     ) -> DataFrame:
@@ -239,6 +250,10 @@ class Database(Store, ABC):
     def after_update(self, tx: Transaction, name: str, rows: DataFrame) -> None:
         """Write what follows from these rows having changed from their ``old`` values."""
 
+    def _has_copies(self, name: str) -> bool:
+        feed = self.schema[name].feed
+        return bool(self.feeds and feed and feed.resent) and name not in self
+
     def _settled(self, name: str, checked: DataFrame, strict: bool) -> DataFrame:
         checked = materialize(checked)
         if strict:

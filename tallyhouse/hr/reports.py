@@ -69,7 +69,8 @@ def project_staffing(
 ) -> DataFrame:
     """Headcount and payroll of each ongoing project, and how many of its people are on another."""
     ongoing = ongoing_projects(projects)
-    pairs = assignments.join(ongoing, "project_id").select("project_id", "employee_id").distinct()
+    pairs = assignments.select("project_id", "employee_id").distinct()
+    pairs = pairs.join(ongoing.select("project_id"), "project_id")
     workload = pairs.groupBy("employee_id").agg(F.count("*").alias("projects"))
     staff = employees.select("employee_id", "salary").join(workload, "employee_id")
     figures = {

@@ -69,7 +69,7 @@ def take_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's copies once every submitted loan, even a returned one, has taken one."""
     library = Library(spark, data_dir)
     books = library["books"].select("book_id", "available_copies")
-    return circulation.take_copies(books, library["issued_books"], whole=True)
+    return circulation.take_copies(books, library.narrow("issued_books", "book_id"), whole=True)
 
 
 def import_books(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def book_recommendations(
 ) -> DataFrame:
     """Five unread books for each member, learned from the loans issued before a day."""
     library = Library(spark, data_dir, store_dir)
-    history = library["issued_books"].where(F.col("issue_date") < before)
+    history = library.with_copies("issued_books").where(F.col("issue_date") < before)
     history = history.select("member_id", "book_id").distinct()
     history = history.join(library["members"], "member_id", "left_semi")
     return recommendations.recommend(history, library["books"])
@@ -129,24 +129,25 @@ def member_history(spark: SparkSession, data_dir: str, store_dir: str | None = N
 
 def member_rank(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All borrowers, ranked by their number of loans."""
-    return reports.member_rank(Library(spark, data_dir, store_dir)["issued_books"])
+    library = Library(spark, data_dir, store_dir)
+    return reports.member_rank(library.narrow("issued_books", "member_id"))
 
 
 def latest_loan(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The newest loan of each borrower."""
-    return reports.latest_loan(Library(spark, data_dir, store_dir)["issued_books"])
+    return reports.latest_loan(Library(spark, data_dir, store_dir).with_copies("issued_books"))
 
 
 def most_borrowed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """All borrowed titles by their number of loans."""
     library = Library(spark, data_dir, store_dir)
-    return reports.most_borrowed(library["issued_books"], library["books"])
+    return reports.most_borrowed(library.narrow("issued_books", "book_id"), library["books"])
 
 
 def repeat_borrowers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The members with more than one loan."""
     library = Library(spark, data_dir, store_dir)
-    return reports.repeat_borrowers(library["issued_books"], library["members"])
+    return reports.repeat_borrowers(library.narrow("issued_books", "member_id"), library["members"])
 
 
 def out_of_stock(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ Orders that wait on one another in a long chain would take a pass each. When a p
 few are left, the earliest are settled in a single task, in a portion of bounded size.
 """
 
+import logging
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -22,6 +23,8 @@ from tallyhouse.operators.joins import not_matching, skew_join, union_all
 from tallyhouse.operators.windows import sum_before, sum_so_far, with_running
 from tallyhouse.plans.lineage import materialize
 
+log = logging.getLogger(__name__)
+
 # The most needs that one task settles, as a multiple of the size at which a group counts as hot.
 _PORTION_FACTOR = 20
 
@@ -44,6 +47,7 @@ def refused_orders(needs: DataFrame, stock: DataFrame) -> DataFrame:
     while size:
         pending = materialize(_remainder(pending, verdicts[-1]))
         before, size = size, pending.count()
+        log.info("A pass left %d of %d needs undecided", size, before)
         if size <= portion:
             verdicts.append(materialize(_verdicts_in_turn(pending)))
             break

@@ -12,6 +12,7 @@ without the events that can no longer have an effect. The result is always that
 The input is read more than once, so pass rows that are stored.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from tallyhouse.operators.blocks import BLOCK, Blocks, plan_blocks
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.lineage import materialize
 
+log = logging.getLogger(__name__)
+
 # What the loop reads of an event. A key grants one event per ``_claimant``, and ``_served`` says
 # that an earlier block has done so.
 _LOOP_INPUTS = ["_key", BLOCK, "_opening", "_amount", "_floor", "_claimant", "_served"]
@@ -113,6 +116,7 @@ def _with_balances(
         blocks = plan_blocks(pending, ["_key"], "_turn")
         if blocks is None:
             break
+        log.info("Replaying %d hot values of %s in blocks", len(blocks.hot), key)
         replayed = materialize(_replay(_forecast(pending, blocks, rule, bool(once_per)), rule))
         final, again = _split_at_first_surprise(replayed)
         settled.append(final.select(result))

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_JOIN_NUMBERS = count()
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -19,14 +22,15 @@ def skew_join(
 
     Adaptive execution splits a hot join key over many tasks, but not if the join shares its
     partitioning with a neighbour, as when either side or the result is grouped by the same key.
-    Then the whole key goes to one task. Also matching on a hash of the key changes no result, and
-    gives the join a partitioning of its own.
+    Then the whole key goes to one task. Also matching on a hash of the key, salted differently for
+    every join, changes no result and gives the join a partitioning of its own.
     """
     theirs = {name: f"_their_{name}" for name in ([on] if isinstance(on, str) else on)}
     equal = [f"{ours} = {other}" for ours, other in theirs.items()]
     # Equal values hash alike only if they are of the same type.
     alike = [f"try_cast({theirs[name]} AS {kind})" for name, kind in rows.select(*theirs).dtypes]
-    equal.append(f"hash({', '.join(theirs)}) = hash({', '.join(alike)})")
+    salt = f"'{next(_JOIN_NUMBERS)}'"
+    equal.append(f"hash({', '.join(theirs)}, {salt}) = hash({', '.join(alike)}, {salt})")
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(equal)), how)
     return joined.drop(*theirs.values())
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.formats import json_kind
-from tallyhouse.functions.text import declared_spelling, fold_text, is_one_of
+from tallyhouse.functions.text import declared_spelling, is_one_of
 from tallyhouse.operators.hierarchy import find_tops
 from tallyhouse.operators.joins import flag_known, skew_join, union_all
+from tallyhouse.operators.unique_keys import with_key_holder
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import Field, Table, Tables
 
@@ -109,42 +110,6 @@ def check_primary_key(rows: DataFrame, key: str, existing: DataFrame) -> DataFra
     return flagged.select(rows.columns)
 
 
-def with_key_holder(
-    rows: DataFrame,
-    row_id: str,
-    key: Sequence[str],
-    eligible: str = "true",
-    existing: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``holder_id``, the id of the row that took this row's key first; null if none did.
-
-    A key is held by its ``existing`` row or else by the eligible row with the lowest id. Text
-    compares without case or accents, and a key that holds a null never conflicts.
-    """
-    types = dict(rows.dtypes)
-    parts = {
-        f"_key_{name}": fold_text(F.col(name)) if types[name] == "string" else F.col(name)
-        for name in key
-    }
-    keyed = rows.withColumns(parts)
-    claims = keyed.select(*parts, row_id, F.expr(f"IF({eligible}, {row_id}, NULL) AS _claim"))
-    stored = rows.limit(0) if existing is None else existing
-    stored = stored.withColumns(parts).selectExpr(*parts, f"{stored.columns[0]} AS _stored")
-    contested = (
-        union_all([claims, stored])
-        .dropna(subset=list(parts))
-        .groupBy(*parts)
-        .agg(
-            F.min("_stored").alias("_stored"),
-            F.min("_claim").alias("_claim"),
-            F.max(row_id).alias("_last"),
-        )
-        .where("_last > _claim OR (_last IS NOT NULL AND _stored IS NOT NULL)")
-    )
-    holder = F.expr(f"coalesce(_stored, IF(_claim < {row_id}, _claim, NULL)) AS holder_id")
-    return skew_join(keyed, contested, list(parts), "left").select(*rows.columns, holder)
-
-
 def check_unique(
     rows: DataFrame,
     row_id: str,

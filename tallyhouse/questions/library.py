@@ -17,7 +17,8 @@ def all_loans(spark: SparkSession, data_dir: str, store_dir: str | None = None)
 
 def loan_lengths(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each loan, the days that were allowed and the days that the book was kept."""
-    return Library(spark, data_dir, store_dir)["issued_books"].select(
+    library = Library(spark, data_dir, store_dir)
+    return library.narrow("issued_books", "issue_date", "due_date", "return_date").select(
         "issue_id",
         F.datediff("due_date", "issue_date").alias("days_allowed"),
         F.datediff("return_date", "issue_date").alias("days_kept"),
@@ -39,7 +40,8 @@ def books_per_genre(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def returns_per_book(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """For each borrowed book, its loans and how many of them have a return date."""
-    books = Library(spark, data_dir, store_dir)["issued_books"].groupBy("book_id")
+    library = Library(spark, data_dir, store_dir)
+    books = library.narrow("issued_books", "book_id", "return_date").groupBy("book_id")
     return books.agg(F.count("*").alias("loans"), F.count("return_date").alias("returned"))
 
 
@@ -80,7 +82,7 @@ def status_change_preview(
 ) -> DataFrame:
     """The loans whose status the open, valid updates would change, with the old and the new one."""
     library = Library(spark, data_dir, store_dir)
-    before = library["issued_books"].select("issue_id", "status")
+    before = library.narrow("issued_books", "status")
     updates = library.pending(LOAN_UPDATES)
     updates = accepted(check_values(updates, [ISSUED_BOOKS.field("status")]))
     after = apply_latest(before, updates, "issue_id", "request_id", ["status"])

@@ -85,7 +85,7 @@ def unsold_products(spark: SparkSession, data_dir: str, store_dir: str | None =
     """The products that are on no order line."""
     shop = Shop(spark, data_dir, store_dir)
     products = shop["products"].select("product_id", "product_name", "stock")
-    return not_matching(products, shop["order_items"], ["product_id"])
+    return not_matching(products, shop.with_copies("order_items"), ["product_id"])
 
 
 def invoice_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

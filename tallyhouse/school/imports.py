@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import any_of
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.formats import csv_record
-from tallyhouse.operators.validation import broken_bound, with_key_holder
+from tallyhouse.operators.unique_keys import with_key_holder
+from tallyhouse.operators.validation import broken_bound
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.school.tables import STUDENTS
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import is_one_of
-from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.joins import flag_known, skew_join
 from tallyhouse.operators.validation import accepted, is_refused, refuse, with_declared_spellings
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.shop.orders import has_unlisted_payment, with_totals
@@ -44,7 +44,7 @@ def judge(
 def refuse_unstocked(judged: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Take the valid checkouts in id order, and refuse each that a product has run short for."""
     judged = materialize(judged)
-    needs = lines.join(accepted(judged), "order_id", "left_semi")
+    needs = skew_join(lines, accepted(judged), "order_id", "left_semi")
     needs = materialize(needs.select("order_id", "product_id", "quantity").distinct())
     flagged = flag_known(judged, "order_id", short_orders(needs, products), "short")
     return _figures_if_accepted(refuse(flagged, "short", "out_of_stock")).drop("short")

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import clock
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import with_defaults
-from tallyhouse.operators.joins import matching
+from tallyhouse.operators.joins import matching, skew_join
 from tallyhouse.operators.validation import accepted, check_primary_key, with_declared_spellings
 from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.catalog import offer_amount_by_id, offer_view
@@ -18,9 +18,11 @@ from tallyhouse.schema import Tables
 from tallyhouse.shop import checkouts, reports, stock
 from tallyhouse.shop.orders import (
     judge_requests,
+    nested_paid_amount,
     numbered_payments,
     unnested_payments,
     with_new_ids,
+    with_paid_amounts,
     with_totals,
 )
 from tallyhouse.shop.tables import ORDERS, PAYMENTS, SCHEMA
@@ -62,7 +64,7 @@ class Shop(Database):
             tx.append("orders", accepted(judged))
             payments = numbered_payments(accepted(judged), after=self.last_id("payments"))
             tx.append("payments", with_declared_spellings(payments, PAYMENTS.fields))
-            sold = lines.join(accepted(judged), "order_id", "left_semi").distinct()
+            sold = skew_join(lines, accepted(judged), "order_id", "left_semi").distinct()
             sold = materialize(sold.withColumnRenamed("order_item_id", "sent_as"))
             last_line_id = self.last_id("order_items")
             tx.append("order_items", with_ids(sold, "sent_as", "order_item_id", last_line_id))
@@ -83,6 +85,13 @@ class Shop(Database):
             return self["payments"].drop("payment_id")
         return unnested_payments(self.feeds.read(SHOP_ORDERS))
 
+    def paid_orders(self) -> DataFrame:
+        """The orders with their ``total_amount`` and ``paid_amount``."""
+        if "orders" in self or "payments" in self or self.feeds is None:
+            return with_paid_amounts(self["orders"], self.payments_made())
+        paid = self.feeds.read(SHOP_ORDERS).withColumn("paid_amount", nested_paid_amount())
+        return with_totals(paid.drop("payments"), self.submitted("order_items")).drop("line_count")
+
     def check(
         self, name: str, rows: DataFrame, tables: Tables, existing: DataFrame | None = None
     ) -> DataFrame:

@@ -42,7 +42,7 @@ def refund_overpayments(
 ) -> DataFrame:
     """Insert a negative payment that settles each overpaid order, and return those payments."""
     shop = Shop(spark, data_dir, store_dir)
-    unsettled = reports.payment_reconciliation(shop["orders"], shop.payments_made())
+    unsettled = reports.payment_reconciliation(shop.paid_orders())
     refunds = unsettled.where("finding = 'overpaid'").selectExpr("order_id", "balance AS amount")
     return shop.insert("payments", materialize(refunds), order="order_id", now=now)
 
@@ -159,7 +159,7 @@ def payment_reconciliation(
 ) -> DataFrame:
     """The orders that are unpaid, underpaid, overpaid or without a price."""
     shop = Shop(spark, data_dir, store_dir)
-    return reports.payment_reconciliation(shop["orders"], shop.payments_made())
+    return reports.payment_reconciliation(shop.paid_orders())
 
 
 def category_rollup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -173,8 +173,7 @@ def monthly_buyers_approx(
 ) -> DataFrame:
     """The approximate number of distinct buyers per month and product category."""
     shop = Shop(spark, data_dir, store_dir)
-    # A copy of a line adds no buyer, so the feed needs no shuffle to remove copies.
-    lines = shop["order_items"] if "order_items" in shop else shop.feeds.as_sent(ORDER_ITEMS)
+    lines = shop.with_copies("order_items")
     return estimates.monthly_buyers(lines, shop["orders"], shop["products"])
 
 

@@ -54,6 +54,21 @@ def unnested_payments(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("order_id", "inline(array_compact(payments))")
 
 
+def with_paid_amounts(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add each order's ``paid_amount``, refunds included and 0 without payments."""
+    paid = payments.groupBy("order_id").agg(money_sum("amount").alias("paid_amount"))
+    return orders.join(paid, "order_id", "left").withColumn("paid_amount", or_zero("paid_amount"))
+
+
+def nested_paid_amount() -> Column:
+    """The same for a submitted order, which needs no join since it holds its payments."""
+
+    def add(total: Column, amount: Column) -> Column:
+        return total + or_zero(amount)
+
+    return or_zero(F.aggregate("payments.amount", F.lit(0).cast(MONEY), add))
+
+
 def numbered_payments(orders: DataFrame, after: Column | int = 0) -> DataFrame:
     """The nested payments with ids from ``after + 1``, by order and then by place in its list."""
     paid = orders.selectExpr("order_id", "array_compact(payments) AS payments")

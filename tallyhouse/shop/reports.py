@@ -71,9 +71,8 @@ def high_value_orders(orders: DataFrame, above: int = 1000) -> DataFrame:
     return orders.where(F.col("total_amount") > above).select("order_id", "total_amount")
 
 
-def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The orders whose payments, refunds included, don't add up to their total."""
-    paid = payments.groupBy("order_id").agg(money_sum("amount").alias("paid_amount"))
+def payment_reconciliation(paid_orders: DataFrame) -> DataFrame:
+    """The orders whose ``paid_amount`` is not their total."""
     balance = F.col("balance")
     finding = (
         F.when(balance.isNull(), "unpriced")
@@ -82,8 +81,7 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .otherwise("underpaid")
     )
     return (
-        orders.join(paid, "order_id", "left")
-        .select("order_id", "total_amount", or_zero("paid_amount").alias("paid_amount"))
+        paid_orders.select("order_id", "total_amount", "paid_amount")
         .withColumn("balance", (F.col("total_amount") - F.col("paid_amount")).cast(MONEY))
         .where(~balance.eqNullSafe(0))
         .withColumn("finding", finding)

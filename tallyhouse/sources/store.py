@@ -8,6 +8,7 @@ readable. Nothing is ever overwritten or removed. A store takes one writer at a
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.layout import read_split, write_laid_out
 from tallyhouse.sources.parquet import empty_table, parquet_writer
 
+log = logging.getLogger(__name__)
+
 # A table with this many patches is written whole at its next change, to be rid of small files.
 MAX_PATCHES = 500
 
@@ -122,7 +125,9 @@ class Store:
         label = label or (None if reset else self.label)
         manifest = {"label": label, "tables": [asdict(table) for table in tables.values()]}
         self._manifest(self.version + 1).create_text(json.dumps(manifest, indent=1))
+        changed = [name for name, table in tables.items() if table != self.tables.get(name)]
         self.version, self.label, self.tables = self.version + 1, label, tables
+        log.info("Published version %d of %s: %s", self.version, self.root, ", ".join(changed))
 
     def scan(self, ddl: str, *folders: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(*(f"{self.root}/{it}" for it in folders))

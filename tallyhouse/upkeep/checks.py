@@ -1,8 +1,8 @@
 """Data-quality checks of the raw feeds, one kind of rule at a time.
 
 Unlike a build, a check applies no other rule first and reports every finding, not only a row's
-first. Each publishes the rows that pass under the feed's name and the others, with their
-``findings``, as ``refused_<feed>``. A row that was sent again counts once.
+first. Each publishes the rows that pass under the feed's name and the others, with what was
+found, as ``refused_<feed>``. A row that was sent again counts once.
 """
 
 from collections.abc import Mapping
@@ -15,13 +15,9 @@ from tallyhouse.functions.formats import json_kind
 from tallyhouse.functions.text import declared_spelling, is_one_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.references import with_dangling
-from tallyhouse.operators.validation import (
-    broken_bound,
-    is_refused,
-    refuse,
-    require_none,
-    with_key_holder,
-)
+from tallyhouse.operators.unique_keys import first_of_each_key, later_rows, with_key_holder
+from tallyhouse.operators.validation import broken_bound, is_refused, refuse, require_none
+from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.schema import Feed, Field, Table
 from tallyhouse.shop.orders import has_unlisted_payment, respelled_payments
 from tallyhouse.shop.tables import PAYMENTS
@@ -70,19 +66,26 @@ def unique_emails(spark: SparkSession, data_dir: str, store_dir: str | None = No
     # Kinds are told apart exactly, and the others have no such rule.
     scope = F.nullif(F.array_position(F.lit(kinds), F.col("kind")), F.lit(0))
     rows = with_key_holder(people.withColumn("scope", scope), PEOPLE.key, ["scope", "email"])
+    rows = rows.selectExpr(*PEOPLE.columns, "holder_id AS kept_person_id")
     store = job_store(spark, store_dir, "check_unique_emails")
-    _screen(store, {PEOPLE: rows.select(*PEOPLE.columns, _holder_finding("kept_person_id"))})
-    return store["refused_people"].select("person_id", "kind", "email", F.inline("findings"))
+    with store.transaction(reset=True) as tx:
+        is_taken = F.col("kept_person_id").isNotNull()
+        tx.split("people", rows, PEOPLE.columns, "refused_people", is_taken)
+    return store["refused_people"].select("person_id", "kind", "email", "kept_person_id")
 
 
 def unique_pairs(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The rows of the linking tables that repeat the pair of a row with a lower id."""
-    feeds, judged = Feeds(spark, data_dir), {}
-    for table in TABLES:
-        if len(table.unique) == 2:
-            rows = with_key_holder(feeds.read(table.feed), table.key, table.unique)
-            judged[table.feed] = rows.select(*table.feed.columns, _holder_finding("kept_row_id"))
-    return _screen(job_store(spark, store_dir, "check_unique_pairs"), judged)
+    feeds, store = Feeds(spark, data_dir), job_store(spark, store_dir, "check_unique_pairs")
+    pairs = {table.feed: table.unique for table in TABLES if len(table.unique) == 2}
+    with scratch_scope(), store.transaction(reset=True) as tx:
+        for feed, pair in pairs.items():
+            tx.replace(feed.name, first_of_each_key(feeds.as_sent(feed), feed.key, pair))
+        for feed, pair in pairs.items():
+            repeats = later_rows(feeds.as_sent(feed), tx[feed.name], feed.key, pair)
+            tx.replace(f"refused_{feed.name}", repeats)
+    refusals = (store[f"refused_{feed.name}"].select(*_origin(feed), "holder_id") for feed in pairs)
+    return union_all(refusals).withColumnRenamed("holder_id", "kept_row_id")
 
 
 def foreign_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -151,11 +154,6 @@ def _origin(feed: Feed) -> tuple[Column, Column]:
     return F.lit(feed.name).alias("table_name"), F.col(feed.key).alias("row_id")
 
 
-def _holder_finding(name: str) -> Column:
-    holder = F.col("holder_id")
-    return list_where([(holder.isNotNull(), F.struct(holder.alias(name)))]).alias("findings")
-
-
 def _unlisted_finding(column: str) -> Column:
     return F.expr(f"struct('{column}' AS column_name, 'unlisted' AS rule)")
 

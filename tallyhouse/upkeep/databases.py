@@ -1,5 +1,6 @@
 """The five databases together."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tallyhouse.sources.feeds import REQUESTS
 from tallyhouse.sources.files import SharedPath
 from tallyhouse.sources.store import run_folder
 
+log = logging.getLogger(__name__)
+
 DATABASES = {kind.schema.name: kind for kind in (Shop, Staff, Clinic, Library, School)}
 TABLES = [table for kind in DATABASES.values() for table in kind.schema.tables]
 FEED_LINKS = [link for kind in DATABASES.values() for link in kind.schema.feed_links]
@@ -40,6 +43,8 @@ def build_all(
         inputs = _fingerprint(database)
         if force or database.label != inputs:
             database.build(label=inputs)
+        else:
+            log.info("%s is already built from these files", database.root)
         return _row_counts(database)
 
     return _for_each(spark, data_dir, store_dir, names, build)

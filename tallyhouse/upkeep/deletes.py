@@ -6,7 +6,7 @@ Each job publishes new snapshots of the feeds that it affects. Stock and copies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_known, union_all
+from tallyhouse.operators.joins import flag_known, skew_join, union_all
 from tallyhouse.operators.references import (
     clear_references,
     with_cascade_depth,
@@ -63,8 +63,9 @@ def restrict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -
     verdicts = []
     for target, (feed, kinds) in targets.items():
         links = [it for it in FEED_LINKS if it.parent == feed.name and it.on_delete is RESTRICT]
-        children = {link.child: feeds.read(FEEDS[link.child]) for link in links}
-        named = with_referrer_count(_flag_named(feeds, feed, kinds).where("named"), links, children)
+        named = _flag_named(feeds, feed, kinds).where("named")
+        children = {link.child: _referrers(feeds, link, named) for link in links}
+        named = with_referrer_count(named, links, children)
         outcome = "IF(referring_rows = 0, 'deleted', 'blocked') AS outcome"
         identity = (f"'{target}' AS target", f"{feed.key} AS target_id")
         verdicts.append(named.selectExpr(*identity, "referring_rows", outcome))
@@ -84,6 +85,14 @@ def _flag_named(feeds: Feeds, feed: Feed, kinds: tuple[str, ...]) -> DataFrame:
     return rows.withColumn("named", F.col("named") & F.col("kind").isin(*kinds)) if kinds else rows
 
 
+def _referrers(feeds: Feeds, link: Link, parents: DataFrame) -> DataFrame:
+    """The rows that refer to these parents, picked out before the shuffle that drops copies."""
+    child = FEEDS[link.child]
+    ids = parents.selectExpr(f"{link.parent_key} AS {link.column}")
+    rows = skew_join(feeds.as_sent(child), ids, link.column, "left_semi")
+    return rows.select(child.key, link.column).distinct() if child.resent else rows
+
+
 def _links(feed: Feed, action: OnDelete) -> list[Link]:
     return [link for link in FEED_LINKS if link.child == feed.name and link.on_delete is action]
 

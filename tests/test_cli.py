@@ -28,6 +28,13 @@ def test_options_reach_the_job_and_its_result_is_written(spark, awkward, tmp_pat
     awkward.assert_matches(spark.read.parquet(output), expected)
 
 
+def test_sql_sees_the_tables_under_their_plain_names(spark, awkward, tmp_path):
+    output = str(tmp_path / "result")
+    query = "SELECT genre, count(*) AS titles FROM books GROUP BY genre"
+    cli.main(["sql", awkward.path, "library", query, "--output", output])
+    awkward.assert_matches(spark.read.parquet(output), query)
+
+
 def test_a_refused_batch_ends_with_a_message(awkward):
     with pytest.raises(SystemExit, match="Nothing was written. Salary decrease not allowed"):
         cli.main(["hr.reject_salary_drop", awkward.path, "--strict"])

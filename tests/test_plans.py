@@ -58,6 +58,11 @@ def test_a_hot_key_is_split_when_the_join_is_grouped_by_it(spark, skewed, plan_o
     assert "skew=true" in plan_of(totals)
 
 
+def test_a_hot_key_is_split_when_joined_to_another_such_join(spark, skewed):
+    keys = spark.range(ROWS).selectExpr("id AS key")
+    assert largest_share(skew_join(skewed, skew_join(keys, keys, "key"), "key")) < 0.1
+
+
 @pytest.mark.parametrize("by", [[], ["key"]], ids=["whole table", "hot group"])
 def test_a_running_sum_is_spread_even_if_its_input_is_not(skewed, by):
     summed = with_running(skewed.repartition(24, "key"), by, "id", total=sum_so_far("id"))
@@ -101,6 +106,11 @@ def test_scans_read_only_what_a_report_uses(spark, awkward, plan_of):
     assert "price" not in plan_of(shop.product_sales(spark, awkward.path))
 
 
+def test_dropping_copies_reads_no_unused_column_and_is_skipped_if_needless(spark, awkward, plan_of):
+    assert "due_date" not in plan_of(library.repeat_borrowers(spark, awkward.path))
+    assert "Aggregate" not in plan_of(library.latest_loan(spark, awkward.path))
+
+
 def test_the_id_given_to_a_sql_function_reaches_the_scan(spark, awkward, plan_of):
     library.member_history(spark, awkward.path)
     assert "EqualTo(member_id,7)" in plan_of(spark.sql("SELECT * FROM library_member_history(7)"))
