@@ -18,11 +18,12 @@ from tallyhouse.operators.changes import highest, with_defaults
 from tallyhouse.operators.joins import flag_known
 from tallyhouse.operators.validation import accepted, refuse, refused
 from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.catalog import offer_view
+from tallyhouse.plans.catalog import declare_database, declare_table, offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.plans.parallel import SparkThreads
-from tallyhouse.schema import Schema, Tables
+from tallyhouse.schema import Layout, Schema, Tables
 from tallyhouse.sources.feeds import DELETE_REQUESTS, Feeds, as_requests, with_arguments
+from tallyhouse.sources.layout import partition_column
 from tallyhouse.sources.parquet import empty_table
 from tallyhouse.sources.store import Store, Transaction, run_folder
 
@@ -127,8 +128,24 @@ class Database(Store, ABC):
         """Run a query on the tables, under their plain names, and on the views and functions."""
         self.offer_tables()
         self.offer_views()
-        names = (f"{it.name} AS (TABLE {self.sql_name(it.name)})" for it in self.schema.tables)
-        return self.spark.sql(f"WITH {', '.join(names)} (\n{query.rstrip().removesuffix(';')}\n)")
+        names = [table.name for table in self.schema.tables]
+        aliases = ", ".join(f"{name} AS (TABLE {self.sql_name(name)})" for name in names)
+        return self.spark.sql(f"WITH {aliases} (\n{query.rstrip().removesuffix(';')}\n)")
+
+    def register(self, namespace: str) -> None:
+        """Declare the tables, as they are now, in a database of Spark's catalog.
+
+        With a shared catalog, any session or tool can then read them without this library.
+        """
+        with self.transaction() as tx:
+            for table in self.schema.tables:
+                tx.compact(table.name)
+        # Dropping a catalog database removes its folder, so that must not be the store's.
+        declare_database(self.spark, namespace, self.path("_catalog"))
+        for table in self.schema.tables:
+            stored = self.tables[table.name]
+            partition = partition_column(Layout(**stored.layout)) if stored.layout else None
+            declare_table(self.spark, namespace, table, self.path(stored.base), partition)
 
     def reindex(self) -> None:
         """Rewrite the tables that declare a layout in that layout, folding in their patches."""

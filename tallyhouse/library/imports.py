@@ -31,11 +31,12 @@ def decode_books(lines: DataFrame) -> DataFrame:
         values[name] = F.when(absent, BOOKS.field(name).default).otherwise(count)
         mistyped += [_is_not(name, "BIGINT"), _value(name, "bigint").isNotNull() & count.isNull()]
 
+    overlong = (broken_bound(BOOKS.field(name), name) == "length" for name in TEXTS)
     outcome = (
         F.when(~F.col("is_object"), "malformed")
         .when(any_of(mistyped), "bad_type")
         .when(F.col("title").isNull(), "missing_title")
-        .when(any_of(broken_bound(BOOKS.field(it), it) == "length" for it in TEXTS), "too_long")
+        .when(any_of(overlong), "too_long")
         .otherwise("inserted")
     )
     values["created_at"] = F.col("requested_at")

@@ -10,8 +10,10 @@ few are left, the earliest are settled in a single task, in a portion of bounded
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,32 +42,37 @@ def refused_orders(needs: DataFrame, stock: DataFrame) -> DataFrame:
     scarce = demand.join(stock, "item").withColumn("stock", or_zero("stock").cast("bigint"))
     scarce = scarce.where("demand > stock").select("item", "stock")
     contested = materialize(skew_join(needs, scarce, "item"))
+    return _short_items(contested, _refused_turns(contested))
 
-    portion = _PORTION_FACTOR * hot_group_rows(needs.sparkSession)
-    pending, size = contested, contested.count()
-    verdicts = [materialize(_sure_verdicts(pending))]
-    while size:
-        pending = materialize(_remainder(pending, verdicts[-1]))
+
+def _refused_turns(pending: DataFrame) -> DataFrame:
+    portion = _PORTION_FACTOR * hot_group_rows(pending.sparkSession)
+    refusals, size, stalled = [], math.inf, False
+    while True:
+        hopeless = pending.where("need > stock")
+        refusals.append(hopeless)
+        pending = materialize(not_matching(pending, hopeless, ["turn"]))
         before, size = size, pending.count()
-        log.info("A pass left %d of %d needs undecided", size, before)
         if size <= portion:
-            verdicts.append(materialize(_verdicts_in_turn(pending)))
             break
-        if before - size < portion and not (earliest := _earliest(pending, portion)).isEmpty():
-            verdicts.append(materialize(_verdicts_in_turn(earliest)))
-            pending = materialize(_remainder(pending, verdicts[-1]))
-            size = pending.count()
-        verdicts.append(materialize(_sure_verdicts(pending)))
-    return _short_items(contested, union_all(verdicts).where("NOT filled"))
-
-
-def _sure_verdicts(needs: DataFrame) -> DataFrame:
-    """``turn`` and ``filled`` of the orders that no other undecided order can affect."""
-    hopeless = needs.where("need > stock").select("turn", F.lit(False).alias("filled")).distinct()
-    hopeful = materialize(not_matching(needs, hopeless, ["turn"]))
-    claimed = with_running(hopeful, ["item"], "turn", claimed=sum_so_far("need"))
-    filled = claimed.groupBy("turn").agg(F.expr("bool_and(claimed <= stock) AS filled"))
-    return hopeless.unionByName(filled.where("filled"))
+        log.info("%d needs are undecided", size)
+        # One portion may be enough to free the rest, so a parallel pass always follows it.
+        stalled = not stalled and before - size < portion
+        if stalled and not (earliest := _earliest(pending, portion)).isEmpty():
+            verdicts = materialize(_verdicts_in_turn(earliest))
+            refusals.append(verdicts.where("NOT filled"))
+        else:
+            verdicts = materialize(_sure_to_be_filled(pending))
+        pending = materialize(_remainder(pending, verdicts))
+    refusals.append(_verdicts_in_turn(pending).where("NOT filled"))
+    return materialize(union_all(orders.select("turn") for orders in refusals).distinct())
+
+
+def _sure_to_be_filled(needs: DataFrame) -> DataFrame:
+    """``turn`` and ``filled`` of the orders that fit even if all before them are filled."""
+    claimed = with_running(needs, ["item"], "turn", claimed=sum_so_far("need"))
+    orders = claimed.groupBy("turn").agg(F.expr("bool_and(claimed <= stock) AS filled"))
+    return orders.where("filled")
 
 
 def _remainder(needs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -93,10 +100,10 @@ def _verdicts_in_turn(portion: DataFrame) -> DataFrame:
     """``turn`` and ``filled`` of every order in a portion that is known to be small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         left, turns, verdicts = {}, [], []
-        for turn, needs in groupby(rows, key=lambda row: row["turn"]):
-            after = {it["item"]: left.get(it["item"], it["stock"]) - it["need"] for it in needs}
+        for turn, needs in groupby(rows, key=itemgetter(0)):
+            after = {item: left.get(item, stock) - need for _, item, need, stock in needs}
             filled = min(after.values()) >= 0
             if filled:
                 left.update(after)
@@ -105,7 +112,8 @@ def _verdicts_in_turn(portion: DataFrame) -> DataFrame:
         if turns:
             yield pa.record_batch({"turn": turns, "filled": verdicts})
 
-    in_turn = portion.repartition(1).sortWithinPartitions("turn")
+    needs = portion.select("turn", "item", "need", "stock")
+    in_turn = needs.repartition(1).sortWithinPartitions("turn")
     return in_turn.mapInArrow(run, "turn bigint, filled boolean")
 
 

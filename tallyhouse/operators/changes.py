@@ -72,7 +72,8 @@ def apply_deltas(
 
     A null delta adds nothing, and a null counter stays null.
     """
-    sums = events.groupBy(key).agg(*(F.sum(it).alias(f"_{name}") for name, it in deltas.items()))
+    totals = [F.sum(delta).alias(f"_{name}") for name, delta in deltas.items()]
+    sums = events.groupBy(key).agg(*totals)
     moved = {name: F.col(name) + or_zero(f"_{name}") for name in deltas}
     return conform(table.join(sums, key, "left" if whole else "inner").withColumns(moved), table)
 

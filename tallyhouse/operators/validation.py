@@ -89,9 +89,9 @@ def check_values(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def with_declared_spellings(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Spell listed values as they are declared. Any other value stays as it is."""
-    listed = [field for field in fields if field.choices]
+    listed = {field.name: field.choices for field in fields if field.choices}
     return rows.withColumns(
-        {it.name: F.coalesce(declared_spelling(it.name, it.choices), it.name) for it in listed}
+        {name: F.coalesce(declared_spelling(name, listed[name]), name) for name in listed}
     )
 
 

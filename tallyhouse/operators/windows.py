@@ -119,7 +119,9 @@ def _accumulate(
     if blocks is None:
         whole = Window.partitionBy(*by).orderBy(direction)
         return rows.withColumns({name: running.over(whole) for name, running in columns.items()})
-    carried = {f"_carried_{name}": (it.aggregate, it.value) for name, it in columns.items()}
+    carried = {
+        f"_carried_{name}": (running.aggregate, running.value) for name, running in columns.items()
+    }
     rows = blocks.carry(blocks.assign(rows), carried, descending)
     # Rows that are already partitioned by the group alone would otherwise be left that way.
     rows = rows.repartition(*by, BLOCK)

@@ -1,10 +1,13 @@
-"""Offering results to the SQL users of the session, as views and as functions of an id.
+"""Offering results to SQL users: views and functions in the session, and tables in the catalog.
 
 Spark resolves a name to a column before it tries a parameter, so the parameter is called
 ``arg_id``, which no column is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.schema import Table
+from tallyhouse.sources.files import SharedPath
 
 
 def offer_view(rows: DataFrame, name: str) -> DataFrame:
@@ -29,3 +32,29 @@ def offer_amount_by_id(rows: DataFrame, name: str, key: str, amount: str) -> Dat
             RETURN coalesce((SELECT sum({amount}) FROM {name} WHERE {key} = arg_id), 0)"""
     )
     return rows
+
+
+def declare_database(spark: SparkSession, name: str, folder: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_location(spark, folder)}")
+
+
+def declare_table(
+    spark: SparkSession, database: str, table: Table, folder: str, partition: str | None = None
+) -> None:
+    """Point an external table at a folder of Parquet files, instead of any that it named before."""
+    name, columns = f"{database}.{table.name}", table.ddl
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, so replacing it could lose data")
+        spark.sql(f"DROP TABLE {name}")
+    if partition and partition not in table.columns:
+        columns += f", {partition} string"
+    partitioning = f"PARTITIONED BY ({partition})" if partition else ""
+    location = _location(spark, folder)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
+    if partition:
+        spark.catalog.recoverPartitions(name)
+
+
+def _location(spark: SparkSession, folder: str) -> str:
+    return repr(SharedPath(spark, folder).qualified())

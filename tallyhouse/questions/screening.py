@@ -22,7 +22,7 @@ from tallyhouse.sources.feeds import BOOKS, ISSUED_BOOKS, Feeds
 
 def incomplete_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student, refused if a required value is missing."""
-    required = [Field(it.name, it.type, required=True) for it in STUDENTS.fields if it.required]
+    required = [Field(field.name, field.type, required=field.required) for field in STUDENTS.fields]
     students = Feeds(spark, data_dir).rows_for(STUDENTS)
     return check_values(students, required).select("student_id", "reason")
 

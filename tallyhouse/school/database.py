@@ -95,7 +95,7 @@ class School(Database):
         tx.replace("enrollments", replace_keys(loaded, changed, PAIR, remove=effective))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:
-        enrolled, students, courses = (tables[it] for it in ("enrollments", "students", "courses"))
+        enrolled, students, courses = tables["enrollments"], tables["students"], tables["courses"]
         yield "top_students", reports.top_students(enrolled, students)
         yield "course_headcount", reports.course_headcount(enrolled, courses)
         yield "failed", reports.failed(enrolled, students, courses)

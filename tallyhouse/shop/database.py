@@ -102,7 +102,8 @@ class Shop(Database):
     def after_insert(self, tx: Transaction, name: str, rows: DataFrame, now: Column) -> None:
         if name == "order_items":
             tx.merge("products", stock.take_stock(self["products"], rows), ["product_id"])
-            orders, lines = (matching(tx[it], rows, ["order_id"]) for it in ("orders", name))
+            orders = matching(tx["orders"], rows, ["order_id"])
+            lines = matching(tx["order_items"], rows, ["order_id"])
             tx.merge("orders", with_totals(orders, lines), ["order_id"])
 
     def load_tables(self, loader: Loader, tx: Transaction) -> None:

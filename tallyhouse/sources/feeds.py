@@ -232,7 +232,8 @@ DELETE_REQUESTS = {
 def select_requests(requests: DataFrame, *types: str) -> DataFrame:
     """The feed's requests of the given types, with only the arguments that those types use."""
     chosen = requests.where(F.col("request_type").isin(*types))
-    return chosen.selectExpr(*(f"{it.name} AS {name}" for name, it in _columns_of(types).items()))
+    renamed = (f"{field.name} AS {name}" for name, field in _columns_of(types).items())
+    return chosen.selectExpr(*renamed)
 
 
 def as_requests(rows: DataFrame, *types: str) -> DataFrame:
@@ -244,8 +245,8 @@ def as_requests(rows: DataFrame, *types: str) -> DataFrame:
         rows = rows.withColumn("requested_at", F.localtimestamp())
     if len(types) == 1 and "request_type" not in rows.columns:
         rows = rows.withColumn("request_type", F.lit(types[0]))
-    typed = (f"CAST({name} AS {it.type}) AS {name}" for name, it in _columns_of(types).items())
-    return rows.where(F.col("request_type").isin(*types)).selectExpr(*typed).distinct()
+    typed = (F.col(name).cast(field.type) for name, field in _columns_of(types).items())
+    return rows.where(F.col("request_type").isin(*types)).select(*typed).distinct()
 
 
 def with_arguments(requests: DataFrame, *types: str) -> DataFrame:

@@ -19,14 +19,19 @@ def _folder_name(text: Column) -> Column:
     return F.coalesce(F.concat(readable, F.lit("-"), F.hex(F.xxhash64(text))), F.lit("none"))
 
 
+def partition_column(layout: Layout) -> str | None:
+    """The column that names a laid-out table's subfolders, if it has any."""
+    return _FOLDER if layout.split_by and layout.free_text else layout.split_by
+
+
 def write_laid_out(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write the rows to a new folder in the given layout.
 
     The ranges end in the table's key, so even a value that most rows share spreads over many tasks.
     """
-    split = [layout.split_by] if layout.split_by else []
-    if split and layout.free_text:
-        rows, split = rows.withColumn(_FOLDER, _folder_name(F.col(layout.split_by))), [_FOLDER]
+    split = [partition_column(layout)] if layout.split_by else []
+    if _FOLDER in split:
+        rows = rows.withColumn(_FOLDER, _folder_name(F.col(layout.split_by)))
     order = [*split, *layout.order_by, rows.columns[0]]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = parquet_writer(ordered).partitionBy(*split)

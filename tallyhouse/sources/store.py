@@ -108,7 +108,7 @@ class Store:
         """The rows of a laid-out table with this value in its split column, skipping the rest."""
         table = self.tables[name]
         layout = Layout(**table.layout)
-        base = read_split(self.spark, f"{self.root}/{table.base}", table.ddl, layout, value)
+        base = read_split(self.spark, self.path(table.base), table.ddl, layout, value)
         return self.rows_of(table, base).where(F.col(layout.split_by).eqNullSafe(value))
 
     @contextmanager
@@ -130,7 +130,10 @@ class Store:
         log.info("Published version %d of %s: %s", self.version, self.root, ", ".join(changed))
 
     def scan(self, ddl: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(ddl).parquet(*(f"{self.root}/{it}" for it in folders))
+        return self.spark.read.schema(ddl).parquet(*map(self.path, folders))
+
+    def path(self, folder: str) -> str:
+        return f"{self.root}/{folder}"
 
     def rows_of(self, table: StoredTable, base: DataFrame | None = None) -> DataFrame:
         """A table's full copy, or the given part of it, with the patches applied."""
@@ -214,7 +217,7 @@ class Transaction:
                 return
             self._tables[name] = StoredTable(name, _ddl(initial), base=None)
         elif self._is_overgrown(self._tables[name]):
-            self._rewrite(name, self[name])
+            self.compact(name)
         self._patch(name, self._conformed(name, rows))
 
     def appended(self, name: str) -> DataFrame:
@@ -242,6 +245,12 @@ class Transaction:
         self._tables[name] = replace(table, key=key)
         self._patch(name, patch.withColumn("_replaces", F.lit(True)))
 
+    def compact(self, name: str) -> None:
+        """Make sure that all of a table is in one folder, which any Parquet reader can open."""
+        table = self._tables.get(name)
+        if table is None or table.patches:
+            self._rewrite(name, self[name])
+
     def finish(self) -> dict[str, StoredTable]:
         for _, write in self._writes:
             write.result()
@@ -265,8 +274,8 @@ class Transaction:
         if not (table.key and table.base):
             return False
         self._wait_for(table.folders)
-        spark, root = self._store.spark, self._store.root
-        base, *patches = (SharedPath(spark, f"{root}/{it}").size() for it in table.folders)
+        paths = map(self._store.path, table.folders)
+        base, *patches = (SharedPath(self._store.spark, path).size() for path in paths)
         return sum(patches) > base
 
     def _patch(self, name: str, rows: DataFrame) -> None:
@@ -280,7 +289,7 @@ class Transaction:
 
     def _start(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{name}/v{self._store.version + 1}-{uuid4().hex[:12]}"
-        self._writes.append((folder, self._threads.submit(write, f"{self._store.root}/{folder}")))
+        self._writes.append((folder, self._threads.submit(write, self._store.path(folder))))
         return folder
 
     def _wait_for(self, folders: Sequence[str]) -> None:

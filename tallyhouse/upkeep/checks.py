@@ -159,12 +159,14 @@ def _unlisted_finding(column: str) -> Column:
 
 
 def _fed_fields() -> list[tuple[Table, Field]]:
-    return [(it, field) for it in TABLES if it.feed for field in it.fields if not field.derived]
+    fed = [table for table in TABLES if table.feed]
+    return [(table, field) for table in fed for field in table.fields if not field.derived]
 
 
 def _broken_bounds(feed: Feed) -> dict[str, Column]:
     """For each bounded column, the rule that a value breaks by the table that its row is for."""
-    rules = {it.name: broken_bound(it, it.name) for it in feed.fields if it.is_bounded}
+    bounded = [field for field in feed.fields if field.is_bounded]
+    rules = {field.name: broken_bound(field, field.name) for field in bounded}
     for table, field in _fed_fields():
         if table.feed is feed and field.is_bounded:
             name = field.feed_column

@@ -86,6 +86,30 @@ def reindex_all(
     return _for_each(spark, data_dir, store_dir, names, reindex)
 
 
+def register_all(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    names: Sequence[str] = tuple(DATABASES),
+    prefix: str = "tallyhouse_",
+) -> DataFrame:
+    """Declare each database and its typed tables in Spark's catalog, for other tools to read.
+
+    Returns every table's number of rows, as read through the catalog.
+    """
+
+    def register(database: Database) -> DataFrame:
+        namespace = f"{prefix}{database.schema.name}"
+        database.register(namespace)
+        tables = [f"{namespace}.{table.name}" for table in database.schema.tables]
+        return union_all(
+            spark.table(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+            for name in tables
+        )
+
+    return _for_each(spark, data_dir, store_dir, names, register)
+
+
 def describe_all(
     spark: SparkSession,
     data_dir: str,
@@ -115,15 +139,16 @@ def _for_each(
 
 
 def _fingerprint(database: Database) -> str:
-    feeds = dict.fromkeys([*(it.feed for it in database.schema.tables if it.feed), REQUESTS])
-    paths = [database.feeds.path(feed) for feed in feeds]
+    feeds = dict.fromkeys(table.feed for table in database.schema.tables if table.feed)
+    paths = [database.feeds.path(feed) for feed in (*feeds, REQUESTS)]
     return " ".join(f"{path}@{SharedPath(database.spark, path).fingerprint()}" for path in paths)
 
 
 def _column_profile(database: Database, table: Table) -> DataFrame:
     columns = (
-        f"struct('{it.name}' column_name, '{it.type}' data_type, count_if({it.name} IS NULL) nulls)"
-        for it in table.fields
+        f"""struct('{field.name}' AS column_name, '{field.type}' AS data_type,
+                   count_if({field.name} IS NULL) AS nulls)"""
+        for field in table.fields
     )
     rows = database.spark.table(database.sql_name(table.name))
     counted = rows.selectExpr("count(*) AS row_count", f"array({', '.join(columns)}) AS columns")

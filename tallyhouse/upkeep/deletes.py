@@ -36,7 +36,7 @@ def cascade(spark: SparkSession, data_dir: str, store_dir: str | None = None) ->
                 rows = rows.withColumn("depth", F.when(F.col("named"), 0)).drop("named")
             goes = F.col("depth").isNotNull()
             tx.split(feed.name, rows, feed.columns, f"deleted_{feed.name}", goes)
-    return union_all(_listing(it, store[f"deleted_{it.name}"], "depth") for it in affected)
+    return union_all(_listing(feed, store[f"deleted_{feed.name}"], "depth") for feed in affected)
 
 
 def set_null(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -60,9 +60,10 @@ def restrict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -
     """Delete the named products and treatments that nothing refers to; the others are blocked."""
     feeds, store = Feeds(spark, data_dir), job_store(spark, store_dir, "delete_restrict")
     targets = {"product": (PRODUCTS, ()), "treatment": (LOOKUPS, ("treatment",))}
+    restricting = [link for link in FEED_LINKS if link.on_delete is RESTRICT]
     verdicts = []
     for target, (feed, kinds) in targets.items():
-        links = [it for it in FEED_LINKS if it.parent == feed.name and it.on_delete is RESTRICT]
+        links = [link for link in restricting if link.parent == feed.name]
         named = _flag_named(feeds, feed, kinds).where("named")
         children = {link.child: _referrers(feeds, link, named) for link in links}
         named = with_referrer_count(named, links, children)

@@ -8,7 +8,7 @@ from tallyhouse.library.database import Library
 from tallyhouse.operators.references import with_dangling
 from tallyhouse.school.database import School
 from tallyhouse.shop import jobs as shop
-from tallyhouse.upkeep.databases import DATABASES, build_all
+from tallyhouse.upkeep.databases import DATABASES, build_all, register_all
 from tests.support import Dataset, assert_rows, rows_of
 
 
@@ -103,6 +103,26 @@ def test_a_status_report_skips_the_other_statuses(spark, awkward, store_dir, ope
     assert any(line.startswith("PartitionFilters") and "issued" in line for line in plan)
 
 
+def test_the_catalog_follows_the_tables_to_a_new_layout(spark, awkward, store_dir, open_database):
+    expected = {table.name: open_database("library")[table.name] for table in Library.schema.tables}
+    for _ in range(2):
+        counts = register_all(spark, awkward.path, store_dir, names=["library"], prefix="town_")
+        sizes = [(f"town_library.{name}", rows.count()) for name, rows in expected.items()]
+        assert_rows(counts, sizes)
+        for name, rows in expected.items():
+            listed = spark.newSession().table(f"town_library.{name}")
+            assert_rows(listed.select(rows.columns), rows_of(rows))
+        open_database("library").reindex()
+
+
+def test_a_table_that_the_catalog_manages_is_never_replaced(spark, open_database):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.students")
+    with pytest.raises(ValueError, match="not an external table"):
+        open_database("school").register("taken")
+    assert spark.table("taken.students").count() == 3
+
+
 def test_a_stopped_run_resumes_and_new_files_cause_a_rebuild(spark, tmp_path, monkeypatch):
     data, store_dir = Dataset.write(tmp_path / "feeds", {}), str(tmp_path / "store")
 
