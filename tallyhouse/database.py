@@ -9,11 +9,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse import deletion
 from tallyhouse.functions.dates import clock
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
-from tallyhouse.operators import validation
+from tallyhouse.operators import deletion, validation
 from tallyhouse.operators.changes import highest, with_defaults
 from tallyhouse.operators.joins import flag_known
 from tallyhouse.operators.validation import accepted, refuse, refused
