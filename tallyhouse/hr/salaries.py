@@ -1,14 +1,17 @@
 """Salary changes. Requests take effect in id order, and no salary ever falls."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_hundredths, raised_by, to_hundredths
 from tallyhouse.hr.tables import EMPLOYEES, SALARY_LIMIT
 from tallyhouse.operators.balances import compound
+from tallyhouse.operators.blocks import Blocks, plan_blocks
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.validation import refuse
-from tallyhouse.operators.windows import max_before, with_running
+from tallyhouse.operators.windows import max_before, with_running_in
 from tallyhouse.plans.lineage import materialize
 
 # The messages with which salaries are refused.
@@ -30,19 +33,17 @@ def judge_raises(requests: DataFrame, employees: DataFrame) -> DataFrame:
     Each raise builds on the rounded result of the one before: 100.05 raised twice by 10 gives
     110.06 and then 121.07.
     """
-    return _verdicts(_after_raises(_with_opening_salary(requests, employees)), requests.columns)
+    return _judge(requests, employees, _after_raises)
 
 
 def judge_new_salaries(requests: DataFrame, employees: DataFrame) -> DataFrame:
     """Add ``outcome``, ``salary_before`` and ``salary_after`` to requests with a ``new_salary``."""
-    rows = _after_new_salaries(_with_opening_salary(requests, employees))
-    return _verdicts(rows, requests.columns)
+    return _judge(requests, employees, _after_new_salaries)
 
 
 def judge_changes(requests: DataFrame, employees: DataFrame) -> DataFrame:
     """The same for a mix of raises and new salaries, each meeting what the earlier ones left."""
-    rows = _after_raises(_after_new_salaries(_with_opening_salary(requests, employees)))
-    return _verdicts(rows, requests.columns)
+    return _judge(requests, employees, _after_new_salaries, _after_raises)
 
 
 def with_final_salaries(employees: DataFrame, judged: DataFrame) -> DataFrame:
@@ -51,27 +52,34 @@ def with_final_salaries(employees: DataFrame, judged: DataFrame) -> DataFrame:
     return employees.drop("salary").join(final, "employee_id").select(employees.columns)
 
 
-def _with_opening_salary(requests: DataFrame, employees: DataFrame) -> DataFrame:
+def _judge(
+    requests: DataFrame, employees: DataFrame, *steps: Callable[[Blocks, DataFrame], DataFrame]
+) -> DataFrame:
+    """Start ``salary_before`` at the stored salary, let the steps lift it, and then decide."""
+    per_employee = plan_blocks(requests, ["employee_id"], "request_id")
     staff = employees.selectExpr("employee_id", "salary AS salary_before", "true AS employed")
-    return skew_join(requests, staff, "employee_id", "left")
+    rows = skew_join(requests, staff, "employee_id", "left")
+    for step in steps:
+        rows = step(per_employee, rows)
+    return rows.select(*requests.columns, *_verdict())
 
 
-def _after_new_salaries(rows: DataFrame) -> DataFrame:
+def _after_new_salaries(per_employee: Blocks, rows: DataFrame) -> DataFrame:
     """Since decreases are refused, a salary is at least the highest storable one asked for."""
     asked = F.col("new_salary")
-    return _lifted(rows, F.when(~_is_raise() & (F.abs(asked) <= SALARY_LIMIT), asked))
+    return _lifted(per_employee, rows, F.when(~_is_raise() & (F.abs(asked) <= SALARY_LIMIT), asked))
 
 
-def _after_raises(rows: DataFrame) -> DataFrame:
+def _after_raises(per_employee: Blocks, rows: DataFrame) -> DataFrame:
     points = F.when(_is_raise(), to_hundredths(F.col("raise_pct")))
     cents, limit = to_hundredths(F.col("salary_before")), int(SALARY_LIMIT * 100)
     raised = compound(materialize(rows), "employee_id", "request_id", points, cents, limit)
-    return _lifted(raised, from_hundredths(F.col("balance")))
+    return _lifted(per_employee, materialize(raised), from_hundredths(F.col("balance")))
 
 
-def _lifted(rows: DataFrame, reached: Column) -> DataFrame:
+def _lifted(per_employee: Blocks, rows: DataFrame, reached: Column) -> DataFrame:
     """Lift each ``salary_before`` to the most that the employee's earlier requests reached."""
-    rows = with_running(rows, ["employee_id"], "request_id", peak=max_before(reached))
+    rows = with_running_in(per_employee, rows, peak=max_before(reached))
     before = F.when(F.col("employed"), F.greatest("salary_before", "peak"))
     return rows.withColumn("salary_before", before.cast(_SALARY)).drop("peak")
 
@@ -80,7 +88,7 @@ def _is_raise() -> Column:
     return F.col("request_type") == "raise_salary"
 
 
-def _verdicts(rows: DataFrame, request_columns: list[str]) -> DataFrame:
+def _verdict() -> list[Column]:
     before, asked = F.col("salary_before"), F.col("new_salary")
     proposal = F.when(_is_raise(), raised_by(before, F.col("raise_pct"))).otherwise(asked)
     size = F.when(_is_raise(), proposal).otherwise(F.abs(asked))
@@ -92,5 +100,4 @@ def _verdicts(rows: DataFrame, request_columns: list[str]) -> DataFrame:
         .otherwise("applied")
     )
     after = F.when(outcome == "applied", proposal.try_cast(_SALARY)).otherwise(before)
-    verdict = [outcome.alias("outcome"), before, after.alias("salary_after")]
-    return rows.select(*request_columns, *verdict)
+    return [outcome.alias("outcome"), before, after.alias("salary_after")]

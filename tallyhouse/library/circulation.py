@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import is_one_of
 from tallyhouse.library.tables import ISSUED_BOOKS, LOAN_STATUSES
+from tallyhouse.operators.blocks import plan_blocks
 from tallyhouse.operators.changes import apply_deltas, apply_latest
 from tallyhouse.operators.joins import flag_known, skew_join
 from tallyhouse.operators.validation import with_declared_spellings
@@ -17,8 +18,8 @@ from tallyhouse.operators.windows import (
     max_before,
     sum_before,
     sum_so_far,
-    with_previous,
-    with_running,
+    with_previous_in,
+    with_running_in,
 )
 from tallyhouse.plans.lineage import materialize
 
@@ -42,8 +43,9 @@ def is_return(old_status: Column | str, new_status: Column | str) -> Column:
 
 def judge_issues(requests: DataFrame, books: DataFrame, members: DataFrame) -> DataFrame:
     """Add the ``outcome`` to borrowing requests, in id order, and ``copies_after`` if issued."""
+    per_book = plan_blocks(requests, ["book_id"], "request_id")
     rows = _with_standing(requests, books, members)
-    rows = with_running(rows, ["book_id"], "request_id", asked_before=sum_before("asks"))
+    rows = with_running_in(per_book, rows, asked_before=sum_before("asks"))
     left = or_zero("available_copies") - or_zero("asked_before")
     outcome = _issue_outcome(left > 0)
     copies_after = F.when(outcome == "issued", left - 1).alias("copies_after")
@@ -62,16 +64,12 @@ def judge_issues_between_returns(
     returns = returns.selectExpr("request_id", "book_id", "1 AS returned")
     rows = _with_standing(requests.unionByName(returns, allowMissingColumns=True), books, members)
     asks = F.when(F.col("returned").isNull(), F.col("asks"))
-    rows = with_running(
-        materialize(rows.withColumn("asks", or_zero(asks))),
-        ["book_id"],
-        "request_id",
-        asked=sum_so_far("asks"),
-        came_back=sum_so_far("returned"),
-    )
-    supply = F.greatest(F.lit(0), F.col("available_copies") + or_zero("came_back"))
+    rows = materialize(rows.withColumn("asks", or_zero(asks)))
+    per_book = plan_blocks(rows, ["book_id"], "request_id")
+    rows = with_running_in(per_book, rows, asked=sum_so_far("asks"), back=sum_so_far("returned"))
+    supply = F.greatest(F.lit(0), F.col("available_copies") + or_zero("back"))
     rows = rows.withColumn("shortfall", F.col("asked") - supply)
-    rows = with_running(rows, ["book_id"], "request_id", worst=max_before("shortfall"))
+    rows = with_running_in(per_book, rows, worst=max_before("shortfall"))
     on_shelf = F.col("shortfall") - F.col("asks") < F.greatest(F.lit(0), "worst")
     decided = rows.where("returned IS NULL")
     return decided.select(*requests.columns, _issue_outcome(on_shelf).alias("outcome"))
@@ -95,12 +93,10 @@ def judge_updates(requests: DataFrame, loans: DataFrame) -> DataFrame:
         .when(~is_one_of("status", *LOAN_STATUSES), "bad_status")
         .otherwise("updated")
     )
-    rows = skew_join(requests, stored, "issue_id", "left")
-    rows = materialize(rows.withColumn("outcome", outcome))
+    rows = skew_join(requests, stored, "issue_id", "left").withColumn("outcome", outcome)
     valid = F.col("outcome") == "updated"
-    rows = with_previous(
-        rows, ["issue_id"], "request_id", "old", F.col("status"), valid, F.col("stored_status")
-    )
+    per_loan = plan_blocks(requests, ["issue_id"], "request_id")
+    rows = with_previous_in(per_loan, rows, "old", F.col("status"), valid, F.col("stored_status"))
     restocks = (valid & is_return("old", "status")).eqNullSafe(True).alias("restocks")
     return rows.select(*requests.columns, "book_id", "outcome", restocks)
 

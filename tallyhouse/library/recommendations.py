@@ -10,7 +10,7 @@ picks that scoring every book for every member would.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import skew_join, union_all
 from tallyhouse.operators.windows import sum_before, sum_so_far, with_rank, with_running
 from tallyhouse.plans.lineage import materialize
 
@@ -27,8 +27,7 @@ def recommend(history: DataFrame, books: DataFrame, k: int = 5) -> DataFrame:
     shelved = books.select("book_id", F.explode(F.array_compact(shelves)).alias("shelf"))
     read = materialize(history.select("member_id", "book_id").distinct().join(shelved, "book_id"))
 
-    candidates = _slots(read, k).join(_shelf_order(read), ["shelf", "place"])
-    scored = candidates.selectExpr("member_id", "book_id", "pull * share AS score")
+    scored = _candidates(read, materialize(_shelf_order(read)), k)
     unread = scored.join(read, ["member_id", "book_id"], "left_anti")
     best = unread.groupBy("member_id", "book_id").agg(F.max("score").alias("score"))
     best_first = Window.partitionBy("member_id").orderBy(F.desc("score"), "book_id")
@@ -47,12 +46,13 @@ def _shelf_order(read: DataFrame) -> DataFrame:
     )
 
 
-def _slots(read: DataFrame, k: int) -> DataFrame:
-    """The places to look at for each member and shelf: the first k, and one more per book read."""
+def _candidates(read: DataFrame, shelf_order: DataFrame, k: int) -> DataFrame:
+    """The scored books for each member and shelf: the first k, and one more per book read there."""
     group = ["member_id", "shelf"]
     pull = F.when(F.col("shelf") == _WHOLE_LIBRARY, _LIBRARY_PULL).otherwise(F.count("*") ** 2)
     tastes = read.groupBy(group).agg(pull.alias("pull"))
-    first = tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(k))))
+    first = tastes.join(shelf_order.where(F.col("place") <= k), "shelf")
     numbered = with_running(read, group, "book_id", number=sum_so_far(F.lit(1)))
-    further = skew_join(numbered, tastes, group).withColumn("place", F.col("number") + k)
-    return first.unionByName(further.select(first.columns))
+    places = skew_join(numbered, tastes, group).withColumn("place", F.col("number") + k)
+    further = places.drop("book_id").join(shelf_order, ["shelf", "place"])
+    return union_all([first, further]).selectExpr("member_id", "book_id", "pull * share AS score")

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.blocks import hot_group_rows
+from tallyhouse.operators.blocks import Blocks, hot_group_rows, plan_blocks
 from tallyhouse.operators.joins import not_matching, skew_join, union_all
-from tallyhouse.operators.windows import sum_before, sum_so_far, with_running
+from tallyhouse.operators.windows import sum_before, sum_so_far, with_running, with_running_in
 from tallyhouse.plans.lineage import materialize
 
 log = logging.getLogger(__name__)
@@ -40,12 +40,13 @@ def refused_orders(needs: DataFrame, stock: DataFrame) -> DataFrame:
     """
     demand = needs.groupBy("item").agg(F.sum("need").alias("demand"))
     scarce = demand.join(stock, "item").withColumn("stock", or_zero("stock").cast("bigint"))
-    scarce = scarce.where("demand > stock").select("item", "stock")
-    contested = materialize(skew_join(needs, scarce, "item"))
-    return _short_items(contested, _refused_turns(contested))
+    scarce = materialize(scarce.where("demand > stock").select("item", "stock"))
+    contested = materialize(needs.join(scarce, "item"))
+    per_item = plan_blocks(contested, ["item"], "turn")
+    return _short_items(per_item, contested, _refused_turns(per_item, contested))
 
 
-def _refused_turns(pending: DataFrame) -> DataFrame:
+def _refused_turns(per_item: Blocks, pending: DataFrame) -> DataFrame:
     portion = _PORTION_FACTOR * hot_group_rows(pending.sparkSession)
     refusals, size, stalled = [], math.inf, False
     while True:
@@ -62,15 +63,15 @@ def _refused_turns(pending: DataFrame) -> DataFrame:
             verdicts = materialize(_verdicts_in_turn(earliest))
             refusals.append(verdicts.where("NOT filled"))
         else:
-            verdicts = materialize(_sure_to_be_filled(pending))
+            verdicts = materialize(_sure_to_be_filled(per_item, pending))
         pending = materialize(_remainder(pending, verdicts))
     refusals.append(_verdicts_in_turn(pending).where("NOT filled"))
     return materialize(union_all(orders.select("turn") for orders in refusals).distinct())
 
 
-def _sure_to_be_filled(needs: DataFrame) -> DataFrame:
+def _sure_to_be_filled(per_item: Blocks, needs: DataFrame) -> DataFrame:
     """``turn`` and ``filled`` of the orders that fit even if all before them are filled."""
-    claimed = with_running(needs, ["item"], "turn", claimed=sum_so_far("need"))
+    claimed = with_running_in(per_item, needs, claimed=sum_so_far("need"))
     orders = claimed.groupBy("turn").agg(F.expr("bool_and(claimed <= stock) AS filled"))
     return orders.where("filled")
 
@@ -117,9 +118,9 @@ def _verdicts_in_turn(portion: DataFrame) -> DataFrame:
     return in_turn.mapInArrow(run, "turn bigint, filled boolean")
 
 
-def _short_items(contested: DataFrame, refused: DataFrame) -> DataFrame:
+def _short_items(per_item: Blocks, contested: DataFrame, refused: DataFrame) -> DataFrame:
     needs = contested.join(refused.selectExpr("turn", "true AS refused"), "turn", "left")
     taken = sum_before(F.when(F.col("refused").isNull(), F.col("need")))
-    needs = with_running(needs, ["item"], "turn", taken=taken)
+    needs = with_running_in(per_item, needs, taken=taken)
     short = needs.where(F.col("refused") & (F.col("need") > F.col("stock") - or_zero("taken")))
     return short.groupBy("turn").agg(F.min("item").alias("short_item"))

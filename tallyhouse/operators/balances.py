@@ -9,7 +9,7 @@ from a forecast of what the earlier ones leave. All blocks up to the first that
 forecast started from the true balance and are final; the later ones go through another pass,
 without the events that can no longer have an effect. The result is always that of a plain loop.
 
-The input is read more than once, so pass rows that are stored.
+The input is read more than once, so pass rows that are stored. The result should be read once.
 """
 
 import logging
@@ -114,7 +114,7 @@ def _with_balances(
         settled.append(pending.where(~live).select(events.columns))
         pending = pending.where(live)
         blocks = plan_blocks(pending, ["_key"], "_turn")
-        if blocks is None:
+        if not blocks.cuts:
             break
         log.info("Replaying %d hot values of %s in blocks", len(blocks.hot), key)
         replayed = materialize(_replay(_forecast(pending, blocks, rule, bool(once_per)), rule))
@@ -125,7 +125,7 @@ def _with_balances(
             pending = materialize(_void_served_claims(pending, final))
 
     whole = pending.selectExpr("*", f"0 AS {BLOCK}", "false AS _served")
-    return union_all([materialize(_replay(whole, rule).select(result)), *settled])
+    return union_all([_replay(whole, rule).select(result), *settled])
 
 
 def _forecast(events: DataFrame, blocks: Blocks, rule: _Rule, has_claimants: bool) -> DataFrame:

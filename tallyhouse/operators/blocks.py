@@ -33,12 +33,16 @@ def hot_group_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Where to cut which groups. ``hot`` holds hashes of the groups' keys."""
+    """Where to cut which groups. ``hot`` holds hashes of their keys; without ``cuts``, none is cut.
+
+    Any plan gives right results, so one made on rows that are cheap to read can serve for the same
+    rows after joins, or for a part of them.
+    """
 
     by: Sequence[str]
     order: str
-    hot: Sequence[int]
-    cuts: Sequence[float]
+    hot: Sequence[int] = ()
+    cuts: Sequence[float] = ()
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``BLOCK``, which rises with the order column and is null in groups left whole."""
@@ -75,8 +79,8 @@ class Blocks:
         return rows.join(carried, same_block, "left").drop(*keys.values())
 
 
-def plan_blocks(rows: DataFrame, by: Sequence[str], order: str) -> Blocks | None:
-    """Decide where to cut the groups of ``by``, or return None if each fits in a task.
+def plan_blocks(rows: DataFrame, by: Sequence[str], order: str) -> Blocks:
+    """Decide where to cut those groups of ``by`` that are too large for a task.
 
     Without ``by`` all rows are one group, which is always cut. With n blocks the n largest groups
     are cut, so any group left whole is no larger than a block. ``order`` must be numeric.
@@ -89,7 +93,7 @@ def plan_blocks(rows: DataFrame, by: Sequence[str], order: str) -> Blocks | None
         sizes = rows.groupBy(F.xxhash64(*by)).count().where(F.col("count") > limit)
         hot = dict(sizes.orderBy(F.desc("count")).take(count))
         if not hot:
-            return None
+            return Blocks(by, order)
         count = min(count, 2 * math.ceil(sum(hot.values()) / limit))
     places = rows.where(_is_hot(by, list(hot))).select(F.col(order).cast("double"))
     cuts = places.approxQuantile(order, [i / count for i in range(1, count)], 0.25 / count)

@@ -47,11 +47,14 @@ def flag_new_keys(
 
 
 def replace_keys(
-    table: DataFrame, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
+    table: DataFrame, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
 ) -> DataFrame:
-    """Upsert: ``rows`` take the place of all rows with their keys or with a key in ``remove``."""
-    replaced = union_all(frame.select(*key) for frame in (rows, remove) if frame is not None)
-    return not_matching(table, replaced, key).unionByName(conform(rows, table))
+    """Upsert: ``rows`` take the place of all rows with their keys.
+
+    If ``touched`` is given, it holds those keys and any others whose rows are to be deleted.
+    """
+    untouched = not_matching(table, rows if touched is None else touched, key)
+    return untouched.unionByName(conform(rows, table))
 
 
 def update_where(table: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -68,13 +68,15 @@ def write_deletes(
         clearing = [link for link in links if link.child == name and link.parent in doomed]
         if not clearing and name not in doomed:
             continue
-        changed = tables[name].limit(0)
+        changed, touched = tables[name].limit(0), None
         if clearing:
-            changed = clear_references(tables[name], clearing, doomed).where("size(cleared) > 0")
+            cleared = clear_references(tables[name], clearing, doomed)
+            changed = materialize(cleared.where("size(cleared) > 0"))
         if name in doomed:
+            touched = changed.select(key).union(doomed[name].select(key))
             changed = changed.join(doomed[name], key, "left_anti")
             tx.append(f"deleted_{name}", doomed[name].select(key))
-        tx.merge(name, changed, key, remove=doomed.get(name))
+        tx.merge(name, changed, key, touched)
 
 
 def _children_of(parents: DataFrame, link: Link, schema: Schema, tables: Tables) -> DataFrame:

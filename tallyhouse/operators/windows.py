@@ -50,24 +50,23 @@ def with_running(
     rows: DataFrame, by: Sequence[str], order: str, /, **columns: Running
 ) -> DataFrame:
     """Add running aggregates in ascending ``order``, a number that is unique within a group."""
-    return _accumulate(rows, plan_blocks(rows, by, order), by, order, columns)
+    return _accumulate(rows, plan_blocks(rows, by, order), columns)
 
 
-def with_previous(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: str,
-    name: str,
-    value: Column,
-    where: Column,
-    initial: Column,
+def with_running_in(blocks: Blocks, rows: DataFrame, /, **columns: Running) -> DataFrame:
+    """The same in the groups and order of blocks that are already planned."""
+    return _accumulate(rows, blocks, columns)
+
+
+def with_previous_in(
+    blocks: Blocks, rows: DataFrame, name: str, value: Column, where: Column, initial: Column
 ) -> DataFrame:
-    """Add the ``value``, null or not, of the last earlier row that meets ``where``.
+    """Add the ``value``, null or not, of the group's last earlier row that meets ``where``.
 
     Rows that have no such predecessor get ``initial``.
     """
-    setting = F.when(where, F.struct(order, value.alias("value")))
-    rows = with_running(rows, by, order, **{name: max_before(setting)})
+    setting = F.when(where, F.struct(blocks.order, value.alias("value")))
+    rows = _accumulate(rows, blocks, {name: max_before(setting)})
     last = F.col(name)
     return rows.withColumn(name, F.when(last.isNull(), initial).otherwise(last["value"]))
 
@@ -89,7 +88,7 @@ def with_ids(
 def with_rank(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the group with a higher value: ties share a rank."""
     blocks = plan_blocks(rows, by, value)
-    if blocks is None:
+    if not blocks.cuts:
         return rows.withColumn(name, F.rank().over(_highest_first(by, value)).cast("bigint"))
     ranked = _accumulate_ties(rows, blocks, F.count("*"), name, sum_before("_tied"))
     return ranked.withColumn(name, or_zero(name) + 1)
@@ -98,7 +97,7 @@ def with_rank(rows: DataFrame, by: Sequence[str], value: str, name: str) -> Data
 def with_sum_from_top(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of the group's values that are at least this row's: ties share a sum."""
     blocks = plan_blocks(rows, by, value)
-    if blocks is None:
+    if not blocks.cuts:
         return rows.withColumn(name, F.sum(value).over(_highest_first(by, value)))
     return _accumulate_ties(rows, blocks, F.sum(value), name, sum_so_far("_tied"))
 
@@ -108,15 +107,10 @@ def _highest_first(by: Sequence[str], value: str) -> WindowSpec:
 
 
 def _accumulate(
-    rows: DataFrame,
-    blocks: Blocks | None,
-    by: Sequence[str],
-    order: str,
-    columns: dict[str, Running],
-    descending: bool = False,
+    rows: DataFrame, blocks: Blocks, columns: dict[str, Running], descending: bool = False
 ) -> DataFrame:
-    direction = F.desc(order) if descending else F.asc(order)
-    if blocks is None:
+    by, direction = blocks.by, F.desc(blocks.order) if descending else F.asc(blocks.order)
+    if not blocks.cuts:
         whole = Window.partitionBy(*by).orderBy(direction)
         return rows.withColumns({name: running.over(whole) for name, running in columns.items()})
     carried = {
@@ -139,6 +133,6 @@ def _accumulate_ties(
     """Accumulate from the top over one row per distinct value, since no cut can part equal ones."""
     keys = {key: f"_tie_{key}" for key in (*blocks.by, blocks.order)}
     ties = rows.groupBy(*keys).agg(tied.alias("_tied"))
-    ties = _accumulate(ties, blocks, blocks.by, blocks.order, {name: running}, descending=True)
+    ties = _accumulate(ties, blocks, {name: running}, descending=True)
     same_value = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in keys.items()]
     return rows.join(ties.withColumnsRenamed(keys), same_value).select(*rows.columns, name)

@@ -92,7 +92,7 @@ class School(Database):
         last_id = highest("enrollment_id", self.submitted("enrollments"))
         effective = _record(tx, _judge(self.feeds.requests(*CHANGE_TYPES), loaded, loader), last_id)
         changed = enrollments.changed_pairs(loaded, effective)
-        tx.replace("enrollments", replace_keys(loaded, changed, PAIR, remove=effective))
+        tx.replace("enrollments", replace_keys(loaded, changed, PAIR, touched=effective))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:
         enrolled, students, courses = tables["enrollments"], tables["students"], tables["courses"]
@@ -122,7 +122,7 @@ class School(Database):
                 require_none(CHANGES.refusals(outcomes), "A request was refused")
             effective = _record(tx, outcomes, self.last_id("enrollments"))
             changed = enrollments.changed_pairs(named, effective)
-            tx.merge("enrollments", changed, PAIR, remove=effective)
+            tx.merge("enrollments", changed, PAIR, touched=effective)
             return tx.appended(CHANGES.name)
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.blocks import plan_blocks
 from tallyhouse.operators.changes import replace_keys
 from tallyhouse.operators.joins import flag_known, skew_join
 from tallyhouse.operators.validation import broken_bound
-from tallyhouse.operators.windows import with_previous
-from tallyhouse.plans.lineage import materialize
+from tallyhouse.operators.windows import with_previous_in
 from tallyhouse.school.tables import ENROLLMENTS
 
 PAIR = list(ENROLLMENTS.unique)
@@ -53,10 +53,11 @@ def judge_changes(
     rows = flag_known(requests, "student_id", students, "admitted")
     rows = flag_known(rows, "course_id", courses, "offered").withColumn("fault", fault)
     stored = enrollments.select(PAIR).distinct().withColumn("stored", F.lit(True))
-    rows = materialize(skew_join(rows, stored, PAIR, "left"))
+    rows = skew_join(rows, stored, PAIR, "left")
 
     decisive, at_first = F.col("fault").isNull() & ~corrects, F.col("stored").isNotNull()
-    rows = with_previous(rows, PAIR, "request_id", "present", enrolls, decisive, at_first)
+    per_pair = plan_blocks(requests, PAIR, "request_id")
+    rows = with_previous_in(per_pair, rows, "present", enrolls, decisive, at_first)
     present = F.col("present")
     outcome = F.coalesce(
         "fault",
@@ -99,7 +100,7 @@ def upsert_latest(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
         F.max_by("marks", "request_id").alias("marks"),
         F.max_by(F.col("request_type") == "withdraw", "request_id").alias("withdrawn"),
     )
-    return replace_keys(snapshot, latest.where("NOT withdrawn"), PAIR, remove=latest)
+    return replace_keys(snapshot, latest.where("NOT withdrawn"), PAIR, touched=latest)
 
 
 def _breaks_rule(column: str) -> Column:

@@ -82,7 +82,7 @@ def judge_requests(requests: DataFrame, customers: DataFrame, products: DataFram
     """Decide one-line order requests in id order, at current prices and without overselling.
 
     Adds the ``price`` and the ``outcome``. Placed requests also get their ``total_amount`` and the
-    product's ``stock_after``. A refused request takes nothing. The result is cheap to read again.
+    product's ``stock_after``. A refused request takes nothing. The result is stored.
     """
     offers = products.selectExpr("product_id", "price", "stock", "true AS listed")
     rows = flag_known(requests, "customer_id", customers, "registered")
@@ -96,13 +96,14 @@ def judge_requests(requests: DataFrame, customers: DataFrame, products: DataFram
         .when(~placed, "out_of_stock")
         .otherwise("placed")
     )
-    return draw_down(rows, "product_id", "request_id", "claim", "stock").select(
+    outcomes = draw_down(rows, "product_id", "request_id", "claim", "stock").select(
         *requests.columns,
         "price",
         outcome.alias("outcome"),
         F.when(placed, line_amount()).cast(MONEY).alias("total_amount"),
         F.col("balance").cast("int").alias("stock_after"),
     )
+    return materialize(outcomes)
 
 
 def with_new_ids(outcomes: DataFrame, last_order_id: Column, last_line_id: Column) -> DataFrame:

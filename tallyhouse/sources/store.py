@@ -227,21 +227,21 @@ class Transaction:
         return self._store.scan(table.ddl, table.folders[-1])
 
     def merge(
-        self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None
+        self, name: str, rows: DataFrame, key: Sequence[str], touched: DataFrame | None = None
     ) -> None:
-        """Put the rows in the place of all rows with their keys or with a key in ``remove``.
+        """Upsert the rows and delete those of other ``touched`` keys, as ``replace_keys`` does.
 
         The first change to a table writes all of it, and later ones only what they change.
         """
         key, table = list(key), self._tables.get(name)
         if table is None or table.key not in ([], key) or self._is_overgrown(table):
             current = self._current(name)
-            whole = rows if current is None else replace_keys(current, rows, key, remove)
+            whole = rows if current is None else replace_keys(current, rows, key, touched)
             self._rewrite(name, whole)
             return
         patch = self._conformed(name, rows)
-        if remove is not None:
-            patch = union_all([patch, remove.select(*key, F.lit(True).alias("_gone"))])
+        if touched is not None:
+            patch = union_all([patch, touched.select(*key, F.lit(True).alias("_gone"))])
         self._tables[name] = replace(table, key=key)
         self._patch(name, patch.withColumn("_replaces", F.lit(True)))
 

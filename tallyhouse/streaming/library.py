@@ -55,8 +55,8 @@ class Circulation(Consumer):
         decided = circulation.judge_issues_between_returns(issues, returns, books, members)
         decided, issued = materialize(decided), F.col("outcome") == "issued"
         tx.merge("books", _count(books, [decided, returns, arrivals], sign=+1), ["book_id"])
-        tx.merge("new_loans", decided.where(issued), _REQUEST, remove=decided.where(~issued))
-        tx.merge("refused_issues", decided.where(~issued), _REQUEST, remove=decided.where(issued))
+        tx.merge("new_loans", decided.where(issued), _REQUEST, touched=decided)
+        tx.merge("refused_issues", decided.where(~issued), _REQUEST, touched=decided)
 
     def _update_loans(self, tx: Transaction, new: DataFrame) -> DataFrame:
         """Judge all updates, old and new, of the loans that new ones name, and return them."""
@@ -67,7 +67,7 @@ class Circulation(Consumer):
         stored = materialize(matching(self.feeds.as_sent(ISSUED_BOOKS.feed), new, _LOAN).distinct())
         judged = materialize(circulation.judge_updates(history.select(_UPDATE_COLUMNS), stored))
         returns = judged.where("restocks").selectExpr("request_id", "book_id", "'returned' outcome")
-        tx.merge("returns", returns, _REQUEST, remove=judged.where("NOT restocks"))
+        tx.merge("returns", returns, _REQUEST, touched=judged)
         valid = F.col("outcome") == "updated"
         tx.merge("loans", circulation.updated_loans(stored, judged.where(valid)), _LOAN)
         tx.append("refused_updates", judged.where(~valid).join(new, _REQUEST, "left_semi"))

@@ -33,8 +33,8 @@ class EnrollmentChanges(Consumer):
         judged = enrollments.judge_changes(history, opening, students, self.feeds.rows_for(COURSES))
         effective = materialize(judged.where(F.col("outcome").isin(*EFFECTIVE)))
         changed = enrollments.changed_pairs(opening, effective)
-        current = replace_keys(opening, changed, PAIR, remove=effective)
-        tx.merge("enrollments", current, PAIR, remove=new)
+        current = replace_keys(opening, changed, PAIR, touched=effective)
+        tx.merge("enrollments", current, PAIR, touched=new)
 
 
 def _opening_rows(submitted: DataFrame) -> DataFrame:

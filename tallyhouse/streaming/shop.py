@@ -44,8 +44,8 @@ class OrderPlacement(Consumer):
         stock = apply_deltas(stock, decided, "product_id", **_stock_effects(+1))
         tx.merge("stock", stock, ["product_id"])
         placed = F.col("outcome") == "placed"
-        tx.merge("placed_orders", decided.where(placed), ["request_id"], decided.where(~placed))
-        tx.merge("refused_requests", decided.where(~placed), ["request_id"], decided.where(placed))
+        tx.merge("placed_orders", decided.where(placed), ["request_id"], touched=decided)
+        tx.merge("refused_requests", decided.where(~placed), ["request_id"], touched=decided)
 
 
 def _stock_effects(sign: int) -> dict[str, Column]:

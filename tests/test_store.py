@@ -62,7 +62,8 @@ def test_appends_and_merges_add_up_across_compactions(spark, store, monkeypatch,
             if step % 3 == 1:
                 tx.append("rows", frame(spark, PAIRS, rows))
             else:
-                tx.merge("rows", frame(spark, PAIRS, rows), ["id"], frame(spark, PAIRS, removed))
+                touched = frame(spark, PAIRS, rows + removed)
+                tx.merge("rows", frame(spark, PAIRS, rows), ["id"], touched)
                 replaced = {key for key, _ in rows + removed} - {None}
                 expected = [row for row in expected if row[0] not in replaced]
         expected += rows

@@ -60,10 +60,19 @@ def test_previous_value_may_be_null_and_skips_rows_that_do_not_count(rows):
         if value != 5:
             last[team] = value
     counts = ~F.col("value").eqNullSafe(5)
-    result = windows.with_previous(rows, ["team"], "id", "old", F.col("value"), counts, F.lit(99))
+    blocks = plan_blocks(rows, ["team"], "id")
+    result = windows.with_previous_in(blocks, rows, "old", F.col("value"), counts, F.lit(99))
     assert_rows(result, expected)
 
 
+def test_blocks_planned_on_other_rows_give_the_same_result(rows):
+    blocks = plan_blocks(rows.where("id > 0 AND team = 1"), ["team"], "id")
+    result = windows.with_running_in(blocks, rows, total=windows.sum_so_far("value"))
+    total = F.sum("value").over(Window.partitionBy("team").orderBy("id"))
+    assert blocks.cuts
+    assert_rows(result, rows_of(rows.select("*", total)))
+
+
 def test_ids_have_no_gaps_and_ignore_the_partitioning(rows):
     chosen = sorted(row_id for row_id, _, value in rows_of(rows) if value == 5)
     numbered = windows.with_ids(rows.repartition(7), "id", "new_id", 40, F.col("value") == 5)
@@ -76,4 +85,4 @@ def test_only_hot_groups_are_cut_and_their_blocks_are_even(rows):
     sizes = rows_of(assigned.groupBy("team", BLOCK).count())
     assert {team for team, block, _ in sizes if block is not None} == {1, None}
     assert max(size for _, _, size in sizes) <= 50
-    assert plan_blocks(rows.where("team > 1"), ["team"], "id") is None
+    assert not plan_blocks(rows.where("team > 1"), ["team"], "id").cuts
