@@ -81,7 +81,13 @@ class Database(Store, ABC):
         That is ``request_type``, or the ledger's only type, or else a column of that name.
         """
         types = [request_type] if request_type else ledger.request_types
-        batch = self.feeds.requests(*types) if requests is None else as_requests(requests, *types)
+        if requests is not None:
+            batch = as_requests(requests, *types)
+        elif self.feeds:
+            self.feeds.relist()
+            batch = self.feeds.requests(*types)
+        else:
+            raise ValueError("A database without feeds has to be given its requests")
         batch = with_arguments(batch, *ledger.request_types)
         if ledger.name not in self:
             return batch

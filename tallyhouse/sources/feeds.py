@@ -281,6 +281,10 @@ class Feeds:
     def path(self, feed: Feed) -> str:
         return f"{self.data_dir}/{feed.name}.parquet"
 
+    def relist(self) -> None:
+        """Let later reads see the files that have arrived since."""
+        self._listed = {}
+
     def as_sent(self, feed: Feed) -> DataFrame:
         """Every row, copies included."""
         if feed.name not in self._listed:

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # of the format then stores differences, which makes files half as large and quicker to write.
 _ENCODING = {"parquet.writer.version": "v2", "parquet.dictionary.page.size": 64 * 1024}
 
+# A table of little else than sorted ids would shrink so far that Spark, which goes by the size on
+# disk, might broadcast tens of millions of its rows. Such tables keep the plain encoding.
+_MIN_COLUMNS = 4
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that fails rather than overwrite anything."""
-    return rows.write.format("parquet").options(**_ENCODING)
+    writer = rows.write.format("parquet")
+    return writer.options(**_ENCODING) if len(rows.columns) >= _MIN_COLUMNS else writer
 
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:

@@ -60,6 +60,7 @@ class Consumer(ABC):
         return self.store[table]
 
     def take_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        self.feeds.relist()
         key, unseen = self.feed.key, batch.distinct()
         if RECEIVED in self.store:
             seen = self.narrowed(from_lowest(self.store[RECEIVED], batch, key), batch, key)

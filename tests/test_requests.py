@@ -14,7 +14,7 @@ from tallyhouse.clinic.database import Clinic
 from tallyhouse.hr.database import Staff
 from tallyhouse.library.database import Library
 from tallyhouse.school.database import School
-from tallyhouse.shop.database import Shop
+from tallyhouse.shop.database import ORDER_REQUESTS, Shop
 from tallyhouse.sources.feeds import ORDER_ITEMS, SHOP_ORDERS
 from tests.support import Dataset, assert_rows, frame, rows_of
 
@@ -80,6 +80,14 @@ def test_orders_are_placed_once_and_block_a_delete_until_their_customer_goes(
     assert shop["order_items"].isEmpty()
 
 
+def test_an_open_database_sees_requests_that_arrive_later(spark, tmp_path):
+    data = Dataset.write(tmp_path, {})
+    shop = Shop(spark, data.path)
+    assert shop.pending(ORDER_REQUESTS).isEmpty()
+    data.add_file("requests", [{"request_id": 1, "request_type": "place_order"}])
+    assert shop.pending(ORDER_REQUESTS).count() == 1
+
+
 def test_a_batch_without_one_of_its_arguments_fails(spark, feeds, batch, tmp_path):
     with pytest.raises(AnalysisException, match="quantity"):
         Shop(spark, feeds, str(tmp_path)).place_orders(batch("customer_id int, product_id int"))

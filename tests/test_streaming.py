@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.consumer import Consumer, reopened
+from tallyhouse.streaming.shop import OrderTotals
 from tests.awkward import awkward_feeds
 from tests.expected import assert_expected, job_name
 from tests.support import Dataset, assert_rows, frame
@@ -80,6 +81,16 @@ def test_a_late_return_serves_a_request_that_was_refused(spark, tmp_path):
     assert_rows(store["loans"].select("issue_id", "status"), [(9, "Returned")])
 
 
+def test_a_running_stream_sees_orders_that_arrive_after_it_started(spark, tmp_path):
+    data = Dataset.write(tmp_path, {})
+    consumer = OrderTotals(spark, data.path)
+    for order in (1, 2):
+        data.add_file("shop_orders", [{"order_id": order}])
+        data.add_file("order_items", [{"order_item_id": order, "order_id": order}])
+        totals = consumer.catch_up("order_totals")
+    assert_rows(totals, [(1, 1, None), (2, 1, None)])
+
+
 def test_only_requests_behind_a_new_one_of_their_key_are_reopened(spark):
     columns = "request_id bigint, product_id bigint"
     stored = frame(spark, columns, [(1, 7), (5, 7), (6, 8), (8, 9)])
