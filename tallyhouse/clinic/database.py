@@ -107,7 +107,7 @@ class Clinic(Database):
         """Bring up to date the bills that the treatments just appended belong to."""
         given = tx["patient_treatments"]
         repriced = billing.repriced_bills(self["billing"], added, given, self["treatments"])
-        tx.merge("billing", repriced, ["bill_id"])
+        tx.merge("billing", materialize(repriced), ["bill_id"])
 
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("patients")

@@ -49,15 +49,26 @@ def find_tops(nodes: DataFrame) -> DataFrame:
 def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """``node`` and the sum of each measure over itself and all nodes that lead to it, each once.
 
-    After k passes a node holds the sum over everything less than 2^k steps below it. A pass hands
-    that sum to ``jump``, the ancestor 2^k steps up, and doubles the jump. Only rings are jumped to
-    for ever, and ``lowest``, the lowest node passed on the way, comes to identify each of them.
+    Most nodes are leaves. They are added to their parents at once and take no part in the passes.
     """
-    own = materialize(
-        flag_known(nodes, "parent", nodes, "linked", key="node").selectExpr(
-            "node", "IF(linked, parent, NULL) AS jump", "node AS lowest", *measures
-        )
+    parents = nodes.select("parent").distinct()
+    nodes = materialize(flag_known(nodes, "node", parents, "is_branch", key="parent"))
+    leaves, branches = nodes.where("NOT is_branch"), nodes.where("is_branch")
+    jumps = flag_known(branches, "parent", branches, "linked", key="node").selectExpr(
+        "node", "IF(linked, parent, NULL) AS jump", "node AS lowest", *measures
     )
+    own = _merged([jumps, leaves.selectExpr("parent AS node", *measures)], measures)
+    # A parent that is no node has only received sums, and so has no ``lowest``.
+    totals = _branch_totals(materialize(own.where("lowest IS NOT NULL")), measures)
+    return totals.unionByName(leaves.select("node", *measures))
+
+
+def _branch_totals(own: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """After k passes a node holds the sum over everything less than 2^k steps below it.
+
+    A pass hands that sum to ``jump``, the ancestor 2^k steps up, and doubles the jump. Only rings
+    are jumped to for ever, and ``lowest``, the lowest node passed on the way, identifies each ring.
+    """
     totals, targets = own, None
     while True:
         totals = materialize(_hand_up(totals, measures))
@@ -84,14 +95,15 @@ def _hand_up(totals: DataFrame, measures: Sequence[str]) -> DataFrame:
         "lowest_ahead < lowest AS found_lower",
     )
     kept, handed = totals.select("node", *measures), jumping.selectExpr("jump AS node", *measures)
-    return (
-        union_all([doubled, kept, handed])
-        .groupBy("node")
-        .agg(
-            *(F.max(name).alias(name) for name in ("jump", "lowest", "found_lower")),
-            *(F.sum(name).alias(name) for name in measures),
-        )
-    )
+    return _merged([doubled, kept, handed], measures)
+
+
+def _merged(parts: Sequence[DataFrame], measures: Sequence[str]) -> DataFrame:
+    """One row per node, with the parts' measures added up. Only one part has each other column."""
+    rows = union_all(parts)
+    names = [name for name in rows.columns if name != "node"]
+    merged = ((F.sum if name in measures else F.max)(name).alias(name) for name in names)
+    return rows.groupBy("node").agg(*merged)
 
 
 def _ring_totals(own: DataFrame, totals: DataFrame, measures: Sequence[str]) -> DataFrame:
