@@ -1,30 +1,29 @@
 """Cutting lineage on shared storage, so that a lost executor costs tasks and never the job."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import ScratchFolder
+from tallyhouse.sources.files import ScratchFolder, SharedPath
 from tallyhouse.sources.parquet import parquet_writer
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This library's folder under ``spark.checkpoint.dir``.
+    """This library's folder under ``spark.checkpoint.dir``, or else under the warehouse.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    A warehouse on the local disk serves only a session that runs on one machine.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = SharedPath(spark, spark.conf.get("spark.sql.warehouse.dir")).qualified()
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        folder = context.getCheckpointDir()
     return f"{folder.rstrip('/')}/tallyhouse"
 
 
@@ -45,12 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables made inside the block when it ends."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    It gives a function like ``materialize`` for a result that is to outlast the block.
+    """
     made: list[ScratchFolder] = []
+    keep = partial(copy_context().run, materialize)
     token = _scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in made:
