@@ -1,0 +1,48 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.joins import skew_join
+from tallyhouse.plans.lineage import materialize, scratch_scope
+
+
+def roots(links: DataFrame) -> DataFrame:
+    """For two columns of linked ids, each ``node`` with the smallest id that it reaches, ``root``.
+
+    A root has no row of its own. The steps needed grow with the logarithm of the longest chain,
+    and each takes minima before it shuffles, so a node may have any number of links.
+    """
+    with scratch_scope() as keep:
+        edges = materialize(_downward(links))
+        while not _are_stars(edges):
+            edges = materialize(_small_star(_large_star(edges)))
+        return keep(edges)
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    ends = links.toDF("one", "other").where("one != other")
+    return ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct()
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move the lower end of each edge to its own lowest neighbour."""
+    onward = skew_join(edges, _lowest(edges).withColumnRenamed("node", "root"), "root", "left")
+    return onward.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and all of its lower neighbours to the lowest of them."""
+    around = skew_join(edges, _lowest(edges), "node")
+    return _downward(around.selectExpr("if(root = lowest, node, root)", "lowest"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge down, and none from above."""
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, down)")
+    degrees = ends.groupBy("id").agg(F.max("down").alias("down"), F.count("*").alias("edges"))
+    return degrees.where("down = 1 AND edges > 1").isEmpty()
