@@ -5,22 +5,24 @@ them. Instead the problem is shrunk in passes. Only items in short supply matter
 sure to be refused if it needs more than is left, and sure to be filled if it fits even when every
 undecided order before it is filled. Without those orders, a smaller problem of this form remains.
 
-Orders that wait on one another in a long chain would take a pass each. When a pass settles few, or
-few are left, the earliest are settled in a single task, in a portion of bounded size.
+Passes go on while each halves the problem. What is left falls into components of orders that are
+tied by shared items, and these are settled side by side, each by a loop in order. A component too
+large for a task is cut by turn into portions, once, and only its stock is carried between them.
 """
 
 import logging
-import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.blocks import Blocks, hot_group_rows, plan_blocks
+from tallyhouse.operators.components import roots
 from tallyhouse.operators.joins import not_matching, skew_join, union_all
 from tallyhouse.operators.windows import sum_before, sum_so_far, with_running, with_running_in
 from tallyhouse.plans.lineage import materialize
@@ -47,25 +49,17 @@ def refused_orders(needs: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def _refused_turns(per_item: Blocks, pending: DataFrame) -> DataFrame:
-    portion = _PORTION_FACTOR * hot_group_rows(pending.sparkSession)
-    refusals, size, stalled = [], math.inf, False
-    while True:
+    few, size, refusals = hot_group_rows(pending.sparkSession), pending.count(), []
+    while size > few:
         hopeless = pending.where("need > stock")
         refusals.append(hopeless)
         pending = materialize(not_matching(pending, hopeless, ["turn"]))
+        pending = materialize(_remainder(pending, _sure_to_be_filled(per_item, pending)))
         before, size = size, pending.count()
-        if size <= portion:
-            break
         log.info("%d needs are undecided", size)
-        # One portion may be enough to free the rest, so a parallel pass always follows it.
-        stalled = not stalled and before - size < portion
-        if stalled and not (earliest := _earliest(pending, portion)).isEmpty():
-            verdicts = materialize(_verdicts_in_turn(earliest))
-            refusals.append(verdicts.where("NOT filled"))
-        else:
-            verdicts = materialize(_sure_to_be_filled(per_item, pending))
-        pending = materialize(_remainder(pending, verdicts))
-    refusals.append(_verdicts_in_turn(pending).where("NOT filled"))
+        if 2 * size > before:
+            break
+    refusals += _refused_in_turn(_in_components(pending), _PORTION_FACTOR * few)
     return materialize(union_all(orders.select("turn") for orders in refusals).distinct())
 
 
@@ -90,32 +84,60 @@ def _remainder(needs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return skew_join(undecided, items.where("demand > stock").drop("demand"), "item")
 
 
-def _earliest(needs: DataFrame, portion: int) -> DataFrame:
-    """The needs of as many of the first orders as fit in ``portion`` rows."""
-    sizes = materialize(needs.groupBy("turn").count())
-    sizes = with_running(sizes, [], "turn", so_far=sum_so_far("count"))
-    return materialize(needs.join(sizes.where(F.col("so_far") <= portion), "turn", "left_semi"))
-
-
-def _verdicts_in_turn(portion: DataFrame) -> DataFrame:
-    """``turn`` and ``filled`` of every order in a portion that is known to be small."""
+def _in_components(needs: DataFrame) -> DataFrame:
+    """Add the lowest item that each need is tied to through orders, as its ``component``."""
+    lowest = needs.groupBy("turn").agg(F.min("item").alias("lowest"))
+    tied = roots(needs.join(lowest, "turn").select("item", "lowest")).toDF("item", "root")
+    rooted = skew_join(needs, tied, "item", "left")
+    return materialize(rooted.select(*needs.columns, F.coalesce("root", "item").alias("component")))
+
+
+def _refused_in_turn(needs: DataFrame, portion: int) -> list[DataFrame]:
+    """The refused orders, from the first portion of every component, then the second and so on."""
+    if needs.groupBy("component").count().where(F.col("count") > portion).isEmpty():
+        return [_served(needs).where("NOT filled")]
+    sizes = materialize(needs.groupBy("component", "turn").count())
+    sizes = with_running(sizes, ["component"], "turn", earlier=sum_before("count"))
+    numbers = sizes.select("turn", F.floor(or_zero("earlier") / portion).alias("portion"))
+    needs = materialize(needs.join(numbers, "turn"))
+    last_needed = needs.groupBy("item").agg(F.max("portion").alias("last_portion"))
+    needs = materialize(skew_join(needs, last_needed, "item"), split_by="portion")
+
+    refusals, used = [], needs.selectExpr("item", "last_portion", "need AS used").limit(0)
+    for number in range(needs.agg(F.max("portion")).first()[0] + 1):
+        own = needs.where(F.col("portion") == number)
+        own = own.join(used.drop("last_portion"), "item", "left")
+        served = materialize(_served(own.withColumn("stock", F.col("stock") - or_zero("used"))))
+        refusals.append(served.where("NOT filled"))
+        taken = served.where("filled").selectExpr("item", "last_portion", "need AS used")
+        open_items = used.union(taken).where(F.col("last_portion") > number)
+        used = open_items.groupBy("item", "last_portion").agg(F.sum("used").alias("used"))
+        used = materialize(used)
+    return refusals
+
+
+def _served(needs: DataFrame) -> DataFrame:
+    """Add whether each need's order is ``filled``. A task loops over whole components."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        left, turns, verdicts = {}, [], []
-        for turn, needs in groupby(rows, key=itemgetter(0)):
-            after = {item: left.get(item, stock) - need for _, item, need, stock in needs}
-            filled = min(after.values()) >= 0
-            if filled:
-                left.update(after)
-            turns.append(turn)
-            verdicts.append(filled)
-        if turns:
-            yield pa.record_batch({"turn": turns, "filled": verdicts})
-
-    needs = portion.select("turn", "item", "need", "stock")
-    in_turn = needs.repartition(1).sortWithinPartitions("turn")
-    return in_turn.mapInArrow(run, "turn bigint, filled boolean")
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for some in batched(decided(rows), 10_000):
+            yield pa.RecordBatch.from_pylist(list(some), schema)
+
+    def decided(rows: Iterator[dict]) -> Iterator[dict]:
+        for _, component in groupby(rows, key=itemgetter("component")):
+            left = {}
+            for _, (*order,) in groupby(component, key=itemgetter("turn")):
+                after = {it["item"]: left.get(it["item"], it["stock"]) - it["need"] for it in order}
+                filled = min(after.values()) >= 0
+                if filled:
+                    left.update(after)
+                yield from ({**need, "filled": filled} for need in order)
+
+    result = needs.withColumn("filled", F.lit(True)).schema
+    schema = to_arrow_schema(result)
+    in_turn = needs.repartition("component").sortWithinPartitions("component", "turn")
+    return in_turn.mapInArrow(run, result)
 
 
 def _short_items(per_item: Blocks, contested: DataFrame, refused: DataFrame) -> DataFrame:

@@ -27,16 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/tallyhouse"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and return them as read from it.
 
     A Parquet table serves later steps better than ``checkpoint()``: they prune its columns, and
     Spark knows its true size when it picks a join. The table lasts until the enclosing
-    ``scratch_scope`` ends, or else until the application does.
+    ``scratch_scope`` ends, or else until the application does. With ``split_by``, each value of
+    that column has its own folder, and so can be read alone.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(spark, shared_folder(spark))
-    parquet_writer(rows).save(folder.location)
+    parquet_writer(rows).save(folder.location, partitionBy=split_by)
     folder.remove_at_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)

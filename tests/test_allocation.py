@@ -4,7 +4,9 @@ import random
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import allocation
 from tallyhouse.operators.allocation import refused_orders
 from tallyhouse.operators.blocks import HOT_GROUP_ROWS
 from tests.support import assert_rows, frame
@@ -22,6 +24,12 @@ def a_chain_in_which_each_order_waits_on_the_last():
     return needs, dict.fromkeys(range(121), 1)
 
 
+def many_short_chains():
+    firsts = {turn: turn % 40 * 100 + turn // 40 for turn in range(400)}
+    needs = [(turn, item, 1) for turn, first in firsts.items() for item in (first, first + 1)]
+    return needs, {item: 1 for _, item, _ in needs}
+
+
 def orders_larger_than_a_portion():
     needs = [(turn, item, 1) for turn in range(4) for item in range(turn * 60, turn * 60 + 120)]
     return needs, dict.fromkeys(range(300), 1)
@@ -29,7 +37,12 @@ def orders_larger_than_a_portion():
 
 @pytest.mark.parametrize(
     "case",
-    [random_orders, a_chain_in_which_each_order_waits_on_the_last, orders_larger_than_a_portion],
+    [
+        random_orders,
+        a_chain_in_which_each_order_waits_on_the_last,
+        many_short_chains,
+        orders_larger_than_a_portion,
+    ],
 )
 def test_matches_taking_the_orders_one_by_one(spark, configure, case):
     configure(HOT_GROUP_ROWS, 4)
@@ -46,3 +59,21 @@ def test_matches_taking_the_orders_one_by_one(spark, configure, case):
         frame(spark, "item bigint, stock int", stock.items()),
     )
     assert_rows(result, expected)
+
+
+def test_independent_chains_are_settled_at_once_by_separate_tasks(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks, served = [], allocation._served
+
+    def watched(needs):
+        decided = served(needs)
+        tasks.append(decided.select(F.spark_partition_id()).distinct().count())
+        return decided
+
+    monkeypatch.setattr(allocation, "_served", watched)
+    needs, stock = many_short_chains()
+    refused_orders(
+        frame(spark, "turn bigint, item bigint, need bigint", needs),
+        frame(spark, "item bigint, stock int", stock.items()),
+    )
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
