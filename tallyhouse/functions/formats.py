@@ -47,6 +47,48 @@ def json_kind(text: Column) -> Column:
     return F.when(F.aggregate(levels, outline, collapse).isin(_TEXT, _VALUE), kind)
 
 
+def json_members(text: Column) -> Column:
+    """The members of a JSON object in order, repeats included; null if the text is anything else.
+
+    Each has its decoded ``name``, a ``kind`` (string, number, boolean, null or nested) and a
+    ``value``: a string's decoded text, a number or boolean as written, and otherwise null. Nested
+    values are skipped by counting brackets, so no depth or length of a number is too great.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        opens, closes = token.isin("[", "{").cast("int"), token.isin("]", "}").cast("int")
+        is_own = (state["depth"] == 1) & (closes == 0)
+        own = F.when(is_own, F.array_append(state["own"], token)).otherwise(state["own"])
+        return F.struct((state["depth"] + opens - closes).alias("depth"), own.alias("own"))
+
+    def member(name: Column, token: Column) -> Column:
+        kind = (
+            F.when(token.startswith('"'), "string")
+            .when(token.isin("[", "{"), "nested")
+            .when(token.isin("true", "false"), "boolean")
+            .when(token == "null", "null")
+            .otherwise("number")
+        )
+        as_written = F.when(kind.isin("number", "boolean"), token)
+        value = F.when(kind == "string", _decoded(token)).otherwise(as_written)
+        return F.struct(_decoded(name).alias("name"), kind.alias("kind"), value.alias("value"))
+
+    def paired(state: Column) -> Column:
+        names = F.filter(state["own"], lambda _, place: place % 2 == 0)
+        return F.zip_with(names, F.filter(state["own"], lambda _, place: place % 2 == 1), member)
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"{_JSON_STRING}|{_JSON_SCALAR}|[\[\]{{}}]"), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("own"))
+    return F.when(json_kind(text) == "object", F.aggregate(tokens, start, step, paired))
+
+
+def _decoded(string: Column) -> Column:
+    listed, unlimited = F.concat(F.lit("["), string, F.lit("]")), {"maxStringLen": str(2**31 - 1)}
+    parsed = F.get(F.from_json(listed, "array<string>", unlimited), 0)
+    inside = F.substring(string, 2, F.length(string) - 2)
+    return F.when(string.contains("\\"), parsed).otherwise(inside)
+
+
 def csv_record(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named text fields; null unless the text is one record of just that many.
 

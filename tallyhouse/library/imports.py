@@ -4,36 +4,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import any_of
-from tallyhouse.functions.formats import json_kind
+from tallyhouse.functions.formats import json_members
 from tallyhouse.library.tables import BOOKS
 from tallyhouse.operators.validation import broken_bound
 
 TEXTS = ("title", "author", "genre")
 COUNTS = ("available_copies", "total_copies")
 
-# As a variant, a field keeps its JSON type, and an explicit null differs from an absent field.
-_PAYLOAD = ", ".join([*(f"{name} variant" for name in (*TEXTS, *COUNTS)), "unreadable string"])
-
 
 def decode_books(lines: DataFrame) -> DataFrame:
     """Add the ``outcome`` to lines with a JSON ``payload``, and the book's columns if it is fit.
 
-    No value is coerced: "3" is no count and 3 is no title. An absent count takes its default.
+    No value is coerced: "3" is no count and 3 is no title. An absent count takes its default. Of a
+    repeated field the last counts, and other fields are ignored whatever they hold.
     """
-    is_object = json_kind(F.col("payload")).eqNullSafe("object")
-    sent = F.from_json("payload", _PAYLOAD, {"columnNameOfCorruptRecord": "unreadable"})
-    rows = lines.withColumns({"is_object": is_object, "sent": sent})
+    rows = lines.withColumn("members", json_members(F.col("payload")))
+    rows = rows.withColumns({f"sent_{name}": _last_member(name) for name in (*TEXTS, *COUNTS)})
 
-    values = {name: _value(name, "string") for name in TEXTS}
-    mistyped = [F.col("sent.unreadable").isNotNull(), *(_is_not(name, "STRING") for name in TEXTS)]
+    values = {name: F.col(f"sent_{name}.value") for name in TEXTS}
+    mistyped = [~F.col(f"sent_{name}.kind").isin("string", "null") for name in TEXTS]
     for name in COUNTS:
-        count, absent = _value(name, "int"), F.col(f"sent.{name}").isNull()
-        values[name] = F.when(absent, BOOKS.field(name).default).otherwise(count)
-        mistyped += [_is_not(name, "BIGINT"), _value(name, "bigint").isNotNull() & count.isNull()]
+        sent = F.col(f"sent_{name}")
+        is_whole = (sent["kind"] == "number") & sent["value"].rlike(r"\A-?\d+\z")
+        count = F.when(is_whole, sent["value"].try_cast("int"))
+        values[name] = F.when(sent.isNull(), BOOKS.field(name).default).otherwise(count)
+        mistyped.append((sent["kind"] != "null") & count.isNull())
 
     overlong = (broken_bound(BOOKS.field(name), name) == "length" for name in TEXTS)
     outcome = (
-        F.when(~F.col("is_object"), "malformed")
+        F.when(F.col("members").isNull(), "malformed")
         .when(any_of(mistyped), "bad_type")
         .when(F.col("title").isNull(), "missing_title")
         .when(any_of(overlong), "too_long")
@@ -45,9 +44,5 @@ def decode_books(lines: DataFrame) -> DataFrame:
     return rows.select(*lines.columns, "outcome", *kept)
 
 
-def _value(name: str, data_type: str) -> Column:
-    return F.try_variant_get(f"sent.{name}", "$", data_type)
-
-
-def _is_not(name: str, variant_type: str) -> Column:
-    return ~F.schema_of_variant(f"sent.{name}").isin(variant_type, "VOID")
+def _last_member(name: str) -> Column:
+    return F.try_element_at(F.filter("members", lambda member: member["name"] == name), F.lit(-1))

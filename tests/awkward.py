@@ -17,6 +17,7 @@ JSON_TEXTS = [
     *("{}", "[]", "17", "null", '"text"', "-0.5e+3", ' {"a": [1, {"b": null}]}\n', '{"a":1,"a":2}'),
     *("", " ", '{"a": 1', "{'a': 1}", "{a: 1}", "NaN", "[1,]", '{"a": 1} x', "01", "1 2", '"a\nb"'),
     *('"\\x"', '"\\u00e9\\""', "[1}", '{"a" 1}', "{1: 2}", "\x01", "tru", "[" * 40 + "]" * 40),
+    *('{"a": "5", "b": true}', '{"\\u0061": 5, "A": 5.0, "": ""}', '{"a": "\\"", "b": {"a": 5}}'),
 ]
 
 BOOK_PAYLOADS = [
@@ -32,6 +33,11 @@ BOOK_PAYLOADS = [
     '{"title": "T", "shelf": {"k": 1, "k": [2]}}',
     '\n{"\\u0074itle": "Line\\nbreak \\ud83d\\ude00",\r\n "genre": ""} ',
     '[{"title": "T"}]',
+    '{"title": {"a": 1, "a": 2}, "title": "Last counts"}',
+    '{"title": "Deep", "other": %s}' % ("[" * 1200 + "]" * 1200),
+    '{"title": "Long", "other": %s, "total_copies": -0}' % ("9" * 1200),
+    '{"title": "T", "total_copies": %s}' % ("9" * 1200),
+    '{"other": {"title": "Inner"}, "": "]}", "title": "{["}',
 ]
 
 STUDENT_PAYLOADS = [
