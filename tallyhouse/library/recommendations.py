@@ -51,7 +51,10 @@ def _candidates(read: DataFrame, shelf_order: DataFrame, k: int) -> DataFrame:
     group = ["member_id", "shelf"]
     pull = F.when(F.col("shelf") == _WHOLE_LIBRARY, _LIBRARY_PULL).otherwise(F.count("*") ** 2)
     tastes = read.groupBy(group).agg(pull.alias("pull"))
-    first = tastes.join(shelf_order.where(F.col("place") <= k), "shelf")
+    tops, is_whole = shelf_order.where(F.col("place") <= k), F.col("shelf") == _WHOLE_LIBRARY
+    # Every member has the whole library's shelf, whose top is k rows.
+    for_all = tastes.where(is_whole).join(F.broadcast(materialize(tops.where(is_whole))), "shelf")
+    first = for_all.union(tastes.where(~is_whole).join(tops, "shelf"))
     numbered = with_running(read, group, "book_id", number=sum_so_far(F.lit(1)))
     places = skew_join(numbered, tastes, group).withColumn("place", F.col("number") + k)
     further = places.drop("book_id").join(shelf_order, ["shelf", "place"])

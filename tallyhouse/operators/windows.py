@@ -90,8 +90,17 @@ def with_rank(rows: DataFrame, by: Sequence[str], value: str, name: str) -> Data
     blocks = plan_blocks(rows, by, value)
     if not blocks.cuts:
         return rows.withColumn(name, F.rank().over(_highest_first(by, value)).cast("bigint"))
-    ranked = _accumulate_ties(rows, blocks, F.count("*"), name, sum_before("_tied"))
-    return ranked.withColumn(name, or_zero(name) + 1)
+    # A value too common for one block is null or one of the cuts. Each such value becomes a block
+    # of its own, in which all rows rank first, so they may be spread over any tasks.
+    is_cut = F.col(BLOCK).isNotNull()
+    tied = is_cut & F.coalesce(F.col(value).cast("double").isin(*blocks.cuts), F.lit(True))
+    finer = F.struct(BLOCK, (~tied).alias("above"), F.when(tied, F.col(value)).alias("tie"))
+    spread = F.when(tied, F.hash(*rows.columns))
+    split = blocks.assign(rows).withColumns({BLOCK: F.when(is_cut, finer), "_spread": spread})
+    split = blocks.carry(split, {"_higher": (F.sum, F.lit(1))}, descending=True)
+    parts = [*by, BLOCK, "_spread"]
+    rank = or_zero("_higher") + F.rank().over(_highest_first(parts, value))
+    return split.repartition(*parts).select(*rows.columns, rank.alias(name))
 
 
 def with_sum_from_top(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
