@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import per_text, values
-from tallyhouse.llm.frames import text_of, unused_name
+from tallyhouse.llm.frames import text_of
 from tallyhouse.llm.tokenizer import Encoder, read_tokenizer
 from tallyhouse.plans.lineage import materialize
 
@@ -70,11 +70,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 10
         raise ValueError(f"A piece of {longest} tokens does not fit in {capacity}")
     runs = math.ceil((tokens or 1) / (capacity * open_bins))
     draw = F.xxhash64("doc_id", "piece", "length")
-    run, packer = F.pmod(draw, F.lit(runs)), unused_name(pieces, "packer")
-    dealt = pieces.withColumn(packer, F.floor(run / _RUNS_PER_PACKER)).repartition(packer)
-    streams = dealt.sortWithinPartitions(run, F.desc("length"), draw)
-    placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
-    return streams.mapInArrow(partial(_place, packer, capacity, open_bins), placed)
+    run = F.pmod(draw, F.lit(runs))
+    order = {"packer": F.floor(run / _RUNS_PER_PACKER), "run": run, "draw": draw}
+    dealt = pieces.select("length", F.struct("*"), *order.values()).toDF("length", "row", *order)
+    streams = dealt.repartition("packer").sortWithinPartitions("run", F.desc("length"), "draw")
+    result = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    placed = streams.mapInArrow(partial(_place, capacity, open_bins), result)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -130,15 +132,14 @@ def _pieces(size: int, ending: bytes, encoder: Encoder, texts: pa.Array) -> pa.A
 
 
 def _place(
-    packer: str, capacity: int, limit: int, batches: Iterator[pa.RecordBatch]
+    capacity: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     current = bins = None
     for batch in batches:
         places = []
-        for number, length in zip(batch[packer].to_pylist(), batch["length"].to_pylist()):
+        for number, length in zip(batch["packer"].to_pylist(), batch["length"].to_pylist()):
             if number != current:
                 current, bins = number, OpenBins(capacity, limit, first_id=number << 32)
             places.append(bins.place(length or 0))
         sequences, offsets = (pa.array(column, pa.int64()) for column in zip(*places))
-        placed = batch.drop_columns([packer]).append_column("sequence_id", sequences)
-        yield placed.append_column("offset", offsets)
+        yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
