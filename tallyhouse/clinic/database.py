@@ -1,23 +1,31 @@
 """The clinic database: completed appointments are billed, and new doctors are logged."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 
 from tallyhouse.clinic import billing, reports
 from tallyhouse.clinic.audit import audit_rows
+from tallyhouse.clinic.catalog import DEFINITIONS
 from tallyhouse.clinic.tables import APPOINTMENTS, AUDIT_LOG, PATIENT_TREATMENTS, SCHEMA
-from tallyhouse.database import Database
+from tallyhouse.database import Database, change
 from tallyhouse.defaults import RUN_TIME
 from tallyhouse.functions.dates import clock
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import apply_latest, highest, with_defaults
-from tallyhouse.operators.validation import accepted, check_primary_key, with_declared_spellings
+from tallyhouse.operators.joins import matching, skew_join, union_all
+from tallyhouse.operators.timeline import Timeline
+from tallyhouse.operators.validation import (
+    accepted,
+    check_primary_key,
+    refused,
+    with_declared_spellings,
+)
 from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.catalog import offer_amount_by_id, offer_rows_by_id, offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.parquet import empty_table
 from tallyhouse.sources.store import Transaction
 
@@ -29,7 +37,10 @@ _BILLED_FROM = ("appointments", "patient_treatments", "treatments")
 
 class Clinic(Database):
     schema = SCHEMA
+    ledgers = (STATUS_UPDATES, TREATMENT_REQUESTS)
+    definitions = DEFINITIONS
 
+    @change
     def update_appointments(self, requests: DataFrame | None = None) -> DataFrame:
         """Set the ``status`` of each ``appointment_id``; completing it opens its one bill."""
         appointments, ledger = self["appointments"], STATUS_UPDATES.name
@@ -48,33 +59,30 @@ class Clinic(Database):
             tx.merge("appointments", latest, ["appointment_id"])
             return tx.appended(ledger)
 
+    @change
     def add_treatments(self, requests: DataFrame | None = None) -> DataFrame:
         """Add to each ``appointment_id`` a ``quantity`` of a ``treatment_id``; reprice its bill."""
         with scratch_scope(), self.transaction() as tx:
-            outcomes = billing.judge_treatments(
-                self.pending(TREATMENT_REQUESTS, requests),
-                *(self[name] for name in _BILLED_FROM),
-                self.last_id("patient_treatments"),
-            )
-            added = TREATMENT_REQUESTS.record(tx, outcomes)
-            tx.append("patient_treatments", added)
+            added = self._record_treatments(tx, self.pending(TREATMENT_REQUESTS, requests))
             self.reprice_bills(tx, added)
             return tx.appended(TREATMENT_REQUESTS.name)
 
+    @change
     def record_visits(self, appointments: DataFrame, given: DataFrame) -> DataFrame:
         """Insert appointments with their treatments and bills, each whole or not at all.
 
         Appointments bring their own id and are refused if it is in use, so a repeated call adds
-        nothing. Treatments and bills get new ids. Returns each appointment's outcome.
+        nothing and a visit sent twice is recorded once. Treatments and bills get new ids. Returns
+        each appointment's outcome.
         """
         appointments = with_defaults(appointments, APPOINTMENTS, clock())
-        given = given.withColumnRenamed("pt_id", "sent_as")
+        given = given.distinct().withColumnRenamed("pt_id", "sent_as")
         given = with_defaults(given, PATIENT_TREATMENTS, clock())
         known = (self[name] for name in ("patients", "doctors", "treatments"))
-        visits = billing.judge_visits(appointments, given, *known)
         with scratch_scope(), self.transaction() as tx:
-            visits = materialize(check_primary_key(visits, "appointment_id", self["appointments"]))
-            tx.append("visits", billing.visit_outcomes(visits))
+            sent = check_primary_key(appointments, "appointment_id", self["appointments"])
+            visits = materialize(billing.judge_visits(accepted(sent), given, *known))
+            tx.append("visits", billing.visit_outcomes(union_all([visits, refused(sent)])))
             tx.append("appointments", accepted(visits))
             given = materialize(given.join(accepted(visits), "appointment_id", "left_semi"))
             given = with_ids(given, "sent_as", "pt_id", self.last_id("patient_treatments"))
@@ -83,6 +91,22 @@ class Clinic(Database):
             tx.append("billing", with_ids(bills, "appointment_id", "bill_id", last_bill_id))
             return tx.appended("visits")
 
+    def apply_between_deletes(self, timeline: Timeline) -> None:
+        updates = timeline.while_present(self.asked(STATUS_UPDATES), "appointments")
+        opened = self.update_appointments(updates).where("bill_id IS NOT NULL")
+        opened = opened.selectExpr("appointment_id", "request_id AS opened_by")
+
+        requests = timeline.while_present(self.asked(TREATMENT_REQUESTS), "appointments")
+        contested = timeline.threatened(requests, "treatments")
+        foreseen = billing.judge_treatments(contested, *(self[name] for name in _BILLED_FROM), 0)
+        foreseen = foreseen.where("outcome = 'recorded'")
+        timeline = timeline.held_by("treatments", foreseen, "appointments")
+        with self.transaction() as tx:
+            added = self._record_treatments(tx, timeline.while_present(requests, "treatments"))
+            # A treatment prices only a bill that was open at its turn.
+            added = skew_join(added, opened, "appointment_id", "left")
+            self.reprice_bills(tx, added.where("opened_by IS NULL OR opened_by < request_id"))
+
     def submitted(self, name: str) -> DataFrame:
         if name == "billing":
             return billing.pending_bills(billing.with_charges(*map(self.submitted, _BILLED_FROM)))
@@ -103,10 +127,17 @@ class Clinic(Database):
             opened = with_ids(unbilled, "appointment_id", "bill_id", after=self.last_id("billing"))
             tx.append("billing", billing.empty_bills(opened))
 
+    def after_arrivals(self, tx: Transaction, new: Feeds, taken: Mapping[str, DataFrame]) -> None:
+        if "appointments" in taken:
+            given = matching(tx["patient_treatments"], taken["appointments"], ["appointment_id"])
+            charged = billing.with_charges(taken["appointments"], given, tx["treatments"])
+            bills, last_id = materialize(billing.pending_bills(charged)), self.last_id("billing")
+            tx.append("billing", with_ids(bills, "appointment_id", "bill_id", last_id))
+
     def reprice_bills(self, tx: Transaction, added: DataFrame) -> None:
         """Bring up to date the bills that the treatments just appended belong to."""
         given = tx["patient_treatments"]
-        repriced = billing.repriced_bills(self["billing"], added, given, self["treatments"])
+        repriced = billing.repriced_bills(self["billing"], added, given, tx["treatments"])
         tx.merge("billing", materialize(repriced), ["bill_id"])
 
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
@@ -142,19 +173,25 @@ class Clinic(Database):
         summary = reports.appointment_summary(
             self["appointments"], self["billing"], self["patients"], self["doctors"]
         )
-        return offer_view(summary, "clinic_appointment_summary")
+        return self.offer("clinic_appointment_summary", summary)
 
     def department_report(self) -> DataFrame:
         """The view ``clinic_department_report``."""
         report = reports.department_report(self["doctors"], self["departments"])
-        return offer_view(report, "clinic_department_report")
+        return self.offer("clinic_department_report", report)
 
     def patient_history(self) -> DataFrame:
         """All rows behind the SQL table function ``clinic_patient_history(patient_id)``."""
         history = reports.patient_history(self["appointments"], self["billing"], self["doctors"])
-        return offer_rows_by_id(history, "clinic_patient_history", "patient_id")
+        return self.offer("clinic_patient_history", history)
 
     def doctor_revenue(self) -> DataFrame:
         """All rows behind the SQL function ``clinic_doctor_revenue(doctor_id)``."""
         revenue = reports.doctor_revenue(self["appointments"], self["billing"], self["doctors"])
-        return offer_amount_by_id(revenue, "clinic_doctor_revenue", "doctor_id", "revenue")
+        return self.offer("clinic_doctor_revenue", revenue)
+
+    def _record_treatments(self, tx: Transaction, requests: DataFrame) -> DataFrame:
+        known, last_id = (self[name] for name in _BILLED_FROM), self.last_id("patient_treatments")
+        added = TREATMENT_REQUESTS.record(tx, billing.judge_treatments(requests, *known, last_id))
+        tx.append("patient_treatments", added)
+        return added

@@ -1,10 +1,13 @@
 """A database: declared tables in a store, loaded from the feeds and changed in batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
+from functools import wraps
 from typing import ClassVar
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +17,41 @@ from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators import deletion, validation
 from tallyhouse.operators.changes import highest, with_defaults
-from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.joins import flag_known, union_all
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.operators.validation import accepted, refuse, refused
 from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.catalog import declare_database, declare_table, offer_view
+from tallyhouse.plans import catalog
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.plans.parallel import SparkThreads
-from tallyhouse.schema import Layout, Schema, Tables
-from tallyhouse.sources.feeds import DELETE_REQUESTS, Feeds, as_requests, with_arguments
+from tallyhouse.schema import Feed, Layout, Schema, Tables
+from tallyhouse.sources.arrivals import arrivals, as_noted, listing
+from tallyhouse.sources.feeds import DELETE_REQUESTS, REQUESTS, Feeds, as_requests, with_arguments
 from tallyhouse.sources.layout import partition_column
 from tallyhouse.sources.parquet import empty_table
-from tallyhouse.sources.store import Store, Transaction, run_folder
+from tallyhouse.sources.store import Store, Transaction
 
 DELETES = Ledger("delete_requests", tuple(DELETE_REQUESTS.values()), successes=("deleted",))
 
 
+def change(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark a method that changes a database, so that it first takes in new feed files."""
+
+    @wraps(method)
+    def on_current_tables(database: "Database", *args, **kwargs) -> DataFrame:
+        database.take_arrivals()
+        return method(database, *args, **kwargs)
+
+    return on_current_tables
+
+
 class Database(Store, ABC):
     """The tables of one schema, kept in the folder of that name in ``store_dir``.
 
     ``database[name]`` is the stored table. Until a table is stored it is the rows submitted in
     ``data_dir``, unvalidated, or empty if there is no ``data_dir``. So every job and report runs on
-    the raw feeds as well as on a database that has been built.
+    the raw feeds as well as on a database that has been built. Each version is a snapshot all the
+    same: the first write notes the feeds' files, and later ones get in only by ``take_arrivals``.
 
     Subclasses add the business rules: ``check`` and ``check_update`` refuse rows, while
     ``after_insert`` and ``after_update`` keep derived values such as stock and totals right. They
@@ -43,12 +60,39 @@ class Database(Store, ABC):
     """
 
     schema: ClassVar[Schema]
+    ledgers: ClassVar[tuple[Ledger, ...]]
+    definitions: ClassVar[tuple[catalog.Definition, ...]]
+    builds_on_requests: ClassVar[bool] = False
 
     def __init__(
-        self, spark: SparkSession, data_dir: str | None = None, store_dir: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str | None = None,
+        store_dir: str | None = None,
+        version: int | None = None,
     ):
-        super().__init__(spark, f"{store_dir or run_folder(spark)}/{self.schema.name}")
-        self.feeds = Feeds(spark, data_dir) if data_dir else None
+        super().__init__(spark, store_dir and f"{store_dir}/{self.schema.name}", version=version)
+        self.feeds = as_noted(self, Feeds(spark, data_dir)) if data_dir else None
+        # The session setting that says whose tables the SQL views of this schema show.
+        self._views_setting = f"spark.tallyhouse.views.{self.schema.name}"
+        self._identity = store_dir or uuid4().hex
+
+    @property
+    def table_feeds(self) -> list[Feed]:
+        return list(dict.fromkeys(table.feed for table in self.schema.tables if table.feed))
+
+    @contextmanager
+    def transaction(self, *args, **kwargs) -> Iterator[Transaction]:
+        with super().transaction(*args, **kwargs) as tx:
+            if self.feeds and tx.sources is None:
+                tx.note_sources(listing(self.feeds, self.table_feeds))
+            yield tx
+
+    def published(self, changed: Sequence[str]) -> None:
+        super().published(changed)
+        if self.spark.conf.get(self._views_setting, None) == self._identity:
+            self.offer_tables()
+            self.offer_views()
 
     def initial(self, name: str) -> DataFrame | None:
         if name not in self.schema:
@@ -84,14 +128,10 @@ class Database(Store, ABC):
         if requests is not None:
             batch = as_requests(requests, *types)
         elif self.feeds:
-            self.feeds.relist()
-            batch = self.feeds.requests(*types)
+            batch = self._latest_feeds().requests(*types)
         else:
             raise ValueError("A database without feeds has to be given its requests")
-        batch = with_arguments(batch, *ledger.request_types)
-        if ledger.name not in self:
-            return batch
-        return batch.join(self[ledger.name], "request_id", "left_anti")
+        return self._unrecorded(ledger, with_arguments(batch, *ledger.request_types))
 
     def last_id(self, name: str) -> Column:
         """The highest id that a table has ever given out; a deleted row's is not used again."""
@@ -111,23 +151,58 @@ class Database(Store, ABC):
         Refused rows go to ``refused_<table>`` and reports to ``report_<name>``. Everything appears
         at once, so a build that stops can simply be run again.
         """
-        with scratch_scope(), self.transaction(reset=True, label=label) as tx:
-            with SparkThreads(self.spark) as threads:
-                loader = Loader(self, tx, threads)
-                self.load_tables(loader, tx)
-                loader.wait()
+        self.feeds = self._latest_feeds()
+        with scratch_scope(), self.transaction(True, label, self._layouts(validated=True)) as tx:
+            self._load(tx)
             for name, report in self.reports(tx):
                 tx.replace(f"report_{name}", report)
-        self.offer_tables()
-        self.offer_views()
+            self.spark.conf.set(self._views_setting, self._identity)
+
+    def load_validated(self) -> None:
+        """Replace the database by the tables of a build, without its requests and reports."""
+        self.feeds = self._latest_feeds().limited_to({REQUESTS.name: []})
+        with scratch_scope(), self.transaction(True, layouts=self._layouts(validated=True)) as tx:
+            self._load(tx)
+
+    def load_unvalidated(self) -> None:
+        """Replace the database by the rows as submitted, each table written in its layout."""
+        self.feeds = self._latest_feeds()
+        with self.transaction(reset=True, layouts=self._layouts(validated=False)) as tx:
+            for table in self.schema.tables:
+                tx.replace(table.name, self.submitted(table.name))
+
+    def take_arrivals(self) -> None:
+        """Insert the rows of the feed files that came after the last write, as ``insert`` would.
+
+        So they are checked, take stock and so on. Those refused go to ``refused_new_<table>``: a
+        row whose id has been given out meanwhile, say, and then the rows that name that id.
+        """
+        if self.feeds is None or self._is_holding:
+            return
+        latest = self._latest_feeds()
+        if new := arrivals(self, latest):
+            with scratch_scope(), self.transaction() as tx:
+                fed = [it.name for it in self.schema.tables if it.feed and new.files(it.feed)]
+                self.after_arrivals(tx, new, {name: self._take_rows(tx, name, new) for name in fed})
+                tx.note_sources(listing(latest, self.table_feeds))
+        self.feeds = latest
 
     def sql_name(self, name: str) -> str:
         return f"{self.schema.name}_db_{name}"
 
+    def offer(self, name: str, rows: DataFrame) -> DataFrame:
+        """Define a view in this session, and its function if it has one. They follow all writes."""
+        self.spark.conf.set(self._views_setting, self._identity)
+        rows.createOrReplaceTempView(name)
+        for definition in self.definitions:
+            if definition.name == name and definition.key:
+                self.spark.sql(definition.function("TEMPORARY FUNCTION", name, name))
+        return rows
+
     def offer_tables(self) -> None:
-        """Let SQL in this session read the tables, as they are now, under their ``sql_name``."""
+        """Let SQL in this session read the tables under their ``sql_name``."""
         for table in self.schema.tables:
-            offer_view(self[table.name], self.sql_name(table.name))
+            self.offer(self.sql_name(table.name), self[table.name])
 
     def sql(self, query: str) -> DataFrame:
         """Run a query on the tables, under their plain names, and on the views and functions."""
@@ -140,28 +215,29 @@ class Database(Store, ABC):
     def register(self, namespace: str) -> None:
         """Declare the tables, as they are now, in a database of Spark's catalog.
 
-        With a shared catalog, any session or tool can then read them without this library.
+        The views and functions go beside them. With a shared catalog, any session or tool can then
+        use all of these without this library.
         """
         with self.transaction() as tx:
             for table in self.schema.tables:
                 tx.compact(table.name)
         # Dropping a catalog database removes its folder, so that must not be the store's.
-        declare_database(self.spark, namespace, self.path("_catalog"))
+        catalog.declare_database(self.spark, namespace, self.path("_catalog"))
         for table in self.schema.tables:
             stored = self.tables[table.name]
-            partition = partition_column(Layout(**stored.layout)) if stored.layout else None
-            declare_table(self.spark, namespace, table, self.path(stored.base), partition)
+            partition = stored.laid_out and partition_column(stored.laid_out)
+            catalog.declare_table(self.spark, namespace, table, self.path(stored.base), partition)
+        for definition in self.definitions:
+            definition.declare(self.spark, namespace)
 
     def reindex(self) -> None:
         """Rewrite the tables that declare a layout in that layout, folding in their patches."""
-        with self.transaction() as tx:
-            for table in self.schema.tables:
-                if table.layout:
-                    # Only a build makes sure that a status is one of its listed values.
-                    validated = self.feeds is None or f"refused_{table.name}" in self
-                    layout = table.layout if validated else replace(table.layout, free_text=True)
-                    tx.replace(table.name, self[table.name], layout)
+        is_built = any(f"refused_{table.name}" in self for table in self.schema.tables)
+        with self.transaction(layouts=self._layouts(is_built or self.feeds is None)) as tx:
+            for name in tx.layouts:
+                tx.replace(name, self[name])
 
+    @change
     def insert(
         self,
         name: str,
@@ -173,13 +249,15 @@ class Database(Store, ABC):
         """Insert a batch under the table's rules; return its rows, the refused with a ``reason``.
 
         Columns left out take their defaults. If the key is left out, ids are generated in the order
-        of the unique number in the column ``order``; a refused row leaves a gap. With ``strict``,
-        any refusal raises ``BatchRefused`` and nothing is written.
+        of the unique number in the column ``order``; a refused row leaves a gap. Of the rows that
+        bring the same id, the first gets it. With ``strict``, any refusal raises ``BatchRefused``
+        and nothing is written.
         """
         table = self.schema[name]
         if table.key in rows.columns:
             rows = validation.check_types(rows, table.fields)
-            rows = validation.check_primary_key(rows, table.key, self[name])
+            sent = [field for field in table.fields if field.name in rows.columns]
+            rows = validation.check_primary_key(rows, table.key, self[name], order, sent)
         else:
             rows = with_ids(rows, order, table.key, after=self.last_id(name))
             rows = validation.check_types(rows, table.fields)
@@ -190,6 +268,7 @@ class Database(Store, ABC):
             self.after_insert(tx, name, accepted(checked), clock(now))
         return checked
 
+    @change
     def update(
         self, name: str, where: Column, values: Mapping[str, Column], strict: bool = False
     ) -> DataFrame:
@@ -209,6 +288,7 @@ class Database(Store, ABC):
             self.after_update(tx, name, accepted(checked))
         return checked
 
+    @change
     def delete(self, name: str, where: Column, strict: bool = False) -> DataFrame:
         """Delete the rows that meet ``where``; return them, those that stay with a ``reason``.
 
@@ -224,6 +304,7 @@ class Database(Store, ABC):
             deletion.write_deletes(tx, self.schema, self, doomed)
         return checked
 
+    @change
     def delete_requested(self, requests: DataFrame | None = None) -> DataFrame:
         """Carry out requests to delete people, books, products and list entries, in id order.
 
@@ -231,12 +312,8 @@ class Database(Store, ABC):
         if this database has no such row by then. ``rows_deleted`` includes all that went with it.
         """
         with scratch_scope(), self.transaction() as tx:
-            requests, named = materialize(self.pending(DELETES, requests)), {}
-            for table in self.schema.tables:
-                if request_type := DELETE_REQUESTS.get(table.feed):
-                    asked = requests.where(F.col("request_type") == request_type)
-                    asked = asked.selectExpr(f"{table.feed.key} AS {table.key}", "request_id turn")
-                    named[table.name] = asked.join(self[table.name], table.key, "left_semi")
+            requests = materialize(self.pending(DELETES, requests))
+            named = deletion.named_rows(self.schema, self, requests)
             doomed = deletion.doomed_rows(self.schema, self, named)
             deletion.write_deletes(tx, self.schema, self, doomed)
             judged = deletion.judge_deletes(named, doomed).withColumnRenamed("turn", "request_id")
@@ -244,6 +321,28 @@ class Database(Store, ABC):
             DELETES.record(tx, outcomes.fillna({"outcome": "not_found", "rows_deleted": 0}))
             return tx.appended(DELETES.name)
 
+    @change
+    def apply_all_requests(self) -> DataFrame:
+        """Apply the feed's new requests of every type as if one by one in id order, all or none.
+
+        Returns the ``Ledger.summary`` of all requests so far. A request that comes after the
+        delete of a row, or before its insert, is judged as one that names an unknown row.
+        """
+        with scratch_scope(), self.as_one_version():
+            timeline = Timeline(self.schema, self, self.asked(DELETES))
+            self.apply_between_deletes(timeline)
+            self.delete_requested(timeline.deletes)
+        return union_all(ledger.summary(self[ledger.name]) for ledger in (*self.ledgers, DELETES))
+
+    def asked(self, ledger: Ledger) -> DataFrame:
+        """The requests for a ledger among the files that were last listed, less those recorded."""
+        requests = with_arguments(self.feeds.requests(*ledger.request_types), *ledger.request_types)
+        return self._unrecorded(ledger, requests)
+
+    @abstractmethod
+    def apply_between_deletes(self, timeline: Timeline) -> None:
+        """Apply the new requests but the deletes, each to the rows that exist at its turn."""
+
     @abstractmethod
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         """Write every table of a build, parents before children."""
@@ -272,6 +371,48 @@ class Database(Store, ABC):
     def after_update(self, tx: Transaction, name: str, rows: DataFrame) -> None:
         """Write what follows from these rows having changed from their ``old`` values."""
 
+    def after_arrivals(self, tx: Transaction, new: Feeds, taken: Mapping[str, DataFrame]) -> None:
+        """Add to the tables without a feed what goes with the rows taken from new files."""
+
+    def _load(self, tx: Transaction) -> None:
+        with SparkThreads(self.spark) as threads:
+            loader = Loader(self, tx, threads)
+            self.load_tables(loader, tx)
+            loader.wait()
+
+    def _take_rows(self, tx: Transaction, name: str, new: Feeds) -> DataFrame:
+        table = self.schema[name]
+        rows = with_defaults(new.rows_for(table), table, clock()).select(table.columns)
+        rows = validation.check_primary_key(rows, table.key, self._taken_ids(name))
+        for link in self.schema.links:
+            if link.child == name and (refusals := f"refused_new_{link.parent}") in tx:
+                ids = tx[refusals].select(link.parent_key).distinct()
+                rows = flag_known(rows, link.column, ids, "_lost", link.parent_key)
+                rows = refuse(rows, "_lost", f"{link.column}: refused").drop("_lost")
+        checked = materialize(self.check(name, rows, tx, tx[name]))
+        tx.append(f"refused_new_{name}", refused(checked))
+        tx.append(name, accepted(checked))
+        self.after_insert(tx, name, accepted(checked), clock())
+        return accepted(checked)
+
+    def _taken_ids(self, name: str) -> DataFrame:
+        deleted = [self[f"deleted_{name}"]] if f"deleted_{name}" in self else []
+        return union_all([self[name].select(self.schema[name].key), *deleted])
+
+    def _latest_feeds(self) -> Feeds:
+        return Feeds(self.spark, self.feeds.data_dir)
+
+    def _layouts(self, validated: bool) -> dict[str, Layout]:
+        """The declared layouts. Only validation makes sure that a status can name a folder."""
+        declared = {table.name: table.layout for table in self.schema.tables if table.layout}
+        cautious = {name: replace(layout, free_text=True) for name, layout in declared.items()}
+        return declared if validated else cautious
+
+    def _unrecorded(self, ledger: Ledger, requests: DataFrame) -> DataFrame:
+        if ledger.name not in self:
+            return requests
+        return requests.join(self[ledger.name], "request_id", "left_anti")
+
     def _has_copies(self, name: str) -> bool:
         feed = self.schema[name].feed
         return bool(self.feeds and feed and feed.resent) and name not in self

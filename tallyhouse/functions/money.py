@@ -42,6 +42,13 @@ def exact_mean(value: Column | str) -> Column:
     return rounded_ratio(F.sum(value), F.count(value)).cast("decimal(12,2)")
 
 
+def exact_mean_sql(value: str) -> str:
+    """``exact_mean`` as SQL text, for the definitions that a catalog stores."""
+    half_cents = f"CAST(abs(sum({value})) AS {MONEY}) * 200 DIV nullif(count({value}), 0)"
+    cents = f"shiftright({half_cents} + 1, 1) * IF(sum({value}) < 0, -1, 1)"
+    return f"CAST({cents} * {CENT} AS decimal(12,2))"
+
+
 def raised_by(amount: Column, percent: Column) -> Column:
     """``amount`` plus a percentage of it, rounded to cents with halves away from zero."""
     return F.round(amount * (percent + 100) * F.lit(CENT), 2)

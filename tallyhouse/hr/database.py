@@ -4,14 +4,15 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.database import Database
+from tallyhouse.database import Database, change
 from tallyhouse.hr import reports, salaries
+from tallyhouse.hr.catalog import DEFINITIONS
 from tallyhouse.hr.tables import SCHEMA
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import replace_keys
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.operators.validation import refuse, require_none
-from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
 from tallyhouse.plans.lineage import scratch_scope
 from tallyhouse.schema import Tables
 from tallyhouse.sources.feeds import with_arguments
@@ -27,12 +28,17 @@ SALARY_REQUESTS = Ledger(
 
 class Staff(Database):
     schema = SCHEMA
+    ledgers = (SALARY_REQUESTS,)
+    definitions = DEFINITIONS
+    builds_on_requests = True
 
+    @change
     def raise_salaries(self, requests: DataFrame | None = None) -> DataFrame:
         """Raise the salary of each ``employee_id`` by ``raise_pct``, rounded to cents."""
         raises = self.pending(SALARY_REQUESTS, requests, "raise_salary")
         return self._apply(salaries.judge_raises, raises)
 
+    @change
     def set_salaries(self, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:
         """Give each ``employee_id`` the ``new_salary``, unless it is lower than the current one.
 
@@ -41,10 +47,14 @@ class Staff(Database):
         updates = self.pending(SALARY_REQUESTS, requests, "set_salary")
         return self._apply(salaries.judge_new_salaries, updates, strict)
 
+    @change
     def change_salaries(self, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:
         """Apply a mix of raises and new salaries, in one order."""
         return self._apply(salaries.judge_changes, self.pending(SALARY_REQUESTS, requests), strict)
 
+    def apply_between_deletes(self, timeline: Timeline) -> None:
+        self.change_salaries(timeline.while_present(self.asked(SALARY_REQUESTS), "employees"))
+
     def check(
         self, name: str, rows: DataFrame, tables: Tables, existing: DataFrame | None = None
     ) -> DataFrame:
@@ -84,17 +94,17 @@ class Staff(Database):
     def employee_details(self) -> DataFrame:
         """The view ``hr_employee_details``."""
         details = reports.employee_details(self["employees"], self["departments"])
-        return offer_view(details, "hr_employee_details")
+        return self.offer("hr_employee_details", details)
 
     def department_summary(self) -> DataFrame:
         """The view ``hr_department_summary``."""
         summary = reports.department_summary(self["employees"], self["departments"])
-        return offer_view(summary, "hr_department_summary")
+        return self.offer("hr_department_summary", summary)
 
     def employee_projects(self) -> DataFrame:
         """All rows behind the SQL table function ``hr_employee_projects(employee_id)``."""
         rows = reports.employee_projects(self["employee_projects"], self["projects"])
-        return offer_rows_by_id(rows, "hr_employee_projects", "employee_id")
+        return self.offer("hr_employee_projects", rows)
 
     def _apply(self, judge: Callable, requests: DataFrame, strict: bool = False) -> DataFrame:
         employees = self["employees"]

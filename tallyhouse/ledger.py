@@ -35,3 +35,10 @@ class Ledger:
         worded = [F.when(outcome == name, message) for name, message in self.messages.items()]
         refused = outcomes.where(~outcome.isin(*self.successes))
         return refused.withColumn("reason", F.coalesce(*worded, outcome))
+
+    def summary(self, outcomes: DataFrame) -> DataFrame:
+        """Each request's id, type and outcome, and whether it ``took_effect``."""
+        if len(self.request_types) == 1:
+            outcomes = outcomes.withColumn("request_type", F.lit(self.request_types[0]))
+        took_effect = F.col("outcome").isin(*self.successes).alias("took_effect")
+        return outcomes.select("request_id", "request_type", "outcome", took_effect)

@@ -55,7 +55,7 @@ def judge_issues(requests: DataFrame, books: DataFrame, members: DataFrame) -> D
 def judge_issues_between_returns(
     requests: DataFrame, returns: DataFrame, books: DataFrame, members: DataFrame
 ) -> DataFrame:
-    """Add the ``outcome`` to borrowing requests, where returned copies can serve later ones.
+    """As ``judge_issues``, where returned copies can serve later requests.
 
     A refused request never takes a copy, so a running count of requests is not enough. But the
     number refused so far is the most by which the requests have ever outrun the supply, which makes
@@ -71,8 +71,10 @@ def judge_issues_between_returns(
     rows = rows.withColumn("shortfall", F.col("asked") - supply)
     rows = with_running_in(per_book, rows, worst=max_before("shortfall"))
     on_shelf = F.col("shortfall") - F.col("asks") < F.greatest(F.lit(0), "worst")
+    outcome, left = _issue_outcome(on_shelf), F.greatest(F.lit(0), "worst") - F.col("shortfall")
+    copies_after = F.when(outcome == "issued", left).alias("copies_after")
     decided = rows.where("returned IS NULL")
-    return decided.select(*requests.columns, _issue_outcome(on_shelf).alias("outcome"))
+    return decided.select(*requests.columns, outcome.alias("outcome"), copies_after)
 
 
 def new_loans(issued: DataFrame) -> DataFrame:

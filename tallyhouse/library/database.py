@@ -5,15 +5,16 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.database import Database
+from tallyhouse.database import Database, change
 from tallyhouse.ledger import Ledger
 from tallyhouse.library import circulation, imports, reports
+from tallyhouse.library.catalog import DEFINITIONS
 from tallyhouse.library.tables import ISSUED_BOOKS, SCHEMA
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import highest
 from tallyhouse.operators.joins import matching
+from tallyhouse.operators.timeline import Timeline, settled, within
 from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
 from tallyhouse.sources.landing import land_payloads
@@ -28,15 +29,20 @@ BOOK_IMPORTS = Ledger("book_imports", ("add_book",), successes=("inserted",))
 
 class Library(Database):
     schema = SCHEMA
+    ledgers = (BOOK_IMPORTS, ISSUES, LOAN_UPDATES)
+    definitions = DEFINITIONS
+    builds_on_requests = True
 
+    @change
     def issue_books(self, requests: DataFrame | None = None) -> DataFrame:
         """Lend each ``member_id`` a ``book_id`` until a ``due_date``, while copies remain."""
         books, last_id = self["books"], self.last_id("issued_books")
         with scratch_scope(), self.transaction() as tx:
-            issued = _lend(tx, self.pending(ISSUES, requests), books, last_id)
+            issued = _lend(tx, self.pending(ISSUES, requests), books, self["members"], last_id)
             tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
             return tx.appended(ISSUES.name)
 
+    @change
     def update_loans(self, requests: DataFrame | None = None) -> DataFrame:
         """Set the ``status`` and ``return_date`` of each ``issue_id``, and restock the returns."""
         with scratch_scope(), self.transaction() as tx:
@@ -48,6 +54,7 @@ class Library(Database):
             tx.merge("books", restocked, ["book_id"])
             return tx.appended(LOAN_UPDATES.name)
 
+    @change
     def import_books(self, requests: DataFrame | None = None) -> DataFrame:
         """Add a book, with defaults and a new id, for each fit JSON object in a ``payload``."""
         with scratch_scope(), self.transaction() as tx:
@@ -57,9 +64,35 @@ class Library(Database):
             tx.merge("books", BOOK_IMPORTS.record(tx, outcomes), ["book_id"])
             return tx.appended(BOOK_IMPORTS.name)
 
+    def apply_between_deletes(self, timeline: Timeline) -> None:
+        timeline.born("books", self.import_books(self.asked(BOOK_IMPORTS)))
+        issues = timeline.while_present(self.asked(ISSUES), "members", "books")
+        updates = timeline.while_present(self.asked(LOAN_UPDATES), "issued_books")
+        stored = materialize(matching(self["issued_books"], updates, ["issue_id"]))
+        books, members, last_id = self["books"], self["members"], self.last_id("issued_books")
+
+        def decide(returns: DataFrame) -> tuple[tuple[DataFrame, ...], DataFrame]:
+            """A return frees a copy for a new loan, and that loan can be returned in its turn."""
+            lent = circulation.judge_issues_between_returns(issues, returns, books, members)
+            lent = materialize(_numbered(lent, last_id))
+            issued = lent.where("outcome = 'issued'")
+            loans = stored.unionByName(circulation.new_loans(issued))
+            spans = timeline.spans(issued, "issue_id", "members", "books")
+            judged = circulation.judge_updates(within(updates, "issue_id", spans), loans)
+            return (lent, loans, judged), _returns(judged)
+
+        lent, loans, judged = settled(decide, _returns(circulation.judge_updates(updates, stored)))
+        with self.transaction() as tx:
+            issued, updated = ISSUES.record(tx, lent), LOAN_UPDATES.record(tx, judged)
+            tx.append("issued_books", circulation.new_loans(issued))
+            tx.merge("issued_books", circulation.updated_loans(loans, updated), ["issue_id"])
+            tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
+            restocked = circulation.give_back_copies(tx["books"], _returns(updated))
+            tx.merge("books", restocked, ["book_id"])
+
     def after_insert(self, tx: Transaction, name: str, rows: DataFrame, now: Column) -> None:
         if name == "issued_books":
-            tx.merge("books", circulation.take_copies(self["books"], rows), ["book_id"])
+            tx.merge("books", circulation.take_copies(tx["books"], rows), ["book_id"])
 
     def after_update(self, tx: Transaction, name: str, rows: DataFrame) -> None:
         if name == "issued_books":
@@ -73,7 +106,7 @@ class Library(Database):
         books = circulation.take_copies(loader["books"], loader["issued_books"], whole=True)
         books = materialize(books)
         last_id = highest("issue_id", self.feeds.rows_for(ISSUED_BOOKS, copies=True))
-        issued = _lend(tx, self.feeds.requests("issue_book"), books, last_id)
+        issued = _lend(tx, self.feeds.requests("issue_book"), books, loader["members"], last_id)
         tx.replace("books", circulation.take_copies(books, issued, whole=True))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:
@@ -92,23 +125,33 @@ class Library(Database):
     def active_loans(self) -> DataFrame:
         """The view ``library_active_loans``."""
         loans = reports.active_loans(self["issued_books"], self["members"], self["books"])
-        return offer_view(loans, "library_active_loans")
+        return self.offer("library_active_loans", loans)
 
     def late_returns(self) -> DataFrame:
         """The view ``library_late_returns``."""
         loans = reports.late_returns(self["issued_books"], self["members"], self["books"])
-        return offer_view(loans, "library_late_returns")
+        return self.offer("library_late_returns", loans)
 
     def member_history(self) -> DataFrame:
         """All rows behind the SQL table function ``library_member_history(member_id)``."""
         history = reports.member_history(self["issued_books"], self["books"])
-        return offer_rows_by_id(history, "library_member_history", "member_id")
+        return self.offer("library_member_history", history)
 
 
-def _lend(tx: Transaction, requests: DataFrame, books: DataFrame, last_id: Column) -> DataFrame:
+def _lend(
+    tx: Transaction, requests: DataFrame, books: DataFrame, members: DataFrame, last_id: Column
+) -> DataFrame:
     """Record what becomes of borrowing requests, append their loans and return the issued ones."""
-    outcomes = materialize(circulation.judge_issues(requests, books, tx["members"]))
-    outcomes = with_ids(outcomes, "request_id", "issue_id", last_id, F.col("outcome") == "issued")
-    issued = ISSUES.record(tx, outcomes)
+    outcomes = circulation.judge_issues(requests, books, members)
+    issued = ISSUES.record(tx, _numbered(outcomes, last_id))
     tx.append("issued_books", circulation.new_loans(issued))
     return issued
+
+
+def _numbered(outcomes: DataFrame, last_id: Column) -> DataFrame:
+    issued = F.col("outcome") == "issued"
+    return with_ids(materialize(outcomes), "request_id", "issue_id", last_id, issued)
+
+
+def _returns(updates: DataFrame) -> DataFrame:
+    return updates.where("restocks").select("request_id", "book_id")

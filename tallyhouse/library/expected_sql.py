@@ -98,3 +98,18 @@ LOANS_MARKED_LATE = f"""
 SELECT * REPLACE ('Late' AS status) FROM {LOANS} l
 WHERE lower(l.status) = 'issued' AND due_date < DATE '2026-01-01'
 """
+
+PEAK_LOANS = f"""
+WITH days AS (
+    SELECT book_id, CAST(day AS DATE) AS day, count(*) AS held
+    FROM (SELECT book_id,
+                 unnest(range(issue_date, least(return_date, DATE '2026-01-01'), INTERVAL 1 DAY))
+                     AS day
+          FROM {LOANS} WHERE return_date IS NOT NULL OR lower(status) IS DISTINCT FROM 'returned')
+    GROUP BY ALL)
+SELECT book_id, coalesce(max(held), 0) AS peak_loans,
+       first(day ORDER BY held DESC, day) AS peak_day,
+       CAST(coalesce(sum(held), 0) AS BIGINT) AS loan_days,
+       if(total_copies IS NULL, NULL, count(*) FILTER (held >= total_copies)) AS days_all_out
+FROM books LEFT JOIN days USING (book_id) GROUP BY book_id, total_copies
+"""

@@ -162,3 +162,12 @@ def overdue_members(
     library = Library(spark, data_dir, store_dir)
     loans = library["issued_books"]
     return reports.overdue_members(loans, library["members"], library["books"], today)
+
+
+def peak_loans(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, today: date = REPORT_DAY
+) -> DataFrame:
+    """Which books need more copies: how many were out at once, and on how many days all were."""
+    library = Library(spark, data_dir, store_dir)
+    loans = library.narrow("issued_books", "book_id", "issue_date", "return_date", "status")
+    return reports.peak_loans(loans, library["books"], today)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.text import is_one_of
 from tallyhouse.operators.windows import with_rank
 from tallyhouse.plans.lineage import materialize
@@ -78,6 +79,32 @@ def overdue_members(
     return members.select("member_id", "name").join(per_member, "member_id")
 
 
+def peak_loans(loans: DataFrame, books: DataFrame, today: date) -> DataFrame:
+    """For each book, the most copies out on a day before today, and the days when all were out.
+
+    A loan holds a copy from its issue date until the day before its return date. Without one it
+    still does, unless its status is Returned. Loans become steps up and down, summed per book and
+    day, so the calendar bounds a book's window however many loans it has.
+    """
+    still_out = F.when(~is_one_of("status", "Returned").eqNullSafe(True), F.lit(today))
+    held = loans.withColumn("until", F.coalesce("return_date", still_out)).dropna(subset="until")
+    held = held.withColumn("until", F.least("until", F.lit(today))).where("issue_date < until")
+    steps = held.selectExpr("book_id", "stack(2, issue_date, 1, until, -1) AS (day, step)")
+    steps = steps.groupBy("book_id", "day").agg(F.sum("step").alias("step"))
+    in_order = Window.partitionBy("book_id").orderBy("day")
+    days = F.datediff(F.lead("day").over(in_order), "day")
+    stretches = steps.withColumns({"out": F.sum("step").over(in_order), "days": days})
+    per_book = books.join(stretches.where("out > 0"), "book_id", "left")
+    all_out = F.expr("sum(days) FILTER (WHERE out >= total_copies)")
+    figures = per_book.groupBy("book_id", "total_copies").agg(
+        or_zero(F.max("out")).alias("peak_loans"),
+        F.min_by("day", F.struct(-F.col("out"), "day")).alias("peak_day"),
+        or_zero(F.sum(F.col("out") * F.col("days"))).alias("loan_days"),
+        F.when(F.col("total_copies").isNotNull(), or_zero(all_out)).alias("days_all_out"),
+    )
+    return figures.drop("total_copies")
+
+
 def loan_counts(loans: DataFrame, by: str, name: str) -> DataFrame:
     return loans.groupBy(by).agg(F.count("*").alias(name))
 

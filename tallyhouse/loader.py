@@ -60,11 +60,18 @@ class Loader:
     def _load(self, name: str) -> DataFrame:
         checked = self._database.check(name, self._database.submitted(name), self)
         columns = self._database.schema[name].columns
-        self._tx.split(name, checked, columns, f"refused_{name}", is_refused())
-        return self._tx[name]
+        if name not in self._tx.layouts:
+            self._tx.split(name, checked, columns, f"refused_{name}", is_refused())
+            return self._tx[name]
+        kept = self._set_refused_aside(name, checked).select(columns)
+        self._tx.replace(name, kept)
+        return kept
 
     def _hold(self, name: str) -> DataFrame:
-        checked = materialize(self._database.check(name, self._sent(name), self))
+        return self._set_refused_aside(name, self._database.check(name, self._sent(name), self))
+
+    def _set_refused_aside(self, name: str, checked: DataFrame) -> DataFrame:
+        checked = materialize(checked)
         self._tx.replace(f"refused_{name}", refused(checked))
         return accepted(checked)
 

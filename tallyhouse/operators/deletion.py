@@ -13,10 +13,26 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import skew_join, union_all
 from tallyhouse.operators.references import clear_references
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.schema import CASCADE, RESTRICT, SET_NULL, Link, Schema, Tables
+from tallyhouse.schema import CASCADE, RESTRICT, SET_NULL, Link, Schema, Table, Tables
+from tallyhouse.sources.feeds import DELETE_REQUESTS
 from tallyhouse.sources.store import Transaction
 
 
+def named_rows(schema: Schema, tables: Tables, requests: DataFrame) -> dict[str, DataFrame]:
+    """By table, the key and ``turn`` of each delete request that names one of its rows."""
+    return {
+        table.name: deletes_of(table, requests).join(tables[table.name], table.key, "left_semi")
+        for table in schema.tables
+        if table.feed in DELETE_REQUESTS
+    }
+
+
+def deletes_of(table: Table, requests: DataFrame) -> DataFrame:
+    """The key and ``turn`` of the delete requests that may mean a row of this table."""
+    asked = requests.where(F.col("request_type") == DELETE_REQUESTS[table.feed])
+    return asked.selectExpr(f"{table.feed.key} AS {table.key}", "request_id AS turn")
+
+
 def doomed_rows(
     schema: Schema, tables: Tables, named: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:

@@ -66,3 +66,9 @@ def flag_known(
     """
     ids = parents.selectExpr(f"{key or column} AS {column}", f"true AS {flag}")
     return skew_join(rows, ids, column, "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+
+
+def flag_by_id(rows: DataFrame, key: str, ids: DataFrame, flag: str) -> DataFrame:
+    """The same for the rows' own id. It can't be hot, so the join may reuse a partitioning."""
+    flagged = rows.join(ids.selectExpr(key, f"true AS {flag}"), key, "left")
+    return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

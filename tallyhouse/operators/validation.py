@@ -101,13 +101,24 @@ def check_reference(rows: DataFrame, column: str, parents: DataFrame) -> DataFra
     return refuse(rows, f"{column} IS NOT NULL AND NOT _found", f"{column}: unknown").drop("_found")
 
 
-def check_primary_key(rows: DataFrame, key: str, existing: DataFrame) -> DataFrame:
-    """Refuse rows whose id is null, in use, or shared with another row of the batch."""
-    ids = rows.select(key).unionByName(existing.select(key))
-    shared = ids.groupBy(key).count().where("count > 1").selectExpr(key, "true AS _shared")
+def check_primary_key(
+    rows: DataFrame, key: str, existing: DataFrame, order: str = "seq", rules: Sequence[Field] = ()
+) -> DataFrame:
+    """Refuse rows whose id is null, in use, or taken by an earlier row of the batch.
+
+    So of a row that was sent twice, one copy passes. Rows come in the order of the column ``order``
+    if they have it, and otherwise as they lie. A refused row takes no id, nor does one whose values
+    break the ``rules``, by which the caller is about to refuse it.
+    """
     rows = refuse(rows, f"{key} IS NULL", f"{key}: required")
-    flagged = refuse(skew_join(rows, shared, key, "left"), "_shared", f"{key}: duplicate")
-    return flagged.select(rows.columns)
+    place = F.struct(*({order} & set(rows.columns)), F.monotonically_increasing_id())
+    # The places depend on the partitions, so they are stored before anything goes by them.
+    placed = materialize(rows.withColumn("_place", place))
+    claims = accepted(check_values(placed, rules) if rules else placed).select(key, "_place")
+    holders = union_all([claims, existing.selectExpr(key, "true AS _stored")]).groupBy(key)
+    holders = holders.agg(F.min("_place").alias("_first"), F.max("_stored").alias("_stored"))
+    flagged = skew_join(placed, holders.where("_first IS NOT NULL"), key, "left")
+    return refuse(flagged, "_stored OR _place > _first", f"{key}: duplicate").select(rows.columns)
 
 
 def check_unique(

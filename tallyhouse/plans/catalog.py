@@ -1,52 +1,67 @@
-"""Offering results to SQL users: views and functions in the session, and tables in the catalog.
+"""Offering results to SQL users: views, functions and tables, in a session or in the catalog."""
 
-Spark resolves a name to a column before it tries a parameter, so the parameter is called
-``arg_id``, which no column is.
-"""
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallyhouse.schema import Table
 from tallyhouse.sources.files import SharedPath
 
 
-def offer_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make ``SELECT * FROM name`` give the rows, and return them."""
-    rows.createOrReplaceTempView(name)
-    return rows
+@dataclass(frozen=True)
+class Definition:
+    """A view, or with a ``key`` a function of one id, as a query on the tables of ``{db}``.
 
+    The function gives the rows with that key or, if ``amount`` names a column, its sum or else 0.
+    """
 
-def offer_rows_by_id(rows: DataFrame, name: str, key: str) -> DataFrame:
-    """Make ``SELECT * FROM name(id)`` give the rows with that key, and return all rows."""
-    offer_view(rows, name).sparkSession.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(arg_id BIGINT) RETURNS TABLE
-            RETURN SELECT * FROM {name} WHERE {key} = arg_id"""
-    )
-    return rows
+    name: str
+    query: str
+    key: str | None = None
+    amount: str | None = None
 
+    def declare(self, spark: SparkSession, database: str) -> None:
+        """Put the view or function into a database of the catalog, in place of any namesake."""
+        name, query = f"{database}.{self.name}", self.query.format(db=database)
+        view = f"CREATE OR REPLACE VIEW {name} AS {query}"
+        spark.sql(self.function("FUNCTION", name, f"({query})") if self.key else view)
 
-def offer_amount_by_id(rows: DataFrame, name: str, key: str, amount: str) -> DataFrame:
-    """Make ``SELECT name(id)`` give that key's amount, 0 if it has none, and return all rows."""
-    offer_view(rows, name).sparkSession.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(arg_id BIGINT) RETURNS DECIMAL(38,2)
-            RETURN coalesce((SELECT sum({amount}) FROM {name} WHERE {key} = arg_id), 0)"""
-    )
-    return rows
+    def function(self, kind: str, name: str, rows: str) -> str:
+        """The statement that defines the function over these rows.
+
+        Spark resolves a name to a column before it tries a parameter, so the parameter is called
+        ``arg_id``, which no column is.
+        """
+        head, own = f"CREATE OR REPLACE {kind} {name}(arg_id BIGINT)", f"{self.key} = arg_id"
+        if not self.amount:
+            return f"{head} RETURNS TABLE RETURN SELECT * FROM {rows} WHERE {own}"
+        total = f"SELECT sum({self.amount}) FROM {rows} WHERE {own}"
+        return f"{head} RETURNS DECIMAL(38,2) RETURN coalesce(({total}), 0)"
 
 
 def declare_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_location(spark, folder)}")
 
 
+def empty_database(spark: SparkSession, name: str) -> None:
+    """Drop the views, functions and external tables of a database, if it exists. No file goes."""
+    if not spark.catalog.databaseExists(name):
+        return
+    for (function,) in spark.sql(f"SHOW USER FUNCTIONS IN {name}").collect():
+        if "." in function:
+            spark.sql(f"DROP FUNCTION {function}")
+    for entry in spark.catalog.listTables(name):
+        if not entry.isTemporary:
+            _drop(spark, f"{name}.`{entry.name}`", entry.tableType)
+
+
 def declare_table(
     spark: SparkSession, database: str, table: Table, folder: str, partition: str | None = None
 ) -> None:
     """Point an external table at a folder of Parquet files, instead of any that it named before."""
     name, columns = f"{database}.{table.name}", table.ddl
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, so replacing it could lose data")
-        spark.sql(f"DROP TABLE {name}")
+        _drop(spark, name, spark.catalog.getTable(name).tableType)
     if partition and partition not in table.columns:
         columns += f", {partition} string"
     partitioning = f"PARTITIONED BY ({partition})" if partition else ""
@@ -56,5 +71,11 @@ def declare_table(
         spark.catalog.recoverPartitions(name)
 
 
+def _drop(spark: SparkSession, name: str, kind: str) -> None:
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} is not an external table, so replacing it could lose data")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
 def _location(spark: SparkSession, folder: str) -> str:
     return repr(SharedPath(spark, folder).qualified())

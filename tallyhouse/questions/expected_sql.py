@@ -325,7 +325,7 @@ LEFT JOIN (VALUES ('Male'), ('Female'), ('Other')) g(listed) ON lower(listed) =
 
 CLASHING_LOANS = """
 SELECT issue_id,
-       if(count(*) OVER (PARTITION BY issue_id) > 1, 'issue_id: duplicate', NULL) AS reason
+       if(row_number() OVER (PARTITION BY issue_id) > 1, 'issue_id: duplicate', NULL) AS reason
 FROM issued_books
 """
 

@@ -53,7 +53,7 @@ def malformed_book_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clashing_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each loan as it was sent, refused if another row has the same id."""
+    """Each loan as it was sent, refused if an earlier row has the same id."""
     loans = Feeds(spark, data_dir).as_sent(ISSUED_BOOKS).select("issue_id")
     return check_primary_key(loans, "issue_id", existing=loans.limit(0))
 

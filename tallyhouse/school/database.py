@@ -5,17 +5,18 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.database import Database
+from tallyhouse.database import Database, change
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import highest, replace_keys
-from tallyhouse.operators.joins import matching
+from tallyhouse.operators.joins import matching, union_all
+from tallyhouse.operators.timeline import Timeline, settled
 from tallyhouse.operators.validation import require_none
 from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.catalog import offer_rows_by_id, offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
 from tallyhouse.school import enrollments, imports, reports
+from tallyhouse.school.catalog import DEFINITIONS
 from tallyhouse.school.enrollments import CHANGE_TYPES, EFFECTIVE, PAIR
 from tallyhouse.school.tables import ENROLLMENTS, SCHEMA
 from tallyhouse.sources.feeds import PEOPLE
@@ -28,7 +29,11 @@ STUDENT_IMPORTS = Ledger("student_imports", ("add_student",), successes=("insert
 
 class School(Database):
     schema = SCHEMA
+    ledgers = (STUDENT_IMPORTS, CHANGES)
+    definitions = DEFINITIONS
+    builds_on_requests = True
 
+    @change
     def enroll(self, requests: DataFrame | None = None, strict: bool = False) -> DataFrame:
         """Enroll each ``student_id`` in a ``course_id``, with the grade that the ``marks`` earn.
 
@@ -36,30 +41,30 @@ class School(Database):
         """
         return self._apply(self.pending(CHANGES, requests, "enroll"), strict)
 
+    @change
     def correct_marks(self, requests: DataFrame | None = None) -> DataFrame:
         """Set the ``marks`` and ``grade`` of each ``student_id`` in a ``course_id``, as sent."""
         return self._apply(self.pending(CHANGES, requests, "correct_marks"))
 
+    @change
     def withdraw(self, requests: DataFrame | None = None) -> DataFrame:
         """Take each ``student_id`` out of a ``course_id``."""
         return self._apply(self.pending(CHANGES, requests, "withdraw"))
 
+    @change
     def change_enrollments(self, requests: DataFrame | None = None) -> DataFrame:
         """Apply a mix of enrollments, corrections and withdrawals, in one order."""
         return self._apply(self.pending(CHANGES, requests))
 
+    @change
     def import_students(self, requests: DataFrame | None = None) -> DataFrame:
         """Add a student, with a new id, for each fit CSV record in a ``payload``."""
-        last_id, folder = self.last_id("students"), f"{self.root}/landed_students"
-        with scratch_scope(), self.transaction() as tx:
-            lines = land_payloads(self.pending(STUDENT_IMPORTS, requests), folder)
-            decoded = materialize(imports.decode_students(lines, self["students"]))
-            fit = F.col("outcome") == "inserted"
-            outcomes = with_ids(decoded, "request_id", "student_id", last_id, fit)
-            added = STUDENT_IMPORTS.record(tx, outcomes)
-            added = added.withColumnRenamed("requested_at", "created_at")
-            tx.merge("students", added, ["student_id"])
-            return tx.appended(STUDENT_IMPORTS.name)
+        return self._import(self.pending(STUDENT_IMPORTS, requests))
+
+    def apply_between_deletes(self, timeline: Timeline) -> None:
+        imported = self._import(self.asked(STUDENT_IMPORTS), timeline.deletes_of("students"))
+        timeline.born("students", imported)
+        self._apply(timeline.while_present(self.asked(CHANGES), "students", "courses"))
 
     def submitted(self, name: str) -> DataFrame:
         rows = super().submitted(name)
@@ -107,12 +112,37 @@ class School(Database):
     def results(self) -> DataFrame:
         """The view ``school_results``."""
         results = reports.results(self["enrollments"], self["students"], self["courses"])
-        return offer_view(results, "school_results")
+        return self.offer("school_results", results)
 
     def student_average(self) -> DataFrame:
         """All rows behind the SQL table function ``school_student_average(student_id)``."""
         means = reports.student_average(self["enrollments"], self["students"])
-        return offer_rows_by_id(means, "school_student_average", "student_id")
+        return self.offer("school_student_average", means)
+
+    def _import(self, requests: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
+        """Import students. Any ``deletes`` between the requests free emails for the later ones."""
+        students, last_id = self["students"], self.last_id("students")
+        fit = F.col("outcome") == "inserted"
+
+        def judged(freed: DataFrame | None) -> DataFrame:
+            decoded = materialize(imports.decode_students(lines, students, freed))
+            return with_ids(decoded, "request_id", "student_id", last_id, fit)
+
+        def decide(freed: DataFrame) -> tuple[DataFrame, DataFrame]:
+            outcomes = materialize(judged(freed))
+            return outcomes, _freed_emails(union_all([students, outcomes.where(fit)]), deletes)
+
+        with scratch_scope(), self.transaction() as tx:
+            lines = land_payloads(requests, self.path("landed_students"))
+            if deletes is None:
+                outcomes = judged(None)
+            else:
+                stored = students.selectExpr("*", "bigint(NULL) AS request_id")
+                outcomes = settled(decide, _freed_emails(stored, deletes))
+            added = STUDENT_IMPORTS.record(tx, outcomes)
+            added = added.withColumnRenamed("requested_at", "created_at")
+            tx.merge("students", added, ["student_id"])
+            return tx.appended(STUDENT_IMPORTS.name)
 
     def _apply(self, requests: DataFrame, strict: bool = False) -> DataFrame:
         with scratch_scope(), self.transaction() as tx:
@@ -126,6 +156,12 @@ class School(Database):
             return tx.appended(CHANGES.name)
 
 
+def _freed_emails(students: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Each deleted student's email, and the first ``turn`` after any request that added them."""
+    met = students.join(deletes, "student_id").where("request_id IS NULL OR request_id < turn")
+    return met.groupBy("student_id", "email").agg(F.min("turn").alias("turn")).drop("student_id")
+
+
 def _judge(requests: DataFrame, enrolled: DataFrame, tables: Tables) -> DataFrame:
     known = tables["students"], tables["courses"]
     return materialize(enrollments.judge_changes(requests, enrolled, *known))

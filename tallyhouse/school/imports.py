@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conditions import any_of
 from tallyhouse.functions.dates import iso_date
 from tallyhouse.functions.formats import csv_record
+from tallyhouse.functions.text import fold_text
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.unique_keys import with_key_holder
 from tallyhouse.operators.validation import broken_bound
 from tallyhouse.plans.lineage import materialize
@@ -14,10 +16,13 @@ from tallyhouse.school.tables import STUDENTS
 FIELDS = ("name", "email", "dob")
 
 
-def decode_students(lines: DataFrame, students: DataFrame) -> DataFrame:
+def decode_students(
+    lines: DataFrame, students: DataFrame, freed: DataFrame | None = None
+) -> DataFrame:
     """Add the ``outcome`` to lines with a CSV ``payload``, and the student's columns if it is fit.
 
-    An email belongs to the stored student who has it, or else to the first fit line.
+    An email belongs to the stored student who has it, or else to the first fit line. ``freed`` has
+    the ``email`` and ``turn`` of holders who are deleted between the lines, after which it is open.
     """
     rows = lines.withColumn("record", csv_record(F.col("payload"), FIELDS)).select("*", "record.*")
     broken = [broken_bound(STUDENTS.field(name), name) for name in FIELDS]
@@ -29,7 +34,18 @@ def decode_students(lines: DataFrame, students: DataFrame) -> DataFrame:
         .when(born.isNull(), "bad_date")
     )
     rows = materialize(rows.withColumns({"fault": fault, "dob": born}).drop("record"))
-    rows = with_key_holder(rows, "request_id", ["email"], "fault IS NULL", students)
+    rows, students = _with_tenure(rows, freed), students.withColumn("tenure", F.lit(0))
+    rows = with_key_holder(rows, "request_id", ["email", "tenure"], "fault IS NULL", students)
     outcome = F.expr("coalesce(fault, IF(holder_id IS NULL, 'inserted', 'duplicate_email'))")
     kept = (F.when(outcome == "inserted", F.col(name)).alias(name) for name in FIELDS)
     return rows.select(*lines.columns, outcome.alias("outcome"), *kept)
+
+
+def _with_tenure(lines: DataFrame, freed: DataFrame | None) -> DataFrame:
+    """Add how often the line's email has been freed before its turn."""
+    if freed is None:
+        return lines.withColumn("tenure", F.lit(0))
+    folded = fold_text(F.col("email")).alias("folded")
+    met = skew_join(lines.select("request_id", folded), freed.select("turn", folded), "folded")
+    tenures = met.where("turn < request_id").groupBy("request_id").agg(F.count("*").alias("tenure"))
+    return lines.join(tenures, "request_id", "left").fillna({"tenure": 0})

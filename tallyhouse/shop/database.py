@@ -1,21 +1,28 @@
 """The shop database: a new order line takes its stock and refreshes its order's total."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.database import Database
+from tallyhouse.database import Database, change
 from tallyhouse.functions.dates import clock
 from tallyhouse.ledger import Ledger
 from tallyhouse.loader import Loader
 from tallyhouse.operators.changes import with_defaults
-from tallyhouse.operators.joins import matching, skew_join
-from tallyhouse.operators.validation import accepted, check_primary_key, with_declared_spellings
+from tallyhouse.operators.joins import matching, skew_join, union_all
+from tallyhouse.operators.timeline import Timeline
+from tallyhouse.operators.validation import (
+    accepted,
+    check_primary_key,
+    check_values,
+    refused,
+    with_declared_spellings,
+)
 from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.catalog import offer_amount_by_id, offer_view
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Tables
 from tallyhouse.shop import checkouts, reports, stock
+from tallyhouse.shop.catalog import DEFINITIONS
 from tallyhouse.shop.orders import (
     judge_requests,
     nested_paid_amount,
@@ -26,7 +33,7 @@ from tallyhouse.shop.orders import (
     with_totals,
 )
 from tallyhouse.shop.tables import ORDERS, PAYMENTS, SCHEMA
-from tallyhouse.sources.feeds import SHOP_ORDERS
+from tallyhouse.sources.feeds import SHOP_ORDERS, Feeds
 from tallyhouse.sources.store import Transaction
 
 ORDER_REQUESTS = Ledger("order_requests", ("place_order",), successes=("placed",))
@@ -34,7 +41,10 @@ ORDER_REQUESTS = Ledger("order_requests", ("place_order",), successes=("placed",
 
 class Shop(Database):
     schema = SCHEMA
+    ledgers = (ORDER_REQUESTS,)
+    definitions = DEFINITIONS
 
+    @change
     def place_orders(self, requests: DataFrame | None = None) -> DataFrame:
         """Order a ``quantity`` of a ``product_id`` for each ``customer_id``, while stock lasts."""
         with scratch_scope(), self.transaction() as tx:
@@ -48,19 +58,21 @@ class Shop(Database):
             tx.merge("products", stock.take_stock(self["products"], placed), ["product_id"])
             return tx.appended(ORDER_REQUESTS.name)
 
+    @change
     def check_out(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """Insert orders with their lines and nested ``payments``, each whole or not at all.
 
         Orders bring their own id, take stock in the order of it and are refused if it is in use, so
-        a repeated call adds nothing. Lines and payments get new ids. Returns each order's outcome.
+        a repeated call adds nothing and an order sent twice is recorded once. Lines and payments
+        get new ids. Returns each order's outcome.
         """
         products, columns = self["products"], SHOP_ORDERS.columns
         orders = with_defaults(orders, ORDERS, clock()).select(columns)
-        judged = checkouts.judge(orders, lines, self["customers"], products)
-        judged = check_primary_key(judged, "order_id", self["orders"])
         with scratch_scope(), self.transaction() as tx:
+            orders = check_primary_key(orders, "order_id", self["orders"])
+            judged = checkouts.judge(accepted(orders), lines, self["customers"], products)
             judged = materialize(checkouts.refuse_unstocked(judged, lines, products))
-            tx.append("checkouts", checkouts.outcomes(judged))
+            tx.append("checkouts", checkouts.outcomes(union_all([judged, refused(orders)])))
             tx.append("orders", accepted(judged))
             payments = numbered_payments(accepted(judged), after=self.last_id("payments"))
             tx.append("payments", with_declared_spellings(payments, PAYMENTS.fields))
@@ -71,6 +83,13 @@ class Shop(Database):
             tx.merge("products", stock.take_stock(products, sold), ["product_id"])
             return tx.appended("checkouts")
 
+    def apply_between_deletes(self, timeline: Timeline) -> None:
+        requests = timeline.while_present(self.asked(ORDER_REQUESTS), "customers")
+        contested = timeline.threatened(requests, "products")
+        foreseen = judge_requests(contested, self["customers"], self["products"])
+        timeline = timeline.held_by("products", foreseen.where("outcome = 'placed'"), "customers")
+        self.place_orders(timeline.while_present(requests, "products"))
+
     def submitted(self, name: str) -> DataFrame:
         if name == "payments":
             return numbered_payments(self.feeds.read(SHOP_ORDERS))
@@ -101,11 +120,19 @@ class Shop(Database):
 
     def after_insert(self, tx: Transaction, name: str, rows: DataFrame, now: Column) -> None:
         if name == "order_items":
-            tx.merge("products", stock.take_stock(self["products"], rows), ["product_id"])
+            tx.merge("products", stock.take_stock(tx["products"], rows), ["product_id"])
             orders = matching(tx["orders"], rows, ["order_id"])
             lines = matching(tx["order_items"], rows, ["order_id"])
             tx.merge("orders", with_totals(orders, lines), ["order_id"])
 
+    def after_arrivals(self, tx: Transaction, new: Feeds, taken: Mapping[str, DataFrame]) -> None:
+        if "orders" in taken:
+            orders = matching(new.read(SHOP_ORDERS), taken["orders"], ["order_id"])
+            payments = numbered_payments(materialize(orders), after=self.last_id("payments"))
+            checked = materialize(check_values(payments, PAYMENTS.fields))
+            tx.append("refused_new_payments", refused(checked))
+            tx.append("payments", accepted(checked))
+
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("customers")
         loader.load_list("categories")
@@ -134,14 +161,14 @@ class Shop(Database):
     def order_summary(self) -> DataFrame:
         """The view ``shop_order_summary``."""
         summary = reports.order_summary(self["orders"], self["customers"])
-        return offer_view(summary, "shop_order_summary")
+        return self.offer("shop_order_summary", summary)
 
     def product_sales(self) -> DataFrame:
         """The view ``shop_product_sales``."""
         sales = reports.product_sales(self["order_items"], self["products"])
-        return offer_view(sales, "shop_product_sales")
+        return self.offer("shop_product_sales", sales)
 
     def customer_spend(self) -> DataFrame:
         """All rows behind the SQL function ``shop_customer_spend(customer_id)``."""
         spend = reports.customer_spend(self["orders"], self["customers"])
-        return offer_amount_by_id(spend, "shop_customer_spend", "customer_id", "total_spend")
+        return self.offer("shop_customer_spend", spend)

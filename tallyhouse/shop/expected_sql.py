@@ -147,3 +147,16 @@ SELECT row_number() OVER (ORDER BY order_id)
        if(amount IS NULL, 'amount: type', NULL) AS reason
 FROM ({PAYMENT_RECONCILIATION}) WHERE balance < 0
 """
+
+BOUGHT_TOGETHER = """
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS baskets
+    FROM (SELECT DISTINCT order_id, product_id
+          FROM order_items JOIN shop_orders USING (order_id) JOIN products USING (product_id)
+          WHERE quantity > 0))
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together,
+       orders_together / a.baskets AS confidence,
+       count(*) * (SELECT count(DISTINCT order_id) FROM items) / (a.baskets * b.baskets) AS lift
+FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id != b.product_id
+GROUP BY a.product_id, b.product_id, a.baskets, b.baskets HAVING count(*) >= 2
+"""

@@ -16,7 +16,7 @@ from tallyhouse.operators.validation import (
     with_declared_spellings,
 )
 from tallyhouse.plans.lineage import materialize, scratch_scope
-from tallyhouse.shop import checkouts, estimates, orders, reports, stock, tables
+from tallyhouse.shop import baskets, checkouts, estimates, orders, reports, stock, tables
 from tallyhouse.shop.database import ORDER_REQUESTS, Shop
 from tallyhouse.sources.feeds import ORDER_ITEMS, SHOP_ORDERS, Feeds
 from tallyhouse.sources.store import Transaction, job_store
@@ -168,6 +168,24 @@ def category_rollup(spark: SparkSession, data_dir: str, store_dir: str | None =
     return reports.category_rollup(shop["categories"], shop["products"], shop["order_items"])
 
 
+def attribute_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Unpack the products' JSON attributes into a table; return the sales per attribute value."""
+    shop, store = Shop(spark, data_dir, store_dir), job_store(spark, store_dir, "shop_attributes")
+    with store.transaction(reset=True) as tx:
+        tx.replace("product_attributes", reports.product_attributes(shop["products"]))
+    attributes = store["product_attributes"]
+    return reports.sales_by(attributes, shop["order_items"], "attribute_name", "attribute_value")
+
+
+def bought_together(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, min_orders: int = 2
+) -> DataFrame:
+    """The pairs of products that several orders have in common, with confidence and lift."""
+    shop = Shop(spark, data_dir, store_dir)
+    lines, known = shop.with_copies("order_items"), shop["orders"].select("order_id")
+    return baskets.bought_together(lines, known, shop["products"], min_orders)
+
+
 def monthly_buyers_approx(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:

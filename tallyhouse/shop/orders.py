@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import MONEY, money_sum, or_zero
 from tallyhouse.functions.text import declared_spelling, is_one_of
 from tallyhouse.operators.balances import draw_down
-from tallyhouse.operators.joins import flag_known
-from tallyhouse.operators.windows import sum_before, with_ids, with_running
+from tallyhouse.operators.joins import flag_known, skew_join, union_all
+from tallyhouse.operators.windows import sum_before, sum_so_far, with_ids, with_running
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.shop.stock import with_scarcity
 from tallyhouse.shop.tables import PAYMENT_METHODS
 
 
@@ -83,20 +84,27 @@ def judge_requests(requests: DataFrame, customers: DataFrame, products: DataFram
 
     Adds the ``price`` and the ``outcome``. Placed requests also get their ``total_amount`` and the
     product's ``stock_after``. A refused request takes nothing. The result is stored.
+
+    Where all requests for a product fit its stock, a running sum gives what each leaves. Only those
+    for scarce products are replayed one by one.
     """
-    offers = products.selectExpr("product_id", "price", "stock", "true AS listed")
+    offers = with_scarcity(products, requests).select("product_id", "price", "stock", "scarce")
     rows = flag_known(requests, "customer_id", customers, "registered")
-    rows = rows.join(offers, "product_id", "left")
+    rows = skew_join(rows, offers, "product_id", "left")
     rows = materialize(rows.withColumn("claim", F.expr("IF(registered, quantity, NULL)")))
+    fits = (~F.col("scarce") & (F.col("claim") > 0)).eqNullSafe(True)
+    ample = with_running(rows.where(fits), ["product_id"], "request_id", taken=sum_so_far("claim"))
+    ample = ample.withColumn("balance", F.col("stock") - F.col("taken"))
+    replayed = draw_down(rows.where(~fits), "product_id", "request_id", "claim", "stock")
     placed = F.col("balance").isNotNull()
     outcome = (
         F.when(~F.col("registered"), "unknown_customer")
-        .when(F.col("listed").isNull(), "unknown_product")
+        .when(F.col("scarce").isNull(), "unknown_product")
         .when(or_zero("quantity") < 1, "bad_quantity")
         .when(~placed, "out_of_stock")
         .otherwise("placed")
     )
-    outcomes = draw_down(rows, "product_id", "request_id", "claim", "stock").select(
+    outcomes = union_all([ample, replayed]).select(
         *requests.columns,
         "price",
         outcome.alias("outcome"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, month_label
+from tallyhouse.functions.formats import json_members
 from tallyhouse.functions.money import MONEY, money_sum, or_zero
 from tallyhouse.operators.hierarchy import subtree_totals
 from tallyhouse.operators.windows import with_rank
@@ -90,15 +91,7 @@ def payment_reconciliation(paid_orders: DataFrame) -> DataFrame:
 
 def category_rollup(categories: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
     """Products, units and revenue of each category together with all of its subcategories."""
-    sold = lines.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"), money_sum(line_amount()).alias("revenue")
-    )
-    own = products.join(sold, "product_id", "left").groupBy("category_id")
-    own = own.agg(
-        F.count("*").alias("product_count"),
-        F.sum("units_sold").alias("units_sold"),
-        F.sum("revenue").alias("revenue"),
-    )
+    own = sales_by(products, lines, "category_id")
     measures = ["category_count", "product_count", "units_sold", "revenue"]
     nodes = categories.withColumn("category_count", F.lit(1)).join(own, "category_id", "left")
     nodes = nodes.selectExpr("category_id AS node", "parent_category_id AS parent", *measures)
@@ -108,5 +101,26 @@ def category_rollup(categories: DataFrame, products: DataFrame, lines: DataFrame
     )
 
 
+def product_attributes(products: DataFrame) -> DataFrame:
+    """A row for each member of the products whose attributes are a JSON object.
+
+    Of a repeated name the last counts. The value is null for a JSON null, array or object.
+    """
+    members = F.posexplode(json_members(F.col("attributes"))).alias("place", "member")
+    name = F.col("member.name").alias("attribute_name")
+    named = products.select("product_id", members).groupBy("product_id", name)
+    return named.agg(F.max_by("member.value", "place").alias("attribute_value"))
+
+
+def sales_by(products: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+    """The products in each group, sold or not, and the units and revenue of their lines."""
+    sold = lines.groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"), money_sum(line_amount()).alias("revenue")
+    )
+    groups = products.join(sold, "product_id", "left").groupBy(*columns)
+    totals = (or_zero(F.sum(name)).alias(name) for name in ("units_sold", "revenue"))
+    return groups.agg(F.count("*").alias("product_count"), *totals)
+
+
 def _spend(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(money_sum("total_amount").alias("total_spend"))

@@ -7,8 +7,8 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.allocation import refused_orders
 from tallyhouse.operators.balances import draw_down
 from tallyhouse.operators.changes import apply_deltas
-from tallyhouse.operators.joins import flag_known
-from tallyhouse.operators.validation import accepted, check_rows, check_unique, refuse, refused
+from tallyhouse.operators.joins import flag_by_id, flag_known, skew_join, union_all
+from tallyhouse.operators.validation import check_unique, check_values, is_refused, refuse, refused
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import Tables
 from tallyhouse.shop.tables import ORDER_ITEMS
@@ -22,18 +22,24 @@ def take_stock(products: DataFrame, lines: DataFrame, whole: bool = False) -> Da
     return apply_deltas(products, lines, "product_id", whole, stock=-F.col("quantity"))
 
 
-def unserved_lines(lines: DataFrame, products: DataFrame, once_per: str | None = None) -> DataFrame:
+def with_scarcity(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``scarce``: whether the positive quantities of the lines exceed the product's stock."""
+    wanted = lines.where("quantity > 0").groupBy("product_id")
+    asked = products.join(wanted.agg(F.sum("quantity").alias("demand")), "product_id", "left")
+    return asked.withColumn("scarce", or_zero("demand") > or_zero("stock")).drop("demand")
+
+
+def unserved_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Serve valid lines in id order, and return those that fail. ``lines`` is read twice.
 
     A product with enough stock for all of its lines needs no ordering, so only the lines of the
     others are queued.
     """
-    demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("demand"))
-    scarce = products.join(demand, "product_id").where(F.col("demand") > or_zero("stock"))
+    scarce = with_scarcity(products, lines).where("scarce")
     # Once stored, the scarce products have a known size, and if that is small no line is shuffled.
     scarce = materialize(scarce.select("product_id", "stock"))
     queued = materialize(lines.join(scarce, "product_id"))
-    served = draw_down(queued, "product_id", "order_item_id", "quantity", "stock", once_per)
+    served = draw_down(queued, "product_id", "order_item_id", "quantity", "stock")
     return served.where("balance IS NULL").select(lines.columns)
 
 
@@ -53,20 +59,31 @@ def check_new_lines(lines: DataFrame, tables: Tables, existing: DataFrame | None
     """Add the ``reason`` for which lines cannot be inserted, by all their rules and the stock.
 
     Stock and uniqueness depend on each other: a repeat of a product in an order takes no stock, yet
-    it stands in for the first line if that one found none. So one queue decides both.
+    it stands in for the first line if that one found none. So one queue decides both. The joins
+    that look for a line's order and product also mark the orders with a repeat and the products
+    that may run out. All other lines are done with that.
     """
-    key, pair = ORDER_ITEMS.key, ORDER_ITEMS.unique
-    lines = check_rows(lines, ORDER_ITEMS, tables)
+    key, pair, columns = ORDER_ITEMS.key, ORDER_ITEMS.unique, [*ORDER_ITEMS.columns, "reason"]
+    lines = materialize(check_values(lines, ORDER_ITEMS.fields))
+    repeats = lines.groupBy(*pair).count().where("count > 1").select("order_id").distinct()
+    orders = flag_by_id(tables["orders"].select("order_id"), "order_id", repeats, "repeats")
+    products = with_scarcity(tables["products"], lines).select("product_id", "stock", "scarce")
+    for column, parents, mark in ((pair[0], orders, "repeats"), (pair[1], products, "scarce")):
+        lines = skew_join(lines, parents, column, "left")
+        lines = refuse(lines, f"{column} IS NOT NULL AND {mark} IS NULL", f"{column}: unknown")
     for column in ("product_id", "quantity"):
         lines = refuse(lines, f"{column} IS NULL", f"{column}: required")
     if existing is not None:
         lines = check_unique(lines, key, pair, existing, eligible="false")
     lines = materialize(lines)
-    valid = accepted(lines).select(key, *pair, "quantity")
-    unserved = unserved_lines(valid, tables["products"], once_per="order_id")
-    lines = flag_known(lines, key, materialize(unserved.select(key)), "unserved")
-    lines = check_unique(lines, key, pair, eligible="NOT unserved")
-    return refuse(lines, "unserved", OUT_OF_STOCK).drop("unserved")
+
+    is_queued, may_repeat = (~is_refused() & F.col(mark) for mark in ("scarce", "repeats"))
+    queued = draw_down(lines.where(is_queued), "product_id", key, "quantity", "stock", "order_id")
+    queued = materialize(queued.withColumn("unserved", F.col("balance").isNull()))
+    lines = union_all([queued, lines.where(~is_queued)])
+    contested = check_unique(lines.where(may_repeat), key, pair, eligible="unserved IS NOT TRUE")
+    lines = contested.union(lines.where(~may_repeat))
+    return refuse(lines, "unserved", OUT_OF_STOCK).select(columns)
 
 
 def stock_movements(products: DataFrame, lines: DataFrame, refusals: DataFrame) -> DataFrame:

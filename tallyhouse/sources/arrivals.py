@@ -1,0 +1,27 @@
+"""Which files of the feeds a store's version stands on, and which have arrived since.
+
+Feed files are added but never changed or removed, so a list of them fixes a feed's rows for good.
+"""
+
+from collections.abc import Iterable
+
+from tallyhouse.schema import Feed
+from tallyhouse.sources.feeds import FEEDS, Feeds
+from tallyhouse.sources.store import Store
+
+
+def listing(feeds: Feeds, which: Iterable[Feed]) -> dict[str, list[str]]:
+    return {feed.name: feeds.files(feed) for feed in which}
+
+
+def as_noted(store: Store, feeds: Feeds) -> Feeds:
+    """The feeds without the files that have arrived since the store noted theirs."""
+    noted = store.source_files().items()
+    return feeds.limited_to({name: old for name, old in noted if old != feeds.files(FEEDS[name])})
+
+
+def arrivals(store: Store, feeds: Feeds) -> Feeds | None:
+    """Of the feeds that the store has noted, only the files that are new; None if none is."""
+    noted = store.source_files().items()
+    new = {name: sorted(set(feeds.files(FEEDS[name])) - set(old)) for name, old in noted}
+    return feeds.limited_to(new) if any(new.values()) else None

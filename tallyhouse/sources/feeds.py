@@ -5,12 +5,15 @@ Only a feed's first column is sure to be filled, and ``kind``, ``request_type``
 of a library member; a table's own rules override them for the rows and columns that it takes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import Feed, Field, Table
+from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.parquet import read_files
 
 PEOPLE = Feed(
     "people",
@@ -285,6 +288,17 @@ class Feeds:
         """Let later reads see the files that have arrived since."""
         self._listed = {}
 
+    def files(self, feed: Feed) -> list[str]:
+        is_there = feed.name in self._listed or SharedPath(self.spark, self.path(feed)).exists()
+        return sorted(self.as_sent(feed).inputFiles()) if is_there else []
+
+    def limited_to(self, files: Mapping[str, Sequence[str]]) -> "Feeds":
+        """The feeds as they are listed now, but the named ones with only the given files."""
+        limited = copy(self)
+        chosen = {name: read_files(self.spark, FEEDS[name].ddl, files[name]) for name in files}
+        limited._listed = self._listed | chosen
+        return limited
+
     def as_sent(self, feed: Feed) -> DataFrame:
         """Every row, copies included."""
         if feed.name not in self._listed:

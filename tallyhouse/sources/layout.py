@@ -1,6 +1,6 @@
 """File layouts that do the work of indexes: folders to prune, and statistics to skip by."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.schema import Layout
@@ -8,6 +8,9 @@ from tallyhouse.sources.parquet import parquet_writer
 
 _FOLDER = "folder"
 
+# A reader skips by the statistics of each page, so a lookup reads about this many rows.
+_PAGE_ROWS = 1000
+
 
 def _folder_name(text: Column) -> Column:
     """A short, safe name for any text.
@@ -32,15 +35,27 @@ def write_laid_out(rows: DataFrame, path: str, layout: Layout) -> None:
     split = [partition_column(layout)] if layout.split_by else []
     if _FOLDER in split:
         rows = rows.withColumn(_FOLDER, _folder_name(F.col(layout.split_by)))
-    order = [*split, *layout.order_by, rows.columns[0]]
+    order = list(dict.fromkeys([*split, *layout.order_by, rows.columns[0]]))
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = parquet_writer(ordered).partitionBy(*split)
+    writer = _paged_writer(ordered, layout).partitionBy(*split)
     if layout.bloom_filter:
         writer = writer.option(f"parquet.bloom.filter.enabled#{layout.bloom_filter}", True)
         writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)
     writer.save(path)
 
 
+def write_patch(rows: DataFrame, path: str, layout: Layout | None) -> None:
+    """Write a few rows of a table, each file in the layout's order, without shuffling them."""
+    if layout and layout.order_by:
+        rows = rows.sortWithinPartitions(*layout.order_by)
+    _paged_writer(rows, layout).save(path)
+
+
+def _paged_writer(rows: DataFrame, layout: Layout | None) -> DataFrameWriter:
+    writer, is_ordered = parquet_writer(rows), layout and layout.order_by
+    return writer.option("parquet.page.row.count.limit", _PAGE_ROWS) if is_ordered else writer
+
+
 def read_split(
     spark: SparkSession, path: str, ddl: str, layout: Layout, value: str | None
 ) -> DataFrame:

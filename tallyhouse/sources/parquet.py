@@ -1,5 +1,9 @@
 """How tables are encoded, and the table of no rows that stands in for one never written."""
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # These tables are mostly ids, which rarely repeat. So a dictionary is given up early, and version 2
@@ -20,3 +24,9 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     """No rows of the given columns, in a form that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{ddl}>>)) LIMIT 0")
+
+
+def read_files(spark: SparkSession, ddl: str, files: Sequence[str]) -> DataFrame:
+    """The rows of exactly these files, named as ``DataFrame.inputFiles`` names them."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files]
+    return spark.read.schema(ddl).parquet(*literal) if files else empty_table(spark, ddl)

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,13 +25,13 @@ from tallyhouse.plans.lineage import shared_folder
 from tallyhouse.plans.parallel import SparkThreads
 from tallyhouse.schema import Layout
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.layout import read_split, write_laid_out
+from tallyhouse.sources.layout import read_split, write_laid_out, write_patch
 from tallyhouse.sources.parquet import empty_table, parquet_writer
 
 log = logging.getLogger(__name__)
 
-# A table with this many patches is written whole at its next change, to be rid of small files.
-MAX_PATCHES = 500
+# A table with this many patches has the latest folded into one, to be rid of small files.
+MAX_PATCHES = 30
 
 # A patch's rows carry its number, whether they replace their key, and whether they only remove it.
 _PATCH_COLUMNS = "_patch int, _replaces boolean, _gone boolean"
@@ -40,20 +41,24 @@ _PATCH_COLUMNS = "_patch int, _replaces boolean, _gone boolean"
 class StoredTable:
     """Where a table's rows are: a full copy in ``base``, then the patches since, oldest first.
 
-    A table that has only been appended to has no copy, and starts from its initial rows. ``key`` is
-    set once a patch replaces earlier rows, and names the columns that it went by.
+    ``key`` is set once a patch replaces earlier rows, and names the columns that it went by.
     """
 
     name: str
     ddl: str
-    base: str | None
+    base: str
     layout: dict | None = None
     patches: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    last_patch: int = 0
 
     @property
     def folders(self) -> list[str]:
-        return [self.base, *self.patches] if self.base else self.patches
+        return [self.base, *self.patches]
+
+    @property
+    def laid_out(self) -> Layout | None:
+        return Layout(**self.layout) if self.layout else None
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -68,30 +73,38 @@ def job_store(
     initial: Mapping[str, DataFrame] | None = None,
 ) -> Store:
     """The store of a job that keeps its tables apart from the databases."""
-    return Store(spark, f"{store_dir or run_folder(spark)}/{name}", initial)
+    return Store(spark, store_dir and f"{store_dir}/{name}", initial)
 
 
 class Store:
     """The tables in a folder, as of its latest or the given version.
 
-    ``initial`` gives the rows that tables have until they are first changed.
+    ``initial`` gives the rows that tables have until they are first changed. That change copies
+    them, so a stored table depends on nothing outside the folder. Without a ``root`` the store is
+    new, and gets a folder on shared storage at its first write.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        root: str | None,
         initial: Mapping[str, DataFrame] | None = None,
         version: int | None = None,
     ):
         self.spark = spark
-        self.root = root
+        self._root = root
         self._initial = initial or {}
+        self._is_holding = False
         self.version = self._latest_version() if version is None else version
         manifest = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.label: str | None = manifest.get("label")
+        self.sources: str | None = manifest.get("sources")
         self.tables = {table["name"]: StoredTable(**table) for table in manifest.get("tables", [])}
 
+    @cached_property
+    def root(self) -> str:
+        return self._root or run_folder(self.spark)
+
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
@@ -104,29 +117,62 @@ class Store:
     def initial(self, name: str) -> DataFrame | None:
         return self._initial.get(name)
 
+    def source_files(self) -> dict[str, list[str]]:
+        """The input files that this version has taken in, as ``note_sources`` was given them."""
+        if self.sources is None:
+            return {}
+        return json.loads(SharedPath(self.spark, self.path(self.sources)).read_text())
+
     def only(self, name: str, value: str | None) -> DataFrame:
         """The rows of a laid-out table with this value in its split column, skipping the rest."""
         table = self.tables[name]
-        layout = Layout(**table.layout)
+        layout = table.laid_out
         base = read_split(self.spark, self.path(table.base), table.ddl, layout, value)
         return self.rows_of(table, base).where(F.col(layout.split_by).eqNullSafe(value))
 
     @contextmanager
-    def transaction(self, reset: bool = False, label: str | None = None) -> Iterator[Transaction]:
+    def transaction(
+        self,
+        reset: bool = False,
+        label: str | None = None,
+        layouts: Mapping[str, Layout] | None = None,
+    ) -> Iterator[Transaction]:
         """Collect writes and publish them as one version, unless the block or a write fails.
 
         With ``reset``, the new version holds only the tables written in the block. ``label`` is a
-        note about the contents, which lasts until the next reset.
+        note about the contents, which lasts until the next reset. Tables that are written whole
+        get their layout from ``layouts``.
         """
-        with SparkThreads(self.spark) as threads:
-            transaction = Transaction(self, threads, reset)
+        with self.as_one_version(), SparkThreads(self.spark) as threads:
+            transaction = Transaction(self, threads, reset, layouts or {})
             yield transaction
-            tables = transaction.finish()
-        label = label or (None if reset else self.label)
-        manifest = {"label": label, "tables": [asdict(table) for table in tables.values()]}
-        self._manifest(self.version + 1).create_text(json.dumps(manifest, indent=1))
-        changed = [name for name, table in tables.items() if table != self.tables.get(name)]
-        self.version, self.label, self.tables = self.version + 1, label, tables
+            self.tables, self.sources = transaction.finish(), transaction.sources
+            self.label = label or (None if reset else self.label)
+
+    @contextmanager
+    def as_one_version(self) -> Iterator[None]:
+        """Let the transactions in the block build on one another, and publish all or none."""
+        if self._is_holding:
+            yield
+            return
+        next_manifest = self._manifest(self.version + 1)
+        before = self.tables, self.sources, self.label
+        self._is_holding = True
+        try:
+            yield
+            tables = [asdict(table) for table in self.tables.values()]
+            manifest = {"label": self.label, "sources": self.sources, "tables": tables}
+            next_manifest.create_text(json.dumps(manifest, indent=1))
+        except BaseException:
+            self.tables, self.sources, self.label = before
+            raise
+        finally:
+            self._is_holding = False
+        self.version += 1
+        self.published([name for name, it in self.tables.items() if it != before[0].get(name)])
+
+    def published(self, changed: Sequence[str]) -> None:
+        """Called when a version has become visible, with the names of the tables it changed."""
         log.info("Published version %d of %s: %s", self.version, self.root, ", ".join(changed))
 
     def scan(self, ddl: str, *folders: str) -> DataFrame:
@@ -138,9 +184,7 @@ class Store:
     def rows_of(self, table: StoredTable, base: DataFrame | None = None) -> DataFrame:
         """A table's full copy, or the given part of it, with the patches applied."""
         if base is None:
-            base = self.scan(table.ddl, table.base) if table.base else self.initial(table.name)
-        if base is None:
-            raise KeyError(f"Table {table.name!r} in {self.root} needs its initial rows")
+            base = self.scan(table.ddl, table.base)
         if table.layout:
             base = base.select(empty_table(self.spark, table.ddl).columns)
         if not table.patches:
@@ -158,7 +202,7 @@ class Store:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:08d}.json")
 
     def _latest_version(self) -> int:
-        names = SharedPath(self.spark, f"{self.root}/_versions").names()
+        names = SharedPath(self.spark, self.path("_versions")).names() if self._root else []
         return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
 
@@ -169,13 +213,20 @@ class Transaction:
     result back like this also cuts its lineage.
     """
 
-    def __init__(self, store: Store, threads: SparkThreads, reset: bool):
+    def __init__(
+        self, store: Store, threads: SparkThreads, reset: bool, layouts: Mapping[str, Layout]
+    ):
         self._store = store
         self._threads = threads
         self._reset = reset
+        self.layouts = layouts
+        self.sources = None if reset else store.sources
         self._tables = {} if reset else dict(store.tables)
         self._writes: list[tuple[str, Future]] = []
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
     def __getitem__(self, name: str) -> DataFrame:
         rows = self._current(name)
         if rows is None:
@@ -184,12 +235,23 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make the rows the whole table."""
-        if layout:
+        if layout := layout or self.layouts.get(name):
             folder = self._start(name, lambda path: write_laid_out(rows, path, layout))
         else:
             folder = self._start(name, parquet_writer(rows).save)
         self._tables[name] = StoredTable(name, _ddl(rows), folder, layout and asdict(layout))
 
+    def narrow(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """Publish only these columns of a table that was just written; return all of them."""
+        rows = self[name]
+        self._tables[name] = replace(self._tables[name], ddl=_ddl(rows.select(*columns)))
+        return rows
+
+    def note_sources(self, files: Mapping[str, Sequence[str]]) -> None:
+        """Record which input files the new version has taken in."""
+        self.sources = f"_sources/{uuid4().hex}.json"
+        SharedPath(self._store.spark, self._store.path(self.sources)).create_text(json.dumps(files))
+
     def split(
         self, name: str, rows: DataFrame, columns: Sequence[str], aside: str, where: Column
     ) -> None:
@@ -209,13 +271,13 @@ class Transaction:
         self._tables[aside] = StoredTable(aside, _ddl(rows), f"{folder}/aside=true")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add the rows, writing only them."""
+        """Add the rows. Once a table is stored, only they are written."""
         if name not in self._tables:
             initial = self._current(name)
             if initial is None:
                 self.replace(name, rows)
                 return
-            self._tables[name] = StoredTable(name, _ddl(initial), base=None)
+            self.replace(name, initial)
         elif self._is_overgrown(self._tables[name]):
             self.compact(name)
         self._patch(name, self._conformed(name, rows))
@@ -265,24 +327,38 @@ class Transaction:
 
     def _rewrite(self, name: str, rows: DataFrame) -> None:
         table = self._tables.get(name)
-        self.replace(name, rows, Layout(**table.layout) if table and table.layout else None)
+        self.replace(name, rows, table and table.laid_out)
 
     def _is_overgrown(self, table: StoredTable) -> bool:
         """Whether to write the table whole: rarely enough that the cost per change stays level."""
-        if len(table.patches) >= MAX_PATCHES:
-            return True
-        if not (table.key and table.base):
+        if not table.key:
             return False
-        self._wait_for(table.folders)
-        paths = map(self._store.path, table.folders)
-        base, *patches = (SharedPath(self._store.spark, path).size() for path in paths)
+        base, *patches = self._sizes(table.folders)
         return sum(patches) > base
 
     def _patch(self, name: str, rows: DataFrame) -> None:
+        if len(self._tables[name].patches) >= MAX_PATCHES:
+            self._fold_patches(self._tables[name])
         table = self._tables[name]
-        numbered = rows.withColumn("_patch", F.lit(len(table.patches) + 1))
-        folder = self._start(name, parquet_writer(numbered).save)
-        self._tables[name] = replace(table, patches=[*table.patches, folder])
+        number = max(table.last_patch, len(table.patches)) + 1
+        self._add_patch(replace(table, last_patch=number), rows.withColumn("_patch", F.lit(number)))
+
+    def _fold_patches(self, table: StoredTable) -> None:
+        """Join the latest patches, back to one that is much larger than all of them together."""
+        sizes = self._sizes(table.patches)
+        kept = len(sizes) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        rows = self._store.scan(f"{table.ddl}, {_PATCH_COLUMNS}", *table.patches[kept:])
+        self._add_patch(replace(table, patches=table.patches[:kept]), rows.hint("rebalance"))
+
+    def _add_patch(self, table: StoredTable, rows: DataFrame) -> None:
+        folder = self._start(table.name, lambda path: write_patch(rows, path, table.laid_out))
+        self._tables[table.name] = replace(table, patches=[*table.patches, folder])
+
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        self._wait_for(folders)
+        return [SharedPath(self._store.spark, self._store.path(it)).size() for it in folders]
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         return conform(rows, empty_table(self._store.spark, self._tables[name].ddl))

@@ -8,6 +8,7 @@ from tallyhouse.clinic.tables import APPOINTMENTS, PATIENT_TREATMENTS, TREATMENT
 from tallyhouse.functions.money import MONEY
 from tallyhouse.operators.joins import matching, not_matching, skew_join, union_all
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.parquet import empty_table
 from tallyhouse.sources.store import Transaction
 from tallyhouse.streaming.consumer import Consumer
@@ -26,8 +27,12 @@ class Billing(Consumer):
 
     name = "stream_clinic_billing"
     request_types = ("update_appointment", "add_treatment")
+    consults = (APPOINTMENTS.feed, PATIENT_TREATMENTS.feed)
+    orders = dict.fromkeys(
+        ("appointments", "patient_treatments", "recorded_treatments", "billing"), tuple(_VISIT)
+    )
 
-    def opening_tables(self) -> dict[str, DataFrame]:
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
         bill = f"appointment_id bigint, opened_by bigint, total_amount {MONEY}"
         treatment = "appointment_id bigint, treatment_id bigint, request_id bigint, quantity int"
         return {
@@ -35,14 +40,21 @@ class Billing(Consumer):
             "recorded_treatments": empty_table(self.spark, treatment),
         }
 
+    def reference_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {
+            "appointments": feeds.rows_for(APPOINTMENTS).select(_VISIT),
+            "patient_treatments": feeds.rows_for(PATIENT_TREATMENTS),
+        }
+
     def apply(self, tx: Transaction, new: DataFrame) -> None:
-        booked = skew_join(new, self.feeds.rows_for(APPOINTMENTS), _VISIT, "left_semi")
+        named = self.finder(new, *_VISIT)
+        booked = skew_join(new, named(self.store["appointments"]), _VISIT, "left_semi")
         treatments = self.feeds.rows_for(TREATMENTS)
-        on_file = matching(self.feeds.rows_for(PATIENT_TREATMENTS), new, _VISIT)
+        on_file = named(self.store["patient_treatments"])
 
         asked = booked.where("request_type = 'add_treatment'")
         asked = not_matching(matching(asked, treatments, ["treatment_id"]), on_file, _PAIR)
-        recorded = union_all([matching(self.store["recorded_treatments"], new, _VISIT), asked])
+        recorded = union_all([named(self.store["recorded_treatments"]), asked])
         recorded = materialize(
             recorded.groupBy(_PAIR).agg(
                 F.min("request_id").alias("request_id"),
@@ -53,7 +65,7 @@ class Billing(Consumer):
 
         completions = booked.where("request_type = 'update_appointment'").where(is_completed())
         openings = completions.selectExpr("appointment_id", "request_id AS opened_by")
-        openings = union_all([matching(self.store["billing"], new, _VISIT), openings])
+        openings = union_all([named(self.store["billing"]), openings])
         bills = openings.groupBy(_VISIT).agg(F.min("opened_by").alias("opened_by"))
         last_added = F.max("request_id").alias("last_added")
         bills = with_charges(bills, union_all([on_file, recorded]), treatments, last_added)

@@ -1,11 +1,16 @@
 """Feeding a stream into a store so that every row takes effect exactly once.
 
 Rows can come late by any amount and can come again, so no watermark would be safe. Instead each
-micro-batch is checked against the table of rows received so far, and that table is published in the
-same version as the batch's effects. A batch that is run again after a stop finds nothing new.
+micro-batch is checked against the ids received so far, which are published in the same version as
+the batch's effects. A batch that is run again after a stop finds nothing new.
+
+The first batch is the backlog and reads its inputs whole. Later ones cost what they touch: every
+table is kept in the order of the id that batches look it up by, and so is a copy of each other feed
+that the job consults.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +18,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import matching, skew_join
-from tallyhouse.plans.lineage import scratch_scope
-from tallyhouse.schema import Feed
+from tallyhouse.operators.lookups import Lookup
+from tallyhouse.plans.lineage import materialize, scratch_scope
+from tallyhouse.schema import Feed, Layout
+from tallyhouse.sources.arrivals import arrivals, listing
 from tallyhouse.sources.feeds import REQUESTS, Feeds, select_requests
 from tallyhouse.sources.store import Transaction, job_store
 
 RECEIVED = "received"
 
+Finder = Callable[[DataFrame], DataFrame]
+
 
 class Consumer(ABC):
-    """A streaming job, with its tables and its position in the folder ``name`` of ``store_dir``."""
+    """A streaming job, with its tables and its position in the folder ``name`` of ``store_dir``.
+
+    ``consults`` are the feeds that it reads besides its stream, and ``orders`` has for each of its
+    tables the columns by which batches look it up.
+    """
 
     name: ClassVar[str]
     feed: ClassVar[Feed] = REQUESTS
     request_types: ClassVar[tuple[str, ...]] = ()
+    consults: ClassVar[tuple[Feed, ...]]
+    orders: ClassVar[Mapping[str, tuple[str, ...]]]
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
-        self.store = job_store(spark, store_dir, self.name, self.opening_tables())
+        self._initial = self.opening_tables(self.feeds)
+        self.store = job_store(spark, store_dir, self.name, self._initial)
+        orders = {RECEIVED: (self.feed.key,), **self.orders}
+        self._layouts = {name: Layout(order_by=order) for name, order in orders.items()}
 
     @abstractmethod
-    def opening_tables(self) -> dict[str, DataFrame]:
-        """The tables as they are before the first row arrives."""
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        """The tables that the job changes, as they are before the first row arrives."""
+
+    def reference_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        """What the job only reads of the feeds that it consults."""
+        return {}
 
     @abstractmethod
     def apply(self, tx: Transaction, new: DataFrame) -> None:
@@ -60,40 +82,56 @@ class Consumer(ABC):
         return self.store[table]
 
     def take_batch(self, batch: DataFrame, _batch_id: int) -> None:
-        self.feeds.relist()
-        key, unseen = self.feed.key, batch.distinct()
+        key = self.feed.key
+        with scratch_scope(), self.store.as_one_version():
+            self._follow_consulted_feeds()
+            new = materialize(batch.distinct())
+            if RECEIVED in self.store:
+                seen = Lookup(new, key)(self.store[RECEIVED])
+                new = materialize(new.join(seen, key, "left_anti"))
+            if not new.isEmpty():
+                with self.store.transaction(layouts=self._layouts) as tx:
+                    tx.append(RECEIVED, new.select(key))
+                    self.apply(tx, new)
+
+    def finder(self, batch: DataFrame, *key: str) -> Finder:
+        """A function that gives the rows of a table that have one of the batch's keys."""
         if RECEIVED in self.store:
-            seen = self.narrowed(from_lowest(self.store[RECEIVED], batch, key), batch, key)
-            unseen = unseen.join(seen, key, "left_anti")
-        with scratch_scope(), self.store.transaction() as tx:
-            tx.append(RECEIVED, unseen)
-            if not (new := tx.appended(RECEIVED)).isEmpty():
-                self.apply(tx, new)
+            return Lookup(batch, *key)
+        return lambda table: matching(table, batch, key)
 
-    def narrowed(self, table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-        """At least those rows of a large table that a batch names.
+    def narrowed(self, name: str, batch: DataFrame, key: str) -> DataFrame:
+        """At least those rows of a table that a batch names. The backlog gets all of them."""
+        table = self.store[name]
+        return Lookup(batch, key)(table) if RECEIVED in self.store else table
 
-        An outer join that keeps a small batch would shuffle all of the table, while this filter
-        only scans it. The first batch is the backlog, which names too much of it to gain anything.
-        """
-        return matching(table, batch, [key]) if RECEIVED in self.store else table
-
-
-def from_lowest(stored: DataFrame, new: DataFrame, column: str) -> DataFrame:
-    """The stored rows from the lowest new id on.
-
-    Ids mostly rise with time, so with this bound the scan skips nearly all old files by their
-    statistics.
-    """
-    lowest = new.agg(F.min(column)).first()[0]
-    return stored.where(F.col(column) >= lowest)
+    def _follow_consulted_feeds(self) -> None:
+        """Add the rows of their new files to the tables that were made of them."""
+        self.feeds.relist()
+        references = self.reference_tables(self.feeds)
+        self._initial |= self.opening_tables(self.feeds) | references
+        new = arrivals(self.store, self.feeds)
+        added = self.opening_tables(new) | self.reference_tables(new) if new else {}
+        with self.store.transaction(layouts=self._layouts) as tx:
+            for name, rows in added.items():
+                if name in self.store and rows.inputFiles():
+                    tx.append(name, self.unheld(name, rows))
+            for name, rows in references.items():
+                if RECEIVED in self.store and name not in self.store:
+                    tx.replace(name, rows)
+            if new or tx.sources is None:
+                tx.note_sources(listing(self.feeds, self.consults))
+
+    def unheld(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of a table's rows from new files that are to be added to it."""
+        return rows
 
 
 def reopened(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The stored requests that a new one for the same key precedes, and so may overturn.
 
-    There are none while requests arrive in order.
+    There are none while requests arrive in order, and then the scan skips even a hot key's rows.
     """
     firsts = new.groupBy(key).agg(F.min("request_id").alias("_first_new"))
-    later = skew_join(from_lowest(stored, new, "request_id"), firsts, key)
-    return later.where("request_id >= _first_new").select(stored.columns)
+    recent = stored.where(F.col("request_id") >= new.agg(F.min("request_id")).first()[0])
+    return skew_join(recent, firsts, key).where("request_id >= _first_new").select(stored.columns)

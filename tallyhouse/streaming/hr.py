@@ -8,10 +8,12 @@ from tallyhouse.hr.database import SALARY_REQUESTS
 from tallyhouse.hr.tables import EMPLOYEES
 from tallyhouse.operators.changes import update_where
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import Transaction
 from tallyhouse.streaming.consumer import Consumer, reopened
 
 _DECISIONS = SALARY_REQUESTS.name
+_DECISION = ("employee_id", "request_id")
 
 
 class SalaryChanges(Consumer):
@@ -23,18 +25,21 @@ class SalaryChanges(Consumer):
 
     name = "stream_salary_changes"
     request_types = SALARY_REQUESTS.request_types
+    consults = (EMPLOYEES.feed,)
+    orders = {"employees": ("employee_id",), _DECISIONS: _DECISION}
 
-    def opening_tables(self) -> dict[str, DataFrame]:
-        return {"employees": self.feeds.rows_for(EMPLOYEES)}
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {"employees": feeds.rows_for(EMPLOYEES)}
 
     def apply(self, tx: Transaction, new: DataFrame) -> None:
-        requests, employees = new, self.narrowed(self.store["employees"], new, "employee_id")
+        requests, employees = new, self.store["employees"]
         if _DECISIONS in self.store:
-            undone = materialize(reopened(self.store[_DECISIONS], new, "employee_id"))
+            named = self.finder(new, "employee_id")
+            undone = materialize(reopened(named(self.store[_DECISIONS]), new, "employee_id"))
             requests = new.union(undone.select(new.columns))
-            employees = materialize(_rewound(employees, undone))
+            employees = materialize(_rewound(named(employees), undone))
         judged = materialize(salaries.judge_changes(requests, employees))
-        tx.merge(_DECISIONS, judged, ["request_id"])
+        tx.merge(_DECISIONS, judged, _DECISION)
         tx.merge("employees", salaries.with_final_salaries(employees, judged), ["employee_id"])
 
 

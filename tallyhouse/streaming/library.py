@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from tallyhouse.library import circulation
 from tallyhouse.library.tables import BOOKS, ISSUED_BOOKS, MEMBERS
 from tallyhouse.operators.changes import apply_deltas
-from tallyhouse.operators.joins import matching, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.lineage import materialize
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import Transaction
-from tallyhouse.streaming.consumer import RECEIVED, Consumer, reopened
+from tallyhouse.streaming.consumer import Consumer, reopened
 
 _REQUEST = ["request_id"]
-_LOAN = ["issue_id"]
+_LOAN = ("issue_id",)
+_DECISION = ("book_id", "request_id")
 _ISSUE_COLUMNS = ["request_id", "requested_at", "member_id", "book_id", "due_date"]
 _UPDATE_COLUMNS = ["request_id", "requested_at", "issue_id", "status", "return_date"]
 _MOVEMENTS = ("returns", "new_loans", "refused_issues")
@@ -28,14 +30,32 @@ class Circulation(Consumer):
 
     name = "stream_library_circulation"
     request_types = ("issue_book", "update_loan")
-
-    def opening_tables(self) -> dict[str, DataFrame]:
+    consults = (BOOKS.feed, ISSUED_BOOKS.feed, MEMBERS.feed)
+    orders = {
+        "books": ("book_id",),
+        "members": ("member_id",),
+        **dict.fromkeys(("loans", "submitted_loans", "updates"), _LOAN),
+        **dict.fromkeys(_MOVEMENTS, _DECISION),
+    }
+
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
         counters = (f"0L AS {name}" for name in ("granted", "refused", "copies_returned"))
         return {
-            "books": self.feeds.rows_for(BOOKS).selectExpr("*", *counters),
-            "loans": self.feeds.rows_for(ISSUED_BOOKS),
+            "books": feeds.rows_for(BOOKS).selectExpr("*", *counters),
+            "loans": feeds.rows_for(ISSUED_BOOKS),
         }
 
+    def reference_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {
+            "members": feeds.rows_for(MEMBERS).select("member_id"),
+            "submitted_loans": feeds.rows_for(ISSUED_BOOKS, copies=True),
+        }
+
+    def unheld(self, name: str, rows: DataFrame) -> DataFrame:
+        if name != "loans":
+            return rows
+        return rows.join(self.narrowed(name, rows, "issue_id"), "issue_id", "left_anti")
+
     def apply(self, tx: Transaction, new: DataFrame) -> None:
         updates = self._update_loans(tx, new)
         issues = new.where("request_type = 'issue_book'").select(_ISSUE_COLUMNS)
@@ -45,29 +65,30 @@ class Circulation(Consumer):
         books, returns = self.store["books"], tx["returns"]
         if "returns" in self.store:
             arrivals = materialize(arrivals)
-            moved = union_all(self.store[name] for name in _MOVEMENTS)
+            named = self.finder(arrivals, "book_id")
+            moved = named(union_all(self.store[name] for name in _MOVEMENTS))
             undone = materialize(reopened(moved, arrivals, "book_id"))
-            books = materialize(_count(books, [undone, arrivals], sign=-1))
+            books = materialize(_count(named(books), [undone, arrivals], sign=-1))
             issues = issues.union(undone.where("outcome != 'returned'").select(_ISSUE_COLUMNS))
-            returns = materialize(reopened(returns, arrivals, "book_id"))
+            returns = materialize(reopened(named(returns), arrivals, "book_id"))
 
-        members = self.narrowed(self.feeds.rows_for(MEMBERS), issues, "member_id")
+        members = self.narrowed("members", issues, "member_id")
         decided = circulation.judge_issues_between_returns(issues, returns, books, members)
         decided, issued = materialize(decided), F.col("outcome") == "issued"
         tx.merge("books", _count(books, [decided, returns, arrivals], sign=+1), ["book_id"])
-        tx.merge("new_loans", decided.where(issued), _REQUEST, touched=decided)
-        tx.merge("refused_issues", decided.where(~issued), _REQUEST, touched=decided)
+        tx.merge("new_loans", decided.where(issued), _DECISION, touched=decided)
+        tx.merge("refused_issues", decided.where(~issued), _DECISION, touched=decided)
 
     def _update_loans(self, tx: Transaction, new: DataFrame) -> DataFrame:
         """Judge all updates, old and new, of the loans that new ones name, and return them."""
-        is_update = F.col("request_type") == "update_loan"
-        new = new.where(is_update)
-        history = matching(tx[RECEIVED].where(is_update), new, _LOAN)
-        history = history.union(new.where("issue_id IS NULL"))
-        stored = materialize(matching(self.feeds.as_sent(ISSUED_BOOKS.feed), new, _LOAN).distinct())
-        judged = materialize(circulation.judge_updates(history.select(_UPDATE_COLUMNS), stored))
+        new = new.where("request_type = 'update_loan'").select(_UPDATE_COLUMNS)
+        tx.append("updates", new)
+        named = self.finder(new, *_LOAN)
+        history = named(tx["updates"]).union(new.where("issue_id IS NULL"))
+        stored = materialize(named(self.store["submitted_loans"]).distinct())
+        judged = materialize(circulation.judge_updates(history, stored))
         returns = judged.where("restocks").selectExpr("request_id", "book_id", "'returned' outcome")
-        tx.merge("returns", returns, _REQUEST, touched=judged)
+        tx.merge("returns", returns.dropna(), _DECISION, touched=judged)
         valid = F.col("outcome") == "updated"
         tx.merge("loans", circulation.updated_loans(stored, judged.where(valid)), _LOAN)
         tx.append("refused_updates", judged.where(~valid).join(new, _REQUEST, "left_semi"))

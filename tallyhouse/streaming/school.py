@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.changes import replace_keys
-from tallyhouse.operators.joins import matching
+from tallyhouse.operators.joins import not_matching
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.school import enrollments
 from tallyhouse.school.enrollments import CHANGE_TYPES, EFFECTIVE, PAIR
 from tallyhouse.school.tables import COURSES, ENROLLMENTS, STUDENTS
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.store import Transaction
-from tallyhouse.streaming.consumer import RECEIVED, Consumer
+from tallyhouse.streaming.consumer import Consumer
 
 
 class EnrollmentChanges(Consumer):
@@ -22,14 +23,31 @@ class EnrollmentChanges(Consumer):
 
     name = "stream_enrollment_changes"
     request_types = CHANGE_TYPES
-
-    def opening_tables(self) -> dict[str, DataFrame]:
-        return {"enrollments": _opening_rows(self.feeds.rows_for(ENROLLMENTS))}
+    consults = (ENROLLMENTS.feed, STUDENTS.feed)
+    orders = {
+        "students": ("student_id",),
+        **dict.fromkeys(("enrollments", "submitted_enrollments", "changes"), tuple(PAIR)),
+    }
+
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {"enrollments": _opening_rows(feeds.rows_for(ENROLLMENTS))}
+
+    def reference_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {
+            "students": feeds.rows_for(STUDENTS).select("student_id"),
+            "submitted_enrollments": feeds.rows_for(ENROLLMENTS),
+        }
+
+    def unheld(self, name: str, rows: DataFrame) -> DataFrame:
+        if name != "enrollments":
+            return rows
+        return not_matching(rows, self.finder(rows, *PAIR)(self.store[name]), PAIR)
 
     def apply(self, tx: Transaction, new: DataFrame) -> None:
-        opening = materialize(_opening_rows(matching(self.feeds.rows_for(ENROLLMENTS), new, PAIR)))
-        history = matching(tx[RECEIVED], new, PAIR)
-        students = self.narrowed(self.feeds.rows_for(STUDENTS), new, "student_id")
+        tx.append("changes", new)
+        named = self.finder(new, *PAIR)
+        opening = materialize(_opening_rows(named(self.store["submitted_enrollments"])))
+        history, students = named(tx["changes"]), self.narrowed("students", new, "student_id")
         judged = enrollments.judge_changes(history, opening, students, self.feeds.rows_for(COURSES))
         effective = materialize(judged.where(F.col("outcome").isin(*EFFECTIVE)))
         changed = enrollments.changed_pairs(opening, effective)

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import MONEY, money_sum, or_zero
 from tallyhouse.operators.changes import apply_deltas
-from tallyhouse.operators.joins import matching, union_all
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.shop.orders import judge_requests, line_totals
 from tallyhouse.shop.reports import with_running_total
 from tallyhouse.shop.tables import CUSTOMERS, ORDERS, PRODUCTS
-from tallyhouse.sources.feeds import ORDER_ITEMS
+from tallyhouse.sources.feeds import ORDER_ITEMS, Feeds
 from tallyhouse.sources.parquet import empty_table
 from tallyhouse.sources.store import Transaction
 from tallyhouse.streaming.consumer import Consumer, reopened
 
+_DECISION = ("product_id", "request_id")
+
 
 class OrderPlacement(Consumer):
     """Keeps ``stock``, ``placed_orders`` and ``refused_requests`` as if requests came in id order.
@@ -26,26 +28,37 @@ class OrderPlacement(Consumer):
 
     name = "stream_order_placement"
     request_types = ("place_order",)
+    consults = (PRODUCTS.feed, CUSTOMERS.feed)
+    orders = {
+        "stock": ("product_id",),
+        "customers": ("customer_id",),
+        "placed_orders": _DECISION,
+        "refused_requests": _DECISION,
+    }
 
-    def opening_tables(self) -> dict[str, DataFrame]:
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
         counters = (f"0L AS {name}" for name in ("orders_placed", "orders_refused", "units_sold"))
-        products = self.feeds.rows_for(PRODUCTS)
+        products = feeds.rows_for(PRODUCTS)
         return {"stock": products.selectExpr("product_id", "price", *counters, "stock")}
 
+    def reference_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {"customers": feeds.rows_for(CUSTOMERS).select("customer_id")}
+
     def apply(self, tx: Transaction, new: DataFrame) -> None:
         requests, stock = new, self.store["stock"]
         if "placed_orders" in self.store:
-            decided = self.store["placed_orders"].union(self.store["refused_requests"])
+            named = self.finder(new, "product_id")
+            decided = named(self.store["placed_orders"].union(self.store["refused_requests"]))
             undone = materialize(union_all([reopened(decided, new, "product_id"), new]))
-            stock = materialize(apply_deltas(stock, undone, "product_id", **_stock_effects(-1)))
-            requests = undone.select(new.columns)
-        customers = self.narrowed(self.feeds.rows_for(CUSTOMERS), requests, "customer_id")
+            stock = apply_deltas(named(stock), undone, "product_id", **_stock_effects(-1))
+            requests, stock = undone.select(new.columns), materialize(stock)
+        customers = self.narrowed("customers", requests, "customer_id")
         decided = judge_requests(requests, customers, stock)
         stock = apply_deltas(stock, decided, "product_id", **_stock_effects(+1))
         tx.merge("stock", stock, ["product_id"])
         placed = F.col("outcome") == "placed"
-        tx.merge("placed_orders", decided.where(placed), ["request_id"], touched=decided)
-        tx.merge("refused_requests", decided.where(~placed), ["request_id"], touched=decided)
+        tx.merge("placed_orders", decided.where(placed), _DECISION, touched=decided)
+        tx.merge("refused_requests", decided.where(~placed), _DECISION, touched=decided)
 
 
 def _stock_effects(sign: int) -> dict[str, Column]:
@@ -64,17 +77,22 @@ class OrderTotals(Consumer):
 
     name = "stream_order_totals"
     feed = ORDER_ITEMS
+    consults = (ORDERS.feed,)
+    orders = {"orders": ("order_id",), "order_totals": ("order_id",)}
 
-    def opening_tables(self) -> dict[str, DataFrame]:
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
         columns = f"order_id bigint, line_count bigint, total_amount {MONEY}"
         return {"order_totals": empty_table(self.spark, columns)}
 
+    def reference_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {"orders": feeds.rows_for(ORDERS).select("order_id")}
+
     def apply(self, tx: Transaction, new: DataFrame) -> None:
-        orders = self.narrowed(self.feeds.rows_for(ORDERS).select("order_id"), new, "order_id")
+        orders = self.narrowed("orders", new, "order_id")
         strays = new.join(orders, "order_id", "left_anti").select(new.columns)
         tx.append("refused_order_items", strays.withColumn("reason", F.lit("unknown_order")))
         added = new.groupBy("order_id").agg(*line_totals()).join(orders, "order_id")
-        so_far = matching(self.store["order_totals"], new, ["order_id"])
+        so_far = self.narrowed("order_totals", new, "order_id")
         totals = added.unionByName(so_far).groupBy("order_id")
         totals = totals.agg(
             F.sum("line_count").alias("line_count"), money_sum("total_amount").alias("total_amount")
@@ -87,13 +105,18 @@ class DailySales(Consumer):
 
     name = "stream_daily_sales"
     feed = ORDER_ITEMS
+    consults = (ORDERS.feed,)
+    orders = {"dated_orders": ("order_id",)}
 
-    def opening_tables(self) -> dict[str, DataFrame]:
+    def opening_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
         columns = f"order_day date, line_count bigint, daily_sales {MONEY}, running_total {MONEY}"
         return {"daily_sales": empty_table(self.spark, columns)}
 
+    def reference_tables(self, feeds: Feeds) -> dict[str, DataFrame]:
+        return {"dated_orders": feeds.rows_for(ORDERS).select("order_id", "order_date").dropna()}
+
     def apply(self, tx: Transaction, new: DataFrame) -> None:
-        dated = self.feeds.rows_for(ORDERS).where("order_date IS NOT NULL")
+        dated = self.narrowed("dated_orders", new, "order_id")
         added = new.groupBy("order_id").agg(*line_totals()).join(dated, "order_id")
         added = added.select(
             day_of("order_date").alias("order_day"),

@@ -55,7 +55,8 @@ def primary_keys(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         for feed in resent:
             copies = feeds.as_sent(feed).groupBy(feed.columns).agg(F.count("*").alias("copies"))
             tx.replace(feed.name, copies)
-    counts = union_all(store[feed.name].select(*_origin(feed), "copies") for feed in resent)
+        counted = {feed: tx.narrow(feed.name, feed.columns) for feed in resent}
+    counts = union_all(rows.select(*_origin(feed), "copies") for feed, rows in counted.items())
     return counts.where("copies > 1")
 
 
@@ -82,7 +83,8 @@ def unique_pairs(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         for feed, pair in pairs.items():
             tx.replace(feed.name, first_of_each_key(feeds.as_sent(feed), feed.key, pair))
         for feed, pair in pairs.items():
-            repeats = later_rows(feeds.as_sent(feed), tx[feed.name], feed.key, pair)
+            firsts = tx.narrow(feed.name, feed.columns)
+            repeats = later_rows(feeds.as_sent(feed), firsts, feed.key, pair)
             tx.replace(f"refused_{feed.name}", repeats)
     refusals = (store[f"refused_{feed.name}"].select(*_origin(feed), "holder_id") for feed in pairs)
     return union_all(refusals).withColumnRenamed("holder_id", "kept_row_id")

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.clinic.database import Clinic
 from tallyhouse.database import DELETES, Database
+from tallyhouse.functions.money import MONEY
 from tallyhouse.hr.database import Staff
 from tallyhouse.library.database import Library
 from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.catalog import Definition, empty_database
+from tallyhouse.plans.lineage import materialize
 from tallyhouse.plans.parallel import SparkThreads
-from tallyhouse.schema import Table
+from tallyhouse.schema import Schema, Table
 from tallyhouse.school.database import School
 from tallyhouse.shop.database import Shop
 from tallyhouse.sources.feeds import REQUESTS
 from tallyhouse.sources.files import SharedPath
-from tallyhouse.sources.store import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,19 @@ DATABASES = {kind.schema.name: kind for kind in (Shop, Staff, Clinic, Library, S
 TABLES = [table for kind in DATABASES.values() for table in kind.schema.tables]
 FEED_LINKS = [link for kind in DATABASES.values() for link in kind.schema.feed_links]
 
+_WATCHED = f"""
+SELECT source, person_id, CAST(value AS {MONEY}) AS value FROM (
+    SELECT 'order_summary' AS source, customer_id AS person_id, coalesce(orders, 0) AS value
+    FROM shop_db_customers LEFT JOIN (
+        SELECT customer_id, count(*) AS orders
+        FROM shop_order_summary JOIN shop_db_orders USING (order_id) GROUP BY customer_id
+    ) USING (customer_id)
+    UNION ALL
+    SELECT 'customer_spend', customer_id, shop_customer_spend(customer_id) FROM shop_db_customers
+    UNION ALL
+    SELECT 'employee_details', employee_id, salary FROM hr_employee_details)
+"""
+
 
 def build_all(
     spark: SparkSession,
@@ -71,6 +86,49 @@ def delete_requested(
     return _for_each(spark, data_dir, store_dir, names, delete)
 
 
+def apply_all_requests(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    names: Sequence[str] = tuple(DATABASES),
+) -> DataFrame:
+    """Apply all new requests to the built databases in one order; return every request's outcome.
+
+    A database that has no tables yet is first built from the feeds without any request. Each then
+    takes its inserts, updates and deletes as one version, so a run that stopped can be repeated.
+    A delete that finds its row nowhere has no ``database``.
+    """
+
+    def apply(database: Database) -> DataFrame:
+        if not database.tables:
+            database.load_validated()
+        name = F.when(F.col("outcome") != "not_found", database.schema.name)
+        return database.apply_all_requests().withColumn("database", name)
+
+    outcomes = _for_each(spark, data_dir, store_dir, names, apply)
+    # Every database is asked to delete, and at most one has the row.
+    found = F.max(F.struct("database", "outcome", "took_effect")).alias("found")
+    requests = outcomes.groupBy("request_id", "request_type").agg(found)
+    return requests.select("request_id", "request_type", "found.*")
+
+
+def watch_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Place orders and raise salaries; return what plain SQL says of everyone before and after.
+
+    The views and the function are defined once, and nothing refreshes them in between.
+    """
+    shop, staff = Shop(spark, data_dir, store_dir), Staff(spark, data_dir, store_dir)
+    for database in (shop, staff):
+        database.offer_tables()
+        database.offer_views()
+    before = materialize(spark.sql(_WATCHED)).withColumnRenamed("value", "value_before")
+    with SparkThreads(spark) as threads:
+        for changed in [threads.submit(shop.place_orders), threads.submit(staff.raise_salaries)]:
+            changed.result()
+    after = spark.sql(_WATCHED).withColumnRenamed("value", "value_after")
+    return before.join(after, ["source", "person_id"], "full")
+
+
 def reindex_all(
     spark: SparkSession,
     data_dir: str,
@@ -110,19 +168,52 @@ def register_all(
     return _for_each(spark, data_dir, store_dir, names, register)
 
 
-def describe_all(
+def create_all(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
     names: Sequence[str] = tuple(DATABASES),
+    prefix: str = "tallyhouse_",
 ) -> DataFrame:
-    """Declare the typed tables to SQL; return each column with its type, rows and nulls."""
+    """Empty each database in the catalog and declare it anew; return a profile of every column.
 
-    def describe(database: Database) -> DataFrame:
-        database.offer_tables()
-        return union_all(_column_profile(database, table) for table in database.schema.tables)
+    The types and the counts of rows and nulls are read through the catalog. No file is removed.
+    """
+
+    def create(database: Database) -> DataFrame:
+        namespace = f"{prefix}{database.schema.name}"
+        empty_database(spark, namespace)
+        database.register(namespace)
+        return union_all(_column_profile(database, namespace, it) for it in database.schema.tables)
+
+    return _for_each(spark, data_dir, store_dir, names, create)
+
+
+def publish_all(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    names: Sequence[str] = tuple(DATABASES),
+    prefix: str = "tallyhouse_",
+) -> DataFrame:
+    """Publish each database's tables, views and functions in the catalog; count what each gives.
+
+    A database that has no tables yet is loaded from the feeds as submitted, straight into its
+    layouts. A new session does the counting, calling each function for everyone it is about.
+    """
 
-    return _for_each(spark, data_dir, store_dir, names, describe)
+    def publish(database: Database) -> DataFrame:
+        namespace = f"{prefix}{database.schema.name}"
+        if not database.tables:
+            database.load_unvalidated()
+        database.register(namespace)
+        reader = spark.newSession()
+        # Spark finds a table function only by its plain name, and so only in the current database.
+        reader.catalog.setCurrentDatabase(namespace)
+        queries = (_count_query(database.schema, it) for it in database.definitions)
+        return spark.createDataFrame(union_all(map(reader.sql, queries)).toArrow())
+
+    return _for_each(spark, data_dir, store_dir, names, publish)
 
 
 def _for_each(
@@ -132,25 +223,33 @@ def _for_each(
     names: Sequence[str],
     work: Callable[[Database], DataFrame],
 ) -> DataFrame:
-    store_dir = store_dir or run_folder(spark)
     databases = [DATABASES[name](spark, data_dir, store_dir) for name in names]
     with SparkThreads(spark) as threads:
         return union_all(threads.map(work, databases))
 
 
 def _fingerprint(database: Database) -> str:
-    feeds = dict.fromkeys(table.feed for table in database.schema.tables if table.feed)
-    paths = [database.feeds.path(feed) for feed in (*feeds, REQUESTS)]
+    feeds = database.table_feeds + ([REQUESTS] if database.builds_on_requests else [])
+    paths = map(database.feeds.path, feeds)
     return " ".join(f"{path}@{SharedPath(database.spark, path).fingerprint()}" for path in paths)
 
 
-def _column_profile(database: Database, table: Table) -> DataFrame:
+def _count_query(schema: Schema, definition: Definition) -> str:
+    rows = name = definition.name
+    if key := definition.key:
+        people = next(table.name for table in schema.tables if table.key == key)
+        amounts = f"(SELECT {name}({key}) AS amount FROM {people}) WHERE amount IS NOT NULL"
+        rows = amounts if definition.amount else f"{people} person, LATERAL {name}(person.{key})"
+    return f"""SELECT '{definition.name}' AS object_name,
+        '{"routine" if key else "view"}' AS object_type, count(*) AS row_count FROM {rows}"""
+
+
+def _column_profile(database: Database, namespace: str, table: Table) -> DataFrame:
+    rows = database.spark.table(f"{namespace}.{table.name}").select(table.columns)
     columns = (
-        f"""struct('{field.name}' AS column_name, '{field.type}' AS data_type,
-                   count_if({field.name} IS NULL) AS nulls)"""
-        for field in table.fields
+        f"struct('{name}' AS column_name, '{kind}' AS data_type, count_if({name} IS NULL) AS nulls)"
+        for name, kind in rows.dtypes
     )
-    rows = database.spark.table(database.sql_name(table.name))
     counted = rows.selectExpr("count(*) AS row_count", f"array({', '.join(columns)}) AS columns")
     origin = (f"'{database.schema.name}' AS database", f"'{table.name}' AS table_name")
     return counted.selectExpr(*origin, "inline(columns)", "row_count")

@@ -6,7 +6,7 @@ Each job publishes new snapshots of the feeds that it affects. Stock and copies
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import flag_known, skew_join, union_all
+from tallyhouse.operators.joins import flag_by_id, skew_join, union_all
 from tallyhouse.operators.references import (
     clear_references,
     with_cascade_depth,
@@ -52,7 +52,8 @@ def set_null(spark: SparkSession, data_dir: str, store_dir: str | None = None) -
         for feed, rows in flagged.items():
             survivors = rows.where("NOT named").drop("named")
             tx.replace(feed.name, clear_references(survivors, _links(feed, SET_NULL), deleted))
-    cleared = union_all(_listing(feed, store[feed.name], "inline(cleared)") for feed in flagged)
+        written = {feed: tx.narrow(feed.name, feed.columns) for feed in flagged}
+    cleared = union_all(_listing(feed, rows, "inline(cleared)") for feed, rows in written.items())
     return cleared.withColumnRenamed("value", "old_value")
 
 
@@ -82,7 +83,7 @@ def restrict(spark: SparkSession, data_dir: str, store_dir: str | None = None) -
 def _flag_named(feeds: Feeds, feed: Feed, kinds: tuple[str, ...]) -> DataFrame:
     """The feed with ``named``: whether a request deletes the row. No kinds means any kind."""
     ids = feeds.requests(DELETE_REQUESTS[feed]).select(feed.key).distinct()
-    rows = flag_known(feeds.read(feed), feed.key, ids, "named")
+    rows = flag_by_id(feeds.read(feed), feed.key, ids, "named")
     return rows.withColumn("named", F.col("named") & F.col("kind").isin(*kinds)) if kinds else rows
 
 

@@ -18,6 +18,7 @@ from tallyhouse.streaming import jobs as streams
 from tallyhouse.upkeep import checks, databases, deletes, indexes
 from tallyhouse.upkeep import expected_sql as upkeep_sql
 from tests import row_by_row
+from tests.result_columns import RESULT_COLUMNS
 from tests.support import assert_rows
 
 EXPECTED = {
@@ -40,6 +41,8 @@ EXPECTED = {
     shop.high_value_orders: shop_sql.HIGH_VALUE_ORDERS,
     shop.payment_reconciliation: shop_sql.PAYMENT_RECONCILIATION,
     shop.category_rollup: shop_sql.CATEGORY_ROLLUP,
+    shop.attribute_sales: row_by_row.attribute_sales,
+    shop.bought_together: shop_sql.BOUGHT_TOGETHER,
     hr.build_database: row_by_row.hr_database,
     hr.raise_salaries: row_by_row.raise_salaries,
     hr.reject_salary_drop: hr_sql.SALARY_UPDATES,
@@ -87,6 +90,7 @@ EXPECTED = {
     library.repeat_borrowers: library_sql.REPEAT_BORROWERS,
     library.out_of_stock: library_sql.OUT_OF_STOCK,
     library.overdue_members: library_sql.OVERDUE_MEMBERS,
+    library.peak_loans: library_sql.PEAK_LOANS,
     school.build_database: row_by_row.school_database,
     school.import_students: row_by_row.import_students,
     school.enroll: school_sql.NEW_ENROLLMENTS,
@@ -118,6 +122,7 @@ EXPECTED = {
     deletes.set_null: upkeep_sql.CLEARED_REFERENCES,
     deletes.restrict: upkeep_sql.RESTRICTED_DELETES,
     databases.delete_requested: row_by_row.delete_requested,
+    databases.watch_changes: row_by_row.watched_changes,
     indexes.write_indexed_tables: upkeep_sql.INDEXED_CONTENTS,
     screening.malformed_book_requests: row_by_row.malformed_book_requests,
 }
@@ -134,7 +139,13 @@ def job_name(job) -> str:
     return next(name for name, known in JOBS.items() if known is job)
 
 
+def assert_columns(job, result) -> None:
+    if promised := RESULT_COLUMNS.get(job_name(job)):
+        assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == promised
+
+
 def assert_expected(job, result, dataset) -> None:
+    assert_columns(job, result)
     expected = EXPECTED[job]
     if isinstance(expected, str):
         dataset.assert_matches(result, expected)

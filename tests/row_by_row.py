@@ -11,7 +11,7 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 from tallyhouse.schema import CASCADE, RESTRICT, Schema, Table
-from tallyhouse.shop.expected_sql import CHECKOUTS
+from tallyhouse.shop.expected_sql import CHECKOUTS, PLACED_ORDERS, PRICED_ORDERS
 from tallyhouse.sources.feeds import DELETE_REQUESTS
 from tallyhouse.upkeep.databases import DATABASES
 from tests.support import Dataset
@@ -219,6 +219,40 @@ def product_json(data: Dataset) -> Iterator[tuple]:
         yield product, text is None or json_kind(text) is not None, json_kind(text)
 
 
+def attribute_sales(data: Dataset) -> Iterator[tuple]:
+    sold, totals = defaultdict(list), defaultdict(Counter)
+    for line in data.rows("order_items", "quantity IS NOT NULL"):
+        sold[line["product_id"]].append(line)
+    for product, text in _column(data.rows("products"), "attributes").items():
+        is_object = json_kind(text) == "object"
+        members = json.loads(text, parse_int=str, parse_float=str) if is_object else {}
+        for name, value in members.items():
+            written = {str: value, bool: json.dumps(value)}.get(type(value))
+            units = sum(line["quantity"] for line in sold[product])
+            revenue = sum(line["quantity"] * (line["price"] or 0) for line in sold[product])
+            totals[name, written].update(products=1, units=units, revenue=revenue)
+    return ((*pair, *figures.values()) for pair, figures in totals.items())
+
+
+def watched_changes(data: Dataset) -> Iterator[tuple]:
+    orders = data.query(f"SELECT customer_id, total_amount FROM {PRICED_ORDERS}")
+    senders = _column(data.rows("requests"), "person_id")
+    placed = data.query(f"SELECT * FROM ({PLACED_ORDERS}) WHERE outcome = 'placed'")
+    before, added = defaultdict(list), defaultdict(list)
+    for order in orders:
+        before[order["customer_id"]].append(order["total_amount"] or 0)
+    for order in placed:
+        added[senders[order["request_id"]]].append(order["total_amount"] or 0)
+    for customer in _by_id(data.rows("people", "kind = 'customer'")):
+        amounts = before[customer], before[customer] + added[customer]
+        yield "order_summary", customer, *map(len, amounts)
+        yield "customer_spend", customer, *map(sum, amounts)
+    raised = _salaries(data)
+    _change_salaries(data, raised, "raise_salary")
+    for employee, salary in _salaries(data).items():
+        yield "employee_details", employee, salary, raised[employee]
+
+
 def malformed_book_requests(data: Dataset) -> Iterator[tuple]:
     for request, text in _column(_requests(data, "add_book"), "payload").items():
         yield request, None if text is None or json_kind(text) else "payload: malformed"

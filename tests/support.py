@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
+import json
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
 from pathlib import Path
 
@@ -76,5 +77,29 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert not extra and not missing, f"extra: {extra[:5]}, missing: {missing[:5]}"
 
 
+def rows_read(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
+    """The rows that the work's tasks read from files, by an event log kept in a new folder."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    where = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), where, settings, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        work()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = filter(None, (event.get("Task Metrics") for event in events))
+    return sum(metrics["Input Metrics"]["Records Read"] for metrics in tasks)
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -8,7 +8,7 @@ from tallyhouse.library.database import Library
 from tallyhouse.operators.references import with_dangling
 from tallyhouse.school.database import School
 from tallyhouse.shop import jobs as shop
-from tallyhouse.upkeep.databases import DATABASES, build_all, register_all
+from tallyhouse.upkeep.databases import DATABASES, build_all, register_all, reindex_all
 from tests.support import Dataset, assert_rows, rows_of
 
 
@@ -82,6 +82,12 @@ def test_a_flawed_list_entry_in_use_is_kept_and_flagged(open_database):
     assert flagged.join(staff["departments"], "department_id", "left_anti").isEmpty()
 
 
+def test_a_status_report_skips_the_other_statuses(spark, awkward, store_dir, counts, capsys):
+    library.active_loans(spark, awkward.path, store_dir).explain("formatted")
+    plan = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("PartitionFilters") and "issued" in line for line in plan)
+
+
 def test_requests_that_a_build_applied_are_not_repeated(spark, awkward, store_dir, open_database):
     before = rows_of(open_database("hr")["employees"])
     hr.raise_salaries(spark, awkward.path, store_dir)
@@ -89,20 +95,16 @@ def test_requests_that_a_build_applied_are_not_repeated(spark, awkward, store_di
 
 
 @pytest.mark.parametrize("name", ["shop", "hr", "clinic", "library"])
-def test_reindexing_loses_nothing(open_database, name):
-    before, after = open_database(name), open_database(name)
-    after.reindex()
+def test_reindexing_loses_nothing(spark, awkward, store_dir, counts, open_database, name):
+    before = open_database(name)
+    expected = [(*table, *figures) for table, figures in counts.items() if table[0] == name]
+    assert_rows(reindex_all(spark, awkward.path, store_dir, [name]), expected)
+    after = open_database(name)
+    assert after.tables != before.tables
     for table in filter(lambda table: table.layout, after.schema.tables):
         assert_rows(after[table.name], rows_of(before[table.name]))
 
 
-def test_a_status_report_skips_the_other_statuses(spark, awkward, store_dir, open_database, capsys):
-    open_database("library").reindex()
-    library.active_loans(spark, awkward.path, store_dir).explain("formatted")
-    plan = capsys.readouterr().out.splitlines()
-    assert any(line.startswith("PartitionFilters") and "issued" in line for line in plan)
-
-
 def test_the_catalog_follows_the_tables_to_a_new_layout(spark, awkward, store_dir, open_database):
     expected = {table.name: open_database("library")[table.name] for table in Library.schema.tables}
     for _ in range(2):
@@ -137,3 +139,22 @@ def test_a_stopped_run_resumes_and_new_files_cause_a_rebuild(spark, tmp_path, mo
     assert versions_after_building() == [1, 1]
     data.add_file("books", [{"book_id": 1, "title": "New"}])
     assert versions_after_building() == [2, 1]
+
+
+def test_a_second_build_sees_new_files(spark, tmp_path):
+    data = Dataset.write(tmp_path, {})
+    school = School(spark, data.path)
+    for course in (1, 2):
+        row = {"lookup_id": course, "kind": "course", "entry_name": "Logic", "credits": 3}
+        data.add_file("lookups", [row])
+        school.build()
+    assert_rows(school["courses"].select("course_id"), [(1,), (2,)])
+
+
+def test_new_requests_leave_alone_the_builds_that_read_none(spark, tmp_path):
+    data, store_dir = Dataset.write(tmp_path / "feeds", {}), str(tmp_path / "store")
+    names = ["shop", "clinic"]
+    for request_id in (1, 2):
+        data.add_file("requests", [{"request_id": request_id, "request_type": "withdraw"}])
+        build_all(spark, data.path, store_dir, names)
+    assert [DATABASES[name](spark, data.path, store_dir).version for name in names] == [1, 1]

@@ -10,6 +10,7 @@ from tallyhouse.clinic import jobs as clinic
 from tallyhouse.library import jobs as library
 from tallyhouse.operators.blocks import HOT_GROUP_ROWS
 from tallyhouse.plans.parallel import SparkThreads
+from tallyhouse.questions.clinic import diary
 from tallyhouse.shop import jobs as shop
 from tests.expected import EXPECTED, assert_expected, job_name
 from tests.support import Dataset, rows_of
@@ -57,3 +58,9 @@ def test_months_come_in_order_after_the_undated(spark, tmp_path, report):
 def test_the_most_borrowed_titles_come_first(spark, awkward):
     counts = [count for _, count in rows_of(library.most_borrowed(spark, awkward.path))]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_the_diary_comes_in_order_of_time_after_the_undated(spark, awkward):
+    times = [at for (at,) in rows_of(diary(spark, awkward.path).select("appointment_date"))]
+    assert times[0] is None
+    assert times == sorted(times, key=lambda at: (at is not None, at))

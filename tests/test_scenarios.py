@@ -150,7 +150,8 @@ def test_library(spark, tmp_path):
 
     with_ids = [(None, "a"), (1, "b"), (7, "c"), (7, "d"), (9, "e")]
     reasons = insert(library, "books", "book_id int, title string", *with_ids)
-    assert reasons == ["book_id: required", *["book_id: duplicate"] * 3, None]
+    assert list(filter(None, reasons)) == ["book_id: required", *["book_id: duplicate"] * 2]
+    assert_rows(library["books"].select("book_id", "title"), [(1, "Tides"), (7, "c"), (9, "e")])
 
 
 def test_school(spark, tmp_path):
