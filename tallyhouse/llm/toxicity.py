@@ -2,7 +2,7 @@
 
 Texts are TF-IDF vectors of words and of their first four letters, which inflected forms share.
 Abuse is a few words in a long text, so over all terms the nearest examples would be those on the
-same topic. The vocabulary therefore has the terms that tell the labels apart, and one term for all
+same topic. The vocabulary therefore has the terms that mark toxic texts, and one term for all
 others together. Document frequencies cover the whole corpus. The neighbours are exact, nearer ones
 weigh more in the vote, and a logistic curve turns the vote into a probability.
 
@@ -31,6 +31,12 @@ _STEM_LETTERS = 4
 # A term's G statistic against the label must reach this, which chance does once in 100,000 terms.
 _MIN_ASSOCIATION = 19.5
 
+# Toxic texts must also use it this many times as often, or in a large sample any word would do.
+_MIN_LIFT = 3
+
+# A text uses a stem once for each different word that has it, but at most this often.
+_MAX_USES = 3
+
 # A neighbour weighs 1 / (distance + this)², so that an identical one does not decide alone.
 _NEAR = 0.05
 
@@ -101,22 +107,28 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms whose presence depends most clearly on the label, by the G-test."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    """The terms that toxic texts use far more than others, the clearest by the G-test first.
+
+    A word is left out if its stem is clearer, since it would only keep the stem's users apart.
+    """
+    counted = examples.mapInArrow(_count_uses, "term string, uses bigint, toxic bigint")
+    sums = [F.sum(name).alias(name) for name in ("uses", "toxic")]
+    terms = materialize(counted.groupBy("term").agg(*sums))
+    total, toxic = terms.agg(*sums).first()
     if toxic in (0, total):
         return []
-    counted = examples.mapInArrow(_count_terms, "term string, texts bigint, toxic bigint")
-    terms = counted.groupBy("term").agg(*(F.sum(it).alias(it) for it in ("texts", "toxic")))
 
-    def fit_of(hits: Column, texts: Column) -> Column:
-        """The log likelihood of so many toxic texts among so many, at their own rate."""
-        return sum(F.when(n > 0, n * F.log(n / texts)).otherwise(0) for n in (hits, texts - hits))
+    def fit_of(hits: Column, uses: Column) -> Column:
+        """The log likelihood of so many toxic uses among so many, at their own rate."""
+        return sum(F.when(n > 0, n * F.log(n / uses)).otherwise(0) for n in (hits, uses - hits))
 
-    hits, texts = F.col("toxic"), F.col("texts")
-    apart = fit_of(hits, texts) + fit_of(toxic - hits, total - texts)
-    tested = terms.select("term", (2 * (apart - fit_of(F.lit(toxic), F.lit(total)))).alias("g"))
+    hits, uses = F.col("toxic"), F.col("uses")
+    apart = fit_of(hits, uses) + fit_of(toxic - hits, total - uses)
+    favoured = terms.where(hits / toxic >= _MIN_LIFT * (uses - hits) / (total - toxic))
+    tested = favoured.withColumn("g", 2 * (apart - fit_of(F.lit(toxic), F.lit(total))))
     telling = tested.where(F.col("g") >= _MIN_ASSOCIATION).orderBy(F.desc("g"), "term")
-    return [row.term for row in telling.take(limit)]
+    places = {row.term: place for place, row in enumerate(telling.take(limit))}
+    return [term for term, n in places.items() if places.get(f"{term[:_STEM_LETTERS]}-", n) >= n]
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: list[str]) -> np.ndarray:
@@ -184,8 +196,8 @@ def _families(texts: pa.Array) -> pa.Array:
     return pa.array(words.least(words.windows(5)[0]))
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms, and for every use of one, the numbers of its text and of the term."""
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms, and for each term of each text's distinct words: text, term and count."""
     words = Words(texts)
     split = pc.split_pattern_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+")
     real = pc.not_equal(split.flatten(), "")
@@ -194,16 +206,23 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     coded = pa.concat_arrays([parts, stems]).dictionary_encode()
     starts = 2 * np.searchsorted(wholes.to_numpy(), np.arange(len(split) + 1))
     by_word = pa.ListArray.from_arrays(starts, coded.indices.to_numpy().reshape(2, -1).T.ravel())
-    uses = by_word.take(words.codes)
-    owners = words.owners[pc.list_parent_indices(uses).to_numpy()]
-    return coded.dictionary, owners, uses.flatten().to_numpy()
+    owners, codes, counts = _tallied(words.owners, words.codes)
+    uses = by_word.take(codes)
+    of_word = pc.list_parent_indices(uses).to_numpy()
+    return coded.dictionary, owners[of_word], uses.flatten().to_numpy(), counts[of_word]
+
+
+def _tallied(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of the two, and how often each occurs."""
+    pairs, counts = np.unique(owners << 32 | codes, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _term_counts(vocabulary: list[str], texts: pa.Array) -> np.ndarray:
-    terms, owners, uses = _terms(texts)
+    terms, owners, uses, times = _terms(texts)
     numbers = pc.index_in(terms, pa.array(vocabulary, terms.type)).fill_null(-1).to_numpy() + 1
     width = len(vocabulary) + 1
-    counts = np.bincount(owners * width + numbers[uses], minlength=len(texts) * width)
+    counts = np.bincount(owners * width + numbers[uses], times, minlength=len(texts) * width)
     return counts.reshape(len(texts), width)
 
 
@@ -217,14 +236,14 @@ def _unit_vectors(vocabulary: list[str], idf: np.ndarray, texts: pa.Array) -> np
     return vectors
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch["text"]):
-            terms, owners, uses = _terms(batch["text"][part])
-            pairs = pa.array(owners << 32 | uses).unique().to_numpy()
-            held, toxic = pairs & 0xFFFFFFFF, batch["toxic"][part].to_numpy()[pairs >> 32] == 1
-            counts = [np.bincount(some, minlength=len(terms)) for some in (held, held[toxic])]
-            yield pa.record_batch([terms, *counts], names=["term", "texts", "toxic"])
+            terms, *pairs, _ = _terms(batch["text"][part])
+            owners, used, times = _tallied(*pairs)
+            times, toxic = np.minimum(times, _MAX_USES), batch["toxic"][part].to_numpy()[owners]
+            sums = (np.bincount(used, it, len(terms)).astype(int) for it in (times, times * toxic))
+            yield pa.record_batch([terms, *sums], names=["term", "uses", "toxic"])
 
 
 def _count_holders(
