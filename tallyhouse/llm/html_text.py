@@ -72,7 +72,8 @@ def extract_text(pages: DataFrame, column: Column | str = "html") -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     trimmed and joined in page order by two line feeds. Null or empty markup, or one without
     content, gives an empty text. Broken markup of any length or depth is read as far as it goes.
-    Of two subtrees with equal sums the first counts as the densest. Every row is returned.
+    Of two subtrees with equal sums the first counts as the densest. Every row is returned, repeated
+    or not, with its other columns unless they have one of these names. No rows give no rows.
     """
     text = per_text(lambda: _main_texts, "string", text_of(column))
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))

@@ -48,7 +48,8 @@ def similar_components(
     in integers. A set has the distinct runs of ``words`` words in the whole ``text``, with A-Z in
     lower case. A shorter text is one shingle. One that is null or has no words links with nothing.
     Rows with the same doc_id are taken for copies and give one row; those with none give no row.
-    ``group_sets`` and ``band_groups`` change the work, never the result.
+    Other columns are ignored, and no rows give no rows. ``group_sets`` and ``band_groups`` change
+    the work, never the result.
     """
     exact = _exact(threshold)
     with workspace(docs.sparkSession) as keep:

@@ -93,6 +93,8 @@ def identify(pages: DataFrame, model: LanguageModel) -> DataFrame:
     declared language that the model lacks. ``text_lang`` is what the text alone says; it is
     ``UNDETERMINED`` for a null or empty text, which the other evidence then decides. Ties go to the
     first language in the alphabet. Every row is returned, and repeated ones count each time.
+    Texts of any length are read whole. Other columns pass through unless they have a result's name,
+    and no rows give no rows.
     """
     languages = F.lit(list(model.languages))
     count = len(model.languages)

@@ -32,7 +32,8 @@ def drop_boilerplate(
     Lines end at \\n and compare without the white space around them. Blank lines stay, and a line
     counts once per page. Rows of one site with the same text are one page, so that copies don't
     erase one another. A null site is a site. Every row is returned, even if none of its text is
-    left; a null text stays null and, like an empty one, has no lines.
+    left; a null text stays null and, like an empty one, has no lines. Texts may be of any length.
+    Other columns pass through unless they have a result's name, and no rows give no rows.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     site_key = F.to_json(F.array(site))

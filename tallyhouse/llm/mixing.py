@@ -55,7 +55,9 @@ def plan_mix(
 
     A null source is a source, and one without a positive weight gets nothing. A null size is 0.
     Repeated rows all count, and those of one doc_id are taken or left together. A row without a
-    doc_id draws by its size.
+    doc_id draws by its size. A document is never cut, however long, and one that misses the target
+    by as much as it would without it is taken. Other columns pass through unless they have a
+    result's name, and no rows give no rows.
     """
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     fallback = F.when(F.col("doc_id").isNull(), size)

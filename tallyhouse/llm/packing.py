@@ -39,7 +39,8 @@ def cut_pieces(
 
     Returns doc_id, piece (from 0), start (the document's ids before it), length, and ``ids`` as
     little-endian unsigned 32-bit integers. A null or empty text is one piece of the end id alone.
-    Every row gives its own pieces, even if its doc_id is null or repeated.
+    Every row gives its own pieces, even if its doc_id is null or repeated. Other columns are
+    ignored, and no rows give no rows.
     """
     definition = read_tokenizer(tokenizer_path)
     cut = partial(_pieces, capacity * _ID_BYTES, end_id.to_bytes(_ID_BYTES, "little"))
@@ -59,6 +60,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 10
 
     Pieces need doc_id, piece and a length of at most ``capacity``; other columns ride along.
     Repeated rows are all placed, and pieces of one length take turns in the order of their hash.
+    A null length takes no room, and no pieces give no rows.
 
     Best-fit wastes least when long pieces come first, but only if their sequences are still open
     when the short ones come. So each packer's stream is sorted in runs of ``open_bins`` sequences'

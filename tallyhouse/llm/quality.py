@@ -73,7 +73,8 @@ def measure(docs: DataFrame) -> DataFrame:
       with the text and may overlap the one before; a shorter text has none.
     - min_hash: a number that most near copies of the text share.
 
-    A null or empty text has zeros, and a null ratio.
+    A null or empty text has zeros, and a null ratio. Columns of these names are replaced, and no
+    rows give no rows.
     """
     return with_fields(docs, _measures())
 

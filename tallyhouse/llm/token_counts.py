@@ -37,7 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """Add ``n_tokens`` and the ``token_tree`` of each row's ``text``.
 
     No special tokens are added, so null and empty texts count 0. Rows are counted one by one,
-    repeated or not, whatever their length and their other columns.
+    repeated or not and however long. Other columns pass through unless they have one of these
+    names, and no rows give no rows.
     """
     definition = read_tokenizer(tokenizer_path)
     result = f"struct<{_COUNTED}>"

@@ -52,9 +52,10 @@ def search(
 
     Both sides are as ``quantized`` returns them. Ties go to the smaller id, and with fewer than k
     candidates all are returned. Rows with one id are taken for copies and count once. A shorter
-    vector is filled up with zeros. A task holds ``block_rows`` of each side, so lower that for
-    vectors of thousands of dimensions.
+    vector is filled up with zeros. Other columns are ignored, and an empty side gives no rows. A
+    task holds ``block_rows`` of each side, so lower that for vectors of thousands of dimensions.
     """
+    queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
     query_blocks, blocks = (math.ceil(it.count() / block_rows) or 1 for it in (queries, candidates))
     asking = queries.withColumns({"row": _own(query_blocks), "column": _each(blocks)})
     offered = candidates.withColumns({"row": _each(query_blocks), "column": _own(blocks)})

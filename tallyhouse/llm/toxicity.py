@@ -88,6 +88,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The evidence is the nearest examples, each with doc_id, toxic and cosine. Ties among them fall
     by a fixed order of the examples. A score depends on the whole text and on nothing else in the
     row. A null text, or one without letters or digits, has no evidence and so no vote for toxic.
+    Every row is returned, with its other columns unless they have one of these names.
     """
     intercept, slope = model.curve
     chance = 1 / (1 + F.exp(-intercept - slope * _vote(F.col("evidence"))))
