@@ -2,7 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_DIR OUTPUT_DIR
 
-Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``.
+Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``docs``, whatever
+else these hold and however they are named. Texts are read whole, and no rows give no rows.
 """
 
 import sys
