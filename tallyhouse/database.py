@@ -84,9 +84,9 @@ class Database(Store, ABC):
     @contextmanager
     def transaction(self, *args, **kwargs) -> Iterator[Transaction]:
         with super().transaction(*args, **kwargs) as tx:
+            yield tx
             if self.feeds and tx.sources is None:
                 tx.note_sources(listing(self.feeds, self.table_feeds))
-            yield tx
 
     def published(self, changed: Sequence[str]) -> None:
         super().published(changed)

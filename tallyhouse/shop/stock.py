@@ -75,7 +75,7 @@ def check_new_lines(lines: DataFrame, tables: Tables, existing: DataFrame | None
         lines = refuse(lines, f"{column} IS NULL", f"{column}: required")
     if existing is not None:
         lines = check_unique(lines, key, pair, existing, eligible="false")
-    lines = materialize(lines)
+    lines = materialize(lines.fillna({"scarce": False, "repeats": False}))
 
     is_queued, may_repeat = (~is_refused() & F.col(mark) for mark in ("scarce", "repeats"))
     queued = draw_down(lines.where(is_queued), "product_id", key, "quantity", "stock", "order_id")

@@ -60,7 +60,8 @@ def test_the_most_borrowed_titles_come_first(spark, awkward):
     assert counts == sorted(counts, reverse=True)
 
 
-def test_the_diary_comes_in_order_of_time_after_the_undated(spark, awkward):
-    times = [at for (at,) in rows_of(diary(spark, awkward.path).select("appointment_date"))]
+def test_the_diary_comes_in_order_of_time_after_the_undated(spark, supplied):
+    entries = diary(spark, supplied("sf0.01").path)
+    times = [at for (at,) in rows_of(entries.select("appointment_date"))]
     assert times[0] is None
     assert times == sorted(times, key=lambda at: (at is not None, at))
