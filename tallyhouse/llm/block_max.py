@@ -47,7 +47,10 @@ class BlockMaxIndex(NamedTuple):
             asking = np.flatnonzero(bounds > cosines[:, -1])
             if not len(asking):
                 continue
-            scores = np.hstack([cosines[asking], self.scores(block, queries[asking])])
+            scores = self.scores(block, queries[asking])
+            gaining = scores.max(axis=1) > cosines[asking, -1]
+            asking = asking[gaining]
+            scores = np.hstack([cosines[asking], scores[gaining]])
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             earlier = np.take_along_axis(examples[asking], np.minimum(best, k - 1), axis=1)
             examples[asking] = np.where(best < k, earlier, block * BLOCK_EXAMPLES + best - k)
