@@ -87,7 +87,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     """How to read one of a job's optional parameters, going by its default."""
     default = parameter.default
     if parameter.name == "store_dir":
-        return {"help": "the folder of stored tables (default: a new one in spark.checkpoint.dir)"}
+        return {"help": "the folder of stored tables (default: one that lasts for this run)"}
     described = {"default": default, "help": "default: %(default)s"}
     if isinstance(default, bool):
         return {**described, "action": argparse.BooleanOptionalAction}

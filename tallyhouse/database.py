@@ -25,7 +25,6 @@ from tallyhouse.plans import catalog
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.plans.parallel import SparkThreads
 from tallyhouse.schema import Feed, Layout, Schema, Tables
-from tallyhouse.sources.arrivals import arrivals, as_noted, listing
 from tallyhouse.sources.feeds import DELETE_REQUESTS, REQUESTS, Feeds, as_requests, with_arguments
 from tallyhouse.sources.layout import partition_column
 from tallyhouse.sources.parquet import empty_table
@@ -72,7 +71,7 @@ class Database(Store, ABC):
         version: int | None = None,
     ):
         super().__init__(spark, store_dir and f"{store_dir}/{self.schema.name}", version=version)
-        self.feeds = as_noted(self, Feeds(spark, data_dir)) if data_dir else None
+        self.feeds = Feeds(spark, data_dir, self.source_files()) if data_dir else None
         # The session setting that says whose tables the SQL views of this schema show.
         self._views_setting = f"spark.tallyhouse.views.{self.schema.name}"
         self._identity = store_dir or uuid4().hex
@@ -86,7 +85,7 @@ class Database(Store, ABC):
         with super().transaction(*args, **kwargs) as tx:
             yield tx
             if self.feeds and tx.sources is None:
-                tx.note_sources(listing(self.feeds, self.table_feeds))
+                tx.note_sources(self.feeds.listing(self.table_feeds))
 
     def published(self, changed: Sequence[str]) -> None:
         super().published(changed)
@@ -160,7 +159,7 @@ class Database(Store, ABC):
 
     def load_validated(self) -> None:
         """Replace the database by the tables of a build, without its requests and reports."""
-        self.feeds = self._latest_feeds().limited_to({REQUESTS.name: []})
+        self.feeds = Feeds(self.spark, self.feeds.data_dir, only={REQUESTS.name: []})
         with scratch_scope(), self.transaction(True, layouts=self._layouts(validated=True)) as tx:
             self._load(tx)
 
@@ -180,11 +179,11 @@ class Database(Store, ABC):
         if self.feeds is None or self._is_holding:
             return
         latest = self._latest_feeds()
-        if new := arrivals(self, latest):
+        if new := latest.since(self.source_files()):
             with scratch_scope(), self.transaction() as tx:
                 fed = [it.name for it in self.schema.tables if it.feed and new.files(it.feed)]
                 self.after_arrivals(tx, new, {name: self._take_rows(tx, name, new) for name in fed})
-                tx.note_sources(listing(latest, self.table_feeds))
+                tx.note_sources(latest.listing(self.table_feeds))
         self.feeds = latest
 
     def sql_name(self, name: str) -> str:
@@ -386,7 +385,8 @@ class Database(Store, ABC):
         rows = validation.check_primary_key(rows, table.key, self._taken_ids(name))
         for link in self.schema.links:
             if link.child == name and (refusals := f"refused_new_{link.parent}") in tx:
-                ids = tx[refusals].select(link.parent_key).distinct()
+                clashes = tx[refusals].where(F.col("reason") == f"{link.parent_key}: duplicate")
+                ids = clashes.select(link.parent_key).distinct()
                 rows = flag_known(rows, link.column, ids, "_lost", link.parent_key)
                 rows = refuse(rows, "_lost", f"{link.column}: refused").drop("_lost")
         checked = materialize(self.check(name, rows, tx, tx[name]))

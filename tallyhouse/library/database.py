@@ -38,6 +38,7 @@ class Library(Database):
         """Lend each ``member_id`` a ``book_id`` until a ``due_date``, while copies remain."""
         books, last_id = self["books"], self.last_id("issued_books")
         with scratch_scope(), self.transaction() as tx:
+            tx.prepare("issued_books")
             issued = _lend(tx, self.pending(ISSUES, requests), books, self["members"], last_id)
             tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
             return tx.appended(ISSUES.name)

@@ -48,6 +48,7 @@ class Shop(Database):
     def place_orders(self, requests: DataFrame | None = None) -> DataFrame:
         """Order a ``quantity`` of a ``product_id`` for each ``customer_id``, while stock lasts."""
         with scratch_scope(), self.transaction() as tx:
+            tx.prepare("orders", "order_items")
             requests = self.pending(ORDER_REQUESTS, requests)
             outcomes = judge_requests(requests, self["customers"], self["products"])
             outcomes = with_new_ids(outcomes, self.last_id("orders"), self.last_id("order_items"))

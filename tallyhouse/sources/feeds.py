@@ -5,8 +5,7 @@ Only a feed's first column is sure to be filled, and ``kind``, ``request_type``
 of a library member; a table's own rules override them for the rows and columns that it takes.
 """
 
-from collections.abc import Mapping, Sequence
-from copy import copy
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -274,11 +273,15 @@ class Feeds:
     """The feeds in one folder, each a file or folder called ``<name>.parquet``.
 
     A feed's files are listed once, so all steps of a job see the same rows even while more arrive.
+    The feeds named in ``only`` consist of just the files given there.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, only: Mapping[str, list[str]] | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self._only = only or {}
         self._listed: dict[str, DataFrame] = {}
 
     def path(self, feed: Feed) -> str:
@@ -289,20 +292,27 @@ class Feeds:
         self._listed = {}
 
     def files(self, feed: Feed) -> list[str]:
+        if feed.name in self._only:
+            return self._only[feed.name]
         is_there = feed.name in self._listed or SharedPath(self.spark, self.path(feed)).exists()
         return sorted(self.as_sent(feed).inputFiles()) if is_there else []
 
-    def limited_to(self, files: Mapping[str, Sequence[str]]) -> "Feeds":
-        """The feeds as they are listed now, but the named ones with only the given files."""
-        limited = copy(self)
-        chosen = {name: read_files(self.spark, FEEDS[name].ddl, files[name]) for name in files}
-        limited._listed = self._listed | chosen
-        return limited
+    def listing(self, feeds: Iterable[Feed]) -> dict[str, list[str]]:
+        """The files of these feeds. Files are added but never changed, so this fixes their rows."""
+        return {feed.name: self.files(feed) for feed in feeds}
+
+    def since(self, listing: Mapping[str, list[str]]) -> "Feeds | None":
+        """The feeds of an earlier listing with only the files that are new; None if none is."""
+        new = {name: sorted({*self.files(FEEDS[name])} - {*old}) for name, old in listing.items()}
+        return Feeds(self.spark, self.data_dir, new) if any(new.values()) else None
 
     def as_sent(self, feed: Feed) -> DataFrame:
         """Every row, copies included."""
         if feed.name not in self._listed:
-            rows = self.spark.read.schema(feed.ddl).parquet(self.path(feed))
+            if feed.name in self._only:
+                rows = read_files(self.spark, feed.ddl, self._only[feed.name])
+            else:
+                rows = self.spark.read.schema(feed.ddl).parquet(self.path(feed))
             self._listed.setdefault(feed.name, rows)
         return self._listed[feed.name]
 

@@ -24,7 +24,7 @@ from tallyhouse.operators.joins import skew_join, union_all
 from tallyhouse.plans.lineage import shared_folder
 from tallyhouse.plans.parallel import SparkThreads
 from tallyhouse.schema import Layout
-from tallyhouse.sources.files import SharedPath
+from tallyhouse.sources.files import ScratchFolder, SharedPath
 from tallyhouse.sources.layout import read_split, write_laid_out, write_patch
 from tallyhouse.sources.parquet import empty_table, parquet_writer
 
@@ -62,8 +62,11 @@ class StoredTable:
 
 
 def run_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage, for the tables of a run that was given none."""
-    return f"{shared_folder(spark)}/run-{uuid4().hex}"
+    """A new folder on shared storage for a run that was given none, until the application ends."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder.location
 
 
 def job_store(
@@ -270,15 +273,19 @@ class Transaction:
         self._tables[name] = StoredTable(name, _ddl(rows.select(*columns)), f"{folder}/aside=false")
         self._tables[aside] = StoredTable(aside, _ddl(rows), f"{folder}/aside=true")
 
+    def prepare(self, *names: str) -> None:
+        """Start to store the initial rows of tables now, instead of at the ``append`` to come."""
+        for name in names:
+            if name not in self and (initial := self._current(name)) is not None:
+                self.replace(name, initial)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows. Once a table is stored, only they are written."""
-        if name not in self._tables:
-            initial = self._current(name)
-            if initial is None:
-                self.replace(name, rows)
-                return
-            self.replace(name, initial)
-        elif self._is_overgrown(self._tables[name]):
+        self.prepare(name)
+        if name not in self:
+            self.replace(name, rows)
+            return
+        if self._is_overgrown(self._tables[name]):
             self.compact(name)
         self._patch(name, self._conformed(name, rows))
 

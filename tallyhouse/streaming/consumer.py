@@ -21,7 +21,6 @@ from tallyhouse.operators.joins import matching, skew_join
 from tallyhouse.operators.lookups import Lookup
 from tallyhouse.plans.lineage import materialize, scratch_scope
 from tallyhouse.schema import Feed, Layout
-from tallyhouse.sources.arrivals import arrivals, listing
 from tallyhouse.sources.feeds import REQUESTS, Feeds, select_requests
 from tallyhouse.sources.store import Transaction, job_store
 
@@ -110,7 +109,7 @@ class Consumer(ABC):
         self.feeds.relist()
         references = self.reference_tables(self.feeds)
         self._initial |= self.opening_tables(self.feeds) | references
-        new = arrivals(self.store, self.feeds)
+        new = self.feeds.since(self.store.source_files())
         added = self.opening_tables(new) | self.reference_tables(new) if new else {}
         with self.store.transaction(layouts=self._layouts) as tx:
             for name, rows in added.items():
@@ -120,7 +119,7 @@ class Consumer(ABC):
                 if RECEIVED in self.store and name not in self.store:
                     tx.replace(name, rows)
             if new or tx.sources is None:
-                tx.note_sources(listing(self.feeds, self.consults))
+                tx.note_sources(self.feeds.listing(self.consults))
 
     def unheld(self, name: str, rows: DataFrame) -> DataFrame:
         """Those of a table's rows from new files that are to be added to it."""

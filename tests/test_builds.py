@@ -158,3 +158,11 @@ def test_new_requests_leave_alone_the_builds_that_read_none(spark, tmp_path):
         data.add_file("requests", [{"request_id": request_id, "request_type": "withdraw"}])
         build_all(spark, data.path, store_dir, names)
     assert [DATABASES[name](spark, data.path, store_dir).version for name in names] == [1, 1]
+
+
+def test_a_database_is_rebuilt_from_feeds_whose_old_files_are_gone(spark, tmp_path):
+    data, store_dir = Dataset.write(tmp_path / "feeds", {}), str(tmp_path / "store")
+    School(spark, data.path, store_dir).load_unvalidated()
+    moved = data.folder.rename(tmp_path / "moved")
+    School(spark, str(moved), store_dir).load_unvalidated()
+    assert School(spark, str(moved), store_dir).version == 2

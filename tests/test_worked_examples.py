@@ -1,6 +1,6 @@
 """A day in each business, small enough that every report can be worked out by hand.
 
-People, products and books are made up for the tests and go by their numbers.
+The figures are those of section 2 of FIXTURES.md. People, products and books go by their numbers.
 """
 
 from datetime import date, datetime

@@ -198,3 +198,18 @@ def test_blocked_rows_stay(spark, supplied, tmp_path):
     assert 0 < len(gone) < verdicts.count()
     remaining = {(row["product_id"],) for row in data.rows("products")} - gone
     assert_rows(only_store(spark, data, tmp_path)["products"].select("product_id"), remaining)
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"),
+    [
+        (checks.primary_keys, "check_primary_keys"),
+        (checks.unique_pairs, "check_unique_pairs"),
+        (deletes.set_null, "delete_set_null"),
+    ],
+)
+def test_a_published_feed_has_only_its_own_columns(spark, empty, tmp_path, job, folder):
+    job(spark, empty.path, str(tmp_path))
+    store = Store(spark, str(tmp_path / folder))
+    published = store.tables.keys() & FEEDS.keys()
+    assert published and all(store[name].columns == FEEDS[name].columns for name in published)
