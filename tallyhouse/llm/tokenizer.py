@@ -21,6 +21,7 @@ from tallyhouse.llm.batches import raw_bytes, values
 DEFAULT_FILE = "word_bpe_49k.json"
 
 _MAX_CACHED_SEGMENTS = 500_000
+_MAX_CACHED_CHARS = 32
 
 _SPACES = string.whitespace.encode()
 _MARKS = b"!#$%&*,.:;?"
@@ -80,7 +81,8 @@ class Encoder:
             ids = _packed([token.id for token in tokens])
         else:
             ids = self.encode_whole(segment)
-        self._cache[segment] = ids
+        if len(segment) <= _MAX_CACHED_CHARS:
+            self._cache[segment] = ids
         return ids
 
     def _pre_token(self, word: str) -> str:
