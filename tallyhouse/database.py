@@ -74,7 +74,7 @@ class Database(Store, ABC):
         self.feeds = Feeds(spark, data_dir, self.source_files()) if data_dir else None
         # The session setting that says whose tables the SQL views of this schema show.
         self._views_setting = f"spark.tallyhouse.views.{self.schema.name}"
-        self._identity = store_dir or uuid4().hex
+        self._identity = str(store_dir or uuid4()).rstrip("/")
 
     @property
     def table_feeds(self) -> list[Feed]:

@@ -121,6 +121,8 @@ def _with_balances(
         final, again = _split_at_first_surprise(replayed)
         settled.append(final.select(result))
         pending = again.select(pending.columns)
+        if pending.where(live).isEmpty():
+            return union_all([*settled, pending.select(events.columns)])
         if once_per:
             pending = materialize(_void_served_claims(pending, final))
 

@@ -58,6 +58,10 @@ class Consumer(ABC):
         """What the job only reads of the feeds that it consults."""
         return {}
 
+    def unheld(self, name: str, rows: DataFrame) -> DataFrame:
+        """Those of a table's rows from new files that are to be added to it."""
+        return rows
+
     @abstractmethod
     def apply(self, tx: Transaction, new: DataFrame) -> None:
         """Write the effects of rows never seen before. ``self.store`` is still as it was."""
@@ -90,6 +94,9 @@ class Consumer(ABC):
                 new = materialize(new.join(seen, key, "left_anti"))
             if not new.isEmpty():
                 with self.store.transaction(layouts=self._layouts) as tx:
+                    if RECEIVED not in self.store:
+                        tx.prepare(*self.reference_tables(self.feeds))
+                        tx.note_sources(self.feeds.listing(self.consults))
                     tx.append(RECEIVED, new.select(key))
                     self.apply(tx, new)
 
@@ -107,24 +114,14 @@ class Consumer(ABC):
     def _follow_consulted_feeds(self) -> None:
         """Add the rows of their new files to the tables that were made of them."""
         self.feeds.relist()
-        references = self.reference_tables(self.feeds)
-        self._initial |= self.opening_tables(self.feeds) | references
-        new = self.feeds.since(self.store.source_files())
-        added = self.opening_tables(new) | self.reference_tables(new) if new else {}
-        with self.store.transaction(layouts=self._layouts) as tx:
-            for name, rows in added.items():
-                if name in self.store and rows.inputFiles():
-                    tx.append(name, self.unheld(name, rows))
-            for name, rows in references.items():
-                if RECEIVED in self.store and name not in self.store:
-                    tx.replace(name, rows)
-            if new or tx.sources is None:
+        self._initial |= self.opening_tables(self.feeds) | self.reference_tables(self.feeds)
+        if new := self.feeds.since(self.store.source_files()):
+            with self.store.transaction(layouts=self._layouts) as tx:
+                for name, rows in (self.opening_tables(new) | self.reference_tables(new)).items():
+                    if name in self.store and rows.inputFiles():
+                        tx.append(name, self.unheld(name, rows))
                 tx.note_sources(self.feeds.listing(self.consults))
 
-    def unheld(self, name: str, rows: DataFrame) -> DataFrame:
-        """Those of a table's rows from new files that are to be added to it."""
-        return rows
-
 
 def reopened(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The stored requests that a new one for the same key precedes, and so may overturn.

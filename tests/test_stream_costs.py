@@ -1,5 +1,6 @@
 """What a late row costs a stream does not depend on how much has come before it."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -15,7 +16,7 @@ LATE = 1500
 
 def orders(n: int) -> dict:
     line = {"order_item_id": n, "order_id": n, "quantity": 1, "price": ONE}
-    return {"shop_orders": {"order_id": n}, "order_items": line}
+    return {"shop_orders": {"order_id": n, "order_date": datetime(2025, 1, 1)}, "order_items": line}
 
 
 def purchases(n: int) -> dict:
@@ -27,6 +28,20 @@ def purchases(n: int) -> dict:
     }
 
 
+def raises(n: int) -> dict:
+    request = {"request_id": n, "request_type": "raise_salary", "person_id": n, "raise_pct": ONE}
+    return {"people": {"person_id": n, "kind": "employee", "salary": ONE}, "requests": request}
+
+
+def completions(n: int) -> dict:
+    request = {"request_id": n, "request_type": "update_appointment", "appointment_id": n}
+    return {
+        "appointments": {"appointment_id": n},
+        "patient_treatments": {"pt_id": n, "appointment_id": n},
+        "requests": {**request, "status": "Completed"},
+    }
+
+
 def returns(n: int) -> dict:
     request = {"request_id": n, "request_type": "update_loan", "issue_id": n, "status": "Returned"}
     return {
@@ -47,7 +62,10 @@ def corrections(n: int) -> dict:
 
 HISTORIES = {
     jobs.order_totals: orders,
+    jobs.daily_sales: orders,
     jobs.place_orders: purchases,
+    jobs.salary_changes: raises,
+    jobs.clinic_billing: completions,
     jobs.library_circulation: returns,
     jobs.enrollment_changes: corrections,
 }
@@ -62,9 +80,7 @@ def test_a_tenfold_history_hardly_adds_to_the_rows_read(spark, tmp_path, job):
         shuffled = [event(n * 7919 % size) for n in range(size)]
         rows = {feed: [it[feed] for it in shuffled] for feed in feeds}
         rows[streamed].remove(event(LATE)[streamed])
-        data = Dataset.write(tmp_path / str(size), {**rows, streamed: rows[streamed][1:]})
-        job(spark, data.path, data.path)
-        data.add_file(streamed, rows[streamed][:1])
+        data = Dataset.write(tmp_path / str(size), rows)
         job(spark, data.path, data.path)
         data.add_file(streamed, [event(LATE)[streamed]])
         return data
