@@ -14,7 +14,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_BROADCAST_IDS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Otherwise shuffle files wait for a garbage collection, and all steps need their disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and Python hold a batch, and neither hands that memory back afterwards.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -62,14 +67,13 @@ def with_ids_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A ``scratch_scope`` in which each step's shuffle files go as soon as its table is written.
-
-    Otherwise they stay until a garbage collection, and a job needs disk for all steps at once.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A ``scratch_scope`` under settings that suit steps over many long texts."""
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
     try:
+        for name, value in _SETTINGS.items():
+            spark.conf.set(name, value)
         with scratch_scope() as keep:
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

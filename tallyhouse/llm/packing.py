@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.batches import per_text, values
-from tallyhouse.llm.frames import text_of
+from tallyhouse.llm.frames import text_of, workspace
 from tallyhouse.llm.tokenizer import Encoder, read_tokenizer
-from tallyhouse.plans.lineage import materialize
 
 SEQUENCE_TOKENS = 4096
 
@@ -66,7 +65,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 10
     when the short ones come. So each packer's stream is sorted in runs of ``open_bins`` sequences'
     worth of tokens, each from long to short.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
+    with workspace(pieces.sparkSession) as keep:
+        pieces = keep(pieces.drop("sequence_id", "offset"))
     tokens, longest = pieces.agg(F.sum("length"), F.max("length")).first()
     if (longest or 0) > capacity:
         raise ValueError(f"A piece of {longest} tokens does not fit in {capacity}")
