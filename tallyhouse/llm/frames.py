@@ -12,7 +12,8 @@ from tallyhouse.plans.lineage import materialize, scratch_scope
 # A word is a run of characters other than the space, tab, line and page breaks.
 WORD = r"[^\x20\x09-\x0D]+"
 
-MAX_BROADCAST_IDS = 1_000_000
+# The most ids or line numbers that are broadcast. A larger table is joined by a shuffle.
+MAX_BROADCAST_VALUES = 1_000_000
 
 _SETTINGS = {
     # Otherwise shuffle files wait for a garbage collection, and all steps need their disk at once.
@@ -58,11 +59,15 @@ def look_up(
     return joined.withColumns(derive(F.col(found))).drop(own, found)
 
 
-def with_ids_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is among the ids. Texts are shuffled only if there are many."""
-    ids = materialize(ids.select("doc_id"))
-    few = ids.count() <= MAX_BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+def with_ids_in(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose doc_id is among the ids or, with "left_anti", the others.
+
+    Texts are shuffled only if there are too many ids to broadcast.
+    """
+    listed = unused_name(docs, "listed_id")
+    ids = materialize(ids.select(F.col("doc_id").alias(listed)))
+    few = ids.count() <= MAX_BROADCAST_VALUES
+    return docs.join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col(listed), how)
 
 
 @contextmanager

@@ -82,9 +82,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, that of the smallest doc_id, from each component. Rows without a doc_id all stay."""
     later = similar_components(docs, words, threshold).where("doc_id != component_id")
-    named = docs.where("doc_id IS NOT NULL")
-    first = named.join(later, named["doc_id"] == later["doc_id"], "left_anti")
-    return first.dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    first = with_ids_in(docs, later, "left_anti")
+    repeated = first.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return first
+    once = with_ids_in(first, repeated).dropDuplicates(["doc_id"])
+    return with_ids_in(first, repeated, "left_anti").union(once)
 
 
 def _exact(threshold: float) -> Fraction:

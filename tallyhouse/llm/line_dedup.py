@@ -7,7 +7,7 @@ pages by a hash of site and text, so a site with a third of all pages is spread
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import look_up, workspace
+from tallyhouse.llm.frames import MAX_BROADCAST_VALUES, look_up, workspace
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.lineage import materialize
 
@@ -44,6 +44,7 @@ def drop_boilerplate(
         hashes = F.transform(lines, _line_hash).alias("lines")
         pages = docs.select(page_key.alias("key"), site_key.alias("site"), hashes)
         places = keep(_places(materialize(pages.dropDuplicates(["key"])), ratio, min_pages))
+    few = (places.agg(F.sum(F.size("numbers"))).first()[0] or 0) <= MAX_BROADCAST_VALUES
 
     def cleaned(found: Column) -> dict[str, Column]:
         numbers = F.coalesce(found["numbers"], F.array())
@@ -53,7 +54,7 @@ def drop_boilerplate(
             "dropped_lines": numbers,
         }
 
-    return look_up(docs, page_key, places, cleaned)
+    return look_up(docs, page_key, F.broadcast(places) if few else places, cleaned)
 
 
 def _line_hash(line: Column) -> Column:

@@ -25,7 +25,7 @@ def test_the_corpus_matches_sql(spark, corpus):
     assert not cleaned.where("n_dropped_lines > 0").isEmpty()
 
 
-def test_a_line_goes_only_where_it_exceeds_the_ratio_of_its_own_site(spark):
+def test_a_line_goes_only_where_it_exceeds_the_ratio_of_its_own_site(spark, no_broadcasts):
     pages = [
         *(("a", f"Menu\nstory {n}\n\n Menu\r", f"story {n}\n") for n in range(3)),
         ("a", "Menu", ""),
