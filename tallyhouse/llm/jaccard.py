@@ -145,16 +145,28 @@ def _loners(shingled: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that share enough shingles with others, with just those, as ``form_groups`` needs.
 
-    The rarest shingle that two similar sets share has ``_must_share - 1`` more after it in both,
-    so the shingles before those are the probes. The family is the least hash among the shingles
-    about as common as the set's median one, which neither an edit nor boilerplate is.
+    Two sets share no more than the rarest shingle that they share and those after it. A shingle is
+    a probe if that could be enough for a link with its smallest holder, or if a later one is. So
+    the members of a family that have too many edits for any of the others have no probe at all.
+
+    The family is the least hash among the shingles about as common as the set's median one, which
+    neither an edit nor boilerplate is.
     """
     held = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    ranked = F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked")
-    shared = skew_join(held, counts, "shingle").groupBy("set_id", "n_shingles").agg(ranked)
+    figures = F.count("*").alias("holders"), F.min("n_shingles").alias("smallest")
+    counts = held.groupBy("shingle").agg(*figures).where("holders > 1")
+    top, bottom = threshold.as_integer_ratio()
+    both_sizes = F.col("n_shingles") + F.greatest("smallest", _must_share(threshold))
+    needed = F.call_function("div", both_sizes * top + top + bottom - 1, F.lit(top + bottom))
+    entry = F.struct("holders", "shingle", needed.alias("needed"))
+    by_set = skew_join(held, counts, "shingle").groupBy("set_id", "n_shingles")
+    shared = by_set.agg(F.sort_array(F.collect_list(entry)).alias("ranked"))
+
+    def as_last_probe(shingle: Column, place: Column) -> Column:
+        return F.when(F.size("ranked") - place >= shingle["needed"], place + 1)
+
+    n_probes = F.array_max(F.transform("ranked", as_last_probe))
     median = F.expr("ranked[CAST(size(ranked) / 2 AS int)].holders")
-    n_probes = F.size("ranked") - _must_share(threshold) + 1
     usual = "filter(ranked, it -> 2 * it.holders > median AND it.holders < 2 * median)"
     possible = shared.withColumns({"median": median, "n_probes": n_probes}).where("n_probes > 0")
     return possible.selectExpr(

@@ -98,13 +98,15 @@ def test_the_groups_of_a_huge_family_do_not_all_meet(spark, monkeypatch):
         return spanning_links(groups, meetings, threshold)
 
     monkeypatch.setattr(jaccard, "spanning_links", counting)
-    docs = documents(spark, [f"{prose(1, 30)} copy{n}" for n in range(2000)])
-    found = similar_components(docs, group_sets=4, band_groups=4)
-    assert_rows(found.groupBy("component_id").count(), [(0, 2000)])
+    near = [f"{prose(1, 30)} copy{n}" for n in range(2000)]
+    too_far = [prose(2, 30) + f" copy{n}" * 4 for n in range(2000)]
+    found = similar_components(documents(spark, near + too_far), group_sets=4, band_groups=4)
+    alone = [(n, 1) for n in range(2000, 4000)]
+    assert_rows(found.groupBy("component_id").count(), [(0, 2000), *alone])
     assert sum(met) < 500 * 500 / 2 / 10
 
 
-def test_one_row_of_each_component_stays(spark):
+def test_one_row_of_each_component_stays(spark, no_broadcasts):
     texts = [prose(1, 99), prose(2, 99), prose(1, 99) + " more", None, None, prose(1, 99)]
     docs = with_clashing_columns(documents(spark, texts))
     docs = docs.union(docs).withColumn("doc_id", F.nullif("doc_id", F.lit(5)))
