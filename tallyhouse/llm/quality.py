@@ -4,9 +4,14 @@ Repetitive text shrinks far more than prose under zstandard, and random text far
 prose shrinks depends on its length, so a ratio is judged *relative* to the typical one for that
 many bytes. Each class of lengths has its own band of relative ratios, which ``fit_bands`` narrows
 to what the corpus shows. Fixed chunks are judged too, since a repetitive half and a random half can
-add up to an ordinary ratio. No text is shuffled.
+add up to an ordinary ratio.
+
+Marks between all words, as in a menu or in shouting, move the ratio too little for a band. But the
+same text without marks shows what its words alone compress to. Real punctuation is about as hard to
+predict as words, while *padding* makes the whole text compress better. No text is shuffled.
 """
 
+import string
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -28,20 +33,27 @@ MAX_REPEAT_PERCENT = 20
 CHUNK_BYTES = 1024
 MAX_BAD_CHUNK_SHARE = 0.3
 
+# In a shorter text, one ruled line would count as padding.
+MIN_PADDED_BYTES = 256
+
 _SYMBOLS = b"#*$%&|<>"
+_MARKS = string.punctuation.encode()
 _LEVEL = 3
 
 # How far a fitted band reaches below and above the median: in robust standard deviations, and at
 # least as a share of the median. Names and numbers only ever make clean text harder to compress.
 _REACH_BELOW, _LEAST_BELOW = 4.5, 0.07
 _REACH_ABOVE, _LEAST_ABOVE = 8.0, 0.18
+_LEAST_PADDING = 0.05
 
 # In a fitted band the outer limits weigh as much as this many documents.
 _OUTER_WEIGHT = 10
 
 _MEASURES = """struct<
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
-    n_bytes bigint, compression_ratio double, chunk_ratios array<double>, min_hash bigint>"""
+    n_bytes bigint, compression_ratio double, bare_ratio double, chunk_ratios array<double>,
+    min_hash bigint>"""
+_JUDGED = "n_words", "n_repeat_words", "n_bytes", "compression_ratio", "bare_ratio", "chunk_ratios"
 
 
 @dataclass(frozen=True)
@@ -50,16 +62,22 @@ class Bands:
 
     ``by_length`` has them for texts of 2**n up to 2**(n + 1) bytes. ``outer`` holds for all other
     lengths and for chunks; it suits alphabetic scripts, so raise it for Chinese or Japanese.
+
+    ``floors`` and ``outer_floor`` give, in the same way, the least that a text's ratio may be as a
+    share of its ratio without marks.
     """
 
     outer: tuple[float, float] = (0.55, 1.3)
     by_length: Mapping[int, tuple[float, float]] = field(default_factory=dict)
+    outer_floor: float = 0.85
+    floors: Mapping[int, float] = field(default_factory=dict)
 
     def limits(self, n_bytes: Column) -> Column:
-        own = [part for n, band in self.by_length.items() for part in (n, list(band))]
-        outer = F.lit(list(self.outer))
-        fitted = F.try_element_at(F.create_map(*map(F.lit, own)), _length_class(n_bytes))
-        return F.coalesce(fitted, outer) if own else outer
+        bands = {n: list(band) for n, band in self.by_length.items()}
+        return _for_length(n_bytes, bands, list(self.outer))
+
+    def floor(self, n_bytes: Column) -> Column:
+        return _for_length(n_bytes, self.floors, self.outer_floor)
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -71,39 +89,47 @@ def measure(docs: DataFrame) -> DataFrame:
     - n_repeat_words: the words in five-word windows that occur more than once.
     - n_bytes, compression_ratio, and chunk_ratios for every ``CHUNK_BYTES``. The last chunk ends
       with the text and may overlap the one before; a shorter text has none.
+    - bare_ratio: the compression ratio without ASCII punctuation and symbols, if anything is left.
     - min_hash: a number that most near copies of the text share.
 
-    A null or empty text has zeros, and a null ratio. Columns of these names are replaced, and no
+    A null or empty text has zeros, and null ratios. Columns of these names are replaced, and no
     rows give no rows.
     """
     return with_fields(docs, _measures())
 
 
-def fit_bands(measured: DataFrame, outer: tuple[float, float] = Bands.outer) -> Bands:
+def fit_bands(
+    measured: DataFrame,
+    outer: tuple[float, float] = Bands.outer,
+    outer_floor: float = Bands.outer_floor,
+) -> Bands:
     """Narrow the outer limits for each class of lengths to the ratios of all plausible documents.
 
     Copies and most near copies count once, so a large family cannot pull a band onto itself. A
     class with few documents stays near the outer limits. At most 31 rows are collected.
     """
-    row = F.struct("n_words", "n_repeat_words", "n_bytes", "compression_ratio")
+    row = F.struct(*_JUDGED)
     relative, length_class = _relative_ratio(row), _length_class(row["n_bytes"])
     plausible = measured.where(~_base_failed(row) & relative.between(*outer))
     families = plausible.groupBy(length_class.alias("length_class"), "min_hash")
+    figures = {"ratio": relative, "share": _share_of_bare(row)}
     # Rounding bounds the distinct values that an exact percentile holds in memory.
-    ratios = families.agg(F.round(F.max(relative), 3).alias("ratio"))
-    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75])
-    classes = ratios.groupBy("length_class").agg(F.count("*"), quartiles).collect()
-    return Bands(outer, {n: _band(outer, count, *found) for n, count, found in classes})
+    rounded = families.agg(*(F.round(F.max(it), 3).alias(name) for name, it in figures.items()))
+    quartiles = (F.percentile(name, [0.25, 0.5, 0.75]) for name in figures)
+    classes = rounded.groupBy("length_class").agg(F.count("*"), *quartiles).collect()
+    bands = {n: _band(outer, count, *ratios) for n, count, ratios, _ in classes}
+    floors = {n: _floor(outer_floor, count, *shares) for n, count, _, shares in classes}
+    return Bands(outer, bands, outer_floor, floors)
 
 
 def judge(measured: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """Add base_failed, kept, and the first ``reason`` for rejecting a measured row, if any.
 
     The reasons are too_short and repeated_phrases, which are the base rules, then repetitive,
-    incompressible and mixed_chunks. A value right at a limit passes. Null and empty texts are too
-    short, and repeated rows get the same verdict.
+    incompressible, mixed_chunks and padded. A value right at a limit passes. Null and empty texts
+    are too short, and repeated rows get the same verdict.
     """
-    row = F.struct("n_words", "n_repeat_words", "n_bytes", "compression_ratio", "chunk_ratios")
+    row = F.struct(*_JUDGED)
     reason = _reason(row, bands)
     verdict = {"base_failed": _base_failed(row), "kept": reason.isNull(), "reason": reason}
     return measured.withColumns(verdict)
@@ -126,10 +152,22 @@ def _relative_ratio(row: Column) -> Column:
     return row["compression_ratio"] / _typical_ratio(row["n_bytes"])
 
 
+def _share_of_bare(row: Column) -> Column:
+    """The text's ratio over that of its words alone; 1 if it is too short to tell."""
+    share = F.try_divide(row["compression_ratio"], row["bare_ratio"])
+    return F.coalesce(F.when(row["n_bytes"] >= MIN_PADDED_BYTES, share), F.lit(1.0))
+
+
 def _length_class(n_bytes: Column) -> Column:
     return F.length(F.bin(n_bytes)) - 1
 
 
+def _for_length(n_bytes: Column, by_class: Mapping[int, object], otherwise: object) -> Column:
+    entries = F.create_map(*(F.lit(part) for entry in by_class.items() for part in entry))
+    fitted = F.try_element_at(entries, _length_class(n_bytes))
+    return F.coalesce(fitted, F.lit(otherwise)) if by_class else F.lit(otherwise)
+
+
 def _base_failed(row: Column) -> Column:
     words = row["n_words"]
     return (words < MIN_WORDS) | (100 * row["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
@@ -145,6 +183,7 @@ def _reason(row: Column, bands: Bands) -> Column:
         .when(relative < limits[0], "repetitive")
         .when(relative > limits[1], "incompressible")
         .when(F.size(bad_chunks) > MAX_BAD_CHUNK_SHARE * F.size(chunks), "mixed_chunks")
+        .when(_share_of_bare(row) < bands.floor(row["n_bytes"]), "padded")
     )
 
 
@@ -158,6 +197,14 @@ def _band(
     return tuple(np.average([fitted, outer], axis=0, weights=[count, _OUTER_WEIGHT]).tolist())
 
 
+def _floor(outer: float, count: int, lower: float, median: float, upper: float) -> float:
+    # Many padded texts would widen the lower half, so the narrower half gives the spread.
+    deviation = 2 * min(median - lower, upper - median) / 1.349
+    below = max(_REACH_BELOW * deviation, _LEAST_PADDING * median)
+    fitted = np.clip(median - below, outer, 1)
+    return float(np.average([fitted, outer], weights=[count, _OUTER_WEIGHT]))
+
+
 def _measures() -> Column:
     compressor = partial(zstandard.ZstdCompressor, _LEVEL, write_content_size=False)
     return per_text(lambda: partial(_measure, compressor()), _MEASURES, text_of())
@@ -179,11 +226,16 @@ def _measure(compressor: zstandard.ZstdCompressor, texts: pa.Array) -> pa.Array:
         n_repeat_words=_repeated_words(words, hashes, whole),
         n_bytes=np.array([len(data) for data in encoded]),
         compression_ratio=pa.array(map(ratio, encoded), pa.float64()),
+        bare_ratio=pa.array((ratio(_without_marks(data)) for data in encoded), pa.float64()),
         chunk_ratios=pa.array(chunk_ratios, pa.list_(pa.float64())),
         min_hash=words.least(hashes),
     )
 
 
+def _without_marks(data: bytes) -> bytes:
+    return data.translate(None, _MARKS).replace(b"  ", b" ")
+
+
 def _chunks(data: bytes) -> list[bytes]:
     last = len(data) - CHUNK_BYTES
     starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []

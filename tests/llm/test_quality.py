@@ -56,7 +56,7 @@ def test_the_corpus_keeps_its_clean_documents_and_loses_junk(spark, corpus):
         if not verdicts[label["doc_id"]]["base_failed"]:
             kept[label["quality"]].append(verdicts[label["doc_id"]]["kept"])
     assert sum(kept[1]) >= 0.99 * len(kept[1])
-    assert sum(kept[0]) <= 0.8 * len(kept[0])
+    assert sum(kept[0]) <= 0.25 * len(kept[0])
 
 
 def test_statistics_of_odd_long_and_repeated_rows(spark):
@@ -93,6 +93,20 @@ def test_fitted_bands_are_narrower_and_ignore_a_crowd_of_near_copies(spark):
     assert_rows(keep_good(docs).select("doc_id"), [(n,) for n in range(200)])
 
 
+def test_padding_is_told_from_punctuation(spark):
+    def punctuated(seed):
+        chance, marks = random.Random(seed), [*[""] * 30, *",,,...;:?!"]
+        return " ".join(word + chance.choice(marks) for word in words_of(prose(seed, 200)))
+
+    # Made-up menus and shouting, in the same class of lengths as the prose.
+    padded = [mark.join(words_of(punctuated(900))) for mark in (" | ", "!! ", " > ")]
+    short = f"{prose(1, 15)}\n{'-' * 40}\n{prose(2, 5)}"
+    measured = measure(documents(spark, [*padded, short, *map(punctuated, range(200))]))
+    floors_alone = Bands(floors=fit_bands(measured).floors)
+    rejected = judge(measured, floors_alone).where("NOT kept")
+    assert_rows(rejected.select("doc_id", "reason"), [(n, "padded") for n in range(3)])
+
+
 def test_bytes_that_are_no_text_are_replaced(spark):
     # Made-up damage: 0xFF occurs nowhere in UTF-8.
     docs = spark.sql("SELECT CAST(X'6120FF62' AS string) AS text")
