@@ -18,6 +18,7 @@ from tallyhouse.operators.windows import with_ids
 from tallyhouse.plans.lineage import materialize
 
 BUCKETS = 1024
+MAX_REPEATS = 3
 
 _DRAWS = 1 << 62
 
@@ -42,7 +43,7 @@ def plan_mix(
     weights: DataFrame,
     size: Column | None = None,
     share: float = 1.0,
-    max_repeats: int = 3,
+    max_repeats: int = MAX_REPEATS,
     seed: int = 0,
 ) -> DataFrame:
     """Add to each row its size, source_size, its source's target, copies, and ``taken``.

@@ -8,7 +8,7 @@ depend on how the input is partitioned or on which tasks had to run twice.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -54,13 +54,18 @@ def cut_pieces(
     )
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 1024, copies_apart: int = 1
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, which leaves no gaps.
 
     Pieces need doc_id, piece and a length of at most ``capacity``; other columns ride along.
     Repeated rows are all placed, and pieces of one length take turns in the order of their hash.
     A null length takes no room, and no pieces give no rows.
 
+    A text that is twice in one sequence only teaches a model to echo. Up to ``copies_apart`` rows
+    with one doc_id and piece get different sequences, so a packer may end with as many part-filled.
+
     Best-fit wastes least when long pieces come first, but only if their sequences are still open
     when the short ones come. So each packer's stream is sorted in runs of ``open_bins`` sequences'
     worth of tokens, each from long to short.
@@ -77,7 +82,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_bins: int = 10
     dealt = pieces.select("length", F.struct("*"), *order.values()).toDF("length", "row", *order)
     streams = dealt.repartition("packer").sortWithinPartitions("run", F.desc("length"), "draw")
     result = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    placed = streams.mapInArrow(partial(_place, capacity, open_bins), result)
+    new_packer = partial(OpenBins, capacity, open_bins, copies_apart)
+    placed = streams.mapInArrow(partial(_place, new_packer), result)
     return placed.select("row.*", "sequence_id", "offset")
 
 
@@ -97,13 +103,20 @@ def assemble(placed: DataFrame) -> DataFrame:
 class OpenBins:
     """At most ``limit`` open sequences. Bit n of a bitset says that one has room for n tokens."""
 
-    def __init__(self, capacity: int, limit: int, first_id: int = 0):
+    def __init__(self, capacity: int, limit: int, copies_apart: int = 1, first_id: int = 0):
         self._capacity, self._limit, self._next_id = capacity, limit, first_id
+        self._most_withheld = min(copies_apart, limit)
         self._rooms = self._count = 0
         self._by_room: dict[int, list[int]] = defaultdict(list)
+        self._withheld: list[tuple[int, int]] = []
 
-    def place(self, length: int) -> tuple[int, int]:
-        """The sequence that takes a piece, and the piece's offset in it."""
+    def place(self, length: int, is_copy: bool = False) -> tuple[int, int]:
+        """The sequence that takes a piece, and the piece's offset in it.
+
+        A sequence is withheld from the copies that directly follow the piece that it took.
+        """
+        if not is_copy or len(self._withheld) >= self._most_withheld:
+            self._offer_withheld()
         if self._rooms >> length:
             sequence, room = self._take_tightest(length)
         else:
@@ -112,11 +125,16 @@ class OpenBins:
             sequence, room = self._next_id, self._capacity
             self._next_id += 1
         if room > length:
-            self._by_room[room - length].append(sequence)
-            self._rooms |= 1 << (room - length)
+            self._withheld.append((sequence, room - length))
             self._count += 1
         return sequence, self._capacity - room
 
+    def _offer_withheld(self) -> None:
+        while self._withheld:
+            sequence, room = self._withheld.pop()
+            self._by_room[room].append(sequence)
+            self._rooms |= 1 << room
+
     def _take_tightest(self, length: int) -> tuple[int, int]:
         fitting = self._rooms >> length
         room = length + (fitting & -fitting).bit_length() - 1
@@ -134,14 +152,15 @@ def _pieces(size: int, ending: bytes, encoder: Encoder, texts: pa.Array) -> pa.A
 
 
 def _place(
-    capacity: int, limit: int, batches: Iterator[pa.RecordBatch]
+    new_packer: Callable[[int], OpenBins], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    current = bins = None
+    current = bins = last_draw = None
     for batch in batches:
-        places = []
-        for number, length in zip(batch["packer"].to_pylist(), batch["length"].to_pylist()):
+        places, columns = [], batch.select(["packer", "length", "draw"]).to_pydict()
+        for number, length, draw in zip(*columns.values()):
             if number != current:
-                current, bins = number, OpenBins(capacity, limit, first_id=number << 32)
-            places.append(bins.place(length or 0))
+                current, bins = number, new_packer(number << 32)
+            places.append(bins.place(length or 0, is_copy=draw == last_draw))
+            last_draw = draw
         sequences, offsets = (pa.array(column, pa.int64()) for column in zip(*places))
         yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})

@@ -93,6 +93,24 @@ def test_many_packers_agree_however_the_input_is_partitioned(spark):
     assert_rows(pack(pieces.repartition(7), 100, open_bins=16), rows_of(placed))
 
 
+def test_the_copies_of_a_piece_get_different_sequences_at_little_cost(spark):
+    chance = random.Random(7)
+    once = [(n, 0, min(1000, int(chance.expovariate(0.006)) + 1)) for n in range(1500)]
+    rows = [row for row in once for _ in range(1 + row[0] % 3)]
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", rows)
+    placed = records(pack(pieces, 1000, copies_apart=3))
+    assert len({(row["doc_id"], row["sequence_id"]) for row in placed}) == len(rows)
+    lengths = sequence_lengths(placed)
+    assert max(lengths) <= 1000 and len(lengths) <= math.ceil(sum(lengths) / 1000) + 2
+
+
+@pytest.mark.parametrize("limit", [1, 2, 50])
+def test_a_crowd_of_copies_still_fills_its_sequences(limit):
+    bins = OpenBins(100, limit, copies_apart=4)
+    places = {bins.place(10, is_copy=True) for _ in range(4000)}
+    assert places == {(n, offset) for n in range(400) for offset in range(0, 100, 10)}
+
+
 def test_an_overlong_piece_is_an_error(spark):
     with pytest.raises(ValueError, match="does not fit"):
         pack(frame(spark, "doc_id bigint, piece int, length bigint", [(1, 0, 11)]), capacity=10)
