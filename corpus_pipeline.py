@@ -19,7 +19,7 @@ from tallyhouse.session import get_session
 
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or incompressible. Null and empty texts are too short."""
+    """Drop what is repetitive, padded, incompressible or, like null and empty texts, too short."""
     return quality.keep_good(docs)
 
 
@@ -57,9 +57,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row, repeated or empty, in sequences of 4,096.
 
-    Returns one row per piece; ``packing.assemble`` makes one per sequence of them.
+    The copies that the mix made of a document go into different sequences. Returns one row per
+    piece; ``packing.assemble`` makes one per sequence of them.
     """
-    return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
+    pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces, copies_apart=mixing.MAX_REPEATS)
 
 
 STAGES = [
