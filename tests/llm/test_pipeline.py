@@ -37,6 +37,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert Counter(row["source"] for row in mixed) == {"site0": 29, "site1": 11}
     lengths = Counter((row["doc_id"], len(token_ids(row["text"])) + 1) for row in mixed)
     assert Counter((row["doc_id"], row["length"]) for row in packed) == lengths
+    assert len({(row["doc_id"], row["sequence_id"]) for row in packed}) == len(packed)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
