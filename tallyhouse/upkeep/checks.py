@@ -5,7 +5,7 @@ first. Each publishes the rows that pass under the feed's name and the others, w
 found, as ``refused_<feed>``. A row that was sent again counts once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def row_rules(
     if strict:
         findings = union_all(_findings(feed, rows) for feed, rows in judged.items())
         require_none(findings, "A value breaks a rule")
-    return _screen(job_store(spark, store_dir, "check_row_rules"), judged)
+    return _screen(job_store(spark, store_dir, "check_row_rules"), judged.items())
 
 
 def primary_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -92,12 +92,7 @@ def unique_pairs(spark: SparkSession, data_dir: str, store_dir: str | None = Non
 
 def foreign_keys(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every non-null reference whose parent is missing or of another kind."""
-    feeds, judged = Feeds(spark, data_dir), {}
-    parents = {name: feeds.read(FEEDS[name]) for name in {link.parent for link in FEED_LINKS}}
-    for feed in FEEDS.values():
-        if links := [link for link in FEED_LINKS if link.child == feed.name]:
-            rows = with_dangling(feeds.read(feed), links, parents)
-            judged[feed] = rows.withColumnRenamed("dangling", "findings")
+    judged = _with_dangling_findings(Feeds(spark, data_dir))
     findings = _screen(job_store(spark, store_dir, "check_foreign_keys"), judged)
     return findings.withColumnRenamed("value", "missing_id")
 
@@ -122,7 +117,7 @@ def enums(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> D
             respelled["payments"] = respelled_payments()
         findings = list_where((met, _unlisted_finding(name)) for name, met in unlisted.items())
         judged[table.feed] = rows.withColumns({"findings": findings, **respelled})
-    _screen(job_store(spark, store_dir, "check_enums"), judged)
+    _screen(job_store(spark, store_dir, "check_enums"), judged.items())
     return union_all(counts)
 
 
@@ -140,12 +135,25 @@ def product_json(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     )
 
 
-def _screen(store: Store, judged: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Publish the feeds' rows with and without ``findings`` apart, and return the findings."""
+def _with_dangling_findings(feeds: Feeds) -> Iterator[tuple[Feed, DataFrame]]:
+    parents = {name: feeds.read(FEEDS[name]) for name in {link.parent for link in FEED_LINKS}}
+    for feed in FEEDS.values():
+        if links := [link for link in FEED_LINKS if link.child == feed.name]:
+            rows = with_dangling(feeds.read(feed), links, parents)
+            yield feed, rows.withColumnRenamed("dangling", "findings")
+
+
+def _screen(store: Store, judged: Iterable[tuple[Feed, DataFrame]]) -> DataFrame:
+    """Publish the feeds' rows with and without ``findings`` apart, and return the findings.
+
+    One feed is being written while the next is planned.
+    """
+    refusals = {}
     with store.transaction(reset=True) as tx:
-        for feed, rows in judged.items():
-            tx.split(feed.name, rows, feed.columns, f"refused_{feed.name}", F.size("findings") > 0)
-    return union_all(_findings(feed, store[f"refused_{feed.name}"]) for feed in judged)
+        for feed, rows in judged:
+            refusals[feed] = f"refused_{feed.name}"
+            tx.split(feed.name, rows, feed.columns, refusals[feed], F.size("findings") > 0)
+        return union_all(_findings(feed, tx[name]) for feed, name in refusals.items())
 
 
 def _findings(feed: Feed, rows: DataFrame) -> DataFrame:
