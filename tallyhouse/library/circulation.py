@@ -32,9 +32,9 @@ def take_copies(books: DataFrame, new_loans: DataFrame, whole: bool = False) ->
     return apply_deltas(books, new_loans, "book_id", whole, available_copies=F.lit(-1))
 
 
-def give_back_copies(books: DataFrame, returns: DataFrame) -> DataFrame:
-    """The books named by the returns, with one copy more for each."""
-    return apply_deltas(books, returns, "book_id", available_copies=F.lit(1))
+def give_back_copies(books: DataFrame, returns: DataFrame, whole: bool = False) -> DataFrame:
+    """The books named by the returns, or the ``whole`` table, with one copy more for each."""
+    return apply_deltas(books, returns, "book_id", whole, available_copies=F.lit(1))
 
 
 def is_return(old_status: Column | str, new_status: Column | str) -> Column:

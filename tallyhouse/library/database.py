@@ -40,7 +40,7 @@ class Library(Database):
         with scratch_scope(), self.transaction() as tx:
             tx.prepare("issued_books")
             issued = _lend(tx, self.pending(ISSUES, requests), books, self["members"], last_id)
-            tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
+            tx.adjust("books", "book_id", circulation.take_copies, issued)
             return tx.appended(ISSUES.name)
 
     @change
@@ -51,8 +51,7 @@ class Library(Database):
             loans = materialize(matching(self["issued_books"], requests, ["issue_id"]))
             updates = LOAN_UPDATES.record(tx, circulation.judge_updates(requests, loans))
             tx.merge("issued_books", circulation.updated_loans(loans, updates), ["issue_id"])
-            restocked = circulation.give_back_copies(self["books"], updates.where("restocks"))
-            tx.merge("books", restocked, ["book_id"])
+            tx.adjust("books", "book_id", circulation.give_back_copies, _returns(updates))
             return tx.appended(LOAN_UPDATES.name)
 
     @change
@@ -87,18 +86,17 @@ class Library(Database):
             issued, updated = ISSUES.record(tx, lent), LOAN_UPDATES.record(tx, judged)
             tx.append("issued_books", circulation.new_loans(issued))
             tx.merge("issued_books", circulation.updated_loans(loans, updated), ["issue_id"])
-            tx.merge("books", circulation.take_copies(books, issued), ["book_id"])
-            restocked = circulation.give_back_copies(tx["books"], _returns(updated))
-            tx.merge("books", restocked, ["book_id"])
+            tx.adjust("books", "book_id", circulation.take_copies, issued)
+            tx.adjust("books", "book_id", circulation.give_back_copies, _returns(updated))
 
     def after_insert(self, tx: Transaction, name: str, rows: DataFrame, now: Column) -> None:
         if name == "issued_books":
-            tx.merge("books", circulation.take_copies(tx["books"], rows), ["book_id"])
+            tx.adjust("books", "book_id", circulation.take_copies, rows)
 
     def after_update(self, tx: Transaction, name: str, rows: DataFrame) -> None:
         if name == "issued_books":
             returns = rows.where(circulation.is_return("old.status", "status"))
-            tx.merge("books", circulation.give_back_copies(self["books"], returns), ["book_id"])
+            tx.adjust("books", "book_id", circulation.give_back_copies, returns)
 
     def load_tables(self, loader: Loader, tx: Transaction) -> None:
         loader.load("members")

@@ -84,19 +84,20 @@ class Loader:
         if table.unique:
             checked = validation.check_unique(checked, table.key, table.unique)
         for column in parent_columns:
-            checked = validation.check_reference(checked, column, entries)
+            checked = flag_known(checked, column, entries, f"_has_{column}", key=table.key)
+            dangles = f"{column} IS NOT NULL AND NOT _has_{column}"
+            checked = validation.refuse(checked, dangles, f"{column}: unknown")
         uses = [self._sent(link.child).select(link.column) for link in links]
         checked = validation.excuse_in_use(checked, table.key, uses)
         if firm:
             checked = validation.check_values(checked, [table.field(column) for column in firm])
         checked = materialize(checked)
 
-        kept = accepted(checked)
-        self._tx.replace(f"refused_{name}", refused(checked).drop("warning"))
-        self._tx.replace(f"flagged_{name}", kept.where("warning IS NOT NULL"))
-        for column in parent_columns:
-            kept = flag_known(kept, column, entries, "found", key=table.key)
-            kept = update_where(kept, ~F.col("found"), {column: F.lit(None)}).drop("found")
+        kept, flags = accepted(checked), [f"_has_{column}" for column in parent_columns]
+        self._tx.replace(f"refused_{name}", refused(checked).drop("warning", *flags))
+        self._tx.replace(f"flagged_{name}", kept.where("warning IS NOT NULL").drop(*flags))
+        for column, flag in zip(parent_columns, flags):
+            kept = update_where(kept, ~F.col(flag), {column: F.lit(None)})
         kept = kept.select(table.columns)
         self._tx.replace(name, kept)
         return kept

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.blocks import BLOCK, Blocks, plan_blocks
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 # What the loop reads of an event. A key grants one event per ``_claimant``, and ``_served`` says
 # that an earlier block has done so.
-_LOOP_INPUTS = ["_key", BLOCK, "_opening", "_amount", "_floor", "_claimant", "_served"]
+_LOOP_INPUTS = ["_key", BLOCK, "_opening", "_amount", "_floor", "_claimant", "_served", "_expected"]
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ def _with_balances(
         if once_per:
             pending = materialize(_void_served_claims(pending, final))
 
-    whole = pending.selectExpr("*", f"0 AS {BLOCK}", "false AS _served")
+    whole = pending.selectExpr("*", f"0 AS {BLOCK}", "false AS _served", "0L AS _expected")
     return union_all([_replay(whole, rule).select(result), *settled])
 
 
@@ -158,47 +158,48 @@ def _forecast(events: DataFrame, blocks: Blocks, rule: _Rule, has_claimants: boo
 
 
 def _replay(events: DataFrame, rule: _Rule) -> DataFrame:
-    """Run every block from its opening, adding each event's ``_change`` and ``_balance``."""
+    """Run every block from its opening, adding each event's ``_change`` and ``_balance``.
+
+    ``_surprised`` says whether the block has departed from its forecast by then.
+    """
     step = rule.step
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, balance, claimants = None, 0, set()
+        current, balance, claimants, surprised = None, 0, set(), False
         for batch in batches:
-            changes, balances = [], []
+            changes, balances, surprises = [], [], []
             values = (
                 column.to_pylist() if column.null_count else column.to_numpy(False).tolist()
                 for column in batch.select(_LOOP_INPUTS).columns
             )
-            for key, block, opening, amount, floor, claimant, served in zip(*values):
+            for key, block, opening, amount, floor, claimant, served, expected in zip(*values):
                 if (key, block) != current:
-                    current, balance, claimants = (key, block), opening, set()
+                    current, balance, claimants, surprised = (key, block), opening, set(), False
                 repeated = served or claimant in claimants
                 change = 0 if repeated else step(balance, amount, floor) - balance
                 if change and claimant is not None:
                     claimants.add(claimant)
                 balance += change
+                surprised = surprised or change != expected
                 changes.append(change)
                 balances.append(balance)
+                surprises.append(surprised)
             batch = batch.append_column("_change", pa.array(changes, pa.int64()))
-            yield batch.append_column("_balance", pa.array(balances, pa.int64()))
+            batch = batch.append_column("_balance", pa.array(balances, pa.int64()))
+            yield batch.append_column("_surprised", pa.array(surprises, pa.bool_()))
 
-    added = [StructField(name, LongType()) for name in ("_change", "_balance")]
+    added = StructType().add("_change", "long").add("_balance", "long").add("_surprised", "boolean")
     in_order = events.repartition("_key", BLOCK).sortWithinPartitions("_key", BLOCK, "_turn")
     return in_order.mapInArrow(run, StructType([*events.schema, *added]))
 
 
 def _split_at_first_surprise(replayed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events that met their true balance, and the others with the ``_opening`` left to them."""
-    surprises = (
-        replayed.where(F.col(BLOCK).isNotNull())
-        .groupBy("_key", BLOCK)
-        .agg(
-            F.expr("bool_or(_change != _expected) AS surprised"),
-            F.max_by("_balance", "_turn").alias("_closing"),
-        )
-        .where("surprised")
-        .groupBy("_key")
-        .agg(F.min(BLOCK).alias("_last_final"), F.min_by("_closing", BLOCK).alias("_closing"))
+    off_course = replayed.where(f"{BLOCK} IS NOT NULL AND _surprised").groupBy("_key")
+    end_of_first_block = F.struct(-F.col(BLOCK), "_turn")
+    surprises = off_course.agg(
+        F.min(BLOCK).alias("_last_final"),
+        F.max_by("_balance", end_of_first_block).alias("_closing"),
     )
     # One row per hot key, of which there are at most as many as blocks.
     events = replayed.join(F.broadcast(materialize(surprises)), "_key", "left")

@@ -56,7 +56,7 @@ class Shop(Database):
             headers = placed.selectExpr("*", "requested_at AS order_date", "'Pending' AS status")
             tx.append("orders", headers)
             tx.append("order_items", placed)
-            tx.merge("products", stock.take_stock(self["products"], placed), ["product_id"])
+            tx.adjust("products", "product_id", stock.take_stock, placed)
             return tx.appended(ORDER_REQUESTS.name)
 
     @change
@@ -81,7 +81,7 @@ class Shop(Database):
             sold = materialize(sold.withColumnRenamed("order_item_id", "sent_as"))
             last_line_id = self.last_id("order_items")
             tx.append("order_items", with_ids(sold, "sent_as", "order_item_id", last_line_id))
-            tx.merge("products", stock.take_stock(products, sold), ["product_id"])
+            tx.adjust("products", "product_id", stock.take_stock, sold)
             return tx.appended("checkouts")
 
     def apply_between_deletes(self, timeline: Timeline) -> None:
@@ -121,7 +121,7 @@ class Shop(Database):
 
     def after_insert(self, tx: Transaction, name: str, rows: DataFrame, now: Column) -> None:
         if name == "order_items":
-            tx.merge("products", stock.take_stock(tx["products"], rows), ["product_id"])
+            tx.adjust("products", "product_id", stock.take_stock, rows)
             orders = matching(tx["orders"], rows, ["order_id"])
             lines = matching(tx["order_items"], rows, ["order_id"])
             tx.merge("orders", with_totals(orders, lines), ["order_id"])
@@ -146,13 +146,14 @@ class Shop(Database):
         tx.replace("orders", with_totals(orders, lines).select(ORDERS.columns))
 
     def reports(self, tables: Tables) -> Iterator[tuple[str, DataFrame]]:
+        yield "top_products", reports.top_products(tables["order_items"], tables["products"])
         orders, customers = tables["orders"], tables["customers"]
         yield "daily_sales", reports.daily_sales(orders)
         yield "monthly_revenue", reports.monthly_revenue(orders)
         yield "high_value_orders", reports.high_value_orders(orders)
-        yield "customers_without_orders", reports.customers_without_orders(orders, customers)
-        yield "top_products", reports.top_products(tables["order_items"], tables["products"])
-        yield "customer_rank", reports.customer_rank(orders)
+        buyers = materialize(reports.buyers(orders))
+        yield "customers_without_orders", reports.customers_not_among(buyers, customers)
+        yield "customer_rank", reports.buyer_rank(buyers)
 
     def offer_views(self) -> None:
         self.order_summary()

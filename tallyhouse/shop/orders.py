@@ -9,7 +9,7 @@ from tallyhouse.operators.balances import draw_down
 from tallyhouse.operators.joins import flag_known, skew_join, union_all
 from tallyhouse.operators.windows import sum_before, sum_so_far, with_ids, with_running
 from tallyhouse.plans.lineage import materialize
-from tallyhouse.shop.stock import with_scarcity
+from tallyhouse.shop.stock import scarcity
 from tallyhouse.shop.tables import PAYMENT_METHODS
 
 
@@ -88,7 +88,7 @@ def judge_requests(requests: DataFrame, customers: DataFrame, products: DataFram
     Where all requests for a product fit its stock, a running sum gives what each leaves. Only those
     for scarce products are replayed one by one.
     """
-    offers = with_scarcity(products, requests).select("product_id", "price", "stock", "scarce")
+    offers = scarcity(products, requests, "price")
     rows = flag_known(requests, "customer_id", customers, "registered")
     rows = skew_join(rows, offers, "product_id", "left")
     rows = materialize(rows.withColumn("claim", F.expr("IF(registered, quantity, NULL)")))

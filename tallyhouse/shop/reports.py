@@ -34,21 +34,33 @@ def top_products(lines: DataFrame, products: DataFrame, k: int = 3) -> DataFrame
     return product_sales(lines, products).orderBy(F.desc("total_sold"), "product_name").limit(k)
 
 
+def buyers(orders: DataFrame) -> DataFrame:
+    """Everyone who ordered, with their ``total_spend``."""
+    return orders.groupBy("customer_id").agg(money_sum("total_amount").alias("total_spend"))
+
+
 def customer_rank(orders: DataFrame) -> DataFrame:
     """Everyone who ordered, ranked by total spend."""
-    return with_rank(materialize(_spend(orders)), [], "total_spend", "spending_rank")
+    return buyer_rank(materialize(buyers(orders)))
+
+
+def buyer_rank(stored_buyers: DataFrame) -> DataFrame:
+    return with_rank(stored_buyers, [], "total_spend", "spending_rank")
 
 
 def customer_spend(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer's lifetime spend, 0 without orders."""
-    spend = customers.join(_spend(orders), "customer_id", "left")
+    spend = customers.join(buyers(orders), "customer_id", "left")
     return spend.select("customer_id", or_zero("total_spend").alias("total_spend"))
 
 
 def customers_without_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers who never ordered. An order without a customer is nobody's."""
-    buyers = orders.select("customer_id").distinct()
-    return customers.join(buyers, "customer_id", "left_anti").select("customer_id", "full_name")
+    return customers_not_among(orders.select("customer_id").distinct(), customers)
+
+
+def customers_not_among(others: DataFrame, customers: DataFrame) -> DataFrame:
+    return customers.join(others, "customer_id", "left_anti").select("customer_id", "full_name")
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
@@ -63,9 +75,10 @@ def with_running_total(days: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
-    """Revenue per month, earliest first."""
+    """Revenue per month, earliest first. So few rows are sorted without sampling for ranges."""
     months = orders.groupBy(month_label("order_date").alias("month"))
-    return months.agg(money_sum("total_amount").alias("revenue")).orderBy("month")
+    revenue = months.agg(money_sum("total_amount").alias("revenue"))
+    return revenue.coalesce(1).sortWithinPartitions("month")
 
 
 def high_value_orders(orders: DataFrame, above: int = 1000) -> DataFrame:
@@ -120,7 +133,3 @@ def sales_by(products: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
     groups = products.join(sold, "product_id", "left").groupBy(*columns)
     totals = (or_zero(F.sum(name)).alias(name) for name in ("units_sold", "revenue"))
     return groups.agg(F.count("*").alias("product_count"), *totals)
-
-
-def _spend(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("customer_id").agg(money_sum("total_amount").alias("total_spend"))

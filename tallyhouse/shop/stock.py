@@ -7,7 +7,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.allocation import refused_orders
 from tallyhouse.operators.balances import draw_down
 from tallyhouse.operators.changes import apply_deltas
-from tallyhouse.operators.joins import flag_by_id, flag_known, skew_join, union_all
+from tallyhouse.operators.joins import flag_known, skew_join, union_all
 from tallyhouse.operators.validation import check_unique, check_values, is_refused, refuse, refused
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import Tables
@@ -22,11 +22,18 @@ def take_stock(products: DataFrame, lines: DataFrame, whole: bool = False) -> Da
     return apply_deltas(products, lines, "product_id", whole, stock=-F.col("quantity"))
 
 
-def with_scarcity(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``scarce``: whether the positive quantities of the lines exceed the product's stock."""
-    wanted = lines.where("quantity > 0").groupBy("product_id")
-    asked = products.join(wanted.agg(F.sum("quantity").alias("demand")), "product_id", "left")
-    return asked.withColumn("scarce", or_zero("demand") > or_zero("stock")).drop("demand")
+def scarcity(products: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
+    """Each product's id, stock and given columns, and whether it is ``scarce``.
+
+    It is if the positive quantities of the lines exceed its stock. Grouping both tables together
+    takes one shuffle where a sum and a join take two.
+    """
+    listed = products.selectExpr("product_id", "stock", *columns, "true AS listed")
+    wanted = lines.where("quantity > 0").select("product_id", "quantity")
+    own = (F.max(name).alias(name) for name in listed.columns[1:])
+    scarce = (or_zero(F.sum("quantity")) > or_zero(F.max("stock"))).alias("scarce")
+    both = union_all([listed, wanted]).groupBy("product_id")
+    return both.agg(*own, scarce).where("listed").drop("listed")
 
 
 def unserved_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def unserved_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     A product with enough stock for all of its lines needs no ordering, so only the lines of the
     others are queued.
     """
-    scarce = with_scarcity(products, lines).where("scarce")
+    scarce = scarcity(products, lines).where("scarce")
     # Once stored, the scarce products have a known size, and if that is small no line is shuffled.
     scarce = materialize(scarce.select("product_id", "stock"))
     queued = materialize(lines.join(scarce, "product_id"))
@@ -65,9 +72,11 @@ def check_new_lines(lines: DataFrame, tables: Tables, existing: DataFrame | None
     """
     key, pair, columns = ORDER_ITEMS.key, ORDER_ITEMS.unique, [*ORDER_ITEMS.columns, "reason"]
     lines = materialize(check_values(lines, ORDER_ITEMS.fields))
-    repeats = lines.groupBy(*pair).count().where("count > 1").select("order_id").distinct()
-    orders = flag_by_id(tables["orders"].select("order_id"), "order_id", repeats, "repeats")
-    products = with_scarcity(tables["products"], lines).select("product_id", "stock", "scarce")
+    repeats = lines.groupBy(*pair).count().where("count > 1").select("order_id", "count")
+    ids = union_all([tables["orders"].selectExpr("order_id", "true AS known"), repeats])
+    marks = F.max("known").alias("known"), F.max("count").isNotNull().alias("repeats")
+    orders = ids.groupBy("order_id").agg(*marks).where("known").drop("known")
+    products = scarcity(tables["products"], lines)
     for column, parents, mark in ((pair[0], orders, "repeats"), (pair[1], products, "scarce")):
         lines = skew_join(lines, parents, column, "left")
         lines = refuse(lines, f"{column} IS NOT NULL AND {mark} IS NULL", f"{column}: unknown")

@@ -31,13 +31,15 @@ def write_laid_out(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write the rows to a new folder in the given layout.
 
     The ranges end in the table's key, so even a value that most rows share spreads over many tasks.
+    A Bloom filter alone needs no order, and so no shuffle.
     """
     split = [partition_column(layout)] if layout.split_by else []
     if _FOLDER in split:
         rows = rows.withColumn(_FOLDER, _folder_name(F.col(layout.split_by)))
-    order = list(dict.fromkeys([*split, *layout.order_by, rows.columns[0]]))
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = _paged_writer(ordered, layout).partitionBy(*split)
+    if split or layout.order_by:
+        order = list(dict.fromkeys([*split, *layout.order_by, rows.columns[0]]))
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = _paged_writer(rows, layout).partitionBy(*split)
     if layout.bloom_filter:
         writer = writer.option(f"parquet.bloom.filter.enabled#{layout.bloom_filter}", True)
         writer = writer.option("parquet.bloom.filter.adaptive.enabled", True)

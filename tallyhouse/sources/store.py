@@ -314,6 +314,16 @@ class Transaction:
         self._tables[name] = replace(table, key=key)
         self._patch(name, patch.withColumn("_replaces", F.lit(True)))
 
+    def adjust(self, name: str, key: str, move: Callable[..., DataFrame], by: DataFrame) -> None:
+        """Change rows in place by ``move(table, by, whole)``, which works like ``apply_deltas``.
+
+        It is a ``merge``, but a table that has to be written whole takes only that one join.
+        """
+        if name in self:
+            self.merge(name, move(self[name], by, whole=False), [key])
+        else:
+            self.replace(name, move(self[name], by, whole=True))
+
     def compact(self, name: str) -> None:
         """Make sure that all of a table is in one folder, which any Parquet reader can open."""
         table = self._tables.get(name)

@@ -116,6 +116,13 @@ def test_the_id_given_to_a_sql_function_reaches_the_scan(spark, awkward, plan_of
     assert "EqualTo(member_id,7)" in plan_of(spark.sql("SELECT * FROM library_member_history(7)"))
 
 
+def test_months_come_in_order_without_a_range_shuffle(spark, supplied, plan_of):
+    revenue = shop.monthly_revenue(spark, supplied("sf0.01").path)
+    assert "rangepartitioning" not in plan_of(revenue)
+    months = [row.month or "" for row in revenue.collect()]
+    assert len(months) > 12 and months == sorted(months)
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, awkward, plan_of):
     assert "TakeOrderedAndProject" in plan_of(shop.top_products(spark, awkward.path))
     assert "row_number(), 1, Partial" in plan_of(library.latest_loan(spark, awkward.path))

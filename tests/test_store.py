@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.lineage import materialize, scratch_scope
+from tallyhouse.operators.changes import apply_deltas
 from tallyhouse.schema import Layout
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.landing import ENVELOPE, land_payloads
@@ -115,3 +116,17 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
     assert not file.exists()
     assert outside.count() == 3
+
+
+def test_counters_are_written_whole_at_first_and_then_only_where_they_move(spark, tmp_path):
+    def count_up(table, events, whole):
+        return apply_deltas(table, events, "id", whole, value=F.lit(1))
+
+    ddl = "id bigint, value int"
+    counters = frame(spark, ddl, [(1, 10), (2, 20), (3, None)])
+    store = Store(spark, str(tmp_path), {"rows": counters})
+    for ids in ([1, 1, 3, 9, None], [2]):
+        with store.transaction() as tx:
+            tx.adjust("rows", "id", count_up, frame(spark, "id bigint", zip(ids)))
+    assert_rows(Store(spark, str(tmp_path))["rows"], [(1, 12), (2, 21), (3, None)])
+    assert_rows(store.scan(ddl, *store.tables["rows"].patches), [(2, 21)])
