@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import skew_join, union_all
+from tallyhouse.operators.joins import matching, skew_join, union_all
 from tallyhouse.operators.references import clear_references
 from tallyhouse.plans.lineage import materialize
 from tallyhouse.schema import CASCADE, RESTRICT, SET_NULL, Link, Schema, Table, Tables
@@ -106,6 +106,7 @@ def _unblocked(
     """The deletes at whose turn no row refers to their target through the link any more."""
     child_key = schema[link.child].key
     referrers = tables[link.child].selectExpr(child_key, f"{link.column} AS {link.parent_key}")
+    referrers = matching(referrers, deletes, [link.parent_key])
     if link.child in doomed:
         referrers = referrers.join(doomed[link.child], child_key, "left")
     else:

@@ -16,7 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    shares_filters: bool = False,
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a table that has one row per key.
 
@@ -24,13 +28,21 @@ def skew_join(
     partitioning with a neighbour, as when either side or the result is grouped by the same key.
     Then the whole key goes to one task. Also matching on a hash of the key, salted differently for
     every join, changes no result and gives the join a partitioning of its own.
+
+    A lone id has the salt's bits flipped instead. It so stays one number, which Spark sorts and
+    looks up much faster than two. But a later filter on the id then narrows only the rows; with
+    ``shares_filters`` the hash is used, and it narrows the table too.
     """
     theirs = {name: f"_their_{name}" for name in ([on] if isinstance(on, str) else on)}
-    equal = [f"{ours} = {other}" for ours, other in theirs.items()]
-    # Equal values hash alike only if they are of the same type.
-    alike = [f"try_cast({theirs[name]} AS {kind})" for name, kind in rows.select(*theirs).dtypes]
-    salt = f"'{next(_JOIN_NUMBERS)}'"
-    equal.append(f"hash({', '.join(theirs)}, {salt}) = hash({', '.join(alike)}, {salt})")
+    salt, types = next(_JOIN_NUMBERS), rows.select(*theirs).dtypes
+    is_lone_id = [kind for _, kind in types + table.select(*theirs).dtypes] == ["bigint"] * 2
+    if is_lone_id and not shares_filters:
+        equal = [f"({ours} ^ {salt}) = ({other} ^ {salt})" for ours, other in theirs.items()]
+    else:
+        equal = [f"{ours} = {other}" for ours, other in theirs.items()]
+        # Equal values hash alike only if they are of the same type.
+        alike = [f"try_cast({theirs[name]} AS {kind})" for name, kind in types]
+        equal.append(f"hash({', '.join(theirs)}, '{salt}') = hash({', '.join(alike)}, '{salt}')")
     joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(equal)), how)
     return joined.drop(*theirs.values())
 

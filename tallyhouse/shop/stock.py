@@ -16,6 +16,8 @@ from tallyhouse.shop.tables import ORDER_ITEMS
 NO_PRODUCT = "product_id: unknown"
 OUT_OF_STOCK = "quantity: out of stock"
 
+_PRODUCT_MASKS = 4
+
 
 def take_stock(products: DataFrame, lines: DataFrame, whole: bool = False) -> DataFrame:
     """The products named by lines that are known to fit, or the ``whole`` table, less the lines."""
@@ -67,31 +69,32 @@ def check_new_lines(lines: DataFrame, tables: Tables, existing: DataFrame | None
 
     Stock and uniqueness depend on each other: a repeat of a product in an order takes no stock, yet
     it stands in for the first line if that one found none. So one queue decides both. The joins
-    that look for a line's order and product also mark the orders with a repeat and the products
-    that may run out. All other lines are done with that.
+    that look for a line's order and product also mark the orders that may have a repeat and the
+    products that may run out. All other lines are done with that.
     """
     key, pair, columns = ORDER_ITEMS.key, ORDER_ITEMS.unique, [*ORDER_ITEMS.columns, "reason"]
     lines = materialize(check_values(lines, ORDER_ITEMS.fields))
-    repeats = lines.groupBy(*pair).count().where("count > 1").select("order_id", "count")
-    ids = union_all([tables["orders"].selectExpr("order_id", "true AS known"), repeats])
-    marks = F.max("known").alias("known"), F.max("count").isNotNull().alias("repeats")
-    orders = ids.groupBy("order_id").agg(*marks).where("known").drop("known")
+    orders = _doubtful_orders(tables["orders"], lines)
     products = scarcity(tables["products"], lines)
-    for column, parents, mark in ((pair[0], orders, "repeats"), (pair[1], products, "scarce")):
-        lines = skew_join(lines, parents, column, "left")
-        lines = refuse(lines, f"{column} IS NOT NULL AND {mark} IS NULL", f"{column}: unknown")
+    lines = refuse(skew_join(lines, orders, "order_id", "left"), "unknown", "order_id: unknown")
+    lines = skew_join(lines.drop("unknown"), products, "product_id", "left")
+    lines = refuse(lines, "product_id IS NOT NULL AND scarce IS NULL", NO_PRODUCT)
     for column in ("product_id", "quantity"):
         lines = refuse(lines, f"{column} IS NULL", f"{column}: required")
     if existing is not None:
         lines = check_unique(lines, key, pair, existing, eligible="false")
+    lines = lines.withColumn("stock", F.expr("IF(scarce, stock, NULL)"))
     lines = materialize(lines.fillna({"scarce": False, "repeats": False}))
 
     is_queued, may_repeat = (~is_refused() & F.col(mark) for mark in ("scarce", "repeats"))
-    queued = draw_down(lines.where(is_queued), "product_id", key, "quantity", "stock", "order_id")
+    # The marked lines are read many times over, so they are stored apart from the others.
+    is_marked = is_queued | may_repeat
+    marked = materialize(lines.where(is_marked))
+    queued = draw_down(marked.where(is_queued), "product_id", key, "quantity", "stock", "order_id")
     queued = materialize(queued.withColumn("unserved", F.col("balance").isNull()))
-    lines = union_all([queued, lines.where(~is_queued)])
-    contested = check_unique(lines.where(may_repeat), key, pair, eligible="unserved IS NOT TRUE")
-    lines = contested.union(lines.where(~may_repeat))
+    marked = union_all([queued, marked.where(~is_queued)])
+    contested = check_unique(marked.where(may_repeat), key, pair, eligible="unserved IS NOT TRUE")
+    lines = union_all([contested, marked.where(~may_repeat), lines.where(~is_marked)])
     return refuse(lines, "unserved", OUT_OF_STOCK).select(columns)
 
 
@@ -144,3 +147,22 @@ def allocate(orders: DataFrame, needs: DataFrame, products: DataFrame) -> DataFr
             "short_product_id",
         )
     )
+
+
+def _doubtful_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines' orders that are ``unknown``, or may have ``repeats`` of a product.
+
+    Each product sets one bit in each of a few masks. An order with as many bits in some mask as it
+    has lines is certain to repeat none, which a grouping by order alone can tell.
+    """
+    bits = {
+        f"mask_{seed}": F.expr(f"shiftleft(1L, hash(product_id, {seed}) & 63)")
+        for seed in range(_PRODUCT_MASKS)
+    }
+    known = orders.selectExpr("order_id", "true AS known")
+    both = union_all([known, lines.withColumns(bits).select("order_id", *bits)])
+    told_apart = F.greatest(*(F.bit_count(F.bit_or(mask)) for mask in bits))
+    marked = both.groupBy("order_id").agg(
+        F.max("known").isNull().alias("unknown"), (F.count("mask_0") > told_apart).alias("repeats")
+    )
+    return marked.where("unknown OR repeats")

@@ -197,7 +197,7 @@ class Store:
         if table.key:
             replaced = patches.where("_replaces").groupBy(table.key)
             newest = replaced.agg(F.max("_patch").alias("_newest"))
-            rows = skew_join(rows, newest, table.key, "left")
+            rows = skew_join(rows, newest, table.key, "left", shares_filters=True)
             rows = rows.where("_gone IS NULL AND _patch >= coalesce(_newest, 0)")
         return rows.select(base.columns)
 

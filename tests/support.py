@@ -79,6 +79,11 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 def rows_read(spark: SparkSession, folder: Path, work: Callable[[], object]) -> int:
     """The rows that the work's tasks read from files, by an event log kept in a new folder."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, work))
+
+
+def task_metrics(spark: SparkSession, folder: Path, work: Callable[[], object]) -> list[dict]:
+    """The metrics of each of the work's tasks, by an event log kept in a new folder."""
     folder.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -97,8 +102,7 @@ def rows_read(spark: SparkSession, folder: Path, work: Callable[[], object]) ->
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    tasks = filter(None, (event.get("Task Metrics") for event in events))
-    return sum(metrics["Input Metrics"]["Records Read"] for metrics in tasks)
+    return list(filter(None, (event.get("Task Metrics") for event in events)))
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:
