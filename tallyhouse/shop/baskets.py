@@ -1,11 +1,16 @@
 """Which products are bought together."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.lineage import materialize
 
+ROWS_PER_TASK = 1_000_000
+
+_PAIR = ("one", "other", "with_one", "with_other")
 _COUNTS = ("orders_together", "with_own", "with_other")
 
 
@@ -17,19 +22,27 @@ def bought_together(
     A basket is the distinct known products that a known order has a positive quantity of, so
     ``lines`` may hold copies. Products in too few baskets are left out before any pair is formed,
     and each pair is formed once and mirrored at the end.
+
+    Most pairs occur once, so a task that counts them has to hold nearly all that it is given. The
+    number of tasks therefore follows the number of pairs, which the baskets' sizes tell in advance.
     """
     items = lines.where("quantity > 0").select("order_id", "product_id")
-    items = items.join(products, "product_id", "left_semi").join(orders, "order_id", "left_semi")
-    items = materialize(items.distinct())
-    baskets = items.agg(F.count_distinct("order_id")).scalar()
-    common = items.groupBy("product_id").count().where(F.col("count") >= min_orders)
-    items = materialize(skew_join(items, common, "product_id"))
+    line_count = items.count()
+    items = _spread(items, line_count, "order_id").distinct()
+    items = materialize(items.join(orders, "order_id", "left_semi"))
+    known = items.groupBy("product_id").count().join(products, "product_id", "left_semi")
+    items = materialize(skew_join(items, known, "product_id"))
 
+    is_common = F.col("count") >= min_orders
+    sizes = _spread(items, line_count, "order_id").groupBy("order_id")
+    sizes = sizes.agg(F.count_if(is_common).alias("n"))
+    baskets, pair_count = sizes.selectExpr("count(*)", "nvl(sum(n * (n - 1) div 2), 0)").first()
+
+    items = _spread(items.where(is_common), max(line_count, pair_count), "order_id")
     ones = items.selectExpr("order_id", "product_id AS one", "count AS with_one")
     others = items.selectExpr("order_id", "product_id AS other", "count AS with_other")
-    pairs = ones.join(others, "order_id").where("one < other")
-    pairs = pairs.groupBy("one", "other", "with_one", "with_other").count()
-    both_ways = pairs.where(F.col("count") >= min_orders).selectExpr(
+    pairs = _counted(ones.join(others, "order_id").where("one < other"), pair_count, min_orders)
+    both_ways = pairs.selectExpr(
         """stack(2, one, other, with_one, with_other, other, one, with_other, with_one)
            AS (product_id, other_product_id, with_own, with_other)""",
         "count AS orders_together",
@@ -37,3 +50,22 @@ def bought_together(
     together, own, other = (F.col(it).cast("double") for it in _COUNTS)
     scores = {"confidence": together / own, "lift": together * baskets / (own * other)}
     return both_ways.withColumns(scores).drop("with_own", "with_other")
+
+
+def _counted(pairs: DataFrame, pair_count: int, min_orders: int) -> DataFrame:
+    """The pairs that occur at least ``min_orders`` times, with their ``count``.
+
+    A pair of two best sellers could overfill a task by itself, so it is counted in parts.
+    """
+    parts = F.ceil(F.least("with_one", "with_other") / ROWS_PER_TASK)
+    pairs = pairs.select(*_PAIR, F.pmod(F.xxhash64("order_id"), parts).alias("part"))
+    counts = _spread(pairs, pair_count, "one", "other", "part").groupBy(*_PAIR, "part").count()
+    is_frequent = F.col("count") >= min_orders
+    counts = _spread(counts.where(is_frequent | (parts > 1)), pair_count, "one", "other")
+    return counts.groupBy(*_PAIR).agg(F.sum("count").alias("count")).where(is_frequent)
+
+
+def _spread(rows: DataFrame, work: int, *key: str) -> DataFrame:
+    """Deal the rows by key over enough tasks that each has ``ROWS_PER_TASK`` rows of the work."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, math.ceil(work / ROWS_PER_TASK)), *key)
