shop_bought_together: form pairs after the shuffle

Symptom: On 0.04 GB of input the query wrote 295 MB of shuffle and read 318 MB.
Evidence: 185 MB of it was 11.7 million pair rows, each with both products' counts; the order lines were shuffled four times besides.
Fix: Gather each basket once, send every product with the list of its commoner partners, and expand and count the pairs there; only frequent pairs are joined to the products' counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 512 s, shuffle 3.28 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.97 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 269 -> 327 MB; at 6 GB of input CPU 2510 -> 1807 s, shuffle 21.00 -> 9.54 GB, spill 0.05 -> 1.04 GB, read 4.17 -> 5.32 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 872 -> 906 MB.

@@ -10,7 +10,7 @@ from tallyhouse.plans.lineage import materialize
 
 ROWS_PER_TASK = 1_000_000
 
-_PAIR = ("one", "other", "with_one", "with_other")
+_PAIR = ("one", "other")
 _COUNTS = ("orders_together", "with_own", "with_other")
 
 
@@ -20,49 +20,74 @@ def bought_together(
     """Each pair of products that share ``min_orders`` baskets, both ways, with confidence and lift.
 
     A basket is the distinct known products that a known order has a positive quantity of, so
-    ``lines`` may hold copies. Products in too few baskets are left out before any pair is formed,
-    and each pair is formed once and mirrored at the end.
+    ``lines`` may hold copies. Products sold too rarely are left out before any pair is formed, and
+    each pair is formed once and mirrored at the end.
 
     Most pairs occur once, so a task that counts them has to hold nearly all that it is given. The
     number of tasks therefore follows the number of pairs, which the baskets' sizes tell in advance.
+    Only the pairs that prove frequent are joined to their products' own numbers of baskets.
     """
-    items = lines.where("quantity > 0").select("order_id", "product_id")
-    line_count = items.count()
-    items = _spread(items, line_count, "order_id").distinct()
-    items = materialize(items.join(orders, "order_id", "left_semi"))
-    known = items.groupBy("product_id").count().join(products, "product_id", "left_semi")
-    items = materialize(skew_join(items, known, "product_id"))
-
-    is_common = F.col("count") >= min_orders
-    sizes = _spread(items, line_count, "order_id").groupBy("order_id")
-    sizes = sizes.agg(F.count_if(is_common).alias("n"))
-    baskets, pair_count = sizes.selectExpr("count(*)", "nvl(sum(n * (n - 1) div 2), 0)").first()
-
-    items = _spread(items.where(is_common), max(line_count, pair_count), "order_id")
-    ones = items.selectExpr("order_id", "product_id AS one", "count AS with_one")
-    others = items.selectExpr("order_id", "product_id AS other", "count AS with_other")
-    pairs = _counted(ones.join(others, "order_id").where("one < other"), pair_count, min_orders)
+    baskets = materialize(_baskets(lines, orders, products, min_orders))
+    sizes = baskets.selectExpr("bigint(size(products)) AS n")
+    basket_count, pair_count = sizes.selectExpr("count(*)", "sum(n * (n - 1) div 2)").first()
+    held = baskets.select(F.explode("products").alias("product_id"))
+    holders = materialize(held.groupBy("product_id").count())
+
+    pairs = _counted(baskets, pair_count or 0, min_orders)
+    for side in _PAIR:
+        pairs = skew_join(pairs, holders.toDF(side, f"with_{side}"), side)
     both_ways = pairs.selectExpr(
         """stack(2, one, other, with_one, with_other, other, one, with_other, with_one)
            AS (product_id, other_product_id, with_own, with_other)""",
         "count AS orders_together",
     )
     together, own, other = (F.col(it).cast("double") for it in _COUNTS)
-    scores = {"confidence": together / own, "lift": together * baskets / (own * other)}
+    scores = {"confidence": together / own, "lift": together * basket_count / (own * other)}
     return both_ways.withColumns(scores).drop("with_own", "with_other")
 
 
-def _counted(pairs: DataFrame, pair_count: int, min_orders: int) -> DataFrame:
+def _baskets(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, min_orders: int
+) -> DataFrame:
+    """One row per basket: those ``products`` that may be in a frequent pair, the rarest first.
+
+    ``sales`` has for each a bound on the baskets that hold it: its number of lines, or 1 if they
+    are all of one order. Unlike the true number, that is known before copies are dropped.
+    """
+    items = lines.where("quantity > 0").select("order_id", "product_id")
+    line_count = items.count()
+    sales = F.expr("IF(min(order_id) = max(order_id), 1, count(order_id)) AS sales")
+    known = items.groupBy("product_id").agg(sales).join(products, "product_id", "left_semi")
+    items = _spread(skew_join(items, known, "product_id"), line_count, "order_id")
+    # Joining the orders here lets that join and the grouping share one shuffle of the lines.
+    order_ids = _spread(orders.select("order_id"), line_count, "order_id").distinct()
+    items = items.join(order_ids, "order_id")
+
+    common = F.when(F.col("sales") >= min_orders, F.struct("sales", "product_id"))
+    baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_set(common)).alias("items"))
+    return baskets.selectExpr("order_id", "items.product_id AS products", "items.sales AS sales")
+
+
+def _counted(baskets: DataFrame, pair_count: int, min_orders: int) -> DataFrame:
     """The pairs that occur at least ``min_orders`` times, with their ``count``.
 
-    A pair of two best sellers could overfill a task by itself, so it is counted in parts.
+    Each product of a basket is shuffled with the list of those after it, and its pairs are formed
+    in the task that counts them. So a pair goes with its rarer product, and a best seller has few.
+    One that could still overfill a task, with other best sellers, is counted in parts.
     """
-    parts = F.ceil(F.least("with_one", "with_other") / ROWS_PER_TASK)
-    pairs = pairs.select(*_PAIR, F.pmod(F.xxhash64("order_id"), parts).alias("part"))
-    counts = _spread(pairs, pair_count, "one", "other", "part").groupBy(*_PAIR, "part").count()
-    is_frequent = F.col("count") >= min_orders
-    counts = _spread(counts.where(is_frequent | (parts > 1)), pair_count, "one", "other")
-    return counts.groupBy(*_PAIR).agg(F.sum("count").alias("count")).where(is_frequent)
+    ones = baskets.selectExpr("*", "posexplode(products) AS (place, one)")
+    parts = F.ceil(F.expr("sales[place]") / ROWS_PER_TASK)
+    partners = ones.where("place + 1 < size(products)").select(
+        "one",
+        F.when(parts > 1, F.pmod(F.xxhash64("order_id"), parts)).alias("part"),
+        F.expr("slice(products, place + 2, size(products)) AS others"),
+    )
+    partners = _spread(partners, pair_count, "one", "part")
+    pairs = partners.select("one", "part", F.explode("others").alias("other"))
+    counts = pairs.groupBy(*_PAIR, "part").count()
+    whole = counts.where("part IS NULL").drop("part")
+    added_up = counts.where("part IS NOT NULL").groupBy(*_PAIR).agg(F.sum("count").alias("count"))
+    return whole.unionByName(added_up).where(F.col("count") >= min_orders)
 
 
 def _spread(rows: DataFrame, work: int, *key: str) -> DataFrame:

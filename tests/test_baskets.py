@@ -1,7 +1,11 @@
 """However many pairs the baskets hold, a task counts only a limited number of them."""
 
+import pytest
+
 from tallyhouse.shop import baskets, expected_sql, jobs
-from tests.support import assert_rows, task_metrics
+from tests.support import assert_rows, frame, task_metrics
+
+LINES = "order_id bigint, product_id bigint, quantity int"
 
 
 def test_the_memory_of_a_task_does_not_follow_the_number_of_pairs(spark, configure, tmp_path):
@@ -29,3 +33,55 @@ def test_pairs_that_are_counted_in_parts_add_up(spark, awkward, configure, monke
         WHERE quantity > 0 GROUP BY product_id ORDER BY n DESC"""
     monkeypatch.setattr(baskets, "ROWS_PER_TASK", awkward.query(holders)[3]["n"] - 1)
     awkward.assert_matches(jobs.bought_together(spark, awkward.path), expected_sql.BOUGHT_TOGETHER)
+
+
+def test_pairs_are_not_shuffled_one_by_one(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Ten baskets of 200 products hold 199,000 pairs. Each product is also bought alone.
+    large = spark.range(2000).selectExpr("id div 200", "id", "1")
+    lines = large.union(spark.range(2000).selectExpr("id + 10", "id", "1"))
+    lines = lines.toDF("order_id", "product_id", "quantity")
+    orders, products = spark.range(2010).toDF("order_id"), spark.range(2000).toDF("product_id")
+
+    def count() -> None:
+        assert_rows(baskets.bought_together(lines, orders, products), [])
+
+    tasks = task_metrics(spark, tmp_path / "log", count)
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 40_000
+
+
+def test_best_sellers_fill_no_task_with_their_pairs(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.shuffle.partitions", 16)
+    monkeypatch.setattr(baskets, "ROWS_PER_TASK", 1000)
+    # Every basket holds products 0 and 1, and one that a single other basket has too.
+    lines = spark.range(12_000).selectExpr("id", "explode(array(0, 1, id div 2 + 2))", "1")
+    lines = lines.toDF("order_id", "product_id", "quantity")
+    orders, products = spark.range(12_000).toDF("order_id"), spark.range(6002).toDF("product_id")
+    pairs = baskets.bought_together(lines, orders, products)
+
+    def count() -> None:
+        assert_rows(pairs.groupBy("orders_together").count(), [(12_000, 2), (2, 24_000)])
+
+    tasks = task_metrics(spark, tmp_path / "log", count)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4000
+
+
+@pytest.mark.parametrize("min_orders", [1, 2, 3])
+def test_odd_lines_count_in_no_basket_and_copies_once(spark, min_orders):
+    sound = [(1, 1, 1), (1, 2, 1), (2, 1, 1), (2, 2, 1), (2, 3, 1), (3, 1, 1), (4, 4, 1)]
+    repeated = [(1, 2, 1), (1, 2, 5), (2, 3, 1), (4, 4, 1)]
+    nulls = [(None, 1, 1), (None, 3, 1), (1, None, 1), (5, None, 1), (3, 2, None)]
+    unknown = [(9, 1, 1), (9, 3, 1), (1, 9, 1), (2, 9, 1), (5, 9, 1)]
+    lines = frame(spark, LINES, [*sound, *repeated, *nulls, *unknown, (3, 3, 0), (5, 1, -1)])
+    ids = [(1,), (1,), (2,), (3,), (4,), (5,), (None,)]
+    orders, products = frame(spark, "order_id bigint", ids), frame(spark, "product_id bigint", ids)
+    pairs = [
+        (1, 2, 2, 2 / 3, 4 / 3),
+        (2, 1, 2, 1.0, 4 / 3),
+        (1, 3, 1, 1 / 3, 4 / 3),
+        (3, 1, 1, 1.0, 4 / 3),
+        (2, 3, 1, 0.5, 2.0),
+        (3, 2, 1, 1.0, 2.0),
+    ]
+    frequent = [pair for pair in pairs if pair[2] >= min_orders]
+    assert_rows(baskets.bought_together(lines, orders, products, min_orders), frequent)
