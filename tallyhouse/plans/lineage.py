@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import ScratchFolder, SharedPath
@@ -44,6 +45,24 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.location)
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Let all plans in the block that contain these rows read one copy on the executors' disks.
+
+    The lineage stays, so what a lost executor held is computed again. Rows that the caller has
+    cached already are left as they are.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield
+        return
+    try:
+        # Writes that run side by side would otherwise each compute the parts still missing.
+        rows.persist(StorageLevel.DISK_ONLY).count()
+        yield
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the scratch tables made inside the block when it ends.

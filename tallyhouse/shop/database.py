@@ -1,6 +1,7 @@
 """The shop database: a new order line takes its stock and refreshes its order's total."""
 
 from collections.abc import Iterator, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 
@@ -19,7 +20,7 @@ from tallyhouse.operators.validation import (
     with_declared_spellings,
 )
 from tallyhouse.operators.windows import with_ids
-from tallyhouse.plans.lineage import materialize, scratch_scope
+from tallyhouse.plans.lineage import computed_once, materialize, scratch_scope
 from tallyhouse.schema import Tables
 from tallyhouse.shop import checkouts, reports, stock
 from tallyhouse.shop.catalog import DEFINITIONS
@@ -47,9 +48,12 @@ class Shop(Database):
     @change
     def place_orders(self, requests: DataFrame | None = None) -> DataFrame:
         """Order a ``quantity`` of a ``product_id`` for each ``customer_id``, while stock lasts."""
-        with scratch_scope(), self.transaction() as tx:
+        # A first change needs the submitted lines twice: to copy them, and for the orders' totals.
+        copies_both = self.feeds and "orders" not in self and "order_items" not in self
+        shared_lines = computed_once(self["order_items"]) if copies_both else nullcontext()
+        with scratch_scope(), shared_lines, self.transaction() as tx:
             tx.prepare("orders", "order_items")
-            requests = self.pending(ORDER_REQUESTS, requests)
+            requests = materialize(self.pending(ORDER_REQUESTS, requests))
             outcomes = judge_requests(requests, self["customers"], self["products"])
             outcomes = with_new_ids(outcomes, self.last_id("orders"), self.last_id("order_items"))
             placed = ORDER_REQUESTS.record(tx, outcomes)
